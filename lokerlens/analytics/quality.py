@@ -9,12 +9,19 @@ from lokerlens import cleaning
 from lokerlens.analytics.common import SALARY
 from lokerlens.functions import dates, numbers, offers, postings, text
 from lokerlens.operators.selection import where_computed
-from lokerlens.rules import CITY_RULES, DASHBOARD_CITY_RULES, UNKNOWN, RuleBook
+from lokerlens.rules import (
+    CITY_RULES,
+    DASHBOARD_CITY_RULES,
+    EDUCATION_RULES,
+    EXPERIENCE_RULES,
+    UNKNOWN,
+    RuleBook,
+)
 
 # The field that each rule set is written for.
 RULE_SET_FIELDS = {
-    "education": "education_req",
-    "experience": "experience_level",
+    EDUCATION_RULES: "education_req",
+    EXPERIENCE_RULES: "experience_level",
     CITY_RULES: "location",
     DASHBOARD_CITY_RULES: "location",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lokerlens.functions import numbers, offers, postings, text
 from lokerlens.operators.selection import keep_first, where_computed
-from lokerlens.rules import RuleBook, Skill, SkillPatterns
+from lokerlens.rules import EDUCATION_RULES, EXPERIENCE_RULES, RuleBook, Skill, SkillPatterns
 from lokerlens.schemas import CLEANED_FIELDS, POSTING_FIELDS
 
 DEFAULT_MIN_FILLED = 8
@@ -63,9 +63,9 @@ def standardise(rows: DataFrame, rules: RuleBook) -> DataFrame:
         .select(
             *others,
             *POSTING_FIELDS,
-            rules.ladder("education").category("education_req").alias("education_min"),
+            rules.ladder(EDUCATION_RULES).category("education_req").alias("education_min"),
             offers.average_pay("salary_range").alias("salary_avg_numeric"),
-            rules.ladder("experience").category("experience_level").alias("experience_group"),
+            rules.ladder(EXPERIENCE_RULES).category("experience_level").alias("experience_group"),
             *(held.cast("int").alias(name) for name, held in flags),
         )
     )

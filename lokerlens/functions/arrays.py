@@ -1,7 +1,7 @@
 """Small building blocks for working on the arrays inside one row."""
 
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +20,11 @@ def texts(values: Iterable[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
 
+def mapping(entries: Mapping[str, str | int]) -> Column:
+    """A literal map."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

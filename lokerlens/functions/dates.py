@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lokerlens.functions import text
+from lokerlens.functions import arrays, text
 
 DAY_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -14,7 +14,7 @@ _ZONE = f"(?:Z|[+-]{_HOUR}(?::?{_SIXTY})?)"
 
 # How the boards word the age of a posting, in English and Indonesian.
 _SAME_DAY_PHRASES = ("today", "hari ini", "just now", "baru saja")
-_DAYS_PER_UNIT = {"day": 1, "hari": 1, "week": 7, "minggu": 7, "month": 30, "bulan": 30}
+_UNIT_DAYS = {"day": 1, "hari": 1, "week": 7, "minggu": 7, "month": 30, "bulan": 30}
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -44,11 +44,10 @@ def written_day(value: Column) -> Column:
 
 def day_from_age(wording: Column, today: Column) -> Column:
     """The day meant by words such as '3 days ago' or 'baru saja' when read on ``today``, or ''."""
-    age = f"([0-9]+) ?({text.any_phrase(_DAYS_PER_UNIT)})"
+    age = f"([0-9]+) ?({text.any_phrase(_UNIT_DAYS)})"
     count, unit = (F.regexp_extract(F.lower(wording), age, group) for group in (1, 2))
-    unit_days = F.create_map(*(F.lit(part) for entry in _DAYS_PER_UNIT.items() for part in entry))
     days = F.when(text.mentions(wording, _SAME_DAY_PHRASES), 0).otherwise(
-        F.try_multiply(count.try_cast("int"), F.try_element_at(unit_days, unit))
+        F.try_multiply(count.try_cast("int"), F.try_element_at(arrays.mapping(_UNIT_DAYS), unit))
     )
     in_calendar = days <= F.datediff(today, F.lit("0001-01-01").cast("date"))
     return text.or_empty(F.when(in_calendar, F.date_sub(today, days)).cast("string"))

@@ -62,8 +62,8 @@ def null_if_among(value: Column, markers: Iterable[str]) -> Column:
 
 
 def any_phrase(phrases: Iterable[str]) -> str:
-    """A regular expression that matches any of the literal ``phrases``."""
-    return "(?:" + "|".join(map(re.escape, phrases)) + ")"
+    """A regular expression that matches any of the literal ``phrases``, and nothing without any."""
+    return "(?:" + ("|".join(map(re.escape, phrases)) or "(?!)") + ")"
 
 
 def mentions(value: Column, phrases: Iterable[str]) -> Column:

@@ -45,6 +45,13 @@ def dense(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
     return matrix
 
 
+def unit_rows(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    """:func:`dense` with every row scaled to length 1; a row of zeros stays as it is."""
+    matrix = dense(rows, width)
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, lengths, out=matrix, where=lengths > 0)
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Batches cut so that a matrix of ``width`` columns stays within a few tens of megabytes."""
     step = max(1, _CELLS_AT_ONCE // max(width, 1))

@@ -75,13 +75,8 @@ def nearest_neighbours(
 
 
 def _sample(vectors: DataFrame, count: int, wanted: int) -> DataFrame:
-    """About ``wanted`` rows, chosen by their key alone."""
-    return vectors.where(F.pmod(F.xxhash64("key", F.lit(wanted)), F.lit(count)) < wanted)
-
-
-def _unit_rows(batch: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
-    matrix = matrices.dense(batch, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """About ``wanted`` rows, for tuning the index. The search itself covers every row."""
+    return vectors.sample(min(1.0, wanted / count), seed=wanted)
 
 
 def _highest(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,12 +103,12 @@ def _cells_to_search(
     """How many of its nearest cells hold the ``recall`` share of a row's true neighbours."""
     width = centres.shape[1]
     trial = _sample(vectors, count, TRIAL_ROWS).limit(2 * TRIAL_ROWS).toArrow()
-    asking = _unit_rows(trial, width)
+    asking = matrices.unit_rows(trial, width)
     search_order = np.argsort(np.argsort(-(asking @ centres.T), axis=1), axis=1).astype(np.int16)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in matrices.in_slices(batches, max(width, len(asking), len(centres))):
-            offered = _unit_rows(batch, width)
+            offered = matrices.unit_rows(batch, width)
             scores = asking @ offered.T
             row, column = _highest(scores, limit + 1)
             home = np.argmax(offered @ centres.T, axis=1)[column]
@@ -132,7 +127,7 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, reach: int) -> DataFram
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in matrices.in_slices(batches, max(centres.shape)):
-            scores = _unit_rows(batch, centres.shape[1]) @ centres.T
+            scores = matrices.unit_rows(batch, centres.shape[1]) @ centres.T
             nearest = np.argpartition(scores, -reach, axis=1)[:, -reach:]
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * reach
             yield batch.append_column("home", pa.array(np.argmax(scores, axis=1))).append_column(
@@ -165,11 +160,11 @@ def _search(placed: DataFrame, width: int, limit: int, tile_rows: int) -> DataFr
     def search_tile(tile: pa.Table) -> pa.Table:
         is_asking = tile["asks"].to_numpy()
         offered = tile.filter(~is_asking)
-        offered_rows = _unit_rows(offered, width).T
+        offered_rows = matrices.unit_rows(offered, width).T
         found = []
         asking = tile.filter(is_asking).combine_chunks().to_batches()
         for batch in matrices.in_slices(asking, max(width, offered.num_rows)):
-            scores = _unit_rows(batch, width) @ offered_rows
+            scores = matrices.unit_rows(batch, width) @ offered_rows
             row, column = _highest(scores, limit + 1)
             pairs = {"key": batch["key"].take(row), "neighbour": offered["key"].take(column)}
             found.append(pa.table({**pairs, "similarity": np.minimum(scores[row, column], 1.0)}))

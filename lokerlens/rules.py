@@ -24,6 +24,8 @@ UNKNOWN = "Unknown"
 OTHER_CITY = "Lainnya"
 
 # The sets that the jobs use unless told otherwise. They overlap but differ, so they stay apart.
+EDUCATION_RULES = "education"
+EXPERIENCE_RULES = "experience"
 CITY_RULES = "city"
 DASHBOARD_CITY_RULES = "city_dash"
 KEYWORD_VOCABULARY = "eda"
@@ -57,6 +59,10 @@ class Ladder:
             decision = decision.when(lowered.contains(rule.keyword), rule.category)
         return decision.otherwise(unmatched)
 
+    def categories(self, unmatched: str = UNKNOWN) -> list[str]:
+        """Every value that :meth:`category` can give."""
+        return list(dict.fromkeys([*(rule.category for rule in self.rules), unmatched, UNKNOWN]))
+
     def city(self, location: Column | str = "location") -> Column:
         """The city of a location, or 'Lainnya' (other) for a place that the rules do not know."""
         return self.category(location, OTHER_CITY).alias("city")
