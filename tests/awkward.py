@@ -78,6 +78,7 @@ MARKUP = [
     "Jakarta ,, Bandung ,\n, Bogor,",
     "a <b\nc> d\t\f e\r\n \n\xa0f &nbsp;",
     "● 3 years • (b) *",
+    "<li>Usia &lt; 35 tahun</li><li>Sehat</li>",
 ]
 
 

@@ -131,11 +131,9 @@ def day_text(written):
 
 
 def plain_text(markup):
-    def spaced(tag):
-        ends_line = re.fullmatch(r"(?is)<\s*(br\s*/?|/?\s*(p|div|li)(\W.*)?)>", tag[0])
-        return "\n" if ends_line else " "
-
-    text = re.sub("<[^>]+>", spaced, html.unescape((markup or "").strip()))
+    line_breaks = r"(?i)<\s*(?:br\s*/?|/?\s*(?:p|div|li)(?:[^\w>][^>]*)?)>"
+    blocks = re.split(line_breaks, html.unescape((markup or "").strip()))
+    text = " ".join(re.split("<[^>]+>", "\n".join(blocks)))
     lines = text.translate(str.maketrans("\t\r\f\v", "    ")).split("\n")
     return re.sub(" +", " ", "\n".join(line for line in lines if line.strip())).strip()
 
