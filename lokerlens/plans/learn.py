@@ -29,9 +29,9 @@ class Predictor(Protocol):
 PREDICTORS: dict[str, Predictor] = {"salary": pay, "experience": seniority}
 
 
-def train(cleaned: DataFrame, rules: RuleBook, target: str, output: str) -> Outcome:
-    """Fit and save the ``model`` of a target, write its ``predictions``, and report its quality."""
-    predictor, spark = PREDICTORS[target], cleaned.sparkSession
+def train(cleaned: DataFrame, rules: RuleBook, field: str, output: str) -> Outcome:
+    """Fit and save the ``model`` of a field, write its ``predictions``, and report its quality."""
+    predictor, spark = PREDICTORS[field], cleaned.sparkSession
     examples = materialize(predictor.examples(cleaned, rules))
     training = examples.where(F.col("split") == features.TRAIN)
     rows = training.count()
@@ -47,9 +47,9 @@ def train(cleaned: DataFrame, rules: RuleBook, target: str, output: str) -> Outc
     return Outcome(predictions, {"train_rows": rows, **quality})
 
 
-def score(cleaned: DataFrame, rules: RuleBook, target: str, trained: str, output: str) -> Outcome:
+def score(cleaned: DataFrame, rules: RuleBook, field: str, trained: str, output: str) -> Outcome:
     """Write ``predictions`` for later postings with the model that :func:`train` left."""
-    predictor, model = PREDICTORS[target], load_model(cleaned.sparkSession, f"{trained}/model")
+    predictor, model = PREDICTORS[field], load_model(cleaned.sparkSession, f"{trained}/model")
     predictions = predictor.predict(predictor.examples(cleaned, rules), model).drop("split")
     return Outcome(publish(predictions, f"{output}/predictions"))
 

@@ -6,7 +6,7 @@ from lokerlens.rules import RuleBook
 from lokerlens.session import build_session
 from tests import awkward, support
 
-BUILT_FOLDERS = {"awkward": awkward.tables, "empty": dict}
+BUILT_FOLDERS = ("awkward", "empty")
 
 
 def pytest_addoption(parser):
@@ -41,11 +41,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def folder(request, tmp_path_factory):
+def awkward_folder(tmp_path_factory):
+    return support.write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return support.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def folder(request):
     """Each folder of input tables in turn."""
     if request.param in BUILT_FOLDERS:
-        place = tmp_path_factory.mktemp(request.param)
-        return support.write_tables(place, **BUILT_FOLDERS[request.param]())
+        return request.getfixturevalue(f"{request.param}_folder")
     return support.sample_folder(request.param)
 
 
