@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lokerlens.analytics.common import pay_totals
 from lokerlens.analytics.employers import skill_mixes
 from lokerlens.errors import JobError
-from lokerlens.functions import numbers
+from lokerlens.functions import arrays, numbers
 from lokerlens.operators import matrices
 from lokerlens.operators.itemsets import frequent_itemsets, with_maximal_flag
 from lokerlens.rules import Vocabulary
@@ -120,7 +120,7 @@ def walk_scores(
             damping * skill_scores / np.maximum(skill_weights, 1),
         )
 
-    per_unit = F.lit(handed_out.tolist()).cast("array<double>")
+    per_unit = arrays.constant(handed_out.tolist(), "array<double>")
     received = F.zip_with("places", "amounts", lambda place, amount: per_unit[place] * amount)
     employers = mixes.select(
         F.lit("company").alias("node_type"),
@@ -134,7 +134,7 @@ def walk_scores(
         .select(
             F.lit("skill").alias("node_type"),
             vocabulary.term(place).alias("node"),
-            F.lit(skill_scores.tolist()).cast("array<double>")[place].alias("score"),
+            arrays.constant(skill_scores.tolist(), "array<double>")[place].alias("score"),
         )
     )
     return employers.unionByName(skills)

@@ -157,7 +157,7 @@ def change_history(raw: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> Da
         postings.posting_key().alias("posting_key"),
         "collected_at",
         "row_id",
-        *(text.strip(text.or_empty(name)).alias(name) for name in fields),
+        *(text.or_empty(text.strip_cell(name)).alias(name) for name in fields),
     )
     runs = value_runs(sightings, "posting_key", "collected_at", "row_id", fields)
     return runs.select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions import numbers, offers, postings, text
+from lokerlens.functions import arrays, numbers, offers, postings, text
 from lokerlens.operators.selection import keep_first, where_computed
 from lokerlens.rules import EDUCATION_RULES, EXPERIENCE_RULES, RuleBook, Skill, SkillPatterns
 from lokerlens.schemas import CLEANED_FIELDS, POSTING_FIELDS
@@ -39,8 +39,8 @@ def clean(raw: DataFrame, rules: RuleBook, order: Sequence[str] = ("row_id",)) -
 
 def with_fingerprint(raw: DataFrame) -> DataFrame:
     """Turn null markers into nulls and add a ``fingerprint`` that exact repeats share."""
-    nulled = {name: _without_markers(name) for name in POSTING_FIELDS}
-    return raw.withColumns(nulled).withColumn("fingerprint", postings.fingerprint(*POSTING_FIELDS))
+    nulled = markers_as_nulls(raw, POSTING_FIELDS)
+    return nulled.withColumn("fingerprint", postings.fingerprint(*POSTING_FIELDS))
 
 
 def drop_exact_repeats(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -57,7 +57,7 @@ def standardise(rows: DataFrame, rules: RuleBook) -> DataFrame:
     description = F.concat_ws(" ", "job_requirements", "job_responsibilities")
     flags = zip(REQUIREMENT_FLAGS.labels, REQUIREMENT_FLAGS.held(F.col("signal_words")))
     return (
-        rows.withColumns({name: _trimmed(F.col(name)) for name in POSTING_FIELDS})
+        trim_cells(rows, POSTING_FIELDS)
         .replace(JOB_TYPE_LABELS, subset=["job_type"])
         .withColumn("signal_words", REQUIREMENT_FLAGS.signal_words(description))
         .select(
@@ -71,9 +71,20 @@ def standardise(rows: DataFrame, rules: RuleBook) -> DataFrame:
     )
 
 
-def cleaned_cell(name: str) -> Column:
-    """One raw text field as the cleaned table holds it."""
-    return _trimmed(_without_markers(name))
+def markers_as_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make the cells null that hold exactly one of the usual markers for a missing value."""
+    return rows.replace(list(postings.NULL_MARKERS), None, list(names))
+
+
+def trim_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Trim cells, and make those null that then turn out to hold nothing."""
+
+    def unless_missing(cell: Column) -> Column:
+        return text.null_if_among(cell, TRIMMED_NULL_MARKERS)
+
+    return rows.withColumns(
+        {name: arrays.let(text.strip_cell(name), unless_missing) for name in names}
+    )
 
 
 def audit(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -121,11 +132,3 @@ def complete_enough(rows: DataFrame, min_filled: int = DEFAULT_MIN_FILLED) -> Da
 def search(rows: DataFrame, keyword: str) -> DataFrame:
     """The postings that mention ``keyword`` as a plain substring. A blank keyword keeps all."""
     return where_computed(rows, postings.mentions_keyword(keyword))
-
-
-def _without_markers(name: str) -> Column:
-    return text.null_if_among(F.col(name), postings.NULL_MARKERS)
-
-
-def _trimmed(cell: Column) -> Column:
-    return text.null_if_among(text.strip(cell), TRIMMED_NULL_MARKERS)

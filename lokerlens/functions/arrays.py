@@ -1,8 +1,10 @@
 """Small building blocks for working on the arrays inside one row."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +17,23 @@ def let(value: Column, body: ColumnFunction) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A literal array or map of the type ``kind``.
+
+    It is handed over as one JSON text, which Spark folds into a constant while planning. Building
+    it element by element would take a call into the JVM for each.
+    """
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def texts(values: Iterable[str]) -> Column:
-    """A literal ``array<string>``, of that type even when it is empty."""
-    return F.array(*map(F.lit, values)).cast("array<string>")
+    """A literal array of strings."""
+    return constant(list(values), "array<string>")
 
 
-def mapping(entries: Mapping[str, str | int]) -> Column:
-    """A literal map."""
-    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+def translated(key: Column | str, entries: Mapping[str, Any], kind: str = "string") -> Column:
+    """What ``entries`` holds under ``key``, or null."""
+    return F.try_element_at(constant(dict(entries), f"map<string, {kind}>"), key)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -47,7 +47,7 @@ def day_from_age(wording: Column, today: Column) -> Column:
     age = f"([0-9]+) ?({text.any_phrase(_UNIT_DAYS)})"
     count, unit = (F.regexp_extract(F.lower(wording), age, group) for group in (1, 2))
     days = F.when(text.mentions(wording, _SAME_DAY_PHRASES), 0).otherwise(
-        F.try_multiply(count.try_cast("int"), F.try_element_at(arrays.mapping(_UNIT_DAYS), unit))
+        F.try_multiply(count.try_cast("int"), arrays.translated(unit, _UNIT_DAYS, "int"))
     )
     in_calendar = days <= F.datediff(today, F.lit("0001-01-01").cast("date"))
     return text.or_empty(F.when(in_calendar, F.date_sub(today, days)).cast("string"))

@@ -40,13 +40,13 @@ def fingerprint(*values: Column | str) -> Column:
 
 def posting_key() -> Column:
     """Identifies an advert: its board, and title, company, location and day in any case."""
-    spelled_alike = (F.lower(text.strip(text.or_empty(name))) for name in IDENTIFYING_FIELDS)
+    spelled_alike = (F.lower(text.or_empty(text.strip_cell(name))) for name in IDENTIFYING_FIELDS)
     return fingerprint(text.or_empty("source_platform"), *spelled_alike)
 
 
 def posted_month() -> Column:
     """The month of ``posted_date``, or 'undated'. All rows of one posting key share it."""
-    day = dates.exact_day(text.strip("posted_date"))
+    day = dates.exact_day(text.strip_cell("posted_date"))
     return F.coalesce(dates.month_label(day), F.lit("undated"))
 
 

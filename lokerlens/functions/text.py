@@ -1,7 +1,7 @@
 """Plain text: Unicode white space, words, tokens and bullet lists."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 _WORD_BOUNDARY = "(?:(?<={0})(?!{0})|(?<!{0})(?={0}))".format(WORD_CHARACTER)
 
 # What a token is made of; the signs keep names such as node.js and ui/ux in one piece.
-_TOKEN = "[a-z0-9+#./]+"
+_SIGNS = "+#./"
+_TOKEN = f"[a-z0-9{_SIGNS}]+"
 
 
 def strip(value: Column | str) -> Column:
@@ -31,9 +32,16 @@ def strip(value: Column | str) -> Column:
     return F.btrim(value, F.lit(WHITE_SPACE))
 
 
+def strip_cell(name: str) -> Column:
+    """:func:`strip` for a column, ten times faster where both ends are printable ASCII."""
+    first, last = f"`{name}`", f"substring(binary(`{name}`), -1)"
+    is_bare = F.expr(f"{first} >= '!' AND {first} < '~' AND {last} > X'20' AND {last} < X'7F'")
+    return F.when(is_bare, F.col(name)).otherwise(strip(name))
+
+
 def squeeze(value: Column | str) -> Column:
     """``value`` with every run of white space as one blank, and none at the ends."""
-    return F.trim(F.regexp_replace(value, r"(?U)\s{2,}|[^\S ]", " "))
+    return F.trim(F.regexp_replace(value, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def or_empty(value: Column | str) -> Column:
@@ -62,8 +70,15 @@ def null_if_among(value: Column, markers: Iterable[str]) -> Column:
 
 
 def any_phrase(phrases: Iterable[str]) -> str:
-    """A regular expression that matches any of the literal ``phrases``, and nothing without any."""
-    return "(?:" + ("|".join(map(re.escape, phrases)) or "(?!)") + ")"
+    """A regular expression for any of the literal ``phrases``, preferring the earlier ones.
+
+    It branches on the first letter, which spares the engine from trying every phrase everywhere.
+    """
+    endings: dict[str, list[str]] = {}
+    for phrase in filter(None, phrases):
+        endings.setdefault(re.escape(phrase[0]), []).append(re.escape(phrase[1:]))
+    branches = "|".join(f"{initial}(?:{'|'.join(rest)})" for initial, rest in endings.items())
+    return f"(?=[{''.join(endings)}])(?:{branches})" if endings else "(?!)"
 
 
 def mentions(value: Column, phrases: Iterable[str]) -> Column:
@@ -76,24 +91,31 @@ def tokens(value: Column | str) -> Column:
 
     A token starts and ends at a word boundary: 'Excel. C# node.js' gives excel, c and node.js.
     """
-    return _between_word_boundaries(value, _TOKEN)
+    simple = _matches(value, f"([a-z0-9](?:[a-z0-9{_SIGNS}]*[a-z0-9])?)")
+    return F.when(_has_simple_words(value), simple).otherwise(_unicode_tokens(value))
+
+
+def tokens_among(value: Column, wanted: Collection[str]) -> Column:
+    """The distinct :func:`tokens` of a text that are ``wanted``."""
+    possible = (term for term in wanted if re.fullmatch(rf"\b{_TOKEN}\b", term))
+    pattern = f"[^a-z0-9{_SIGNS}][{_SIGNS}]*+({any_phrase(possible)})(?![{_SIGNS}]*+[a-z0-9])"
+    simple = F.array_distinct(_matches(F.concat(F.lit(" "), value), pattern))
+    general = F.array_intersect(_unicode_tokens(value), arrays.texts(wanted))
+    return F.when(_has_simple_words(value), simple).otherwise(general)
 
 
 def words(value: Column | str) -> Column:
     """The lower-case runs of letters and numbers in a text."""
-    return F.regexp_extract_all(F.lower(value), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return _matches(value, r"([\p{L}\p{N}]+)")
 
 
-def words_among(value: Column | str, wanted: Iterable[str]) -> Column:
+def words_among(value: Column, wanted: Iterable[str]) -> Column:
     """The occurrences of the lower-case ``wanted`` words in a text, as whole words."""
-    endings: dict[str, list[str]] = {}
-    for word in sorted(wanted):
-        if re.fullmatch(r"\w+", word):
-            endings.setdefault(word[0], []).append(word[1:])
-    # Branching on the first letter spares the regex engine from trying every word in turn.
-    branches = "|".join(initial + any_phrase(rest) for initial, rest in endings.items())
-    pattern = f"(?=[{''.join(endings)}])(?:{branches})" if endings else "(?!)"
-    return _between_word_boundaries(value, pattern)
+    possible = sorted(word for word in wanted if re.fullmatch(r"\w+", word))
+    # Most characters are plain letters, so that cheap test comes before the one for Unicode.
+    separator = r"[[^a-z]&&[^\p{L}\p{N}_]]"
+    pattern = f"{separator}({any_phrase(possible)})(?!{WORD_CHARACTER})"
+    return _matches(F.concat(F.lit(" "), value), pattern)
 
 
 def bullet_items(pieces: Column) -> Column:
@@ -103,15 +125,14 @@ def bullet_items(pieces: Column) -> Column:
     return arrays.distinct_ignoring_case(arrays.non_empty(bare))
 
 
-def _between_word_boundaries(value: Column | str, pattern: str) -> Column:
-    """All matches of ``pattern`` in the lower-cased text that start and end at a word boundary.
+def _matches(value: Column | str, pattern: str) -> Column:
+    return F.regexp_extract_all(F.lower(value), F.lit(pattern), 1)
 
-    Java's own boundary is more than twice as fast as the spelled-out one, but its meaning beyond
-    ASCII changes between Java versions, so it serves ASCII texts only.
-    """
 
-    def matches(boundary: str) -> Column:
-        return F.regexp_extract_all(F.lower(value), F.lit(boundary + pattern + boundary), 0)
+def _unicode_tokens(value: Column | str) -> Column:
+    return _matches(value, f"{_WORD_BOUNDARY}({_TOKEN}){_WORD_BOUNDARY}")
+
 
-    is_ascii = F.octet_length(value) == F.length(value)
-    return F.when(is_ascii, matches(r"\b")).otherwise(matches(_WORD_BOUNDARY))
+def _has_simple_words(value: Column | str) -> Column:
+    """Whether a text's only word characters are a-z and 0-9, which allows much faster patterns."""
+    return (F.octet_length(value) == F.length(value)) & ~F.contains(value, F.lit("_"))

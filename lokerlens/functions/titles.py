@@ -73,27 +73,25 @@ _NOTES = r"(?Usi)\([^)]*\)?|\[[^\]]*\]?|(?:,|\s[-–|]\s|\spenempatan\s).*"
 def level(title: Column | str = "job_title") -> Column:
     """The first level that a title states, or null."""
     stated = F.array_intersect(text.words(title), arrays.texts(LEVELS))
-    return F.try_element_at(arrays.mapping(LEVELS), F.get(stated, 0))
+    return arrays.translated(F.get(stated, 0), LEVELS)
 
 
-def job_words(title: Column | str = "job_title") -> Column:
-    """The words that name the job. A level is the job only if nothing else is: 'Supervisor'."""
+def job_name(title: Column | str = "job_title") -> Column:
+    """A title as written, without its notes and level. A lone level is the job: 'Supervisor'."""
+    level_word = rf"(?Ui)\b{text.any_phrase(LEVELS)}\b\.?(?: of\b)?"
+    without_notes = F.regexp_replace(title, _NOTES, " ")
+    choices = (F.regexp_replace(without_notes, level_word, " "), without_notes, title)
+    return text.first_filled(*map(text.squeeze, choices))
 
-    def without_levels(words: Column) -> Column:
-        return F.array_except(words, arrays.texts(LEVELS))
 
-    main, everything = text.words(F.regexp_replace(title, _NOTES, " ")), text.words(title)
-    choices = F.array(without_levels(main), without_levels(everything), everything)
-    return arrays.first_where(choices, lambda words: F.size(words) > 0)
+def job_key(name: Column) -> Column:
+    """One text for a :func:`job_name` in any case and in either language, whose word orders differ."""
+    english = F.transform(
+        text.words(name), lambda word: F.coalesce(arrays.translated(word, TITLE_GLOSSARY), word)
+    )
+    return text.first_filled(F.array_join(F.sort_array(english), " "), name)
 
 
-def job_key(words: Column) -> Column:
-    """The same text for :func:`job_words` in either language, which order their words differently."""
-    glossary = arrays.mapping(TITLE_GLOSSARY)
-    english = F.transform(words, lambda word: F.coalesce(F.try_element_at(glossary, word), word))
-    return F.array_join(F.sort_array(english), " ")
-
-
-def kind_of_job(title: Column | str = "job_title") -> Column:
-    """One of a few hundred buckets for a title's job, as context for the words of its posting."""
-    return F.pmod(F.hash(job_words(title)), F.lit(_KINDS_OF_JOB))
+def kind_of_job(name: Column) -> Column:
+    """One of a few hundred buckets for a :func:`job_name`, as context for its posting's words."""
+    return F.pmod(F.hash(F.lower(name)), F.lit(_KINDS_OF_JOB))

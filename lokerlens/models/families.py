@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +75,7 @@ def _fit(postings: DataFrame, width: int, families: int) -> Callable[[DataFrame]
     training = materialize(with_features(ordered.sortWithinPartitions("places")))
 
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(
+        return matrices.k_means(
             k=families,
             weightCol="postings",
             predictionCol="family_id",

@@ -30,13 +30,13 @@ def canonical_titles(cleaned: DataFrame, cities: Ladder) -> DataFrame:
 
     A title that resembles no frequent one is an occupation of its own.
     """
-    named = cleaned.withColumn("job", titles.job_words(_without_places(cities)))
+    named = cleaned.withColumn("wording", titles.job_name(_without_places(cities)))
     postings = materialize(
         where_computed(named, F.col("job_title").isNotNull()).select(
             "job_title",
-            F.coalesce(titles.job_key(F.col("job")), "job_title").alias("job_key"),
-            F.coalesce(F.initcap(F.array_join("job", " ")), "job_title").alias("wording"),
-            titles.kind_of_job().alias("kind"),
+            "wording",
+            titles.job_key(F.col("wording")).alias("job_key"),
+            titles.kind_of_job(F.col("wording")).alias("kind"),
             F.array_distinct(text.words(text.or_empty("job_requirements"))).alias("words"),
         )
     )

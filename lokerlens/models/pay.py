@@ -98,7 +98,7 @@ def factor_effects(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
     places = [F.lit(0), *(F.when(is_held, place) for place, is_held in enumerate(held, start=1))]
     for factor, names in levels.items():
         numbered = {name: place for place, name in enumerate(names, start=len(indicators))}
-        places.append(F.try_element_at(arrays.mapping(numbered), factor))
+        places.append(arrays.translated(factor, numbered, "int"))
         indicators += [(factor, name) for name in names]
 
     # Log pay takes the place after the indicators, so one product holds both X'X and X'y.

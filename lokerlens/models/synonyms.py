@@ -64,7 +64,7 @@ def propose_synonyms(cleaned: DataFrame, listed: SkillPatterns) -> DataFrame:
         usage == F.max(usage).over(Window.partitionBy("j"))
     )
     term, synonym = F.col("term"), F.col("synonym")
-    skills = [F.try_element_at(arrays.mapping(skill_of), name) for name in (term, synonym)]
+    skills = [arrays.translated(name, skill_of) for name in (term, synonym)]
     evidence = F.when(F.col("spelling_similarity") >= MIN_SPELLING_SIMILARITY, "spelling").when(
         F.col("is_mutual") & (usage >= MIN_USAGE_SIMILARITY) & F.col("skill").isNotNull(), "usage"
     )
@@ -124,7 +124,8 @@ def _mentions(cleaned: DataFrame, terms: Sequence[str]) -> DataFrame:
         F.array_distinct(arrays.non_empty(found)),
         lambda term: (F.array_position(arrays.texts(terms), term) - 1).cast("int"),
     )
-    contexts = F.array(titles.kind_of_job().cast("string"), text.or_empty(titles.level()))
+    kind = titles.kind_of_job(titles.job_name())
+    contexts = F.array(kind.cast("string"), text.or_empty(titles.level()))
     return cleaned.select(places.alias("places"), contexts.alias("contexts"))
 
 

@@ -26,7 +26,12 @@ MIN_WORD_SHARE = 0.001
 # How many times likelier than by chance two postings with the word must be of one kind of job.
 MIN_CONCENTRATION = 1.5
 
+# Training passes twice over all postings, in this many updates of at least this many postings.
 _UPDATES = 20
+_MIN_UPDATE_POSTINGS = 500
+
+# Starting from even mixes keeps a theme that is ahead early from swallowing unrelated trades.
+_STARTING_CONCENTRATION = 0.5
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,8 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS) -> Themes:
     """Learn the themes. A posting without any telling word has null in the place of a mix."""
     description = F.lower(F.concat_ws(" ", "job_requirements", "job_responsibilities"))
     words = F.array_distinct(F.regexp_extract_all(description, F.lit(r"\p{L}{2,}"), 0))
-    texts = materialize(
-        cleaned.select("row_id", titles.kind_of_job().alias("kind"), words.alias("words"))
-    )
+    kind = titles.kind_of_job(titles.job_name())
+    texts = materialize(cleaned.select("row_id", kind.alias("kind"), words.alias("words")))
     vocabulary = telling_words(texts)
     if not vocabulary:
         nothing = texts.select("row_id", F.lit(None).cast("array<double>").alias("topic_mix"))
@@ -58,7 +62,12 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS) -> Themes:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     bags = materialize(counter.transform(texts).select("row_id", "features"))
     allocation = LDA(
-        k=topics, maxIter=_UPDATES, subsamplingRate=2 / _UPDATES, learningOffset=1.0, seed=1
+        k=topics,
+        maxIter=_UPDATES,
+        subsamplingRate=min(1.0, max(2 / _UPDATES, _MIN_UPDATE_POSTINGS / bags.count())),
+        docConcentration=[_STARTING_CONCENTRATION],
+        learningOffset=1.0,
+        seed=1,
     ).fit(bags)
     described = materialize(
         allocation.describeTopics(WORDS_PER_TOPIC).select(

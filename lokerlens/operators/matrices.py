@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def ml_vector(width: int) -> Column:
     )
 
 
+def k_means(**settings: str | int) -> KMeans:
+    """Spark's k-means by rows. Its block solver fails if it gets fewer distinct centres than k."""
+    return KMeans(solver="row", **settings)
+
+
 def dense(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
     """A batch of sparse rows as one matrix."""
     places, amounts = (_whole(rows[name]) for name in ("places", "amounts"))

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +91,9 @@ def _centres(vectors: DataFrame, count: int, cells: int, width: int) -> np.ndarr
     if cells < 2:
         return np.ones((1, width))
     training = _sample(vectors, count, cells * _TRAINING_ROWS_PER_CELL)
-    clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1)
+    clustering = matrices.k_means(
+        k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1
+    )
     model = clustering.fit(training.select(matrices.ml_vector(width).alias("features")))
     return np.array(model.clusterCenters())
 

@@ -92,7 +92,7 @@ class Vocabulary:
 
     def terms_in(self, value: Column | str) -> Column:
         """The distinct terms among the tokens of a text; none for null."""
-        return F.array_intersect(text.tokens(text.or_empty(value)), arrays.texts(self.terms))
+        return text.tokens_among(text.or_empty(value), self.terms)
 
     def numbers_in(self, value: Column | str) -> Column:
         """The positions in ``terms`` of the distinct terms of a text."""

@@ -79,13 +79,14 @@ def track_city_pay(
     cities = rules.ladder(DASHBOARD_CITY_RULES)
     sightings = (
         runtime.arriving(spark, raw, RAW_POSTING, pace)
-        .withColumn("place", cleaning.cleaned_cell("location"))
+        .transform(cleaning.markers_as_nulls, ["location"])
+        .transform(cleaning.trim_cells, ["location"])
         .select(
             postings.posting_key().alias("posting_key"),
             postings.posted_month().alias("month"),
             "collected_at",
             "row_id",
-            cities.city("place"),
+            cities.city(),
             offers.average_pay("salary_range").alias(common.SALARY),
         )
     )

@@ -145,7 +145,7 @@ def test_company_spellings_share_a_key(check):
 def test_a_title_is_split_into_level_and_job(check):
     check(titles.level, {"Kepala Barista": "head", "Sr. Drafter": "senior", "Leader": None})
     check(
-        lambda title: titles.job_key(titles.job_words(title)),
+        lambda title: titles.job_key(titles.job_name(title)),
         {
             "Junior Analis Bisnis, Area Depok": "analyst business",
             "BUSINESS ANALYST (segera)": "analyst business",
