@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions import arrays
+from lokerlens.functions import arrays, numbers
 from lokerlens.rules import SkillPatterns
 
 SALARY = "salary_avg_numeric"
 ALL = "(all)"
+PAY_TOTALS = ("postings", "salaried", "pay")
 
 # The groups that reports list by name, from low to high.
 EXPERIENCE_GROUPS = ("Fresh Graduate", "Junior", "Mid", "Senior")
@@ -22,24 +23,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def skill_flags(postings: DataFrame, patterns: SkillPatterns, *kept: Column | str) -> DataFrame:
-    """For every posting and skill: the ``kept`` columns, ``skill_no`` and whether it is ``held``.
-
-    This multiplies rows by the number of skills, so it should lead straight into an aggregate.
-    """
-    held = F.array(*patterns.held(F.col("signal_words"))).cast("array<boolean>")
-    return (
-        postings.select(*kept, patterns.signal_words("job_requirements").alias("signal_words"))
-        .select("*", F.posexplode(held).alias("skill_no", "held"))
-        .drop("signal_words")
-    )
-
-
-def skill_label(patterns: SkillPatterns) -> Column:
-    """The ``skill`` that the column ``skill_no`` stands for."""
-    return F.get(arrays.texts(patterns.labels), "skill_no").alias("skill")
-
-
 def skill_figures(
     postings: DataFrame, patterns: SkillPatterns, group: Sequence[str] = ()
 ) -> DataFrame:
@@ -47,20 +30,23 @@ def skill_figures(
 
     ``postings`` and ``salaried`` count the whole group; ``holders`` and ``salaried_holders`` those
     that hold the skill. ``pay_with`` and ``pay_without`` are the salary sums of both sides.
+    Postings with the same skills are added up before their figures are spread over all skills.
     """
-    held, salary = F.col("held"), F.col(SALARY)
+    every_skill = arrays.constant(list(range(len(patterns.skills))), "array<int>")
+    held, pay = F.array_contains("held_skills", F.col("skill_no")), F.col("pay")
     return (
-        skill_flags(postings, patterns, *group, SALARY)
+        pay_totals(postings, [*group, patterns.numbers_in("job_requirements").alias("held_skills")])
+        .withColumn("skill_no", F.explode(every_skill))
         .groupBy(*group, "skill_no")
         .agg(
-            F.count("*").alias("postings"),
-            F.count(salary).alias("salaried"),
-            F.count_if(held).alias("holders"),
-            F.count(F.when(held, salary)).alias("salaried_holders"),
-            F.sum(F.when(held, salary)).alias("pay_with"),
-            F.sum(F.when(~held, salary)).alias("pay_without"),
+            numbers.total("postings").alias("postings"),
+            numbers.total("salaried").alias("salaried"),
+            numbers.total("postings", where=held).alias("holders"),
+            numbers.total("salaried", where=held).alias("salaried_holders"),
+            F.sum(F.when(held, pay)).alias("pay_with"),
+            F.sum(F.when(~held, pay)).alias("pay_without"),
         )
-        .withColumn("skill", skill_label(patterns))
+        .withColumn("skill", patterns.label("skill_no"))
     )
 
 
@@ -75,7 +61,7 @@ def pay_totals(postings: DataFrame, group: Sequence[Column | str]) -> DataFrame:
 
 def add_up(totals: DataFrame, group: Sequence[Column | str]) -> DataFrame:
     """:func:`pay_totals` of several parts, added up per ``group``."""
-    sums = (F.sum(name).alias(name) for name in ("postings", "salaried", "pay"))
+    sums = (F.sum(name).alias(name) for name in PAY_TOTALS)
     return totals.groupBy(*group).agg(*sums)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lokerlens import cleaning
 from lokerlens.analytics.common import SALARY
-from lokerlens.functions import dates, numbers, offers, postings, text
+from lokerlens.functions import cells, dates, numbers, offers, postings, text
 from lokerlens.operators.selection import where_computed
 from lokerlens.rules import (
     CITY_RULES,
@@ -101,7 +101,7 @@ def weekly_source_quality(
         text.or_empty("source_platform").alias("source_platform"),
         dates.week_start(collected_day).alias("week_start"),
         postings.filled_fields().alias("filled"),
-        F.datediff(collected_day, dates.exact_day(text.strip_cell("posted_date"))).alias("age"),
+        F.datediff(collected_day, dates.exact_day(cells.stripped("posted_date"))).alias("age"),
     )
     figures = rows.groupBy(*week).agg(
         F.count("*").alias("collected"),

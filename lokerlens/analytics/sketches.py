@@ -45,7 +45,7 @@ def salary_percentiles(
 
 def company_sketches(cleaned: DataFrame, cities: Ladder) -> DataFrame:
     """Per city and month of collection, the postings and a HyperLogLog ``sketch`` of the names."""
-    month = dates.month_label(dates.utc_day("collected_at")).alias("collected_month")
+    month = dates.utc_month("collected_at").alias("collected_month")
     return (
         where_computed(cleaned, F.col("company_name").isNotNull())
         .groupBy(cities.city(), month)

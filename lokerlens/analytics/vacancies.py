@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lokerlens.analytics.common import SALARY
-from lokerlens.functions import dates, postings, text
+from lokerlens.functions import cells, dates, postings, text
 from lokerlens.operators.components import connected_components
 from lokerlens.operators.joins import look_up
 from lokerlens.operators.ordered import value_runs
@@ -157,7 +157,7 @@ def change_history(raw: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> Da
         postings.posting_key().alias("posting_key"),
         "collected_at",
         "row_id",
-        *(text.or_empty(text.strip_cell(name)).alias(name) for name in fields),
+        *(text.or_empty(cells.stripped(name)).alias(name) for name in fields),
     )
     runs = value_runs(sightings, "posting_key", "collected_at", "row_id", fields)
     return runs.select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions import arrays, numbers, offers, postings, text
+from lokerlens.functions import cells, numbers, offers, postings
 from lokerlens.operators.selection import keep_first, where_computed
 from lokerlens.rules import EDUCATION_RULES, EXPERIENCE_RULES, RuleBook, Skill, SkillPatterns
 from lokerlens.schemas import CLEANED_FIELDS, POSTING_FIELDS
@@ -55,36 +55,36 @@ def standardise(rows: DataFrame, rules: RuleBook) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in CLEANED_FIELDS]
     description = F.concat_ws(" ", "job_requirements", "job_responsibilities")
-    flags = zip(REQUIREMENT_FLAGS.labels, REQUIREMENT_FLAGS.held(F.col("signal_words")))
+    flags = (
+        F.array_contains("held_flags", number).cast("int").alias(name)
+        for number, name in enumerate(REQUIREMENT_FLAGS.labels)
+    )
     return (
         trim_cells(rows, POSTING_FIELDS)
         .replace(JOB_TYPE_LABELS, subset=["job_type"])
-        .withColumn("signal_words", REQUIREMENT_FLAGS.signal_words(description))
+        .withColumn("held_flags", REQUIREMENT_FLAGS.numbers_in(description))
         .select(
             *others,
             *POSTING_FIELDS,
             rules.ladder(EDUCATION_RULES).category("education_req").alias("education_min"),
             offers.average_pay("salary_range").alias("salary_avg_numeric"),
             rules.ladder(EXPERIENCE_RULES).category("experience_level").alias("experience_group"),
-            *(held.cast("int").alias(name) for name, held in flags),
+            *flags,
         )
     )
 
 
-def markers_as_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Make the cells null that hold exactly one of the usual markers for a missing value."""
-    return rows.replace(list(postings.NULL_MARKERS), None, list(names))
+def markers_as_nulls(
+    rows: DataFrame, names: Sequence[str], markers: Sequence[str] = postings.NULL_MARKERS
+) -> DataFrame:
+    """Make the cells null that hold exactly one of the ``markers`` for a missing value."""
+    return rows.withColumns({name: cells.null_if_among(name, markers) for name in names})
 
 
 def trim_cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Trim cells, and make those null that then turn out to hold nothing."""
-
-    def unless_missing(cell: Column) -> Column:
-        return text.null_if_among(cell, TRIMMED_NULL_MARKERS)
-
-    return rows.withColumns(
-        {name: arrays.let(text.strip_cell(name), unless_missing) for name in names}
-    )
+    trimmed = rows.withColumns({name: cells.stripped(name) for name in names})
+    return markers_as_nulls(trimmed, names, TRIMMED_NULL_MARKERS)
 
 
 def audit(raw: DataFrame, cleaned: DataFrame) -> DataFrame:

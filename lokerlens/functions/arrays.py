@@ -41,11 +41,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def contains_any(items: Column, values: Iterable[str]) -> Column:
-    """Whether a short array has one of ``values``; cheaper than building a set for each row."""
-    return any_of(F.array_contains(items, value) for value in values)
-
-
 def first_where(items: Column, condition: ColumnFunction) -> Column:
     """The first element that meets ``condition``, or null."""
     return F.get(F.filter(items, condition), 0)

@@ -32,6 +32,11 @@ def month_label(day: Column) -> Column:
     return F.substring_index(day.cast("string"), "-", 2)
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The UTC month of a timestamp as yyyy-MM."""
+    return month_label(utc_day(instant))
+
+
 def exact_day(value: Column | str) -> Column:
     """The date of a text that is exactly a valid yyyy-MM-dd day; otherwise null."""
     return _leading_day(value, rest="")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lokerlens.functions import dates, text
+from lokerlens.functions import cells, dates, text
 from lokerlens.schemas import POSTING_FIELDS
 
 # What spreadsheets and data-frame exports write into a cell that has no value.
@@ -31,22 +31,20 @@ def fingerprint(*values: Column | str) -> Column:
     Null and the end of a value are marked by bytes that UTF-8 never uses, so different tuples
     never give the same hash input.
     """
-    null, end = F.lit(b"\xfe"), F.lit(b"\xff")
-    columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    parts = [part for value in columns for part in (F.coalesce(value.cast("binary"), null), end)]
+    null, end = F.expr("string(X'FE')"), F.expr("string(X'FF')")
+    joined = F.concat(*(part for value in values for part in (F.coalesce(value, null), end)))
     # Declaring the result never null stops joins from computing it again in an added null check.
-    return F.coalesce(F.unhex(F.sha2(F.concat(*parts), 256)), null)
+    return F.coalesce(F.unhex(F.sha2(joined, 256)), F.lit(b""))
 
 
 def posting_key() -> Column:
     """Identifies an advert: its board, and title, company, location and day in any case."""
-    spelled_alike = (F.lower(text.or_empty(text.strip_cell(name))) for name in IDENTIFYING_FIELDS)
-    return fingerprint(text.or_empty("source_platform"), *spelled_alike)
+    return fingerprint(text.or_empty("source_platform"), *map(cells.comparable, IDENTIFYING_FIELDS))
 
 
 def posted_month() -> Column:
     """The month of ``posted_date``, or 'undated'. All rows of one posting key share it."""
-    day = dates.exact_day(text.strip_cell("posted_date"))
+    day = dates.exact_day(cells.stripped("posted_date"))
     return F.coalesce(dates.month_label(day), F.lit("undated"))
 
 
@@ -58,7 +56,7 @@ def company_key(name: Column | str = "company_name") -> Column:
 
 def filled_fields() -> Column:
     """How many of the ten content fields hold something besides white space."""
-    return sum((text.is_filled(name).cast("int") for name in CONTENT_FIELDS), F.lit(0))
+    return cells.count_filled(CONTENT_FIELDS)
 
 
 def mentions_keyword(keyword: str) -> Column:

@@ -1,6 +1,7 @@
 """Plain text: Unicode white space, words, tokens and bullet lists."""
 
 import re
+import string
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
@@ -22,9 +23,11 @@ LIST_SEPARATOR = " | "
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 _WORD_BOUNDARY = "(?:(?<={0})(?!{0})|(?<!{0})(?={0}))".format(WORD_CHARACTER)
 
-# What a token is made of; the signs keep names such as node.js and ui/ux in one piece.
+# What a token is made of; the signs keep names such as node.js and ui/ux in one piece. Java tests
+# a class of listed characters up to five times faster than the same class written with ranges.
+_PLAIN = string.ascii_lowercase + DIGITS
 _SIGNS = "+#./"
-_TOKEN = f"[a-z0-9{_SIGNS}]+"
+_TOKEN = f"[{_PLAIN}{_SIGNS}]+"
 
 
 def strip(value: Column | str) -> Column:
@@ -32,13 +35,6 @@ def strip(value: Column | str) -> Column:
     return F.btrim(value, F.lit(WHITE_SPACE))
 
 
-def strip_cell(name: str) -> Column:
-    """:func:`strip` for a column, ten times faster where both ends are printable ASCII."""
-    first, last = f"`{name}`", f"substring(binary(`{name}`), -1)"
-    is_bare = F.expr(f"{first} >= '!' AND {first} < '~' AND {last} > X'20' AND {last} < X'7F'")
-    return F.when(is_bare, F.col(name)).otherwise(strip(name))
-
-
 def squeeze(value: Column | str) -> Column:
     """``value`` with every run of white space as one blank, and none at the ends."""
     return F.trim(F.regexp_replace(value, r"(?U)\s(?:\s+|(?<! ))", " "))
@@ -59,16 +55,6 @@ def first_filled(*values: Column | str) -> Column:
     return F.coalesce(*map(empty_as_null, values), F.lit(""))
 
 
-def is_filled(value: Column | str) -> Column:
-    """Whether ``value`` holds anything besides white space."""
-    return or_empty(value).rlike(r"(?U)\S")
-
-
-def null_if_among(value: Column, markers: Iterable[str]) -> Column:
-    """``value``, or null if it is exactly one of ``markers``."""
-    return F.when(~value.isin(*markers), value)
-
-
 def any_phrase(phrases: Iterable[str]) -> str:
     """A regular expression for any of the literal ``phrases``, preferring the earlier ones.
 
@@ -91,14 +77,14 @@ def tokens(value: Column | str) -> Column:
 
     A token starts and ends at a word boundary: 'Excel. C# node.js' gives excel, c and node.js.
     """
-    simple = _matches(value, f"([a-z0-9](?:[a-z0-9{_SIGNS}]*[a-z0-9])?)")
+    simple = _matches(value, f"([{_PLAIN}][{_PLAIN}{_SIGNS}]*)(?<![{_SIGNS}])")
     return F.when(_has_simple_words(value), simple).otherwise(_unicode_tokens(value))
 
 
 def tokens_among(value: Column, wanted: Collection[str]) -> Column:
     """The distinct :func:`tokens` of a text that are ``wanted``."""
     possible = (term for term in wanted if re.fullmatch(rf"\b{_TOKEN}\b", term))
-    pattern = f"[^a-z0-9{_SIGNS}][{_SIGNS}]*+({any_phrase(possible)})(?![{_SIGNS}]*+[a-z0-9])"
+    pattern = f"[^{_PLAIN}{_SIGNS}][{_SIGNS}]*({any_phrase(possible)})(?![{_SIGNS}]*[{_PLAIN}])"
     simple = F.array_distinct(_matches(F.concat(F.lit(" "), value), pattern))
     general = F.array_intersect(_unicode_tokens(value), arrays.texts(wanted))
     return F.when(_has_simple_words(value), simple).otherwise(general)

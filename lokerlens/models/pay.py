@@ -93,9 +93,8 @@ def factor_effects(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
         "experience_group": rules.ladder(EXPERIENCE_RULES).categories(),
         "education_min": rules.ladder(EDUCATION_RULES).categories(),
     }
-    indicators = [(INTERCEPT, INTERCEPT), *(("skill", label) for label in patterns.labels)]
-    held = patterns.held(F.col("signal_words"))
-    places = [F.lit(0), *(F.when(is_held, place) for place, is_held in enumerate(held, start=1))]
+    indicators = [*(("skill", label) for label in patterns.labels), (INTERCEPT, INTERCEPT)]
+    places = [F.lit(len(patterns.labels))]
     for factor, names in levels.items():
         numbered = {name: place for place, name in enumerate(names, start=len(indicators))}
         places.append(arrays.translated(factor, numbered, "int"))
@@ -106,8 +105,7 @@ def factor_effects(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
     rows = (
         where_computed(cleaned, offers.plausible_pay(F.col(SALARY)).isNotNull())
         .withColumn("city", cities.city())
-        .withColumn("signal_words", patterns.signal_words("job_requirements"))
-        .withColumn("active", F.array_compact(F.array(*places)))
+        .withColumn("active", F.concat(patterns.numbers_in("job_requirements"), F.array(*places)))
         .select(
             F.array_append("active", target).alias("places"),
             F.array_append(matrices.ones("active"), F.ln(SALARY)).alias("amounts"),
@@ -115,8 +113,9 @@ def factor_effects(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
     )
     products = matrices.local_gram_matrix(rows, target + 1)
     design, counts = products[:target, :target], products.diagonal()[:target]
-    penalty = np.diag([0.0] + [RIDGE_PENALTY] * (target - 1))
-    effects = np.linalg.solve(design + penalty, products[:target, target]) if counts[0] else counts
+    penalty = np.diag([0.0 if factor == INTERCEPT else RIDGE_PENALTY for factor, _ in indicators])
+    moments = products[:target, target]
+    effects = np.linalg.solve(design + penalty, moments) if counts.any() else moments
     factors, names = zip(*indicators)
     table = pa.table(
         {

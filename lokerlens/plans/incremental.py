@@ -9,26 +9,34 @@ from pyspark.sql import functions as F
 from lokerlens import cleaning
 from lokerlens.analytics.common import add_up, skill_figures, with_mean_pay
 from lokerlens.functions import dates, postings
+from lokerlens.operators.merging import MergeRule
 from lokerlens.plans.outcome import Outcome
 from lokerlens.rules import DASHBOARD_PATTERNS, RuleBook
 from lokerlens.schemas import POSTING_FIELDS
-from lokerlens.sources.stored import StoredTable, periods_of
+from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
+from lokerlens.sources.stored import StoredTable
 from lokerlens.sources.tables import read_raw_postings
 
 
 class CurrentPostings:
     """The latest sighting of every posting, with when and how often it was seen.
 
-    The table is kept in one part per month of posting. A batch rewrites only the months that its
-    rows were posted in, so the cost of a merge does not grow with the table's history.
+    The table is kept by month of posting, so the cost of a merge does not grow with its history.
     """
 
+    _LATEST_SIGHTING = MergeRule(
+        key=["posting_key"],
+        order=["last_seen", "row_id"],
+        totals={"first_seen": "min", "times_seen": "sum"},
+    )
+
     def __init__(self, spark: SparkSession, root: str):
-        self._table = StoredTable(spark, root)
+        self._table = KeyedTable(spark, root, self._LATEST_SIGHTING)
 
     def merge(self, raw: DataFrame, batch: str) -> bool:
-        """Insert a batch's new postings and update the known ones. False if it was merged before."""
+        """Insert a batch's new postings and update the known ones. False for a known batch."""
         sightings = raw.select(
+            postings.posted_month().alias(PERIOD),
             postings.posting_key().alias("posting_key"),
             "row_id",
             *POSTING_FIELDS,
@@ -36,25 +44,11 @@ class CurrentPostings:
             F.col("collected_at").alias("last_seen"),
             F.lit(1).cast("bigint").alias("times_seen"),
         )
-        return self._table.merge(sightings, batch, postings.posted_month(), self._combine)
+        return self._table.upsert(sightings, batch)
 
     def read(self) -> DataFrame:
         """The current postings."""
-        return self._table.read().drop("posting_key")
-
-    @staticmethod
-    def _combine(sightings: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct("row_id", *POSTING_FIELDS), F.struct("last_seen", "row_id"))
-        return (
-            sightings.groupBy("posting_key")
-            .agg(
-                latest.alias("latest"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.sum("times_seen").alias("times_seen"),
-            )
-            .select("posting_key", "latest.*", "first_seen", "last_seen", "times_seen")
-        )
+        return self._table.read().drop(PERIOD, "posting_key")
 
 
 class SkillSummary:
@@ -89,12 +83,13 @@ class SkillSummary:
 
     def catch_up(self) -> None:
         """Add the stored batches that the summary lacks to it."""
-        summed = self._summary.version()
-        pending = [name for name in self._cleaned.version().parts if not summed.has_batch(name)]
+        stored, summed = self._cleaned.version(), self._summary.version()
+        pending = [part for part in stored.parts if not summed.has_batch(part.name)]
         if not pending:
             return
         patterns = self._rules.patterns(DASHBOARD_PATTERNS)
-        figures = skill_figures(self._cleaned.read(parts=pending), patterns, ["experience_group"])
+        added = self._cleaned.read_parts(stored, pending)
+        figures = skill_figures(added, patterns, ["experience_group"])
         totals = figures.where(F.col("holders") > 0).select(
             *self._GROUP,
             F.col("holders").alias("postings"),
@@ -103,7 +98,7 @@ class SkillSummary:
         )
         if summed.parts:
             totals = add_up(totals.unionByName(self._summary.read()), self._GROUP)
-        self._summary.replace(totals, batches=pending)
+        self._summary.replace(totals, batches=[part.name for part in pending])
 
     def read(self) -> DataFrame:
         """Postings, salaried postings and mean pay per skill and experience group."""
@@ -112,7 +107,7 @@ class SkillSummary:
 
 def monthly_batches(raw: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     """The rows and the name of each UTC month of collection. An empty table is one empty batch."""
-    months = periods_of(raw, dates.month_label(dates.utc_day("collected_at")))
+    months = period_sizes(raw.select(dates.utc_month("collected_at").alias(PERIOD)))
     if not months:
         yield raw, "empty"
     for month in months:

@@ -132,14 +132,25 @@ class SkillPatterns:
         """The skill labels in report order."""
         return [skill.label for skill in self.skills]
 
-    def signal_words(self, value: Column | str) -> Column:
-        """The words of a text that signal any skill, found in one scan; none for null."""
-        words = {word for skill in self.skills for word in skill.words}
-        return text.words_among(text.or_empty(value), words)
-
-    def held(self, signal_words: Column) -> list[Column]:
-        """For each skill, whether ``signal_words`` has one of its words."""
-        return [arrays.contains_any(signal_words, skill.words) for skill in self.skills]
+    def numbers_in(self, value: Column | str) -> Column:
+        """The positions in ``skills`` of the skills that a text holds, ascending; none for null.
+
+        The text is scanned once and its words are looked up. One test per skill would generate a
+        method too long for the JVM to compile, which runs dozens of times slower.
+        """
+        signals: dict[str, list[int]] = {}
+        for number, skill in enumerate(self.skills):
+            for word in skill.words:
+                signals.setdefault(word, []).append(number)
+        numbers = F.transform(
+            text.words_among(text.or_empty(value), signals),
+            lambda word: arrays.translated(word, signals, "array<int>"),
+        )
+        return F.sort_array(F.array_distinct(F.flatten(numbers)))
+
+    def label(self, number: Column | str) -> Column:
+        """The label of the skill at a position of ``skills``."""
+        return F.get(arrays.texts(self.labels), number)
 
 
 class RuleBook:

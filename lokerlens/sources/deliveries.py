@@ -50,7 +50,7 @@ def load_csv(files: DataFrame) -> DataFrame:
         .when(F.size("cells") != F.col("width"), "the number of cells differs from the header's")
     )
     placed = F.transform("places", lambda place: _unquoted(F.get("cells", place)))
-    values = F.transform(placed, lambda value: text.null_if_among(value, NULL_MARKERS))
+    values = F.transform(placed, lambda value: F.when(~value.isin(*NULL_MARKERS), value))
     return _judged(split, reason, values)
 
 

@@ -14,13 +14,15 @@ owner of the data to decide. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lokerlens.errors import MissingInput
+from lokerlens.operators.merging import MergeRule
 from lokerlens.sources import filesystem, formats
 
 # A delivery's name, or the ascending number that a stream gives its micro-batch.
@@ -44,15 +46,28 @@ class Journal:
         filesystem.create_text(self._spark, f"{self._folder}/{number:08d}.json", json.dumps(entry))
 
 
+@dataclass(frozen=True)
+class Part:
+    """One folder of a table, with the ``name`` of its batch or period and the ``rows`` put in."""
+
+    folder: str
+    name: str = ""
+    rows: int | None = None
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a stored table: its folders by part name, and the batches it has taken in."""
+    """One state of a stored table: its parts, oldest first, and the batches it has taken in.
+
+    Parts with the same name can hold the same key; readers apply the ``merge_rule`` to them.
+    """
 
     number: int = 0
     file_format: str = "parquet"
     schema: dict = field(default_factory=dict)
-    parts: dict[str, str] = field(default_factory=dict)
+    parts: list[Part] = field(default_factory=list)
     batches: list[BatchId] = field(default_factory=list)
+    merge_rule: dict | None = None
 
     def has_batch(self, batch: BatchId) -> bool:
         """Whether ``batch`` has been taken in."""
@@ -60,15 +75,34 @@ class Version:
             return batch in self.batches
         return any(isinstance(taken, int) and batch <= taken for taken in self.batches)
 
-    def batches_with(self, added: Collection[BatchId]) -> list[BatchId]:
-        """The batch record after ``added``. Of a stream's numbers, the highest stands for all."""
+    def next_folder(self) -> str:
+        """A new folder name for the files of the next version."""
+        return f"{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def followed_by(
+        self,
+        parts: Sequence[Part],
+        schema: StructType,
+        added: Collection[BatchId] = (),
+        file_format: str = "parquet",
+        merge_rule: MergeRule | None = None,
+    ) -> "Version":
+        """The next version. Of a stream's batch numbers, the highest stands for all."""
         batches = [*self.batches, *added]
+        names = [batch for batch in batches if isinstance(batch, str)]
         numbers = sorted(batch for batch in batches if isinstance(batch, int))
-        return [batch for batch in batches if isinstance(batch, str)] + numbers[-1:]
+        return Version(
+            number=self.number + 1,
+            file_format=file_format,
+            schema=schema.jsonValue(),
+            parts=list(parts),
+            batches=names + numbers[-1:],
+            merge_rule=merge_rule and asdict(merge_rule),
+        )
 
 
 class StoredTable:
-    """A table under ``root`` that can be replaced, appended to or merged into."""
+    """A table under ``root`` that can be replaced or appended to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -77,7 +111,8 @@ class StoredTable:
 
     def version(self) -> Version:
         """The current state; number 0 means that nothing has been stored yet."""
-        return Version(**(self._journal.newest() or {}))
+        entry = self._journal.newest() or {"parts": []}
+        return Version(**{**entry, "parts": [Part(**part) for part in entry["parts"]]})
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -85,16 +120,29 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current files, for tools that read them directly."""
-        return [f"{self.root}/{folder}" for folder in self.version().parts.values()]
+        return [f"{self.root}/{part.folder}" for part in self.version().parts]
 
-    def read(
-        self, schema: StructType | None = None, parts: Collection[str] | None = None
-    ) -> DataFrame:
-        """A snapshot of the table, or of some of its parts, that later changes do not affect."""
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """A snapshot of the table, which later changes do not affect."""
         version = self.version()
         if not version.number:
             raise MissingInput(f"no table has been stored at {self.root}")
-        return self._read(version, schema, parts)
+        uses = Counter(part.name for part in version.parts)
+        settled = [part for part in version.parts if uses[part.name] == 1]
+        overlapping = [part for part in version.parts if uses[part.name] > 1]
+        rows = self.read_parts(version, settled, schema)
+        if overlapping:
+            merged = MergeRule(**version.merge_rule).apply(self.read_parts(version, overlapping))
+            rows = rows.unionByName(merged.select(*rows.columns))
+        return rows
+
+    def read_parts(
+        self, version: Version, parts: Sequence[Part], schema: StructType | None = None
+    ) -> DataFrame:
+        """The rows of some parts of a version."""
+        folders = [f"{self.root}/{part.folder}" for part in parts]
+        declared = schema or StructType.fromJson(version.schema)
+        return formats.read_files(self._spark, folders, version.file_format, declared)
 
     def replace(
         self,
@@ -105,85 +153,25 @@ class StoredTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table, record ``batches`` as taken in, and read it back."""
         current = self.version()
-        folder = self._write(current, rows, file_format, partition_by)
-        return self._read(self._commit(current, rows, file_format, {"all": folder}, batches))
+        part = Part(current.next_folder())
+        formats.write_files(rows, f"{self.root}/{part.folder}", file_format, partition_by)
+        version = current.followed_by([part], rows.schema, batches, file_format)
+        self.commit(version)
+        return self.read_parts(version, [part])
 
     def append(self, rows: DataFrame, batch: BatchId) -> bool:
         """Add ``rows`` as the part named after ``batch``. A known batch is skipped: false."""
         current = self.version()
         if current.has_batch(batch):
             return False
-        parts = {**current.parts, str(batch): self._write(current, rows, "parquet")}
-        self._commit(current, rows, "parquet", parts, [batch])
+        part = Part(current.next_folder(), str(batch))
+        formats.write_files(rows, f"{self.root}/{part.folder}", "parquet")
+        self.commit(current.followed_by([*current.parts, part], rows.schema, [batch]))
         return True
 
-    def merge(
-        self,
-        rows: DataFrame,
-        batch: BatchId,
-        period: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        periods: Collection[str] | None = None,
-    ) -> bool:
-        """Merge ``rows`` into a table kept in one part per calendar ``period``.
-
-        Only the periods that ``rows`` fall into, or the given ``periods``, are read and written
-        again. ``combine`` gets their stored rows together with the new ones and returns one row
-        per key. A known batch is skipped, which is reported as false.
-        """
-        current = self.version()
-        if current.has_batch(batch):
-            return False
-        touched = periods_of(rows, period) if periods is None else periods
-        merged = combine(rows.unionByName(self._read(current, rows.schema, touched)))
-        folder = self._write(current, merged.withColumn("period", period), "parquet", ["period"])
-        parts = dict(current.parts)
-        for name in touched:
-            if filesystem.exists(self._spark, f"{self.root}/{folder}/period={name}"):
-                parts[name] = f"{folder}/period={name}"
-        self._commit(current, merged, "parquet", parts, [batch])
-        return True
-
-    def _read(
-        self,
-        version: Version,
-        schema: StructType | None = None,
-        parts: Collection[str] | None = None,
-    ) -> DataFrame:
-        names = [name for name in version.parts if parts is None or name in parts]
-        folders = [f"{self.root}/{version.parts[name]}" for name in names]
-        declared = schema or StructType.fromJson(version.schema)
-        return formats.read_files(self._spark, folders, version.file_format, declared)
-
-    def _write(
-        self, current: Version, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
-    ) -> str:
-        folder = f"{current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        formats.write_files(rows, f"{self.root}/{folder}", file_format, partition_by)
-        return folder
-
-    def _commit(
-        self,
-        current: Version,
-        rows: DataFrame,
-        file_format: str,
-        parts: dict[str, str],
-        batches: Collection[BatchId],
-    ) -> Version:
-        version = Version(
-            number=current.number + 1,
-            file_format=file_format,
-            schema=rows.schema.jsonValue(),
-            parts=parts,
-            batches=current.batches_with(batches),
-        )
+    def commit(self, version: Version) -> None:
+        """Make ``version`` the current one, once all its files are written."""
         self._journal.write(version.number, asdict(version))
-        return version
-
-
-def periods_of(rows: DataFrame, period: Column) -> list[str]:
-    """The distinct calendar periods of ``rows``; the calendar bounds how many there can be."""
-    return sorted(name for (name,) in rows.select(period).distinct().collect())
 
 
 def publish(

@@ -32,29 +32,33 @@ def read_raw_postings(spark: SparkSession, path: str) -> DataFrame:
 
 def read_fetch_log(spark: SparkSession, path: str) -> DataFrame:
     """A log of HTTP fetches with their response bodies."""
-    return _read_documents(spark, path, schemas.FETCH_LOG, "fetch_id")
+    return _read_documents(spark, path, schemas.FETCH_LOG)
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """A table of delivered posting files, one file's text per row."""
-    return _read_documents(spark, path, schemas.DELIVERED_FILE, "file_id")
+    return _read_documents(spark, path, schemas.DELIVERED_FILE)
 
 
 def read_web_pages(spark: SparkSession, path: str) -> DataFrame:
     """A table of stored HTML pages."""
-    return _read_documents(spark, path, schemas.WEB_PAGE, "page_id")
+    return _read_documents(spark, path, schemas.WEB_PAGE)
 
 
-def _read_documents(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
-    """A table whose rows cost far more to parse than to read.
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if its files are too few to keep all cores parsing.
 
-    Parquet cannot be split inside a row group, so a table of a few small files would keep most
-    cores idle and is dealt out first. A large table is parsed where it is read, and its bodies
-    are never shuffled.
+    Parquet cannot be split inside a row group. A large table is left as it is: it is parsed where
+    it is read, and its bodies are never shuffled.
     """
-    payloads.accept_repeated_names(spark)
-    table = read_table(spark, path, schema)
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     sizes = list(islice(filesystem.file_sizes(spark, path), cores))
     is_small = len(sizes) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores, key) if is_small else table
+    return table.repartition(cores) if is_small else table
+
+
+def _read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table whose rows cost far more to parse than to read."""
+    payloads.accept_repeated_names(spark)
+    return spread_if_small(read_table(spark, path, schema), path)

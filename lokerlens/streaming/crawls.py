@@ -1,15 +1,17 @@
 """Streams over fetch logs: collecting the API, pairing cards with details, and crawl health."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lokerlens.analytics.common import union_all
 from lokerlens.collectors import api_board, api_items, card_board, fetches
 from lokerlens.functions import dates, postings
 from lokerlens.operators.joins import next_event
+from lokerlens.operators.merging import MergeRule
 from lokerlens.schemas import FETCH_LOG, FETCH_LOG_NAMES, POSTING_FIELDS
 from lokerlens.session import concurrently, materialize
-from lokerlens.sources.stored import StoredTable, periods_of
+from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
+from lokerlens.sources.stored import StoredTable
 from lokerlens.sources.tables import table_path
 from lokerlens.streaming import runtime
 from lokerlens.streaming.runtime import Pace, RunningStream
@@ -21,6 +23,19 @@ BLOCKED_STATUSES = (403, 429)
 ALERT_MIN_FAILURES = 3
 ALERT_ONE_FAILURE_IN = 10
 
+_FIRST_DELIVERY = MergeRule(
+    key=["posting_key"],
+    order=["fetch_id", "item_no"],
+    keep="first",
+    totals={"sightings": "sum", "last_seen": "max"},
+)
+
+_LINK = (PERIOD, "crawl_id", "job_url")
+_CARD_VALUES = ("fetch_id", "card_no", "job_title")
+_DETAIL_VALUES = ("detail_fetch_id", "job_type", "experience_level")
+_ONE_PER_DETAIL = MergeRule(key=[PERIOD, "detail_fetch_id"], order=["fetched_at"])
+_NEWEST_PAIRING = MergeRule(key=["fetch_id", "card_no"], order=["paired_in_batch"])
+
 
 def collect_api_continuously(
     spark: SparkSession, responses: str, output: str, pace: Pace = Pace()
@@ -29,33 +44,21 @@ def collect_api_continuously(
 
     A posting keeps the fields of its first delivery by ``fetch_id``, even if that arrives last.
     """
-    arrivals = runtime.arriving(spark, responses, FETCH_LOG, pace)
-    table = StoredTable(spark, f"{output}/postings")
+    table = KeyedTable(spark, f"{output}/postings", _FIRST_DELIVERY)
     quarantine = StoredTable(spark, f"{output}/quarantine")
-    delivery = ["fetch_id", "item_no"]
-
-    def combine(sightings: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct(*delivery, *POSTING_FIELDS), F.struct(*delivery))
-        return (
-            sightings.groupBy("posting_key")
-            .agg(
-                first.alias("first"),
-                F.sum("sightings").alias("sightings"),
-                F.max("last_seen").alias("last_seen"),
-            )
-            .select("posting_key", "first.*", "sightings", "last_seen")
-        )
 
     def merge_postings(unseen: DataFrame, batch: int) -> None:
         items = api_board.job_items(unseen).withColumn("source_platform", F.lit(api_items.PLATFORM))
         sightings = items.select(
+            postings.posted_month().alias(PERIOD),
             postings.posting_key().alias("posting_key"),
-            *delivery,
+            "fetch_id",
+            "item_no",
             *POSTING_FIELDS,
             F.lit(1).cast("bigint").alias("sightings"),
             F.col("fetched_at").alias("last_seen"),
         )
-        table.merge(materialize(sightings), batch, postings.posted_month(), combine)
+        table.upsert(materialize(sightings), batch)
 
     def take_in(rows: DataFrame, batch: int) -> None:
         unseen = materialize(rows)
@@ -65,9 +68,10 @@ def collect_api_continuously(
             lambda: merge_postings(unseen, batch),
         )
 
+    arrivals = runtime.arriving(spark, responses, FETCH_LOG, pace)
     unseen_responses = runtime.first_arrivals(arrivals, ["fetch_id"])
     query = runtime.start_batches(unseen_responses, take_in, output, pace)
-    return RunningStream(query, lambda: table.read().drop("posting_key"))
+    return RunningStream(query, lambda: table.read().drop(PERIOD, "posting_key"))
 
 
 def pair_cards_with_details(
@@ -81,54 +85,41 @@ def pair_cards_with_details(
     """Keep every result card with the first detail page that its crawl fetched within the hour.
 
     A stream-to-stream outer join needs a watermark, which would drop late rows and hold back the
-    last unpaired cards. Both sides are stored by month instead, and the months that a micro-batch
-    touches are paired again, so a card is visible at once and corrected when its detail arrives.
+    last unpaired cards. Both sides are stored instead, and a micro-batch pairs again only the links
+    that it brings. So a card is visible at once, and corrected when its detail arrives.
     """
-    link, fetched_at, month = ["crawl_id", "job_url"], F.col("fetched_at"), F.col("month")
-    card_columns = ["month", *link, "fetched_at", "fetch_id", "card_no", "job_title"]
-    detail_values = ["detail_fetch_id", "job_type", "experience_level"]
-
-    def month_of(instant: Column) -> Column:
-        return dates.month_label(dates.utc_day(instant))
-
-    cards = card_board.titled_cards(runtime.arriving(spark, listings, FETCH_LOG, pace), base_url)
-    # A detail fetched in a month's first hour is also filed under the month before.
-    earliest_card = F.timestamp_add("SECOND", F.lit(-DETAIL_WAIT_SECONDS), fetched_at)
-    card_months = F.array_distinct(F.array(month_of(earliest_card), month_of(fetched_at)))
-    pages = (
-        runtime.arriving(spark, details, FETCH_LOG, pace)
-        .where(F.col("url") != "")
-        .transform(card_board.detail_pages)
-        .transform(card_board.with_stated_fields)
-        .withColumnsRenamed({"url": "job_url", "fetch_id": "detail_fetch_id"})
-        .select(F.explode(card_months).alias("month"), *link, "fetched_at", *detail_values)
-    )
-    both = (
-        cards.withColumn("month", month_of(fetched_at))
-        .select(*card_columns)
-        .unionByName(pages, allowMissingColumns=True)
-    )
-    stored_pages = StoredTable(spark, f"{output}/details")
-    pairs = StoredTable(spark, f"{output}/cards")
+    cards = _cards(runtime.arriving_pages(spark, listings, pace), base_url)
+    pages = _detail_pages(runtime.arriving_pages(spark, details, pace))
+    stored_pages = KeyedTable(spark, f"{output}/details", _ONE_PER_DETAIL)
+    pairs = KeyedTable(spark, f"{output}/cards", _NEWEST_PAIRING)
 
     def take_in(rows: DataFrame, batch: int) -> None:
         rows = materialize(rows)
-        touched, is_card = periods_of(rows, month), F.col("card_no").isNotNull()
+        periods, is_card = period_sizes(rows), F.col("card_no").isNotNull()
+        new_cards = rows.where(is_card).select(*cards.columns)
         new_pages = rows.where(~is_card).select(*pages.columns)
-        stored_pages.merge(new_pages, batch, month, DataFrame.distinct, touched)
-
-        def pair(known_cards: DataFrame) -> DataFrame:
-            distinct = known_cards.select(*card_columns).distinct()
-            candidates = stored_pages.read(parts=touched)
-            return next_event(
-                distinct, candidates, ["month", *link], "fetched_at", DETAIL_WAIT_SECONDS
-            )
 
-        pairs.merge(rows.where(is_card), batch, month, pair, touched)
+        def with_stored(new: DataFrame, table: KeyedTable, links: DataFrame) -> DataFrame:
+            if not table.exists():
+                return new
+            return new.unionByName(table.matching(links.select(*_LINK), periods)[new.columns])
+
+        paired = next_event(
+            with_stored(new_cards, pairs, links=new_pages),
+            with_stored(new_pages, stored_pages, links=rows),
+            _LINK,
+            "fetched_at",
+            DETAIL_WAIT_SECONDS,
+        ).withColumn("paired_in_batch", F.lit(batch).cast("bigint"))
+        concurrently(
+            rows.sparkSession,
+            lambda: pairs.upsert(materialize(paired), batch),
+            lambda: stored_pages.upsert(new_pages, batch),
+        )
 
+    both = cards.unionByName(pages, allowMissingColumns=True)
     query = runtime.start_batches(both, take_in, output, pace)
-    result_columns = ["fetch_id", "card_no", "job_title", *detail_values]
-    return RunningStream(query, lambda: pairs.read().select(*result_columns))
+    return RunningStream(query, lambda: pairs.read().select(*_CARD_VALUES, *_DETAIL_VALUES))
 
 
 def watch_crawl_health(
@@ -164,3 +155,23 @@ def watch_crawl_health(
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(store_figures)
     return RunningStream(runtime.start(spark, writer, output, pace), table.read)
+
+
+def _cards(listings: DataFrame, base_url: str) -> DataFrame:
+    titled = card_board.titled_cards(listings, base_url)
+    by_month = titled.withColumn(PERIOD, dates.utc_month("fetched_at"))
+    return by_month.select(*_LINK, "fetched_at", *_CARD_VALUES)
+
+
+def _detail_pages(details: DataFrame) -> DataFrame:
+    """A detail fetched in a month's first hour is filed under the month before as well."""
+    earliest_card = F.timestamp_micros(F.unix_micros("fetched_at") - DETAIL_WAIT_SECONDS * 10**6)
+    months = F.array(dates.utc_month(earliest_card), dates.utc_month("fetched_at"))
+    return (
+        details.where(F.col("url") != "")
+        .transform(card_board.detail_pages)
+        .transform(card_board.with_stated_fields)
+        .withColumnsRenamed({"url": "job_url", "fetch_id": "detail_fetch_id"})
+        .withColumn(PERIOD, F.explode(F.array_distinct(months)))
+        .select(*_LINK, "fetched_at", *_DETAIL_VALUES)
+    )

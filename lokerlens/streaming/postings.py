@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from lokerlens import cleaning
 from lokerlens.analytics import common
 from lokerlens.functions import dates, offers, postings
-from lokerlens.operators.selection import keep_first
+from lokerlens.operators.merging import MergeRule
 from lokerlens.rules import DASHBOARD_CITY_RULES, DASHBOARD_PATTERNS, RuleBook
 from lokerlens.schemas import CLEANED_FIELDS, POSTING_FIELDS, RAW_POSTING
 from lokerlens.session import materialize
-from lokerlens.sources.stored import StoredTable, periods_of
+from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
+from lokerlens.sources.stored import StoredTable
 from lokerlens.streaming import runtime
 from lokerlens.streaming.runtime import Pace, RunningStream
 
 WINDOW_DAYS = 7
 
+_LATEST_SIGHTING = MergeRule(key=["posting_key"], order=["collected_at", "row_id"])
+
 
 def clean_continuously(
     spark: SparkSession, raw: str, rules: RuleBook, output: str, pace: Pace = Pace()
@@ -49,9 +52,9 @@ def track_skill_demand(
     patterns = rules.patterns(DASHBOARD_PATTERNS)
     arrivals = runtime.arriving(spark, raw, RAW_POSTING, pace)
     per_day = (
-        common.skill_flags(arrivals, patterns, dates.utc_day("collected_at").alias("day"))
-        .where("held")
-        .groupBy("day", common.skill_label(patterns))
+        arrivals.withColumn("day", dates.utc_day("collected_at"))
+        .withColumn("skill_no", F.explode(patterns.numbers_in("job_requirements")))
+        .groupBy("day", patterns.label("skill_no").alias("skill"))
         .count()
     )
     table = StoredTable(spark, f"{output}/windows")
@@ -73,37 +76,48 @@ def track_city_pay(
 ) -> RunningStream:
     """Keep postings and mean pay per city, counting only the latest sighting of each posting.
 
-    Sightings are merged into one part per month of posting. The totals of the months that a
-    micro-batch touched are then counted anew, so nothing has to be subtracted from a running sum.
+    A micro-batch looks up what its postings have counted for so far, takes that out of the totals
+    and puts in what they count for now. Other postings are neither counted nor written again.
     """
-    cities = rules.ladder(DASHBOARD_CITY_RULES)
     sightings = (
         runtime.arriving(spark, raw, RAW_POSTING, pace)
+        .withColumn("posting_key", postings.posting_key())
         .transform(cleaning.markers_as_nulls, ["location"])
         .transform(cleaning.trim_cells, ["location"])
         .select(
-            postings.posting_key().alias("posting_key"),
-            postings.posted_month().alias("month"),
+            postings.posted_month().alias(PERIOD),
+            "posting_key",
             "collected_at",
             "row_id",
-            cities.city(),
+            rules.ladder(DASHBOARD_CITY_RULES).city(),
             offers.average_pay("salary_range").alias(common.SALARY),
         )
     )
-    month = F.col("month")
-    latest, totals = StoredTable(spark, f"{output}/latest"), StoredTable(spark, f"{output}/cities")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, ["posting_key"], [F.desc("collected_at"), F.desc("row_id")])
+    latest = KeyedTable(spark, f"{output}/latest", _LATEST_SIGHTING)
+    totals = StoredTable(spark, f"{output}/cities")
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        touched = periods_of(rows, month)
-        latest.merge(rows, batch, month, newest, touched)
-        figures = common.pay_totals(latest.read(parts=touched), ["month", "city"])
-        if totals.exists():
-            figures = figures.unionByName(totals.read().where(~month.isin(touched)))
-        totals.replace(figures)
-
-    query = runtime.start_batches(sightings, take_in, output, pace)
-    return RunningStream(query, lambda: common.with_mean_pay(common.add_up(totals.read(), ["city"])))
+        arrived = materialize(_LATEST_SIGHTING.apply(rows))
+        sizes = period_sizes(arrived)
+        # The totals go first: they need the sightings as they were before this micro-batch.
+        if not totals.exists():
+            totals.replace(_city_totals(arrived), batches=[batch])
+        elif not totals.version().has_batch(batch):
+            before = materialize(latest.matching(arrived.select("posting_key"), sizes))
+            now = _LATEST_SIGHTING.apply(before.unionByName(arrived))
+            changes = [totals.read(), _city_totals(before, sign=-1), _city_totals(now)]
+            updated = common.add_up(common.union_all(changes), ["city", "magnitude"])
+            totals.replace(updated.where(F.col("postings") > 0), batches=[batch])
+        latest.upsert(arrived, batch, sizes)
+
+    def figures() -> DataFrame:
+        return common.with_mean_pay(common.add_up(totals.read(), ["city"]))
+
+    return RunningStream(runtime.start_batches(sightings, take_in, output, pace), figures)
+
+
+def _city_totals(sightings: DataFrame, sign: int = 1) -> DataFrame:
+    """Pay totals per city and power of ten, so that an absurd salary leaves no rounding behind."""
+    magnitude = F.floor(F.log10(common.SALARY)).alias("magnitude")
+    totals = common.pay_totals(sightings, ["city", magnitude])
+    return totals.withColumns({name: F.col(name) * sign for name in common.PAY_TOTALS})

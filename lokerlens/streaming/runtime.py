@@ -4,15 +4,16 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lokerlens.functions import payloads
+from lokerlens.schemas import FETCH_LOG
 from lokerlens.sources import filesystem
-
-_SALTS = 64
+from lokerlens.sources.tables import spread_if_small
 
 # State without a watermark only grows, so it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
@@ -57,14 +58,26 @@ def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace) ->
     return reader.parquet(path)
 
 
+def arriving_pages(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """A fetch log as a stream whose bodies are to be parsed before any shuffle."""
+    return spread_if_small(arriving(spark, path, FETCH_LOG, pace), path)
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key``, however far apart its copies arrive.
 
-    Streaming deduplication does not combine rows before its shuffle. A first, salted pass spreads
-    the copies of a hot key over many tasks and lets only one per salt through to the second.
+    Streaming deduplication does not combine rows before its shuffle, so all copies of a hot key
+    would go to one task. Each Arrow batch therefore drops its own copies first.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    names = list(key)
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(names)).append_column("_at", [np.arange(len(batch))])
+            firsts = keys.group_by(names, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].to_numpy())
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(names)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:

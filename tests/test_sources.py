@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lokerlens import session
 from lokerlens.errors import ConcurrentWrite, JobError, MissingInput
+from lokerlens.operators.merging import MergeRule
+from lokerlens.sources.keyed import PERIOD, KeyedTable
 from lokerlens.sources.posting_files import read_postings
 from lokerlens.sources.stored import Journal, StoredTable
 from tests import support
@@ -57,16 +59,49 @@ def test_a_batch_is_appended_only_once(spark, table):
     assert ids(table.read()) == [0, 2, 4]
 
 
-def test_a_merge_rewrites_only_the_periods_it_touches(spark, table):
-    decade = F.floor(F.col("id") / 10).cast("string")
-    table.merge(spark.range(25), "first", decade, DataFrame.distinct)
-    before = table.version().parts
+def counted(spark, start, end):
+    """The ids of a range, each seen once, in periods of a hundred."""
+    period = F.floor(F.col("id") / 100).cast("string").alias(PERIOD)
+    return spark.range(start, end).select(period, "id", F.lit(1).cast("bigint").alias("seen"))
 
-    table.merge(spark.range(22, 35), "second", decade, DataFrame.distinct)
 
-    after = table.version().parts
-    assert [name for name in after if after[name] != before.get(name)] == ["2", "3"]
-    assert ids(table.read()) == list(range(35))
+@pytest.fixture
+def keyed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), MergeRule(["id"], ["id"], totals={"seen": "sum"}))
+    table.upsert(counted(spark, 0, 250), "first")
+    return table
+
+
+def test_an_upsert_rewrites_only_the_periods_it_touches(spark, keyed):
+    before = keyed.version().parts
+
+    keyed.upsert(counted(spark, 220, 350), "second")
+
+    after = keyed.version().parts
+    assert [part.name for part in after] == ["0", "1", "2", "3"]
+    assert [part.name for part in after if part not in before] == ["2", "3"]
+    assert ids(keyed.read()) == list(range(350))
+    assert ids(keyed.read().where("seen = 2")) == list(range(220, 250))
+
+
+def test_late_rows_wait_beside_their_period_until_enough_have_gathered(spark, keyed):
+    first_period = keyed.version().parts[0]
+
+    for batch in range(3):
+        keyed.upsert(counted(spark, 5, 7), batch)
+
+    assert [part.name for part in keyed.version().parts] == ["0", "1", "2", "0"]
+    assert first_period in keyed.version().parts
+    any_reader = StoredTable(spark, keyed.root)
+    assert ids(any_reader.read()) == list(range(250))
+    assert ids(any_reader.read().where("seen = 4")) == [5, 6]
+    found = keyed.matching(spark.range(6, 8), periods=["0"])
+    assert sorted(found.select("id", "seen").collect()) == [(6, 4), (7, 1)]
+
+    keyed.upsert(counted(spark, 0, 20), 3)
+
+    assert [part.name for part in keyed.version().parts] == ["1", "2", "0"]
+    assert ids(keyed.read().where("seen = 5")) == [5, 6]
 
 
 def test_two_writers_cannot_take_the_same_journal_entry(spark, tmp_path):

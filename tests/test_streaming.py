@@ -88,3 +88,20 @@ def test_crawl_health_counts_each_fetch_once(spark, drain, awkward_folder):
 
     expected = support.by_sql(awkward_folder, "stream_crawl_health")
     support.assert_same_rows(drain(start, *FETCH_LOG_NAMES), expected)
+
+
+def test_a_withdrawn_absurd_salary_leaves_no_trace(spark, rules, tmp_path):
+    def sighting(row_id, title, salary):
+        seen = support.instant(days=row_id)
+        return support.posting(row_id, seen, job_title=title, location="Medan", salary_range=salary)
+
+    deliveries = [
+        [sighting(1, "Kasir", "Rp 3.000.001"), sighting(2, "Kurir", "9" * 40)],
+        [sighting(3, "Kurir", "Rp 4.000.000"), sighting(0, "Kasir", "Rp 9")],
+    ]
+    for part, rows in enumerate(deliveries):
+        support.write_rows(tmp_path / "raw" / f"{part}.parquet", "raw_postings", rows)
+        stream = postings.track_city_pay(spark, f"{tmp_path}/raw", rules, f"{tmp_path}/output")
+        figures = stream.result()
+
+    assert figures.collect() == [("Medan", 2, 2, 3_500_000.5)]
