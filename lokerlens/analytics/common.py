@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lokerlens.functions import arrays, numbers
@@ -13,6 +13,9 @@ SALARY = "salary_avg_numeric"
 ALL = "(all)"
 PAY_TOTALS = ("postings", "salaried", "pay")
 
+# Postings that agree in these columns are comparable in pay.
+STRATUM = ("city", "experience_group", "education_min")
+
 # The groups that reports list by name, from low to high.
 EXPERIENCE_GROUPS = ("Fresh Graduate", "Junior", "Mid", "Senior")
 EDUCATION_LEVELS = ("SMA/SMK", "D3", "S1", "S2")
@@ -23,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """One row for each of the ``values`` that a report lists even if no posting has them."""
+    return spark.range(1, numPartitions=1).select(F.explode(arrays.texts(values)).alias(name))
+
+
 def skill_figures(
     postings: DataFrame, patterns: SkillPatterns, group: Sequence[str] = ()
 ) -> DataFrame:

@@ -64,6 +64,29 @@ def hiring_profiles(
     )
 
 
+def concentration(cleaned: DataFrame, cities: Ladder) -> DataFrame:
+    """Per city, how far a few employers dominate its postings, and so all figures drawn from them.
+
+    ``effective_employers`` is how many employers of equal size would be as concentrated: the
+    inverse of the Herfindahl index.
+    """
+    n = F.col("count")
+    size = n.cast("double")
+    return (
+        with_employer(cleaned)
+        .groupBy(cities.city(), "company_key")
+        .count()
+        .groupBy("city")
+        .agg(
+            F.sum(n).alias("postings"),
+            F.count("*").alias("employers"),
+            F.min(F.struct(-n, "company_key"))["company_key"].alias("largest_employer"),
+            (F.max(n) / F.sum(n)).alias("largest_share"),
+            (F.sum(size) * F.sum(size) / F.sum(size * size)).alias("effective_employers"),
+        )
+    )
+
+
 def skill_mixes(cleaned: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per employer, its postings per skill as a sparse row, and its ``skilled_postings``."""
     skills = F.posexplode(vocabulary.terms_in("job_requirements")).alias("at", "skill")
@@ -97,5 +120,6 @@ def talent_competitors(
 ) -> DataFrame:
     """For each employer with enough postings, those whose skill mix is most alike, by cosine."""
     mixes = skill_mixes(cleaned, vocabulary).where(F.col("skilled_postings") >= min_postings)
-    found = nearest_neighbours(materialize(mixes), "company_key", len(vocabulary.terms), competitors)
+    width = len(vocabulary.terms)
+    found = nearest_neighbours(materialize(mixes), "company_key", width, competitors)
     return found.toDF("company_key", "neighbour_rank", "competitor_key", "similarity")

@@ -1,6 +1,6 @@
 """Where the jobs are, what they pay there, and what the largest cities ask for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lokerlens.analytics.common import SALARY, pay_totals, skill_figures, with_mean_pay
@@ -53,3 +53,18 @@ def top_city_skills(
         F.col("holders").alias("postings"),
         numbers.percentage(F.col("holders"), F.col("postings")).alias("percentage"),
     )
+
+
+def skill_specialisation(cleaned: DataFrame, cities: Ladder, patterns: SkillPatterns) -> DataFrame:
+    """Each skill's share of each city's postings, as a multiple of its share everywhere."""
+    everywhere = Window.partitionBy("skill")
+    share = F.col("holders") / F.col("postings")
+    overall_share = F.sum("holders").over(everywhere) / F.sum("postings").over(everywhere)
+    return skill_figures(cleaned.withColumn("city", cities.city()), patterns, ["city"]).select(
+        "city",
+        "skill",
+        F.col("postings").alias("city_postings"),
+        "holders",
+        share.alias("share"),
+        F.try_divide(share, overall_share).alias("location_quotient"),
+    )

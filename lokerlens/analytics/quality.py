@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens import cleaning
-from lokerlens.analytics.common import SALARY
-from lokerlens.functions import cells, dates, numbers, offers, postings, text
+from lokerlens.analytics.common import SALARY, listed
+from lokerlens.functions import arrays, cells, dates, numbers, offers, postings, text
 from lokerlens.operators.selection import where_computed
 from lokerlens.rules import (
     CITY_RULES,
@@ -26,6 +26,9 @@ RULE_SET_FIELDS = {
     DASHBOARD_CITY_RULES: "location",
 }
 
+# The years of experience from which each group is meant to begin.
+MIN_YEARS = {"Fresh Graduate": 0, "Junior": 1, "Mid": 3, "Senior": 6}
+
 STALE_AFTER_DAYS = 30
 
 
@@ -33,38 +36,56 @@ def rule_coverage(
     cleaned: DataFrame, rules: RuleBook, fields: Mapping[str, str] = RULE_SET_FIELDS
 ) -> DataFrame:
     """Per rule, the postings it matches and those it decides, and those its whole set misses."""
-    ladders = {rule_set: rules.ladder(rule_set) for rule_set in fields}
-    rule_set, hits, rule_id = F.col("rule_set"), F.col("hits"), F.col("rule_id")
-
-    # Each distinct value is matched once, however many postings have it.
-    values = (
-        cleaned.select(*(F.col(field).alias(name) for name, field in fields.items()))
-        .unpivot([], list(fields), "rule_set", "value")
-        .groupBy("rule_set", "value")
-        .agg(F.count("value").alias("n"))
-    )
-    matching = (F.when(rule_set == name, ladders[name].matching_ids("value")) for name in ladders)
-    no_postings = cleaned.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(fields))).alias("rule_set")
-    )
-    outcomes = values.withColumn("hits", F.coalesce(*matching)).unionByName(
-        no_postings, allowMissingColumns=True
-    )
-    ids_of_set = (
-        F.when(rule_set == name, F.lit([rule.rule_id for rule in ladder.rules]))
-        for name, ladder in ladders.items()
-    )
+    hits, rule_id = F.col("hits"), F.col("rule_id")
+    ids = {name: [rule.rule_id for rule in rules.ladder(name).rules] for name in fields}
+    # Every set gets a row without postings, so that its rules are listed for an empty table too.
+    every_set = listed(cleaned.sparkSession, "rule_set", fields)
     return (
-        outcomes.withColumn("rule_id", F.explode(F.coalesce(*ids_of_set).cast("array<bigint>")))
+        _matched_values(cleaned, rules, fields)
+        .unionByName(every_set, allowMissingColumns=True)
+        .withColumn("rule_id", F.explode(arrays.translated("rule_set", ids, "array<bigint>")))
         .groupBy("rule_id", "rule_set")
         .agg(
-            numbers.total("n", where=F.array_contains(hits, rule_id)).alias("matched"),
-            numbers.total("n", where=F.get(hits, 0) == rule_id).alias("decided"),
-            numbers.total("n", where=F.size(hits) == 0).alias("set_unmatched"),
+            numbers.total("postings", where=F.array_contains(hits, rule_id)).alias("matched"),
+            numbers.total("postings", where=F.get(hits, 0) == rule_id).alias("decided"),
+            numbers.total("postings", where=F.size(hits) == 0).alias("set_unmatched"),
         )
     )
 
 
+def rule_gaps(
+    cleaned: DataFrame, rules: RuleBook, fields: Mapping[str, str] = RULE_SET_FIELDS
+) -> DataFrame:
+    """Every ``value`` that no rule of its set matches: the work list for extending the rules."""
+    unmatched = where_computed(_matched_values(cleaned, rules, fields), F.size("hits") == 0)
+    return unmatched.select("rule_set", "value", "postings")
+
+
+def experience_text_audit(cleaned: DataFrame) -> DataFrame:
+    """Per wording of the experience asked for, its group by the rules and by the years it states.
+
+    The rules look for single digits, so they take '10 tahun' for a fresh graduate.
+    """
+    wording, years = F.col("experience_level"), F.col("min_years")
+    first_number = F.regexp_substr(wording, F.lit("[0-9]+")).try_cast("int")
+    by_years = (F.when(years >= least, group) for group, least in reversed(MIN_YEARS.items()))
+    return (
+        where_computed(cleaned, wording.isNotNull())
+        .groupBy(wording, "experience_group")
+        .agg(F.count("*").alias("postings"))
+        .withColumn("min_years", F.when(wording.startswith("<"), 0).otherwise(first_number))
+        .withColumn("group_by_years", F.coalesce(*by_years))
+        .withColumn("is_misgrouped", F.col("group_by_years") != F.col("experience_group"))
+    )
+
+
+def salary_corrections(cleaned: DataFrame) -> DataFrame:
+    """The postings whose pay, read with its units and decimals, is not the cleaned figure."""
+    intended = F.rint(offers.intended_pay("salary_range")).alias("intended_salary")
+    reread = cleaned.select("row_id", "salary_range", SALARY, intended)
+    return where_computed(reread, F.abs(F.col("intended_salary") - F.col(SALARY)) >= 1)
+
+
 def salary_text_audit(cleaned: DataFrame) -> DataFrame:
     """Per board and wording of the salary text, how often it parses into an implausible number."""
     salary = F.col(SALARY)
@@ -121,3 +142,19 @@ def weekly_source_quality(
     return figures.join(originals, week, "left").select(
         *week, "collected", repeats.alias("repeats"), "complete", "avg_filled", "undated", "stale"
     )
+
+
+def _matched_values(cleaned: DataFrame, rules: RuleBook, fields: Mapping[str, str]) -> DataFrame:
+    """Each rule set's distinct values, their ``postings``, and the rule ids that are ``hits``."""
+    hits = (
+        F.when(F.col("rule_set") == name, rules.ladder(name).matching_ids("value"))
+        for name in fields
+    )
+    return (
+        cleaned.select(*(F.col(field).alias(name) for name, field in fields.items()))
+        .unpivot([], list(fields), "rule_set", "value")
+        .groupBy("rule_set", "value")
+        .agg(F.count("value").alias("postings"))
+        .where(F.col("postings") > 0)
+        .withColumn("hits", F.coalesce(*hits))
+    )

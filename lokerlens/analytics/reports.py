@@ -4,22 +4,27 @@ Drawing is left to whatever tool reads them. Salaries are in millions of rupiah.
 the cleaned table a few times with few columns, so it should be given the stored table.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lokerlens.analytics import terms
 from lokerlens.analytics.common import (
     EXPERIENCE_GROUPS,
+    PAY_TOTALS,
     add_up,
+    listed,
     pay_totals,
     skill_figures,
     union_all,
 )
 from lokerlens.analytics.salary import MIN_HOLDERS
-from lokerlens.functions import arrays, numbers
+from lokerlens.functions import numbers
 from lokerlens.functions.offers import MILLION
 from lokerlens.operators import quantiles
-from lokerlens.rules import HARD_SKILL, SOFT_SKILL, UNKNOWN, Ladder, SkillPatterns, Vocabulary
+from lokerlens.rules import UNKNOWN, Ladder, SkillPatterns, Vocabulary
+from lokerlens.schemas import HARD_SKILL, SOFT_SKILL
 from lokerlens.session import materialize
 
 CHART_TERMS = 12
@@ -129,15 +134,13 @@ def _share_of_dataset() -> Column:
 def _totals(cleaned: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
     """Pay totals per ``dataset`` and ``label``, for several dimensions from one aggregate."""
     cells = pay_totals(cleaned, [column.alias(name) for name, column in dimensions.items()])
-    lines = cells.unpivot(["postings", "salaried", "pay"], list(dimensions), "dataset", "label")
+    lines = cells.unpivot(PAY_TOTALS, list(dimensions), "dataset", "label")
     return add_up(lines, ["dataset", "label"])
 
 
-def _with_labels(rows: DataFrame, labels: list[str] | tuple[str, ...]):
+def _with_labels(rows: DataFrame, labels: Sequence[str]) -> GroupedData:
     """``rows`` grouped by exactly these ``labels``, whether they occur or not."""
-    wanted = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(arrays.texts(labels)).alias("label")
-    )
+    wanted = listed(rows.sparkSession, "label", labels)
     present = rows.where(F.col("label").isin(*labels))
     return wanted.unionByName(present, allowMissingColumns=True).groupBy("label")
 

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.analytics.common import ALL, SALARY, skill_figures
+from lokerlens.analytics.common import ALL, SALARY, STRATUM, skill_figures
 from lokerlens.functions import numbers
 from lokerlens.functions.offers import MILLION
 from lokerlens.operators import quantiles
@@ -23,8 +23,6 @@ MIN_HOLDERS = 3
 HISTOGRAM_BINS = 20
 FENCE_IN_QUARTILE_RANGES = 1.5
 
-STRATUM = ("city", "experience_group", "education_min")
-
 
 def salaried(cleaned: DataFrame) -> DataFrame:
     """The postings that state a salary."""
@@ -90,9 +88,9 @@ def skill_contrast(
 def adjusted_skill_premium(
     cleaned: DataFrame, cities: Ladder, patterns: SkillPatterns, min_holders: int = MIN_HOLDERS
 ) -> DataFrame:
-    """What holders of each skill are paid, against others of the same city, seniority and education.
+    """The pay of each skill's holders, against others of the same city, seniority and education.
 
-    Only strata with both holders and others can be compared. Each counts as often as it has holders.
+    Only strata with both holders and others can be compared. Each is weighted by its holders.
     """
     holders = F.col("salaried_holders")
     others = F.col("salaried") - holders
@@ -156,7 +154,7 @@ def quartiles_and_fences(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def box_numbers(counts: DataFrame, fences: DataFrame) -> DataFrame:
-    """The figures of a box plot per experience group, in millions. ``fences`` has a row for each."""
+    """Box-plot figures per experience group, in millions. ``fences`` has one row for each."""
     value, low, high = F.col("value"), F.col("low_fence"), F.col("high_fence")
     figures = {
         "whisker_low": F.least(F.min(F.when(value >= low, value)), F.min("q1")),

@@ -26,7 +26,7 @@ _MERGING_TASKS = 64
 def salary_percentiles(
     cleaned: DataFrame, cities: Ladder, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Pay percentiles per city and overall, each a real salary within ``RANK_ERROR`` of its rank."""
+    """Pay percentiles per city and overall: salaries within ``RANK_ERROR`` of their rank."""
     shares = [percentile / 100 for percentile in percentiles]
     return (
         salaried(cleaned)
@@ -64,13 +64,8 @@ def distinct_companies(sketches: DataFrame) -> DataFrame:
         .agg(
             F.sum("postings").alias("postings"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("companies"),
-            *((F.grouping(name) == 1).alias(f"any_{name}") for name in cell),
-        )
-        .select(
-            *(F.when(F.col(f"any_{name}"), ALL).otherwise(F.col(name)).alias(name) for name in cell),
-            "postings",
-            "companies",
         )
+        .fillna(ALL, cell)
     )
 
 

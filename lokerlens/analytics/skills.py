@@ -3,13 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.analytics.common import EDUCATION_LEVELS, EXPERIENCE_GROUPS
+from lokerlens.analytics.common import EDUCATION_LEVELS, EXPERIENCE_GROUPS, listed
 from lokerlens.functions import arrays, numbers
 from lokerlens.operators.selection import top_per_group
-from lokerlens.rules import HARD_SKILL, SOFT_SKILL, UNKNOWN, SkillPatterns, Vocabulary
+from lokerlens.rules import UNKNOWN, SkillPatterns, Vocabulary
+from lokerlens.schemas import HARD_SKILL, SOFT_SKILL
 
 TOP_SKILLS = 10
 
@@ -45,15 +46,15 @@ def skill_counts(cleaned: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def top_skills_per_group(counts: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
     """The most requested skills of each named experience group and education level."""
-    listed = {"experience_group": EXPERIENCE_GROUPS, "education_min": EDUCATION_LEVELS}
-    is_listed = arrays.any_of(
+    named = {"experience_group": EXPERIENCE_GROUPS, "education_min": EDUCATION_LEVELS}
+    is_named = arrays.any_of(
         (F.col("dimension") == dimension) & F.col("group_name").isin(*names)
-        for dimension, names in listed.items()
+        for dimension, names in named.items()
     )
     group = ["dimension", "group_name"]
     per_group = (
-        counts.unpivot(["skill", "postings"], list(listed), *group)
-        .where(is_listed)
+        counts.unpivot(["skill", "postings"], list(named), *group)
+        .where(is_named)
         .groupBy(*group, "skill")
         .agg(F.sum("postings").alias("postings"))
     )
@@ -77,7 +78,7 @@ def hard_soft_ratio(counts: DataFrame) -> DataFrame:
     The shares are null if one of the two types occurs nowhere, since they would say nothing.
     """
 
-    def of_type(skill_type: str):
+    def of_type(skill_type: str) -> Column:
         return numbers.total("postings", where=F.col("skill_type") == skill_type)
 
     hard, soft = F.col("hard_skill"), F.col("soft_skill")
@@ -102,11 +103,8 @@ def share_by_experience(figures: DataFrame, patterns: SkillPatterns) -> DataFram
 
     ``figures`` are the skill figures per experience group.
     """
-    grid = (
-        figures.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(arrays.texts(EXPERIENCE_GROUPS)).alias("experience_group"))
-        .withColumn("skill", F.explode(arrays.texts(patterns.labels)))
-    )
+    groups = listed(figures.sparkSession, "experience_group", EXPERIENCE_GROUPS)
+    grid = groups.withColumn("skill", F.explode(arrays.texts(patterns.labels)))
     percentage = numbers.percentage(F.col("holders"), F.col("group_postings"))
     return (
         grid.unionByName(figures, allowMissingColumns=True)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions import dates, text
+from lokerlens.functions import dates, numbers, text
 from lokerlens.operators.selection import top_per_group, where_computed
 from lokerlens.rules import Vocabulary
+from lokerlens.session import materialize
 
 TOP_TERMS = 20
 
@@ -29,7 +30,7 @@ def top_terms(cleaned: DataFrame, vocabulary: Vocabulary, limit: int = TOP_TERMS
     mentions = (
         token_counts(cleaned)
         .where(token.isin(vocabulary.terms))
-        .select(vocabulary.skill_type(token).alias("skill_type"), token.alias("term"), "occurrences")
+        .withColumns({"skill_type": vocabulary.skill_type(token), "term": token})
     )
     order = [F.desc("occurrences"), "term"]
     ranked = top_per_group(mentions, ["skill_type"], order, limit, rank="skill_rank")
@@ -47,22 +48,25 @@ def emerging_terms(
 
     The earlier share is smoothed by one posting, so a brand-new term has a finite growth.
     """
-    day = F.unix_date(dates.utc_day("collected_at"))
-    per_day = dict(cleaned.groupBy(day).count().collect())
-    last_earlier_day = max(per_day, default=0) - recent_days
-    all_recent = sum(count for number, count in per_day.items() if number > last_earlier_day)
-    all_earlier = sum(per_day.values()) - all_recent
-
-    is_recent, token = F.col("is_recent"), F.col("token")
-    counts = (
-        cleaned.withColumn("is_recent", day > last_earlier_day)
-        .select(is_recent, F.explode(F.array_distinct(text.tokens("job_requirements"))))
-        .groupBy(F.col("col").alias("token"))
-        .agg(
-            F.count_if(is_recent).alias("recent_postings"),
-            F.count_if(~is_recent).alias("earlier_postings"),
-        )
+    day, token, n = F.col("day"), F.col("token"), F.col("count")
+    # A null token stands for the posting itself, so that one count also gives each day's total.
+    tokens = F.array_append(F.array_distinct(text.tokens(text.or_empty("job_requirements"))), None)
+    daily = materialize(
+        cleaned.withColumn("day", F.unix_date(dates.utc_day("collected_at")))
+        .select(day, F.explode(tokens).alias("token"))
+        .groupBy(day, token)
+        .count()
     )
+    days = daily.where(token.isNull())
+    (last_day,) = days.agg(F.max(day)).first()
+    is_recent = day > (last_day or 0) - recent_days
+    both_spans = [
+        numbers.total(n, where=is_recent).alias("recent_postings"),
+        numbers.total(n, where=~is_recent).alias("earlier_postings"),
+    ]
+    all_recent, all_earlier = days.agg(*both_spans).first()
+    counts = daily.groupBy(token).agg(*both_spans)
+
     # Both sides of the ratio are whole numbers, so the threshold is compared exactly.
     gained = F.col("recent_postings").cast("decimal(18,0)") * (all_earlier + 1)
     expected = (F.col("earlier_postings") + 1).cast("decimal(18,0)") * all_recent

@@ -1,13 +1,13 @@
-"""Demand over time: weekly skill shares, their projection, and rolling activity per city.
+"""The market over time: weekly skill shares, their projection, pay, and activity per city.
 
-Postings are counted per day or week first, so every window here runs over calendar rows.
+Postings are counted per day, week or month first, so every window runs over calendar rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lokerlens.analytics.common import skill_figures
-from lokerlens.functions import dates, numbers, postings
+from lokerlens.analytics.common import SALARY, STRATUM, skill_figures
+from lokerlens.functions import dates, numbers, offers, postings
 from lokerlens.operators.selection import where_computed
 from lokerlens.rules import Ladder, SkillPatterns
 
@@ -60,8 +60,9 @@ def skill_forecast(trend: DataFrame, origin: Column, weeks: int = FORECAST_WEEKS
     time = F.unix_date("week_start").cast("double")
     offset = time - F.col("centre")
     per_skill = Window.partitionBy("skill")
+    centre = F.sum(weight * time).over(per_skill) / F.sum(weight).over(per_skill)
     lines = (
-        trend.withColumn("centre", F.sum(weight * time).over(per_skill) / F.sum(weight).over(per_skill))
+        trend.withColumn("centre", centre)
         .groupBy("skill", "centre")
         .agg(
             (F.sum("holders") / F.sum(weight)).alias("level"),
@@ -83,6 +84,31 @@ def skill_forecast(trend: DataFrame, origin: Column, weeks: int = FORECAST_WEEKS
     )
 
 
+def monthly_pay_index(cleaned: DataFrame, cities: Ladder) -> DataFrame:
+    """Per month of posting, the geometric mean of plausible pay, and an index free of the job mix.
+
+    The index compares each salary with what its city, seniority and education pay over all months,
+    which is 100. More senior postings in a month raise the mean but not the index.
+    """
+    n, log_pay = F.col("n"), F.col("log_pay")
+    same_stratum = Window.partitionBy(*STRATUM)
+    return (
+        dated(cleaned)
+        .withColumns({"city": cities.city(), "month_start": F.trunc("day", "month")})
+        .withColumn("log_pay", F.ln(offers.plausible_pay(F.col(SALARY))))
+        .groupBy(*STRATUM, "month_start")
+        .agg(F.count(log_pay).alias("n"), F.sum(log_pay).alias("log_pay"))
+        .where(n > 0)
+        .withColumn("usual", F.sum(log_pay).over(same_stratum) / F.sum(n).over(same_stratum))
+        .groupBy("month_start")
+        .agg(
+            F.sum(n).alias("salaried"),
+            F.exp(F.sum(log_pay) / F.sum(n)).alias("typical_salary"),
+            (100 * F.exp(F.sum(log_pay - n * F.col("usual")) / F.sum(n))).alias("pay_index"),
+        )
+    )
+
+
 def rolling_city_activity(
     cleaned: DataFrame, cities: Ladder, active_days: int = ACTIVE_DAYS
 ) -> DataFrame:

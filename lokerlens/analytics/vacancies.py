@@ -6,7 +6,7 @@ before they are compared, so a role with millions of postings costs no more than
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lokerlens.analytics.common import SALARY
@@ -50,7 +50,7 @@ def repost_episodes(
 def cross_board_matches(
     cleaned: DataFrame, cities: Ladder, within_days: int = SAME_VACANCY_DAYS
 ) -> DataFrame:
-    """For each posting, how many on other boards show the same role nearby in time, and the nearest."""
+    """Per posting, how many on other boards show its role nearby in time, and the nearest."""
     is_usable = _has_dated_role() & F.col("source_platform").isNotNull()
     adverts = materialize(
         where_computed(_with_role(cleaned, cities), is_usable).select(
@@ -68,7 +68,7 @@ def cross_board_matches(
         F.min_by(SALARY, "row_id").alias("salary"),
     )
 
-    def nearby(*group: str):
+    def nearby(*group: str) -> WindowSpec:
         return Window.partitionBy(*group).orderBy("day").rangeBetween(-within_days, within_days)
 
     # Of a day's two first boards at least one is not the asking one, so no others can be nearest.

@@ -51,10 +51,13 @@ COMMANDS: dict[str, Job] = {
     "fetch-backlog": collect.list_fetch_backlog,
     "load-deliveries": exchange.load_deliveries,
     "export": exchange.export_postings,
+    "rules": exchange.export_default_rules,
     "clean": clean.clean_postings,
     "clean-deliveries": clean.clean_deliveries,
     "upsert": incremental.upsert_postings,
     "refresh-summary": incremental.refresh_skill_summary,
+    "show": explore.show_table,
+    "superseded": explore.list_superseded,
     "profile": explore.profile_postings,
     "tokens": explore.count_tokens,
     "keywords": explore.top_keywords,
@@ -80,8 +83,9 @@ COMMANDS: dict[str, Job] = {
 # How each job parameter is given on the command line.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "tables": {"help": "folder of all input tables"},
+    "table": {"help": "a stored table"},
     "logs": {"help": "folder of the seven fetch logs"},
-    "rules": {"help": "folder of the rule tables"},
+    "rules": {"help": "folder of the rule tables; without it the default rules apply"},
     "listings": {"help": "fetch log of listing pages"},
     "details": {"help": "fetch log of detail pages"},
     "responses": {"help": "fetch log of API responses"},
@@ -142,8 +146,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in parameters.items():
         if name in _OPTIONS:
             flag = "--" + name.removeprefix("file_").replace("_", "-")
-            is_required = parameter.default is parameter.empty
-            need = {"required": True} if is_required else {"default": parameter.default}
+            has_default = parameter.default is not parameter.empty
+            need = {"default": parameter.default} if has_default else {"required": name != "rules"}
             parser.add_argument(flag, dest=name, **_OPTIONS[name], **need)
     if "pace" in parameters:
         parser.add_argument("--interval", help="keep running, with a batch every '10 minutes'")

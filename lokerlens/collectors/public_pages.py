@@ -7,7 +7,7 @@ from lokerlens import cleaning
 from lokerlens.collectors import api_items, fetches
 from lokerlens.functions import arrays, payloads, text
 from lokerlens.operators.ordered import running_total
-from lokerlens.operators.selection import keep_first, top_per_group, with_computed
+from lokerlens.operators.selection import keep_first, with_computed
 from lokerlens.schemas import POSTING_FIELDS
 
 JOB_PATH = "/opportunities/"
@@ -76,7 +76,7 @@ def collect(
     """
     page_key, order = ["crawl_id", "url"], ["first_appears", "object_no"]
     if target is not None:
-        urls = top_per_group(urls, ["crawl_id"], ["first_appears"], target * URLS_PER_TARGET)
+        urls = _first_of_each_crawl(urls, ["first_appears"], target * URLS_PER_TARGET)
     parsed = _with_jobs(fetches.good_fetches(pages)).select(
         *page_key, "fetch_id", F.col("jobs.json").alias("jobs")
     )
@@ -96,7 +96,7 @@ def collect(
     wanted = cleaning.search(api_items.with_posting_fields(items), keyword)
     distinct = fetches.distinct_postings(wanted, api_items.PLATFORM, order, within=["crawl_id"])
     if target is not None:
-        distinct = top_per_group(distinct, ["crawl_id"], order, target)
+        distinct = _first_of_each_crawl(distinct, order, target)
     return distinct.select("crawl_id", "fetch_id", "object_no", *POSTING_FIELDS)
 
 
@@ -141,6 +141,11 @@ def fetch_backlog(sitemaps: DataFrame, pages: DataFrame, host: str = HOST) -> Da
     )
 
 
+def _first_of_each_crawl(rows: DataFrame, order: list[str], count: int) -> DataFrame:
+    numbered = running_total(rows, ["crawl_id"], order, F.lit(1))
+    return numbered.where(F.col("preceding") < count).select(*rows.columns)
+
+
 def _payloads(page: Column) -> Column:
     """The (kind, payload) of the JSON objects in a page. Broken scripts give nothing."""
 

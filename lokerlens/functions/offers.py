@@ -13,6 +13,10 @@ MILLION = 1_000_000
 # An amount in free text: the currency, the figure and an optional k or m.
 _AMOUNT = "(?i)(?:rp|idr) ?[0-9.,]+(?: ?[km])?"
 
+# The units in which pay is abbreviated, and a figure with thousands groups, decimals and a unit.
+_UNITS = {"juta": MILLION, "jt": MILLION, "m": MILLION, "ribu": 1_000, "rb": 1_000, "k": 1_000}
+_FIGURE = rf"([0-9]+(?:[.,][0-9]{{3}})*+)(?:[.,]([0-9]+))?(?: ?({'|'.join(_UNITS)})(?![a-z]))?"
+
 
 def rupiah(amount: Column) -> Column:
     """A whole amount as 'Rp 1.234.567'."""
@@ -42,6 +46,28 @@ def average_pay(salary_range: Column | str) -> Column:
     return (first + F.coalesce(second, first)) / 2
 
 
+def intended_pay(salary_range: Column | str) -> Column:
+    """Like :func:`average_pay`, but reading units and decimals, and stopping at a '+ bonus'.
+
+    In '4-6 jt' the unit of the second figure also holds for the first.
+    """
+
+    def amount(figure: Column) -> Column:
+        whole, decimals, unit = (F.regexp_extract(figure, _FIGURE, group) for group in (1, 2, 3))
+        number = F.concat(F.translate(whole, ".,", ""), F.lit("."), decimals).cast("double")
+        factor = arrays.translated(unit, _UNITS, "int")
+        return F.struct(number.alias("number"), factor.alias("unit"))
+
+    def mean(amounts: Column) -> Column:
+        low = F.get(amounts, 0)
+        high = F.coalesce(F.get(amounts, 1), low)
+        low_unit = F.coalesce(low["unit"], F.when(low["number"] < 1_000, high["unit"]), F.lit(1))
+        return (low["number"] * low_unit + high["number"] * F.coalesce(high["unit"], F.lit(1))) / 2
+
+    base_pay = F.lower(F.substring_index(salary_range, "+", 1))
+    return arrays.let(F.transform(F.regexp_extract_all(base_pay, F.lit(_FIGURE), 0), amount), mean)
+
+
 def plausible_pay(salary: Column) -> Column:
     """``salary`` if it can be a monthly wage; otherwise null."""
     return F.when(salary.between(LOWEST_PLAUSIBLE_PAY, HIGHEST_PLAUSIBLE_PAY), salary)

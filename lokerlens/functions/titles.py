@@ -85,7 +85,7 @@ def job_name(title: Column | str = "job_title") -> Column:
 
 
 def job_key(name: Column) -> Column:
-    """One text for a :func:`job_name` in any case and in either language, whose word orders differ."""
+    """One text for a :func:`job_name` in any case, either language and any word order."""
     english = F.transform(
         text.words(name), lambda word: F.coalesce(arrays.translated(word, TITLE_GLOSSARY), word)
     )

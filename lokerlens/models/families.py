@@ -43,6 +43,7 @@ def find_families(cleaned: DataFrame, skills: Vocabulary, families: int = FAMILI
     distance = F.aggregate(
         "places", F.col("squared_length"), lambda total, place: total + 1 - 2 * mean[place]
     )
+    # The summary has one row per family.
     members = (
         assign(postings)
         .join(F.broadcast(summary), "family_id")

@@ -14,7 +14,7 @@ MIN_FEATURE_ROWS = 5
 
 
 def split(is_labelled: Column) -> Column:
-    """'score' without a label; otherwise 'test' for every fifth ``row_id`` and 'train' for the rest."""
+    """'score' without a label; otherwise 'test' for every fifth ``row_id``, else 'train'."""
     is_held_out = F.col("row_id") % ONE_TEST_ROW_IN == 0
     return F.when(~is_labelled, SCORE).when(is_held_out, TEST).otherwise(TRAIN).alias("split")
 

@@ -94,7 +94,8 @@ def _with_occupation(jobs: DataFrame) -> DataFrame:
     """Let frequent jobs found occupations in order of size, then give every job its nearest one."""
     size = F.col("title_postings")
     frequent = jobs.where(size >= jobs.agg(F.sum(size)).scalar() * MIN_FOUNDER_SHARE)
-    candidates = frequent.toArrow().sort_by([("title_postings", "descending"), ("job_key", "ascending")])
+    largest_first = [("title_postings", "descending"), ("job_key", "ascending")]
+    candidates = frequent.toArrow().sort_by(largest_first)
     profiles = matrices.unit_rows(candidates, VOCABULARY_SIZE)
     founders: list[int] = []
     for at, profile in enumerate(profiles):

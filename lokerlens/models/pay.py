@@ -29,7 +29,7 @@ _ESTIMATOR_PENALTY = 5.0
 
 
 def examples(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each posting's ``split``, its ``salary`` if plausible, and its traits, which never show pay."""
+    """Each posting's ``split``, its ``salary`` if plausible, and traits that never show pay."""
     salary = offers.plausible_pay(F.col(SALARY))
     traits = features.traits(
         city=rules.ladder(CITY_RULES).city(),

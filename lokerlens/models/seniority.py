@@ -18,7 +18,7 @@ _PAY_BANDS_PER_DOUBLING = 3
 
 
 def examples(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
-    """Each posting's ``split``, its group, and its traits, which never show the experience field."""
+    """Each posting's ``split``, its group, and traits that never show the experience field."""
     traits = features.traits(
         years_asked=F.regexp_extract("job_requirements", r"(?i)([0-9]+)\+? ?(?:tahun|year)", 1),
         pay_band=F.floor(F.log2(offers.plausible_pay(F.col(SALARY))) * _PAY_BANDS_PER_DOUBLING),

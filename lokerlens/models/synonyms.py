@@ -1,13 +1,16 @@
 """Terms that seem to name the same skill, as proposals for the hand-written word lists.
 
 Terms are taken from requirement texts that are plain lists of skills, and then looked for in all
-texts. Two kinds of evidence pair them:
+texts. Indonesian either borrows the name of a skill or forms its own, so two kinds of evidence pair
+terms that the same jobs ask for:
 
-* 'spelling': one is a loan or variant of the other (kreatif, creative) and the same jobs use both.
-* 'usage': each is the other's closest match in which jobs and levels prefer it (kepemimpinan,
-  leadership). Skills that merely go together look alike in this too, so these need a person's eye.
+* 'spelling': one is a loan or variant of the other (kreatif, creative).
+* 'usage': one is a native noun, the other is not, and each is the other's closest such match in
+  which jobs and levels prefer it (kepemimpinan, leadership). Skills that merely go together can
+  look alike in this too, so these are proposed only for listed skills and need a person's eye.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lokerlens.functions import arrays, text, titles
 from lokerlens.operators import matrices
+from lokerlens.operators.selection import where_computed
 from lokerlens.rules import SkillPatterns
 from lokerlens.session import materialize
 
@@ -41,81 +45,68 @@ LOAN_SPELLINGS = (
     ("ch?|q", "k"),
     ("x", "ks"),
     ("y", "i"),
-    (r"(.)\1", "$1"),
+    (r"(.)\1", r"\1"),
     (r"e\b", ""),
 )
 
+# Indonesian makes the noun for a field or an activity by wrapping a root in ke-an or pe-an.
+_NATIVE_NOUN = r"\b(?:ke|pe)\w{3,}an\b"
+
 
 def propose_synonyms(cleaned: DataFrame, listed: SkillPatterns) -> DataFrame:
     """Pairs of terms with their evidence, and the listed ``skill`` that they would extend."""
+    kind = titles.kind_of_job(titles.job_name())
+    contexts = F.array(kind.cast("string"), text.or_empty(titles.level())).alias("contexts")
+    postings = materialize(cleaned.select("job_requirements", contexts))
+    terms = list_terms(postings)
+    pairs = _compared(materialize(_job_profiles(_mentions(postings, terms))), terms)
+
+    term, synonym, usage = F.col("term"), F.col("synonym"), F.col("usage_similarity")
+    across = F.when(term.rlike(_NATIVE_NOUN) != synonym.rlike(_NATIVE_NOUN), usage)
+    closest = (F.max(across).over(Window.partitionBy(side)) for side in (term, synonym))
+    is_translation = (across == F.greatest(*closest)) & (usage >= MIN_USAGE_SIMILARITY)
     skill_of = {word: skill.label for skill in reversed(listed.skills) for word in skill.words}
-    terms = list_terms(cleaned)
-    mentions = materialize(_mentions(cleaned, terms))
-    profiles = materialize(_job_profiles(mentions))
-
-    def similarity(weight: str) -> DataFrame:
-        entries = F.collect_list(F.struct("place", F.col(weight).alias("amount")))
-        rows = profiles.groupBy("context").agg(entries.alias("entries"))
-        sparse = rows.selectExpr("entries.place AS places", "entries.amount AS amounts")
-        return matrices.gram_matrix(sparse, len(terms)).withColumnRenamed("product", weight)
-
-    usage = F.col("usage_similarity")
-    is_mutual = (usage == F.max(usage).over(Window.partitionBy("i"))) & (
-        usage == F.max(usage).over(Window.partitionBy("j"))
-    )
-    term, synonym = F.col("term"), F.col("synonym")
-    skills = [arrays.translated(name, skill_of) for name in (term, synonym)]
+    skills = [arrays.translated(side, skill_of) for side in (term, synonym)]
     evidence = F.when(F.col("spelling_similarity") >= MIN_SPELLING_SIMILARITY, "spelling").when(
-        F.col("is_mutual") & (usage >= MIN_USAGE_SIMILARITY) & F.col("skill").isNotNull(), "usage"
+        is_translation & F.coalesce(*skills).isNotNull(), "usage"
     )
-    return (
-        similarity("job_overlap")
-        .join(similarity("usage_similarity"), ["i", "j"], "left")
-        .where((F.col("i") != F.col("j")) & (F.col("job_overlap") >= MIN_JOB_OVERLAP))
-        .withColumn("is_mutual", is_mutual)
-        .where(F.col("i") < F.col("j"))
-        .withColumn("term", F.get(arrays.texts(terms), "i"))
-        .withColumn("synonym", F.get(arrays.texts(terms), "j"))
-        .withColumn("spelling_similarity", spelling_similarity(term, synonym))
-        .withColumn("skill", F.coalesce(*skills))
-        .select(
-            term,
-            synonym,
-            evidence.alias("evidence"),
-            "skill",
-            F.coalesce(skills[0] == skills[1], F.lit(False)).alias("already_listed"),
-            "spelling_similarity",
-            F.coalesce(usage, F.lit(0.0)).alias("usage_similarity"),
-            "job_overlap",
-        )
-        .where(F.col("evidence").isNotNull())
+    proposals = pairs.select(
+        term,
+        synonym,
+        evidence.alias("evidence"),
+        F.coalesce(*skills).alias("skill"),
+        F.coalesce(skills[0] == skills[1], F.lit(False)).alias("already_listed"),
+        "spelling_similarity",
+        usage,
+        "job_overlap",
     )
+    return where_computed(proposals, (term < synonym) & F.col("evidence").isNotNull())
 
 
-def list_terms(cleaned: DataFrame) -> list[str]:
+def list_terms(postings: DataFrame) -> list[str]:
     """The frequent entries of those requirement texts that are lists of short names."""
     entries = F.transform(F.split("job_requirements", ","), lambda entry: text.words(entry))
     is_list = F.forall("entries", lambda words: F.size(words) <= MAX_TERM_WORDS)
     counts = materialize(
-        cleaned.select(entries.alias("entries"))
+        postings.select(entries.alias("entries"))
         .select(F.explode(F.when(is_list, F.col("entries"))).alias("words"))
         .where(F.size("words") > 0)
         .groupBy(F.array_join("words", " ").alias("term"))
         .count()
     )
-    needed = F.greatest(F.lit(MIN_TERM_ENTRIES), counts.agg(F.sum("count")).scalar() * MIN_TERM_SHARE)
+    all_entries = counts.agg(F.sum("count")).scalar()
+    needed = F.greatest(F.lit(MIN_TERM_ENTRIES), all_entries * MIN_TERM_SHARE)
     return sorted(row.term for row in counts.where(F.col("count") >= needed).collect())
 
 
-def spelling_similarity(left: Column, right: Column) -> Column:
-    """From 0 to 1, how alike two terms are once both are spelled the Indonesian way."""
+def respelled(term: str) -> str:
+    """A term as Indonesian would spell it when borrowing it."""
     for pattern, replacement in LOAN_SPELLINGS:
-        left, right = (F.regexp_replace(side, pattern, replacement) for side in (left, right))
-    longer = F.greatest(F.length(left), F.length(right), F.lit(1))
-    return 1 - F.levenshtein(left, right) / longer
+        term = re.sub(pattern, replacement, term)
+    return term
 
 
-def _mentions(cleaned: DataFrame, terms: Sequence[str]) -> DataFrame:
+def _mentions(postings: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Each posting's two ``contexts``, its kind of job and its level, and its terms' ``places``."""
     longest_first = sorted(terms, key=len, reverse=True)
     spaced = F.concat_ws(" ", F.lit(""), text.words("job_requirements"), F.lit(""))
@@ -124,16 +115,42 @@ def _mentions(cleaned: DataFrame, terms: Sequence[str]) -> DataFrame:
         F.array_distinct(arrays.non_empty(found)),
         lambda term: (F.array_position(arrays.texts(terms), term) - 1).cast("int"),
     )
-    kind = titles.kind_of_job(titles.job_name())
-    contexts = F.array(kind.cast("string"), text.or_empty(titles.level()))
-    return cleaned.select(places.alias("places"), contexts.alias("contexts"))
+    return postings.select(places.alias("places"), "contexts")
+
+
+def _compared(profiles: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The three similarities of the terms that the same jobs ask for, in both directions."""
+
+    def products(weight: str) -> DataFrame:
+        entries = F.collect_list(F.struct("place", F.col(weight).alias("amount")))
+        rows = profiles.groupBy("context").agg(entries.alias("entries"))
+        sparse = rows.selectExpr("entries.place AS places", "entries.amount AS amounts")
+        return matrices.gram_matrix(sparse, len(terms)).withColumnRenamed("product", weight)
+
+    def of_pair(values: Sequence[str]) -> list[Column]:
+        return [F.get(arrays.texts(values), side) for side in ("i", "j")]
+
+    (term, synonym), spellings = of_pair(terms), of_pair([respelled(term) for term in terms])
+    longer = F.greatest(*map(F.length, spellings), F.lit(1))
+    return (
+        products("job_overlap")
+        .where((F.col("i") != F.col("j")) & (F.col("job_overlap") >= MIN_JOB_OVERLAP))
+        .join(products("usage_similarity"), ["i", "j"], "left")
+        .select(
+            term.alias("term"),
+            synonym.alias("synonym"),
+            (1 - F.levenshtein(*spellings) / longer).alias("spelling_similarity"),
+            F.coalesce("usage_similarity", F.lit(0.0)).alias("usage_similarity"),
+            "job_overlap",
+        )
+    )
 
 
 def _job_profiles(mentions: DataFrame) -> DataFrame:
     """Per term and context, the parts of two unit vectors whose products compare terms.
 
     ``job_overlap`` is the root of the term's share in the context. ``usage_similarity`` is by how
-    much the term exceeds its expected count there, which is mere noise for a term that all jobs use.
+    much the term exceeds its expected count there, which is noise for a term that all jobs use.
     """
     n, excess = F.col("count"), F.col("excess")
     per_term, per_context = Window.partitionBy("place"), Window.partitionBy("context")

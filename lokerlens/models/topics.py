@@ -69,10 +69,11 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS) -> Themes:
         learningOffset=1.0,
         seed=1,
     ).fit(bags)
+    known_words = arrays.texts(vocabulary)
     described = materialize(
         allocation.describeTopics(WORDS_PER_TOPIC).select(
             F.col("topic").alias("topic_id"),
-            F.transform("termIndices", lambda at: arrays.texts(vocabulary)[at]).alias("topic_words"),
+            F.transform("termIndices", lambda at: known_words[at]).alias("topic_words"),
             F.col("termWeights").alias("word_weights"),
         )
     )
@@ -82,11 +83,13 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS) -> Themes:
         .select("row_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
         .select("row_id", F.when(F.array_max(mix) > 0, mix).alias("topic_mix"))
     )
-    return Themes(_with_main_topic(mixes, described), described, PipelineModel([counter, allocation]))
+    model = PipelineModel([counter, allocation])
+    return Themes(_with_main_topic(mixes, described), described, model)
 
 
 def telling_words(texts: DataFrame) -> list[str]:
     """The frequent words that gather in certain kinds of job, most frequent first."""
+    # Kinds of job are a fixed number of hash buckets, which bounds this broadcast table.
     kinds = materialize(texts.groupBy("kind").agg(F.count("*").alias("of_kind")))
     postings, n = texts.count(), F.col("n").cast("double")
     # Counting pairs of different postings keeps rare words from looking concentrated by accident.
@@ -107,6 +110,7 @@ def telling_words(texts: DataFrame) -> list[str]:
 
 
 def _with_main_topic(mixes: DataFrame, topics: DataFrame) -> DataFrame:
+    """Name each posting's strongest theme. ``topics`` has one row for each theme asked for."""
     share = F.array_max("topic_mix")
     main = (F.array_position("topic_mix", share) - 1).cast("int")
     return (

@@ -25,7 +25,7 @@ class MergeRule:
         """One row per key. Each task merges its own rows first, so a hot key does no harm."""
         chosen = [name for name in rows.columns if name not in (*self.key, *self.totals)]
         choose = F.min_by if self.keep == "first" else F.max_by
-        totals = (F.call_function(how, F.col(name)).alias(name) for name, how in self.totals.items())
+        totals = (F.expr(f"{how}({name})").alias(name) for name, how in self.totals.items())
         return (
             rows.groupBy(*self.key)
             .agg(choose(F.struct(*chosen), F.struct(*self.order)).alias("_chosen"), *totals)

@@ -58,10 +58,11 @@ def nearest_neighbours(
 
     candidates = _search(materialize(_with_cells(vectors, centres, reach)), width, limit, tile_rows)
     best_first = [F.desc("similarity"), "neighbour"]
+    entry = F.struct("rank", "neighbour", "similarity")
     answers = (
         top_per_group(candidates, ["key"], best_first, limit + 1)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour", "similarity"))).alias("best"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("best"))
         .join(vectors, "key")
         .select("places", "amounts", "best")
     )
@@ -172,6 +173,7 @@ def _search(placed: DataFrame, width: int, limit: int, tile_rows: int) -> DataFr
         return pa.concat_tables(found)
 
     has_both_sides = F.least("asking_shards", "offering_shards") > 0
+    # One row per cell, so MAX_CELLS bounds the broadcast.
     return (
         entries.join(F.broadcast(shards.where(has_both_sides)), "cell")
         .withColumn("asking_shard", shard("asking_shards", asks))

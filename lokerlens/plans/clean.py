@@ -53,7 +53,7 @@ def clean_postings(
 
 
 def clean_deliveries(spark: SparkSession, files: str, rules: RuleBook, output: str) -> Outcome:
-    """Clean the sound records of all delivered CSV files together; the rest go to ``quarantine``."""
+    """Clean the sound records of all delivered CSV files; the others go to ``quarantine``."""
     records = materialize(deliveries.load_csv(read_delivered_files(spark, files)))
     sound = deliveries.accepted(records)
     cleaned, rows_before, _ = concurrently(

@@ -1,4 +1,4 @@
-"""Jobs that take posting files in and hand posting files out."""
+"""Jobs that take posting files in, and hand out posting files and rule tables."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,15 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lokerlens import default_rules
 from lokerlens.analytics.common import union_all
+from lokerlens.errors import JobError
 from lokerlens.plans.collect import postings_path
 from lokerlens.plans.outcome import Outcome
-from lokerlens.schemas import POSTING_FIELDS
+from lokerlens.schemas import POSTING_FIELDS, RULE_TABLES
 from lokerlens.session import concurrently, materialize
-from lokerlens.sources import deliveries
+from lokerlens.sources import deliveries, filesystem, formats
 from lokerlens.sources.posting_files import read_postings
 from lokerlens.sources.stored import publish
-from lokerlens.sources.tables import read_delivered_files
+from lokerlens.sources.tables import read_delivered_files, table_path
 
 TEXT_FORMATS = ("csv", "json")
 
@@ -43,4 +45,19 @@ def export_postings(spark: SparkSession, sources: Sequence[str], output: str) ->
         written = publish(postings, f"{output}/{file_format}", file_format)
         return written.select(F.lit(file_format).alias("file_format"), *POSTING_FIELDS)
 
-    return Outcome(union_all(concurrently(spark, *(partial(export, name) for name in TEXT_FORMATS))))
+    exports = concurrently(spark, *(partial(export, name) for name in TEXT_FORMATS))
+    return Outcome(union_all(exports))
+
+
+def export_default_rules(spark: SparkSession, output: str) -> Outcome:
+    """Write the default rules as three tables, to be edited and then given as ``--rules``."""
+    paths = {name: table_path(output, name) for name in RULE_TABLES}
+    if any(filesystem.exists(spark, path) for path in paths.values()):
+        raise JobError(f"{output} holds rule tables already")
+    tables = {
+        name: spark.createDataFrame(default_rules.rows(name), schema).coalesce(1)
+        for name, schema in RULE_TABLES.items()
+    }
+    for name, table in tables.items():
+        formats.write_files(table, paths[name], "parquet")
+    return Outcome(tables["keyword_rules"], {"written": list(paths.values())})

@@ -1,4 +1,4 @@
-"""Jobs for getting to know the cleaned table: its profile, its words and its top keywords."""
+"""Jobs for looking at stored tables, and at the cleaned table's profile, words and keywords."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,18 @@ from lokerlens.analytics import profile, terms
 from lokerlens.plans.clean import read_cleaned
 from lokerlens.plans.outcome import Outcome
 from lokerlens.rules import KEYWORD_VOCABULARY, RuleBook
+from lokerlens.sources.stored import StoredTable
+
+
+def show_table(spark: SparkSession, table: str) -> Outcome:
+    """List the current rows of a table that a job has stored."""
+    return Outcome(StoredTable(spark, table).read())
+
+
+def list_superseded(spark: SparkSession, table: str) -> Outcome:
+    """List the folders of a stored table that may be expired once no running job reads them."""
+    folders = StoredTable(spark, table).superseded_folders()
+    return Outcome(spark.createDataFrame(zip(folders), "folder string"))
 
 
 def profile_postings(spark: SparkSession, cleaned: str) -> Outcome:

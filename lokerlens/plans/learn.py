@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lokerlens.models import families, features, pay, seniority, topics
 from lokerlens.plans.outcome import Outcome, report_rows
-from lokerlens.rules import HARD_SKILL, SKILL_VOCABULARY, RuleBook
+from lokerlens.rules import SKILL_VOCABULARY, RuleBook
+from lokerlens.schemas import HARD_SKILL
 from lokerlens.session import concurrently, materialize
 from lokerlens.sources.saved_models import load_model, save_model
 from lokerlens.sources.stored import publish

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lokerlens.queries import collection, live, market, modelling, pay, preparation, reporting, skills
+from lokerlens.queries import (
+    collection,
+    live,
+    market,
+    modelling,
+    pay,
+    preparation,
+    reporting,
+    skills,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -24,6 +24,19 @@ def top_city_skills(spark: SparkSession, folder: str) -> DataFrame:
     return geography.top_city_skills(inputs.cleaned(), inputs.cities(), patterns)
 
 
+def city_skill_specialisation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more or less each city asks for each skill than the whole market does."""
+    inputs = Inputs(spark, folder)
+    patterns = inputs.rules.patterns(CITY_PATTERNS)
+    return geography.skill_specialisation(inputs.cleaned(), inputs.cities(), patterns)
+
+
+def employer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, its largest employer and how far a few employers dominate its postings."""
+    inputs = Inputs(spark, folder)
+    return employers.concentration(inputs.cleaned(), inputs.cities())
+
+
 def city_hiring_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and day, the postings and distinct employers of the trailing thirty days."""
     inputs = Inputs(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lokerlens.analytics import salary, sketches
+from lokerlens.analytics import salary, sketches, trends
 from lokerlens.analytics.common import EXPERIENCE_GROUPS, SALARY
 from lokerlens.plans import analyse, report
 from lokerlens.queries.inputs import Inputs
@@ -66,6 +66,12 @@ def salary_peer_rank(spark: SparkSession, folder: str) -> DataFrame:
     return salary.peer_rank(inputs.cleaned(), inputs.cities())
 
 
+def salary_index_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical pay per month, and an index of it that changes in the mix of jobs do not move."""
+    inputs = Inputs(spark, folder)
+    return trends.monthly_pay_index(inputs.cleaned(), inputs.cities())
+
+
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated pay percentiles per city and overall."""
     inputs = Inputs(spark, folder)

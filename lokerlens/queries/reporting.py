@@ -38,6 +38,22 @@ def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rule_coverage(inputs.cleaned(), inputs.rules)
 
 
+def rule_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place, education and experience wording that no keyword rule catches."""
+    inputs = Inputs(spark, folder)
+    return quality.rule_gaps(inputs.cleaned(), inputs.rules)
+
+
+def experience_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The wordings of experience, and which of them the rules put into the wrong group."""
+    return quality.experience_text_audit(Inputs(spark, folder).cleaned())
+
+
+def salary_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings whose pay is misread for its units, decimals or bonus, and the pay meant."""
+    return quality.salary_corrections(Inputs(spark, folder).cleaned())
+
+
 def salary_text_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The wordings of salary text on each board, and which parse into implausible numbers."""
     return quality.salary_text_audit(Inputs(spark, folder).cleaned())

@@ -3,7 +3,8 @@ WITH judged AS (
         *,
         make_timestamp(epoch_us(collected_at))::DATE AS collected_day,
         row_id > min(row_id) OVER (PARTITION BY posting_key) AS is_repeat,
-        regexp_extract(posted_date, '^[\t-\r\x85\pZ]*(\d{4}-\d\d-\d\d)[\t-\r\x85\pZ]*$', 1) AS written,
+        regexp_extract(posted_date, '^[\t-\r\x85\pZ]*(\d{4}-\d\d-\d\d)[\t-\r\x85\pZ]*$', 1)
+            AS written,
         CASE WHEN written >= '0001' THEN try_cast(written AS DATE) END AS posted_day
     FROM ${keyed_postings}
 )

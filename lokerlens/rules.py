@@ -4,22 +4,18 @@ Analysts keep them in three small tables. They are read once per job, behind a s
 compiled into column expressions, so applying them to postings needs neither a join nor a shuffle.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lokerlens import schemas
+from lokerlens import default_rules, schemas
 from lokerlens.errors import JobError
 from lokerlens.functions import arrays, text
 from lokerlens.sources.tables import read_table, table_path
 
 MAX_RULE_ROWS = 5_000
 
-HARD_SKILL = "Hard Skill"
-SOFT_SKILL = "Soft Skill"
 UNKNOWN = "Unknown"
 OTHER_CITY = "Lainnya"
 
@@ -69,9 +65,10 @@ class Ladder:
 
     def matching_ids(self, value: Column | str) -> Column:
         """The ids of all rules that match ``value``, the deciding one first."""
-        lowered = F.lower(value)
-        hits = [F.when(lowered.contains(rule.keyword), rule.rule_id) for rule in self.rules]
-        return F.array_compact(F.array(*hits).cast("array<bigint>"))
+        rules = arrays.constant(
+            [asdict(rule) for rule in self.rules], "array<struct<rule_id: bigint, keyword: string>>"
+        )
+        return F.filter(rules, lambda rule: F.lower(value).contains(rule["keyword"]))["rule_id"]
 
 
 @dataclass(frozen=True)
@@ -156,22 +153,24 @@ class SkillPatterns:
 class RuleBook:
     """The tables ``keyword_rules``, ``skill_vocab`` and ``skill_patterns`` of one folder.
 
-    Each is read when it is first needed, so a job needs only the tables it uses.
+    Each is read when it is first needed, so a job needs only the tables it uses. Without a folder
+    the default rules apply.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self._spark = spark
         self.folder = folder
+        self._tables: dict[str, list[Row]] = {}
 
     def ladder(self, rule_set: str) -> Ladder:
         """The keyword rules of one set; a lower ``rule_id`` takes precedence."""
-        rows = [row for row in self._keyword_rules if row.rule_set == rule_set]
+        rows = [row for row in self.rows("keyword_rules") if row.rule_set == rule_set]
         return Ladder(tuple(Rule(row.rule_id, row.keyword.lower(), row.category) for row in rows))
 
     def vocabulary(self, name: str | None = None) -> Vocabulary:
         """One vocabulary, or all of them together. A term listed as hard and as soft is hard."""
         skill_types: dict[str, str] = {}
-        for row in self._vocabulary_terms:
+        for row in self.rows("skill_vocab"):
             if name in (None, row.vocab):
                 known = skill_types.get(row.term, row.skill_type)
                 skill_types[row.term] = min(known, row.skill_type)
@@ -180,7 +179,7 @@ class RuleBook:
     def patterns(self, pattern_set: str | None = None) -> SkillPatterns:
         """The skills of one pattern set, or of all, ordered by their lowest ``pattern_id``."""
         by_label: dict[str, list[Row]] = {}
-        for row in self._skill_patterns:
+        for row in self.rows("skill_patterns"):
             if pattern_set in (None, row.pattern_set):
                 by_label.setdefault(row.skill, []).append(row)
         return SkillPatterns(
@@ -194,19 +193,16 @@ class RuleBook:
             )
         )
 
-    @cached_property
-    def _keyword_rules(self) -> list[Row]:
-        return self._rows("keyword_rules", schemas.KEYWORD_RULE)
-
-    @cached_property
-    def _vocabulary_terms(self) -> list[Row]:
-        return self._rows("skill_vocab", schemas.VOCABULARY_TERM)
-
-    @cached_property
-    def _skill_patterns(self) -> list[Row]:
-        return self._rows("skill_patterns", schemas.SKILL_PATTERN)
+    def rows(self, name: str) -> list[Row]:
+        """One of the three tables, in the order of its ids."""
+        if name not in self._tables:
+            self._tables[name] = self._read(name)
+        return self._tables[name]
 
-    def _rows(self, name: str, schema: StructType) -> list[Row]:
+    def _read(self, name: str) -> list[Row]:
+        schema = schemas.RULE_TABLES[name]
+        if self.folder is None:
+            return [Row(**dict(zip(schema.names, row))) for row in default_rules.rows(name)]
         path = table_path(self.folder, name)
         rows = read_table(self._spark, path, schema).take(MAX_RULE_ROWS + 1)
         if len(rows) > MAX_RULE_ROWS:

@@ -70,8 +70,16 @@ DELIVERED_FILE = StructType(
 )
 WEB_PAGE = StructType(_fields(page_id=_ID, url=_TEXT, html=_TEXT))
 
-KEYWORD_RULE = StructType(_fields(rule_id=_ID, rule_set=_TEXT, keyword=_TEXT, category=_TEXT))
-VOCABULARY_TERM = StructType(_fields(term_id=_ID, vocab=_TEXT, term=_TEXT, skill_type=_TEXT))
-SKILL_PATTERN = StructType(
-    _fields(pattern_id=_ID, pattern_set=_TEXT, skill=_TEXT, skill_type=_TEXT, word=_TEXT)
-)
+RULE_TABLES = {
+    "keyword_rules": StructType(
+        _fields(rule_id=_ID, rule_set=_TEXT, keyword=_TEXT, category=_TEXT)
+    ),
+    "skill_vocab": StructType(_fields(term_id=_ID, vocab=_TEXT, term=_TEXT, skill_type=_TEXT)),
+    "skill_patterns": StructType(
+        _fields(pattern_id=_ID, pattern_set=_TEXT, skill=_TEXT, skill_type=_TEXT, word=_TEXT)
+    ),
+}
+
+# The values of ``skill_type`` that the analyses tell apart.
+HARD_SKILL = "Hard Skill"
+SOFT_SKILL = "Soft Skill"

@@ -27,6 +27,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of all paths that match a glob pattern, sorted."""
+    system, location = _resolve(spark, pattern)
+    return [match.getPath().getName() for match in system.globStatus(location) or ()]
+
+
 def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
     """The sizes of the files at or below a path, listed only as far as the caller reads."""
     system, location = _resolve(spark, pattern)

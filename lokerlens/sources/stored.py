@@ -122,6 +122,14 @@ class StoredTable:
         """The folders that hold the current files, for tools that read them directly."""
         return [f"{self.root}/{part.folder}" for part in self.version().parts]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version no longer uses; a write under way is not listed."""
+        version = self.version()
+        used = {part.folder.partition("/")[0] for part in version.parts}
+        names = filesystem.matching_names(self._spark, f"{self.root}/{'[0-9]' * 8}-*")
+        unused = (name for name in names if name not in used)
+        return [f"{self.root}/{name}" for name in unused if int(name[:8]) <= version.number]
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """A snapshot of the table, which later changes do not affect."""
         version = self.version()

@@ -12,7 +12,14 @@ from tests.support import START, fetch, instant, posting
 MISSING = [None, "", " ", "nan", " nan", "None\t", "N/A", " N/A", "null", "<NA>", "\xa0"]
 
 CELLS = {
-    "job_title": ["Kasir", "KASIR", " Kasir\xa0", "Senior Data Analyst", "Analis Data (Depok)", "🚀"],
+    "job_title": [
+        "Kasir",
+        "KASIR",
+        " Kasir\xa0",
+        "Senior Data Analyst",
+        "Analis Data (Depok)",
+        "🚀",
+    ],
     "company_name": ["PT Maju", "PT. Maju Tbk.", "Maju, PT", "MAJU", "PT", "CV Çiçek 7", "İstif"],
     "location": ["Jakarta", "Pemalang", "Bekasi, Jakarta Timur", "KOTA BEKASI\r\n", "Atlantis"],
     "job_type": ["FULL_TIME", " FULL_TIME", "Full Time", "CONTRACTOR", "INTERN", "intern"],
@@ -199,11 +206,13 @@ def linked_data(random, value):
 
 def state_board(random):
     def place():
-        return some(random, 0.9, level=[1, 2, 3], formattedName=["Bogor", "Jawa", " Jawa", "", None])
+        names = ["Bogor", "Jawa", " Jawa", "", None]
+        return some(random, 0.9, level=[1, 2, 3], formattedName=names)
 
     def pay():
         amounts = [0, 1000, 1000.9, 12_500_000, None]
-        return some(random, 0.8, salaryType=["BASIC", "BONUS"], minAmount=amounts, maxAmount=amounts)
+        kinds = ["BASIC", "BONUS"]
+        return some(random, 0.8, salaryType=kinds, minAmount=amounts, maxAmount=amounts)
 
     def job():
         skills = [{"skill": {"name": name}} for name in ("SQL", "sql", "SQL", "", None)]
@@ -228,8 +237,8 @@ def state_board(random):
         return {"props": {"pageProps": {"initialJobs": {"jobsInPage": jobs}}}}
 
     def description():
-        texts = ["Job Description:", "URAIAN TUGAS", "- do\xa0 x", "1.) y", "● z", "12", "Pay:", None]
-        blocks = [{"text": text} for text in random.choices([*texts, " "], k=8)]
+        texts = ["Job Description:", "URAIAN TUGAS", "- do\xa0 x", "1.) y", "● z", "12", "Pay:"]
+        blocks = [{"text": text} for text in random.choices([*texts, None, " "], k=8)]
         return {"descriptionJsonString": json_text(random, {"blocks": blocks})}
 
     def detail():
@@ -282,7 +291,7 @@ def api_item(random):
 def api_board(random):
     def response():
         items = [api_item(random) for _ in range(8)]
-        data = [{"opportunities": items}] * 14 + [{"opportunities": {}}, {"opportunities": None}, []]
+        data = [{"opportunities": found} for found in [items] * 14 + [{}, None]] + [[]]
         head = some(
             random,
             code=[200, "200", None] * 4 + [200.0, 500, "OK"],
@@ -326,10 +335,11 @@ def card_board(random):
 
     def card():
         title, age = html.escape(random.choice(TITLES) or ""), random.choice(ages)
+        link, stamps = random.choice(links), ("", ' datetime=""', " datetime='2026-01-01'")
         parts = some(
             random,
             0.85,
-            link=[f'<a title="href=x" href="{random.choice(links)}" class="base-card__full-link"></a>'],
+            link=[f'<a title="href=x" href="{link}" class="base-card__full-link"></a>'],
             title=[f"<div><H3 class='x base-search-card__title'>\n<b>{title}</b></H3></div>"],
             company=[
                 '<h4 class="base-search-card__subtitle">PT<a class=hidden-nested-link>X</a>Y</h4>',
@@ -337,7 +347,7 @@ def card_board(random):
             ],
             place=['<span class="job-search-card__location"><span>Kota</span>Bogor</span>'],
             other=['<span class="job-search-card__location-note">no</span>'],
-            age=[f"<time{more}>{age}</time>" for more in ("", ' datetime=""', " datetime='2026-01-01'")],
+            age=[f"<time{more}>{age}</time>" for more in stamps],
         )
         return f'<div data-class="x" class="a base-card">{"".join(parts.values())}</div>outside'
 
@@ -361,10 +371,11 @@ def card_board(random):
         return "".join(random.choices(lines, k=random.randrange(7)))
 
     def criterion():
+        labels = ("Employment&nbsp;Type", "SENIORITY LEVEL", "Gaji")
         parts = some(
             random,
             0.85,
-            label=[f"<h3>{name}</h3>" for name in ("Employment&nbsp;Type", "SENIORITY LEVEL", "Gaji")],
+            label=[f"<h3>{name}</h3>" for name in labels],
             value=[
                 f'<span class="description__job-criteria-text">{value}</span>'
                 for value in (" Full-time ", "Mid &amp; Senior", "\n")

@@ -47,7 +47,8 @@ def collect_card_board(folder):
     postings = []
     for card in _titled(folder):
         detail = latest.get(card["job_url"], {})
-        fallback = {"job_type": "Tidak Disebutkan", "salary_range": detail.get("salary_text"), **card}
+        unstated = {"job_type": "Tidak Disebutkan", "salary_range": detail.get("salary_text")}
+        fallback = unstated | card
         fields = {name: detail.get(name) or fallback.get(name) or "" for name in CONTENT_FIELDS}
         postings.append({**card, **fields})
     distinct = common.distinct_postings(postings, "CardBoard", *CARD_KEY)
@@ -99,7 +100,8 @@ def _card_fields(card, today):
     age = (time.get("datetime") or _text(time["inner"])).lower()
     units = {"day": 1, "hari": 1, "week": 7, "minggu": 7, "month": 30, "bulan": 30}
     ages = [0] * says(age, ("today", "hari ini", "just now", "baru saja")) + [
-        int(count) * units[unit] for count, unit in re.findall(f"([0-9]+) ?({'|'.join(units)})", age)
+        int(count) * units[unit]
+        for count, unit in re.findall(f"([0-9]+) ?({'|'.join(units)})", age)
     ]
     days = [str(today - timedelta(age)) for age in ages[:1] if age < today.toordinal()]
     return {
@@ -121,12 +123,14 @@ def _detail_fields(body):
     stated = {"employment type": squeezed(node.get("employmentType")), "seniority level": ""}
     for entry in (Page(found["inner"]) for found in page.select(*layout.CRITERION)):
         label, value = _part(entry, layout.CRITERION_LABEL), _part(entry, layout.CRITERION_VALUE)
-        stated |= dict.fromkeys([name for name in stated if value and says(label, [name])][:1], value)
+        named = [name for name in stated if value and says(label, [name])]
+        stated |= dict.fromkeys(named[:1], value)
 
     shown = [found["inner"] for found in page.select(*layout.DESCRIPTION)]
     description = shown[0] if shown else node.get("description") or ""
     plain, sections = _text(description), _sections(description)
     wanted, duties = (_entries(lines) for lines in sections.values())
+    duties = common.firsts(wanted + duties, str.lower)[len(wanted) :]
     pay = [dig(node, "baseSalary", "value", bound) for bound in ("minValue", "maxValue")]
     day = squeezed(node.get("datePosted"))[:10]
     return {
@@ -139,7 +143,7 @@ def _detail_fields(body):
         "salary_text": " - ".join(re.findall("(?i)(?:idr|rp) ?[0-9,.]+(?:k|m| k| m|)", plain)[:2]),
         "sections": sections,
         "job_requirements": " | ".join(wanted),
-        "job_responsibilities": " | ".join(common.firsts(wanted + duties, str.lower)[len(wanted) :]),
+        "job_responsibilities": " | ".join(duties),
     }
 
 
@@ -161,7 +165,9 @@ def _sections(description):
         for owner, line in zip(owners, lines)
         if owner and not opened_by(line) and not is_short_heading(line)
     ] or [("req" if says(line, wording.REQUIREMENT_HINTS) else "resp", line) for line in lines]
-    return {name: [line for owner, line in placed if owner == name][:20] for name in ("req", "resp")}
+    return {
+        name: [line for owner, line in placed if owner == name][:20] for name in ("req", "resp")
+    }
 
 
 def _entries(lines):

@@ -16,17 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lokerlens import schemas
 from lokerlens.queries.sql import statement
 
-RULE_TABLES = {
-    "keyword_rules": schemas.KEYWORD_RULE,
-    "skill_vocab": schemas.VOCABULARY_TERM,
-    "skill_patterns": schemas.SKILL_PATTERN,
-}
 TABLES = {
     "raw_postings": schemas.RAW_POSTING,
     "export_files": schemas.DELIVERED_FILE,
     "pages": schemas.WEB_PAGE,
     **dict.fromkeys(schemas.FETCH_LOG_NAMES, schemas.FETCH_LOG),
-    **RULE_TABLES,
+    **schemas.RULE_TABLES,
 }
 
 START = datetime(2026, 3, 1, tzinfo=UTC)
@@ -60,7 +55,7 @@ def write_tables(place, **rows_by_table):
     """A folder with all tables. Those not given are empty, except for the sample rule tables."""
     for name in TABLES:
         path = Path(place) / f"{name}.parquet"
-        if name in RULE_TABLES and name not in rows_by_table:
+        if name in schemas.RULE_TABLES and name not in rows_by_table:
             shutil.copyfile(f"{sample_folder('sf0.001')}/{name}.parquet", path)
         else:
             write_rows(path, name, rows_by_table.get(name, []))
@@ -108,7 +103,8 @@ def values_of(spark, function, *inputs, schema="value string"):
     """The results of a column function for each input, in order. A tuple fills several columns."""
     rows = [given if isinstance(given, tuple) else (given,) for given in inputs]
     table = spark.createDataFrame(rows, schema).coalesce(1)
-    return [value for (value,) in table.select(function(*map(table.__getitem__, table.columns))).collect()]
+    results = table.select(function(*(table[name] for name in table.columns)))
+    return [value for (value,) in results.collect()]
 
 
 def final_plan(result):

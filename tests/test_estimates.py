@@ -88,7 +88,7 @@ def test_the_walk_equals_passing_scores_along_every_edge(spark, folder, postings
 
 
 def test_competitors_are_nearly_all_among_the_truly_nearest(spark, folder, postings):
-    skilled = Counter(row["company_key"] for row in postings if row["company_key"] and row["skills"])
+    skilled = Counter(filter(None, (row["company_key"] for row in postings if row["skills"])))
     companies = {name: at for at, name in enumerate(n for n in skilled if skilled[n] >= 3)}
     weights = skill_weights(postings)
     terms = sorted({skill for _, skill in weights})
@@ -124,15 +124,15 @@ def test_pay_factors_are_the_ridge_optimum(spark, folder, postings):
         for row in paid
     ]
     names = sorted(set().union(*held))
-    design = np.array([[name in own for name in names] for own in held]).reshape(len(held), len(names))
+    design = np.reshape([name in own for own in held for name in names], (len(held), len(names)))
     # A penalty on a coefficient is the same as one more row that wants it to be zero.
     penalties = np.diag([float(factor != "intercept") for factor, _ in names])
     targets = np.append(np.log([row["salary"] for row in paid]), np.zeros(len(names)))
     effects = np.linalg.lstsq(np.vstack([design, penalties]), targets)[0]
 
     expected = [
-        {"factor": factor, "level": level, "postings": int(count), "multiplier": float(np.exp(effect))}
-        for (factor, level), count, effect in zip(names, design.sum(axis=0), effects)
+        {"factor": factor, "level": level, "postings": int(count), "multiplier": float(multiplier)}
+        for (factor, level), count, multiplier in zip(names, design.sum(axis=0), np.exp(effects))
     ]
     support.assert_same_rows(modelling.salary_factor_effects(spark, folder), expected)
 

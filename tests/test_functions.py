@@ -37,7 +37,12 @@ def test_tokens_start_and_end_at_unicode_word_boundaries(check):
 def test_words_are_found_only_as_whole_words(check):
     check(
         lambda value: text.words_among(value, ["sql", "team", "teamwork", "café", "ui/ux"]),
-        {"MySQL SQL/db": ["sql"], "_sql sqlé": [], "teamwork, CAFÉ": ["teamwork", "café"], "ui/ux": []},
+        {
+            "MySQL SQL/db": ["sql"],
+            "_sql sqlé": [],
+            "teamwork, CAFÉ": ["teamwork", "café"],
+            "ui/ux": [],
+        },
     )
     check(lambda value: text.words_among(value, []), {"sql": []})
 
@@ -58,6 +63,25 @@ def test_average_pay_reads_the_first_two_figures(check):
     )
 
 
+def test_intended_pay_reads_units_and_decimals(check):
+    check(
+        offers.intended_pay,
+        {
+            "Rp 4.000.000 - Rp 5.000.000": 4_500_000.0,
+            "5jt - 6jt": 5_500_000.0,
+            "4-6 Juta": 5_000_000.0,
+            "900rb - 1,5 jt": 1_200_000.0,
+            "IDR 2M": 2_000_000.0,
+            "Rp 2.000.000,00": 2_000_000.0,
+            "3750000.0 - 5100000.0": 4_425_000.0,
+            "Rp 3.000.000 + bonus 3x": 3_000_000.0,
+            "Rp 3.000.000 maksimal": 3_000_000.0,
+            "Rp.": None,
+            None: None,
+        },
+    )
+
+
 def test_bounds_are_worded_as_ranges(check):
     pay = {
         (None, None): "",
@@ -87,7 +111,8 @@ def test_a_written_day_is_never_shifted_by_its_zone(check):
             None: "",
         },
     )
-    check(dates.exact_day, {"2028-02-29": date(2028, 2, 29), "2026-3-1": None, "2026-03-01\n": None})
+    days = {"2028-02-29": date(2028, 2, 29), "2026-3-1": None, "2026-03-01\n": None}
+    check(dates.exact_day, days)
 
 
 def test_an_age_counts_back_from_the_given_day(check):

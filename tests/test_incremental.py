@@ -16,7 +16,8 @@ def batches(spark, awkward_folder):
 
 
 def test_batches_are_utc_months(batches, awkward_folder):
-    months = [f"{row['collected_at']:%Y-%m}" for row in support.read_rows(awkward_folder, "raw_postings")]
+    raw = support.read_rows(awkward_folder, "raw_postings")
+    months = [f"{row['collected_at']:%Y-%m}" for row in raw]
     assert {name: rows.count() for rows, name in batches} == {m: months.count(m) for m in months}
 
 

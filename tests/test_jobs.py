@@ -80,6 +80,10 @@ def test_a_collector_rerun_replaces_its_files_in_either_format(run, written, tmp
         assert json.loads(report) == {"postings": len(expected)}
         support.assert_same_rows(written(tmp_path / "postings"), expected)
 
+    assert run("show", table=tmp_path / "postings").count("StateBoard") == len(expected)
+    superseded = run("superseded", table=tmp_path / "postings")
+    assert "/00000001-" in superseded and "/00000002-" not in superseded
+
 
 def test_rejected_responses_are_quarantined_once(spark, run, awkward_folder, tmp_path):
     run("collect-api-board", responses=sample("api_responses", awkward_folder), output=tmp_path)
@@ -131,7 +135,8 @@ def test_cards_alone_are_too_incomplete_unless_the_threshold_is_lowered(run, wri
     report = run("collect-card-board", "--ignore-details", **logs, output=tmp_path, min_filled=0)
     rows = written(tmp_path / "postings")
     assert json.loads(report) == {"postings": len(rows), "min_filled": 0}
-    assert {(row["job_type"], row["job_requirements"]) for row in rows} == {("Tidak Disebutkan", "")}
+    assert {row["job_type"] for row in rows} == {"Tidak Disebutkan"}
+    assert {row["job_requirements"] for row in rows} == {""}
     titles = {card["job_title"].lower() for card in card_board.listing_cards(SAMPLE)}
     assert {row["job_title"].lower() for row in rows} == titles - {""}
 

@@ -1,7 +1,7 @@
 """The learned models: held-out quality, saving and scoring, and tables too small to learn from."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 from statistics import fmean, median
 
@@ -69,7 +69,8 @@ def test_the_seniority_model_beats_the_commonest_group_and_scores_again(spark, t
     assert accuracy >= fmean(row.experience_group == usual for row in tested) + 0.10
     assert trained.report["accuracy"] == pytest.approx(accuracy)
 
-    later = inputs.cleaned().withColumn("experience_group", F.lit("Unknown")).drop("experience_level")
+    unlabelled = inputs.cleaned().withColumn("experience_group", F.lit("Unknown"))
+    later = unlabelled.drop("experience_level")
     scored = learn.score(later, inputs.rules, "experience", f"{tmp_path}/trained", str(tmp_path))
     answers = ["row_id", "predicted_group", "confidence"]
     support.assert_same_rows(scored.table.select(answers), trained.table.select(answers))
@@ -132,14 +133,16 @@ def test_job_families_do_not_depend_on_partitioning(spark, request):
 def test_themes_keep_trades_apart_and_ignore_stock_words(spark, trades):
     rows = modelling.requirement_topics(spark, trades).collect()
 
-    pairs = Counter((row.topic_id, row.row_id % 3) for row in rows)
-    largest = (max(n for (other, _), n in pairs.items() if other == topic) for topic in dict(list(pairs)))
-    assert sum(largest) >= 0.95 * len(rows)
+    by_topic = defaultdict(Counter)
+    for row in rows:
+        by_topic[row.topic_id][row.row_id % 3] += 1
+    assert sum(max(per_trade.values()) for per_trade in by_topic.values()) >= 0.95 * len(rows)
     assert not any("jujur" in row.topic_words for row in rows)
 
 
 def test_titles_in_two_languages_share_a_name_and_trades_an_occupation(spark, trades):
-    rows = {row.job_title: row for row in modelling.job_title_canonical_names(spark, trades).collect()}
+    titles = modelling.job_title_canonical_names(spark, trades)
+    rows = {row.job_title: row for row in titles.collect()}
 
     assert rows["Senior Data Analyst - Depok"][1:4] == ("senior", "Analis Data", "Analis Data")
     assert rows["Kasir Toko Bandung"][1:4] == (None, "Kasir Toko", "Barista")
@@ -162,3 +165,6 @@ def test_pairs_from_the_hand_written_lists_are_found_again(spark):
         ("desain", "design"),
         ("kepemimpinan", "leadership"),
     }
+    by_usage = {(row.term, row.synonym) for row in rows if row.evidence == "usage"}
+    assert ("marketing", "pemasaran") in by_usage
+    assert not {"aws", "java", "mysql", "photoshop"} & {term for pair in by_usage for term in pair}

@@ -63,9 +63,10 @@ def test_quantiles_are_exact(spark):
     random, shares = Random(3), (0.0, 0.25, 0.5, 0.9, 1.0)
     values = [None, 0.0, 1e15, *(random.randrange(10_000) / 2 for _ in range(300))]
     rows = [(skewed_key(random), random.choice(values)) for _ in range(2_000)] + [("none", None)]
-    counts = quantiles.value_counts(spark.createDataFrame(rows, "key string, x double"), ["key"], "x")
+    table = spark.createDataFrame(rows, "key string, x double")
 
-    found = quantiles.rank_values(counts, ["key"]).groupBy("key").agg(*map(quantiles.quantile, shares))
+    ranked = quantiles.rank_values(quantiles.value_counts(table, ["key"], "x"), ["key"])
+    found = ranked.groupBy("key").agg(*map(quantiles.quantile, shares))
 
     assert found.count() == len(dict(rows))
     for key, *figures in found.collect():
@@ -136,7 +137,8 @@ def test_next_event_is_the_earliest_within_the_wait(spark):
 
 def sparse_rows(spark, matrix):
     rows = [
-        (str(at), np.flatnonzero(row).tolist(), row[row > 0].tolist()) for at, row in enumerate(matrix)
+        (str(at), np.flatnonzero(row).tolist(), row[row > 0].tolist())
+        for at, row in enumerate(matrix)
     ]
     return spark.createDataFrame(rows, "name string, places array<int>, amounts array<double>")
 

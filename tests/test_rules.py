@@ -2,14 +2,16 @@
 
 import pytest
 
+from lokerlens import cli
 from lokerlens.errors import JobError
 from lokerlens.queries.catalogue import all_queries
 from lokerlens.rules import MAX_RULE_ROWS, RuleBook
+from lokerlens.schemas import RULE_TABLES
 from tests import awkward, support
 
 
 def rule_rows(name, *rows):
-    names = support.RULE_TABLES[name].names
+    names = RULE_TABLES[name].names
     return [dict(zip(names, (-at, *row))) for at, row in enumerate(rows)]
 
 
@@ -83,10 +85,24 @@ def test_rule_order_decides_not_text_order(spark, rules):
 
 @pytest.mark.parametrize(
     "rows, message",
-    [([("city", "a", "A")] * (MAX_RULE_ROWS + 1), "more than"), ([("city", None, "A")], "must fill")],
+    [
+        ([("city", "a", "A")] * (MAX_RULE_ROWS + 1), "more than"),
+        ([("city", None, "A")], "must fill"),
+    ],
     ids=["too large", "incomplete"],
 )
 def test_an_unfit_rule_table_is_refused(spark, tmp_path, rows, message):
     place = support.write_tables(tmp_path, keyword_rules=rule_rows("keyword_rules", *rows))
     with pytest.raises(JobError, match=message):
         RuleBook(spark, place).ladder("city")
+
+
+def test_the_default_rules_can_be_written_out_and_equal_the_sample_tables(spark, rules, tmp_path):
+    assert cli.main(["rules", "--output", str(tmp_path)], spark) == 0
+    assert cli.main(["rules", "--output", str(tmp_path)], spark) == 1
+
+    for defaults in (RuleBook(spark), RuleBook(spark, str(tmp_path))):
+        assert defaults.rows("keyword_rules") == rules.rows("keyword_rules")
+        assert defaults.rows("skill_patterns") == rules.rows("skill_patterns")
+        assert defaults.vocabulary("eda") == rules.vocabulary("eda")
+        assert defaults.vocabulary("skills") == rules.vocabulary("skills")

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens import session
@@ -38,7 +37,7 @@ def test_a_table_can_be_replaced_from_its_own_snapshot(spark, table):
     table.replace(snapshot.where("id > 0"))
 
     assert ids(table.read()) == ids(spark.read.parquet(*table.folders())) == [1, 2]
-    assert ids(snapshot) == [0, 1, 2]
+    assert ids(snapshot) == ids(spark.read.parquet(*table.superseded_folders())) == [0, 1, 2]
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, table):
@@ -116,7 +115,8 @@ def test_sources_of_any_format_are_united_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'location,note,job_title\r\nBogor,x,"Kasir, ""A"""\r\n')
     (tmp_path / "b.json").write_text(json.dumps([{"job_title": "Barista"}], indent=2))
     (tmp_path / "c.jsonl").write_text('{"job_title": "Kurir", "location": "Medan"}\n')
-    support.write_rows(tmp_path / "d.parquet", "raw_postings", [support.posting(7, job_title="Koki")])
+    cook = support.posting(7, job_title="Koki")
+    support.write_rows(tmp_path / "d.parquet", "raw_postings", [cook])
 
     united = read_postings(spark, sorted(map(str, tmp_path.iterdir()))).orderBy("row_id")
 
