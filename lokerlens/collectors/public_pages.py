@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lokerlens import cleaning
 from lokerlens.collectors import api_items, fetches
 from lokerlens.functions import arrays, payloads, text
+from lokerlens.operators.joins import look_up
 from lokerlens.operators.ordered import running_total
-from lokerlens.operators.selection import keep_first, with_computed
+from lokerlens.operators.selection import with_computed
 from lokerlens.schemas import POSTING_FIELDS
 
 JOB_PATH = "/opportunities/"
@@ -19,7 +20,8 @@ URLS_PER_TARGET = 8
 
 def job_urls(sitemaps: DataFrame, host: str = HOST) -> DataFrame:
     """Each crawl's distinct job addresses, with the place where each ``first_appears``."""
-    locations = F.regexp_extract_all("body", F.lit(r"<loc>([^\n]*?)</loc>"), 1)
+    # An entry that is not closed on its line is passed over together with the rest of the line.
+    locations = F.regexp_extract_all("body", F.lit(r"<loc>(?:([^\n]*?)</loc>|[^\n]*+)"), 1)
     secure = F.replace("location", F.lit("http://"), F.lit("https://"))
     url = F.replace(secure, F.lit(f"https://www.{host}"), F.lit(f"https://{host}"))
     return (
@@ -77,23 +79,18 @@ def collect(
     page_key, order = ["crawl_id", "url"], ["first_appears", "object_no"]
     if target is not None:
         urls = _first_of_each_crawl(urls, ["first_appears"], target * URLS_PER_TARGET)
-    parsed = _with_jobs(fetches.good_fetches(pages)).select(
-        *page_key, "fetch_id", F.col("jobs.json").alias("jobs")
-    )
+    good = fetches.good_fetches(pages)
+    # Which fetch counts is decided from the narrow columns alone, apart from parsing the bodies.
+    latest = good.groupBy(*page_key).agg(F.max("fetch_id").alias("fetch_id"))
+    counting = latest.join(urls, page_key).select("fetch_id", "first_appears")
     items = (
-        keep_first(parsed, page_key, [F.desc("fetch_id")])
-        .join(urls, page_key)
-        .select(
-            "crawl_id",
-            "fetch_id",
-            "first_appears",
-            F.posexplode("jobs").alias("object_no", "item_json"),
-        )
-        .withColumns(
-            {"object_no": F.col("object_no") + 1, "item": api_items.parse(F.col("item_json"))}
-        )
+        _with_jobs(good)
+        .select("crawl_id", "fetch_id", F.posexplode("jobs.json").alias("object_no", "item_json"))
+        .withColumn("object_no", F.col("object_no") + 1)
+        .withColumn("item", api_items.parse(F.col("item_json")))
     )
-    wanted = cleaning.search(api_items.with_posting_fields(items), keyword)
+    found = cleaning.search(api_items.with_posting_fields(items), keyword)
+    wanted = look_up(found, counting, ["fetch_id"])
     distinct = fetches.distinct_postings(wanted, api_items.PLATFORM, order, within=["crawl_id"])
     if target is not None:
         distinct = _first_of_each_crawl(distinct, order, target)

@@ -1,6 +1,7 @@
 """The bridge to Python, for the few helpers that Spark has no expression for."""
 
 from collections.abc import Callable
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -19,7 +20,12 @@ def batched(returns: DataType) -> Callable[[Callable[[Any], Any]], Callable[[Col
             results = [None if value is None else function(value) for value in values.to_pylist()]
             return pa.array(results, arrow_type)
 
-        over_batch.__name__, over_batch.__doc__ = function.__name__, function.__doc__
-        return F.arrow_udf(over_batch, returns)
+        # A Spark UDF stays tied to the context of its first use, so each use gets its own.
+        @wraps(function)
+        def over_column(values: Column) -> Column:
+            return F.arrow_udf(over_batch, returns)(values)
+
+        over_batch.__name__ = function.__name__
+        return over_column
 
     return decorate

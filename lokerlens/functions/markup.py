@@ -16,15 +16,22 @@ from pyspark.sql.types import ArrayType, StringType
 from lokerlens.functions import arrays, text
 from lokerlens.functions.batched import batched
 
-TAG = "<[^>]++>"
+# Whatever is opened and never closed is matched too, up to the end of the text. A pattern that
+# failed there would be tried again at every later opening, which takes quadratic time on junk.
+# The replacements write such a rest, group 1, back.
+_TAG = r"(?=<)(?:<[^>]++>|(<[^>]*+\z))"
+_BLOCK_TAG = rf"<\s*+/?\s*+(?:p|div|li)(?!{text.WORD_CHARACTER})[^>]*+"
+_LINE_BREAK = rf"(?Ui)(?=<)(?:<\s*+br\s*+/?>|{_BLOCK_TAG}>|({_BLOCK_TAG}\z))"
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s>=]++(?:\s*+=\s*+{_VALUE})?+"
-_TAG_END = rf"(?:\s*+{_ATTRIBUTE})*+\s*+>"
+_TAG_END = rf"(?:\s*+{_ATTRIBUTE})*+\s*+(?:>|\z)"
 
 # Comments, and scripts or styles with a '<' in them: what looks like an element there is none.
-_LOOKALIKES = r"(?is)<(?:!--.*?-->|(script|style)\b[^>]*+>[^<]*+(?!</\1).*?</\1\s*>)"
+_COMMENT = r"!--.*?(?:-->|\z)"
+_CODE = r"(script|style)\b[^>]*+>?+[^<]*+(?!</\1).*?(?:</\1\s*>|\z)"
+_LOOKALIKES = f"(?is)<(?:{_COMMENT}|{_CODE})"
 
 
 @batched(StringType())
@@ -55,7 +62,7 @@ def resolve_link(href: Column, base: str) -> Column:
 
 def tags_as_blanks(markup: Column) -> Column:
     """``markup`` with a blank in the place of every tag."""
-    return F.regexp_replace(markup, TAG, " ")
+    return F.regexp_replace(markup, _TAG, "$1 ")
 
 
 def inline_text(markup: Column) -> Column:
@@ -68,13 +75,12 @@ def block_text(markup: Column | str) -> Column:
 
     Entities are decoded first, because boards often deliver their markup escaped.
     """
-    line_break = rf"(?Ui)<\s*+(?:br\s*+/?|/?\s*+(?:p|div|li)(?!{text.WORD_CHARACTER})[^>]*+)>"
     plain = decode_entities(text.or_empty(markup))
     for pattern, replacement in (
-        (line_break, "\n"),
-        (rf"{TAG}|[\t\r\f\x0B]", " "),
+        (_LINE_BREAK, "$1\n"),
+        (_TAG, "$1 "),
         (r"(?U)\n\s*\n", "\n"),
-        (" {2,}", " "),
+        (r"[ \t\r\f\x0B](?:[ \t\r\f\x0B]+|(?<! ))", " "),
     ):
         plain = F.regexp_replace(plain, pattern, replacement)
     return text.strip(plain)
@@ -86,13 +92,16 @@ def scripts(page: Column, attribute_name: str, value: str) -> Column:
     literal = re.escape(value)
     wanted = r"\A<script" + _up_to(attribute_name) + f"""(?:"{literal}"|'{literal}')"""
     every = F.regexp_extract_all(
-        page, F.lit(f"{opening}(?:[^<]++|<(?!/script>))*+(?=</script>)"), 0
+        page, F.lit(f"{opening}(?:[^<]++|<(?!/script>))*+(?:</script>)?"), 0
     )
 
+    def is_wanted(script: Column) -> Column:
+        return script.rlike(wanted) & script.endswith("</script>")
+
     def content(script: Column) -> Column:
-        return text.strip(F.substr(script, F.length(F.regexp_extract(script, opening, 0)) + 1))
+        return F.regexp_extract(script, rf"\A{opening}(?Us)\s*+(.*\S)?\s*+</script>\z", 1)
 
-    return F.transform(F.filter(every, lambda script: script.rlike(wanted)), content)
+    return F.transform(F.filter(every, is_wanted), content)
 
 
 def real_markup(page: Column | str) -> Column:

@@ -4,31 +4,39 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lokerlens import cleaning, schemas
 from lokerlens.errors import MissingInput
 from lokerlens.plans.outcome import Outcome, report_rows
 from lokerlens.rules import RuleBook
 from lokerlens.session import concurrently, materialize
-from lokerlens.sources import deliveries
+from lokerlens.sources import deliveries, filesystem
 from lokerlens.sources.posting_files import read_postings
 from lokerlens.sources.stored import StoredTable, publish
-from lokerlens.sources.tables import read_delivered_files
+from lokerlens.sources.tables import read_delivered_files, read_table
 
 _log = logging.getLogger(__name__)
 
 
+def cleaned_table_path(output: str) -> str:
+    """Where every job that cleans keeps its table, so that all analyses can follow any of them."""
+    return f"{output}/table"
+
+
 def store_cleaned(raw: DataFrame, rules: RuleBook, output: str) -> DataFrame:
     """Clean ``raw`` and make it the cleaned table of the folder ``output``."""
-    return publish(cleaning.clean(raw, rules), f"{output}/table")
+    return publish(cleaning.clean(raw, rules), cleaned_table_path(output))
 
 
 def read_cleaned(spark: SparkSession, cleaned: str) -> DataFrame:
-    """A snapshot of the cleaned table in a cleaning job's output folder."""
-    try:
-        return StoredTable(spark, f"{cleaned}/table").read(schemas.CLEANED_POSTING)
-    except MissingInput as error:
-        raise MissingInput(f"{cleaned} holds no cleaned table; run the cleaning job") from error
+    """A snapshot of the cleaned table in the output folder of a cleaning job or stream."""
+    stored = StoredTable(spark, cleaned_table_path(cleaned))
+    if stored.exists():
+        return stored.read(schemas.CLEANED_POSTING)
+    if filesystem.exists(spark, f"{stored.root}/_spark_metadata"):
+        return read_table(spark, stored.root, schemas.CLEANED_POSTING)
+    raise MissingInput(f"{cleaned} holds no cleaned table; run the cleaning job")
 
 
 def clean_postings(
@@ -56,9 +64,11 @@ def clean_deliveries(spark: SparkSession, files: str, rules: RuleBook, output: s
     """Clean the sound records of all delivered CSV files; the others go to ``quarantine``."""
     records = materialize(deliveries.load_csv(read_delivered_files(spark, files)))
     sound = deliveries.accepted(records)
+    kept = cleaning.clean(sound, rules, order=["file_id", "record_no"])
+    numbered = kept.withColumn("row_id", F.monotonically_increasing_id())
     cleaned, rows_before, _ = concurrently(
         spark,
-        lambda: materialize(cleaning.clean(sound, rules, order=["file_id", "record_no"])),
+        lambda: publish(numbered, cleaned_table_path(output)).drop("row_id"),
         sound.count,
         lambda: publish(deliveries.rejected(records), f"{output}/quarantine"),
     )

@@ -10,6 +10,7 @@ from lokerlens import cleaning
 from lokerlens.analytics.common import add_up, skill_figures, with_mean_pay
 from lokerlens.functions import dates, postings
 from lokerlens.operators.merging import MergeRule
+from lokerlens.plans.clean import cleaned_table_path
 from lokerlens.plans.outcome import Outcome
 from lokerlens.rules import DASHBOARD_PATTERNS, RuleBook
 from lokerlens.schemas import POSTING_FIELDS
@@ -61,7 +62,7 @@ class SkillSummary:
     _GROUP = ("skill", "experience_group")
 
     def __init__(self, spark: SparkSession, root: str, rules: RuleBook):
-        self._cleaned = StoredTable(spark, f"{root}/table")
+        self._cleaned = StoredTable(spark, cleaned_table_path(root))
         self._summary = StoredTable(spark, f"{root}/summary")
         self._rules = rules
 

@@ -7,8 +7,9 @@ from lokerlens import cleaning
 from lokerlens.analytics import common
 from lokerlens.functions import dates, offers, postings
 from lokerlens.operators.merging import MergeRule
+from lokerlens.plans.clean import cleaned_table_path, read_cleaned
 from lokerlens.rules import DASHBOARD_CITY_RULES, DASHBOARD_PATTERNS, RuleBook
-from lokerlens.schemas import CLEANED_FIELDS, POSTING_FIELDS, RAW_POSTING
+from lokerlens.schemas import CLEANED_FIELDS, RAW_POSTING
 from lokerlens.session import materialize
 from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
 from lokerlens.sources.stored import StoredTable
@@ -25,15 +26,15 @@ def clean_continuously(
 ) -> RunningStream:
     """Append cleaned postings to a Parquet table as they land, never an exact repeat twice.
 
-    The state holds only the fingerprints of the rows seen.
+    The state holds only the fingerprints of the rows seen. The analyses can read ``output`` at any
+    time, like that of the batch job.
     """
-    arrivals = runtime.arriving(spark, raw, RAW_POSTING, pace).select(*POSTING_FIELDS)
+    arrivals = runtime.arriving(spark, raw, RAW_POSTING, pace)
     unseen = runtime.first_arrivals(cleaning.with_fingerprint(arrivals), ["fingerprint"])
-    cleaned = cleaning.standardise(unseen, rules).select(*CLEANED_FIELDS)
-    table = f"{output}/cleaned"
-    writer = cleaned.writeStream.format("parquet").option("path", table)
+    cleaned = cleaning.standardise(unseen.drop("fingerprint"), rules)
+    writer = cleaned.writeStream.format("parquet").option("path", cleaned_table_path(output))
     query = runtime.start(spark, writer, output, pace)
-    return RunningStream(query, lambda: spark.read.schema(cleaned.schema).parquet(table))
+    return RunningStream(query, lambda: read_cleaned(spark, output).select(*CLEANED_FIELDS))
 
 
 def track_skill_demand(

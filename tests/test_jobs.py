@@ -171,6 +171,24 @@ def test_the_cleaner_falls_back_only_once_it_has_stored_a_table(run, written, tm
     assert len(rows) == support.by_sql(SAMPLE, "clean_fallback_rerun").num_rows
 
 
+@pytest.mark.parametrize(
+    "command, source",
+    [
+        ("clean-deliveries", {"files": sample("export_files")}),
+        ("stream-clean", {"raw": sample("raw_postings")}),
+        ("refresh-summary", {"raw": sample("raw_postings"), "batch": "first"}),
+    ],
+)
+def test_analyses_can_follow_any_way_of_cleaning(run, tmp_path, command, source):
+    run(command, **source, output=tmp_path / "cleaned")
+
+    report = json.loads(run("salaries", cleaned=tmp_path / "cleaned", output=tmp_path))
+
+    from_raw = support.by_sql(SAMPLE, "clean_postings")
+    expected = from_raw if "raw" in source else deliveries.clean_delivered_files(SAMPLE)
+    assert report["coverage"]["postings"] == len(expected)
+
+
 def test_the_skill_tables_agree_with_each_other(run, written, cleaned, tmp_path):
     report = json.loads(run("skills", cleaned=cleaned, rules=SAMPLE, output=tmp_path))
 
