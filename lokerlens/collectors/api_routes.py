@@ -26,8 +26,8 @@ def collect(
     """
 
     def by_route(route: str, postings: DataFrame) -> DataFrame:
-        routed = postings.select("crawl_id", F.lit(route).alias("route"), *POSTING_FIELDS)
-        return materialize(routed)
+        stored = materialize(postings.select("crawl_id", *POSTING_FIELDS))
+        return stored.select("crawl_id", F.lit(route).alias("route"), *POSTING_FIELDS)
 
     def of_other_crawls(rows: DataFrame, postings: DataFrame) -> DataFrame:
         return look_up(rows, postings.select("crawl_id").distinct(), ["crawl_id"], "left_anti")
@@ -38,7 +38,7 @@ def collect(
     found = from_api.unionByName(from_pages)
 
     crawls = responses.select("crawl_id").union(sitemaps.select("crawl_id")).distinct()
-    failed = of_other_crawls(crawls, found).withColumn("route", F.lit(FAILED))
+    failed = materialize(of_other_crawls(crawls, found)).withColumn("route", F.lit(FAILED))
     return found.unionByName(failed, allowMissingColumns=True)
 
 

@@ -1,4 +1,4 @@
-"""Tidying the cells of a text column, given by its name.
+"""Tidying and classifying the cells of a text column, given by its name.
 
 These run on every field of every posting in almost every job. They are written as SQL, which takes
 one call into the JVM per column instead of dozens and keeps the jobs quick to plan.
@@ -32,6 +32,16 @@ def null_if_among(name: str, markers: Iterable[str]) -> Column:
     return F.expr(f"if(`{name}` IN ({', '.join(map(_literal, markers))}), NULL, `{name}`)")
 
 
+def by_keyword(name: str, labels: Iterable[tuple[str, str]], unmatched: str, null: str) -> Column:
+    """The label of the first (keyword, label) whose keyword the cell contains, in any case."""
+    cases = " ".join(
+        f"WHEN contains(lower(`{name}`), {_literal(keyword)}) THEN {_literal(label)}"
+        for keyword, label in labels
+    )
+    for_null = f"WHEN lower(`{name}`) IS NULL THEN {_literal(null)}"
+    return F.expr(f"CASE {for_null} {cases} ELSE {_literal(unmatched)} END")
+
+
 def _stripped(name: str) -> str:
     # Trimming by a set of characters is slow, so cells with printable ASCII at both ends skip it.
     cell, last = f"`{name}`", f"substring(binary(`{name}`), -1)"

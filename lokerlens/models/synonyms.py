@@ -5,7 +5,7 @@ texts. Indonesian either borrows the name of a skill or forms its own, so two ki
 terms that the same jobs ask for:
 
 * 'spelling': one is a loan or variant of the other (kreatif, creative).
-* 'usage': one is a native noun, the other is not, and each is the other's closest such match in
+* 'usage': of two words one is a native noun, and each is the other's closest such match in
   which jobs and levels prefer it (kepemimpinan, leadership). Skills that merely go together can
   look alike in this too, so these are proposed only for listed skills and need a person's eye.
 """
@@ -62,19 +62,22 @@ def propose_synonyms(cleaned: DataFrame, listed: SkillPatterns) -> DataFrame:
     pairs = _compared(materialize(_job_profiles(_mentions(postings, terms))), terms)
 
     term, synonym, usage = F.col("term"), F.col("synonym"), F.col("usage_similarity")
-    across = F.when(term.rlike(_NATIVE_NOUN) != synonym.rlike(_NATIVE_NOUN), usage)
+    spelling, same_jobs = F.col("spelling_similarity"), F.col("job_overlap") >= MIN_JOB_OVERLAP
+    is_loan = (spelling == 1) | (same_jobs & (spelling >= MIN_SPELLING_SIMILARITY))
+    are_words = ~F.concat(term, synonym).contains(" ")
+    one_is_native = term.rlike(_NATIVE_NOUN) != synonym.rlike(_NATIVE_NOUN)
+    across = F.when(same_jobs & are_words & one_is_native, usage)
     closest = (F.max(across).over(Window.partitionBy(side)) for side in (term, synonym))
     is_translation = (across == F.greatest(*closest)) & (usage >= MIN_USAGE_SIMILARITY)
     skill_of = {word: skill.label for skill in reversed(listed.skills) for word in skill.words}
     skills = [arrays.translated(side, skill_of) for side in (term, synonym)]
-    evidence = F.when(F.col("spelling_similarity") >= MIN_SPELLING_SIMILARITY, "spelling").when(
-        is_translation & F.coalesce(*skills).isNotNull(), "usage"
-    )
+    skill = F.coalesce(*skills)
+    evidence = F.when(is_loan, "spelling").when(is_translation & skill.isNotNull(), "usage")
     proposals = pairs.select(
         term,
         synonym,
         evidence.alias("evidence"),
-        F.coalesce(*skills).alias("skill"),
+        skill.alias("skill"),
         F.coalesce(skills[0] == skills[1], F.lit(False)).alias("already_listed"),
         "spelling_similarity",
         usage,
@@ -119,7 +122,7 @@ def _mentions(postings: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def _compared(profiles: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The three similarities of the terms that the same jobs ask for, in both directions."""
+    """The three similarities of terms that share a context, in both directions."""
 
     def products(weight: str) -> DataFrame:
         entries = F.collect_list(F.struct("place", F.col(weight).alias("amount")))
@@ -134,7 +137,7 @@ def _compared(profiles: DataFrame, terms: Sequence[str]) -> DataFrame:
     longer = F.greatest(*map(F.length, spellings), F.lit(1))
     return (
         products("job_overlap")
-        .where((F.col("i") != F.col("j")) & (F.col("job_overlap") >= MIN_JOB_OVERLAP))
+        .where(F.col("i") != F.col("j"))
         .join(products("usage_similarity"), ["i", "j"], "left")
         .select(
             term.alias("term"),

@@ -26,8 +26,7 @@ def collect_state_board(
     """Collect the page-state board from its listing and detail pages."""
     logs = read_fetch_log(spark, listings), read_fetch_log(spark, details)
     postings = materialize(state_board.collect(*logs))
-    _write_postings(postings, output, file_format)
-    return Outcome(postings, {"postings": postings.count()})
+    return Outcome(postings, {"postings": _write_postings(postings, output, file_format)})
 
 
 def validate_api_responses(spark: SparkSession, responses: str, output: str) -> Outcome:
@@ -47,8 +46,8 @@ def collect_api_board(
         lambda: materialize(api_board.collect(log)),
         lambda: _count_verdicts(_quarantine(log, output)),
     )
-    _write_postings(postings, output, file_format)
-    return Outcome(postings, {"postings": postings.count(), "rejected": rejected})
+    written = _write_postings(postings, output, file_format)
+    return Outcome(postings, {"postings": written, "rejected": rejected})
 
 
 def collect_public_pages(
@@ -66,8 +65,7 @@ def collect_public_pages(
     postings = materialize(
         public_pages.collect(urls, read_fetch_log(spark, pages), keyword, target)
     )
-    _write_postings(postings, output, file_format)
-    return Outcome(postings, {"postings": postings.count()})
+    return Outcome(postings, {"postings": _write_postings(postings, output, file_format)})
 
 
 def collect_api_with_fallback(
@@ -88,7 +86,7 @@ def collect_api_with_fallback(
     logs = [read_fetch_log(spark, path) for path in (responses, sitemaps, pages)]
     routed, rejected = concurrently(
         spark,
-        lambda: materialize(api_routes.collect(*logs, keyword, target, host)),
+        lambda: api_routes.collect(*logs, keyword, target, host),
         lambda: _quarantine(logs[0], output),
     )
     by_route, _ = concurrently(
@@ -99,11 +97,10 @@ def collect_api_with_fallback(
         ),
     )
     failed = by_route.pop(api_routes.FAILED, 0)
-    report = {"postings": sum(by_route.values()), "by_route": by_route, "failed_crawls": failed}
-    if not by_route:
-        return Outcome(routed, report, "no crawl yielded a posting")
-    _write_postings(routed.where(F.col("route") != api_routes.FAILED), output, file_format)
-    return Outcome(routed, report)
+    found = routed.where(F.col("route") != api_routes.FAILED)
+    written = _write_postings(found, output, file_format) if by_route else 0
+    report = {"postings": written, "by_route": by_route, "failed_crawls": failed}
+    return Outcome(routed, report, None if written else "no crawl yielded a posting")
 
 
 def collect_card_board(
@@ -121,11 +118,9 @@ def collect_card_board(
     postings = materialize(
         card_board.collect(read_fetch_log(spark, listings), detail_log, min_filled, base_url)
     )
-    report = {"postings": postings.count(), "min_filled": min_filled}
-    if not report["postings"]:
-        return Outcome(postings, report, f"no posting has {min_filled} filled fields")
-    _write_postings(postings, output, file_format)
-    return Outcome(postings, report)
+    written = 0 if postings.isEmpty() else _write_postings(postings, output, file_format)
+    failure = None if written else f"no posting has {min_filled} filled fields"
+    return Outcome(postings, {"postings": written, "min_filled": min_filled}, failure)
 
 
 def list_fetch_backlog(
@@ -136,8 +131,15 @@ def list_fetch_backlog(
     return Outcome(publish(public_pages.fetch_backlog(*logs, host), f"{output}/backlog"))
 
 
-def _write_postings(postings: DataFrame, output: str, file_format: str) -> None:
-    publish(postings.select(*POSTING_FIELDS), postings_path(output), file_format)
+def _write_postings(postings: DataFrame, output: str, file_format: str) -> int:
+    """Publish the posting fields of materialized ``postings`` and return their number."""
+    fields = postings.select(*POSTING_FIELDS)
+    written, _ = concurrently(
+        postings.sparkSession,
+        postings.count,
+        lambda: publish(fields, postings_path(output), file_format),
+    )
+    return written
 
 
 def _quarantine(responses: DataFrame, output: str) -> DataFrame:

@@ -79,7 +79,11 @@ class SkillSummary:
             return False
         unseen = cleaning.drop_exact_repeats(raw)
         if stored.parts:
-            unseen = unseen.join(self._cleaned.read(), "fingerprint", "left_anti")
+            # A repeat has the day of its original, so other months need not be shuffled.
+            month = postings.posted_month()
+            months = list(period_sizes(raw.select(month.alias(PERIOD))))
+            earlier = self._cleaned.read().where(month.isin(months))
+            unseen = unseen.join(earlier, "fingerprint", "left_anti")
         return self._cleaned.append(cleaning.standardise(unseen, self._rules), batch)
 
     def catch_up(self) -> None:

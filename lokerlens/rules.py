@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lokerlens import default_rules, schemas
 from lokerlens.errors import JobError
-from lokerlens.functions import arrays, text
+from lokerlens.functions import arrays, cells, text
 from lokerlens.sources.tables import read_table, table_path
 
 MAX_RULE_ROWS = 5_000
@@ -47,19 +47,16 @@ class Ladder:
 
     rules: tuple[Rule, ...]
 
-    def category(self, value: Column | str, unmatched: str = UNKNOWN) -> Column:
-        """The category of ``value``: ``unmatched`` if no rule applies, 'Unknown' for null."""
-        lowered = F.lower(value)
-        decision = F.when(lowered.isNull(), UNKNOWN)
-        for rule in self.rules:
-            decision = decision.when(lowered.contains(rule.keyword), rule.category)
-        return decision.otherwise(unmatched)
+    def category(self, column: str, unmatched: str = UNKNOWN) -> Column:
+        """The category of a column's text: ``unmatched`` if no rule applies, 'Unknown' for null."""
+        labels = ((rule.keyword, rule.category) for rule in self.rules)
+        return cells.by_keyword(column, labels, unmatched, null=UNKNOWN)
 
     def categories(self, unmatched: str = UNKNOWN) -> list[str]:
         """Every value that :meth:`category` can give."""
         return list(dict.fromkeys([*(rule.category for rule in self.rules), unmatched, UNKNOWN]))
 
-    def city(self, location: Column | str = "location") -> Column:
+    def city(self, location: str = "location") -> Column:
         """The city of a location, or 'Lainnya' (other) for a place that the rules do not know."""
         return self.category(location, OTHER_CITY).alias("city")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lokerlens import schemas
-from lokerlens.errors import MissingInput
+from lokerlens.errors import JobError, MissingInput
 from lokerlens.sources import filesystem, formats
 from lokerlens.sources.stored import StoredTable
 
@@ -55,4 +55,8 @@ def unite_postings(sources: Sequence[DataFrame]) -> DataFrame:
 
 def read_postings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All the sources at ``paths`` as one table of raw postings."""
-    return unite_postings([read_posting_source(spark, path) for path in paths])
+    sources = [read_posting_source(spark, path) for path in paths]
+    for path, source in zip(paths, sources):
+        if "job_title" not in source.columns:
+            raise JobError(f"{path} holds no postings: it has no column job_title")
+    return unite_postings(sources)

@@ -15,6 +15,9 @@ from lokerlens.schemas import FETCH_LOG
 from lokerlens.sources import filesystem
 from lokerlens.sources.tables import spread_if_small
 
+# By default Spark passes over a file whose time stamp is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 # State without a watermark only grows, so it is kept on disk and checkpointed by its changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,7 +51,7 @@ class RunningStream:
 def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that land in a folder, or of a single file, as a stream."""
     payloads.accept_repeated_names(spark)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if filesystem.is_file(spark, path):

@@ -79,7 +79,7 @@ def test_queries_follow_other_rules(spark, odd_rules, name):
 
 def test_rule_order_decides_not_text_order(spark, rules):
     places = ["Bekasi, Jakarta Timur", "Jakarta", "Pemalang", None]
-    found = support.values_of(spark, rules.ladder("city").city, *places)
+    found = support.values_of(spark, lambda _: rules.ladder("city").city("value"), *places)
     assert found == ["Jakarta", "Lainnya", "Malang", "Unknown"]
 
 

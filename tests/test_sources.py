@@ -128,6 +128,17 @@ def test_sources_of_any_format_are_united_by_column_name(spark, tmp_path):
     ]
 
 
+def test_a_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("job_title,location\nKasir,Bogor\n", encoding="utf-8-sig")
+    assert read_postings(spark, [f"{tmp_path}/a.csv"]).first().job_title == "Kasir"
+
+
+def test_a_file_of_something_else_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Kasir,Bogor\nKurir,Medan\n")
+    with pytest.raises(JobError, match="job_title"):
+        read_postings(spark, [f"{tmp_path}/a.csv"])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
     before = set(Path(shared).glob("*/rdd-*"))

@@ -1,5 +1,7 @@
 """Streams fed with shuffled rows in several files, restarted, and made to repeat a micro-batch."""
 
+import os
+import time
 from pathlib import Path
 from random import Random
 
@@ -105,3 +107,15 @@ def test_a_withdrawn_absurd_salary_leaves_no_trace(spark, rules, tmp_path):
         figures = stream.result()
 
     assert figures.collect() == [("Medan", 2, 2, 3_500_000.5)]
+
+
+def test_a_file_that_lands_with_an_old_time_stamp_still_counts(spark, rules, tmp_path):
+    for row_id, age_in_days in enumerate([0, 400]):
+        row = support.posting(row_id, job_title=f"Kasir {row_id}")
+        path = support.write_rows(tmp_path / "raw" / f"{row_id}.parquet", "raw_postings", [row])
+        written = time.time() - age_in_days * 86_400
+        os.utime(path, (written, written))
+        stream = postings.clean_continuously(spark, f"{tmp_path}/raw", rules, f"{tmp_path}/output")
+        cleaned = stream.result()
+
+    assert cleaned.count() == 2
