@@ -130,8 +130,11 @@ def vacancy_clusters(
         "role", "day", first_of_episode.alias("role_group")
     )
     by_duties = first_rows("duties").withColumnRenamed("first_row", "duties_group")
+    # Missing keys would all meet in one task, so each gets a value of its own that matches nothing.
+    unmatched = F.col("row_id").cast("string").cast("binary")
     grouped = materialize(
-        adverts.transform(look_up, by_role, ["role", "day"], "left")
+        adverts.withColumns({key: F.coalesce(key, unmatched) for key in ("role", "duties")})
+        .transform(look_up, by_role, ["role", "day"], "left")
         .transform(look_up, by_duties, ["duties"], "left")
         .select(
             "row_id",

@@ -5,14 +5,8 @@
 
 from lokerlens.schemas import HARD_SKILL, SOFT_SKILL
 
-# Place names: the parts and business districts of Jakarta, and the other known cities.
-_JAKARTA_PARTS = ("selatan", "pusat", "timur", "barat", "utara", "raya")
-_JAKARTA_DISTRICTS = ("kebayoran", "menteng", "kuningan", "senayan", "sudirman")
-_MAIN_CITIES = ("Surabaya", "Bandung", "Semarang", "Tangerang", "Bekasi", "Denpasar", "Medan")
-_FURTHER_CITIES = ("Yogyakarta", "Malang", "Makassar", "Pekalongan", "Bogor", "Depok")
-
 # For each rule set, its categories in order of precedence and the keywords that lead to them.
-_CATEGORY_KEYWORDS = {
+CATEGORY_KEYWORDS = {
     "education": {
         "Apa Saja": ("apa saja", "any"),
         "SD": ("sd", "primary"),
@@ -29,143 +23,169 @@ _CATEGORY_KEYWORDS = {
     },
     "city": {
         "Jakarta": (
-            *(f"jakarta {part}" for part in _JAKARTA_PARTS),
+            "jakarta selatan",
+            "jakarta pusat",
+            "jakarta timur",
+            "jakarta barat",
+            "jakarta utara",
+            "jakarta raya",
             "dki jakarta",
             "dki-jakarta",
-            *_JAKARTA_DISTRICTS,
+            "kebayoran",
+            "menteng",
+            "kuningan",
+            "senayan",
+            "sudirman",
         ),
-        **{city: (city.lower(),) for city in _MAIN_CITIES + _FURTHER_CITIES},
+        "Surabaya": ("surabaya",),
+        "Bandung": ("bandung",),
+        "Semarang": ("semarang",),
+        "Tangerang": ("tangerang",),
+        "Bekasi": ("bekasi",),
+        "Denpasar": ("denpasar",),
+        "Medan": ("medan",),
+        "Yogyakarta": ("yogyakarta",),
+        "Malang": ("malang",),
+        "Makassar": ("makassar",),
+        "Pekalongan": ("pekalongan",),
+        "Bogor": ("bogor",),
+        "Depok": ("depok",),
     },
     "city_dash": {
-        "Jakarta": ("jakarta", *_JAKARTA_DISTRICTS),
-        **{city: (city.lower(),) for city in _MAIN_CITIES},
+        "Jakarta": ("jakarta", "kebayoran", "menteng", "kuningan", "senayan", "sudirman"),
+        "Surabaya": ("surabaya",),
+        "Bandung": ("bandung",),
+        "Semarang": ("semarang",),
+        "Tangerang": ("tangerang",),
+        "Bekasi": ("bekasi",),
+        "Denpasar": ("denpasar",),
+        "Medan": ("medan",),
     },
 }
 
-# Skill terms, separated by blanks: those of every vocabulary, and those that each one adds.
-_COMMON_TERMS = {
-    HARD_SKILL: """
-        accounting cloud database desain design digital erp excel finance java javascript keuangan
-        komputer marketing microsoft mysql office pemasaran php powerpoint python react sales sap
-        sem seo software sql tableau teknik ui ux word
-    """,
-    SOFT_SKILL: """
-        analitis communication creative detail disiplin english gigih independent inggris jujur
-        kepemimpinan kolaborasi komunikasi kreatif leadership mandiri problem solving team teamwork
-        teliti tim
-    """,
-}
-_OWN_TERMS = {
-    "eda": {HARD_SKILL: "ads js pajak", SOFT_SKILL: ""},
+# The terms of each skill vocabulary, separated by blanks.
+VOCABULARY_TERMS = {
+    "eda": {
+        HARD_SKILL: """
+            accounting cloud database desain design digital erp excel finance java javascript
+            keuangan komputer marketing microsoft mysql office pemasaran php powerpoint python react
+            sales sap sem seo software sql tableau teknik ui ux word ads js pajak
+        """,
+        SOFT_SKILL: """
+            analitis communication creative detail disiplin english gigih independent inggris jujur
+            kepemimpinan kolaborasi komunikasi kreatif leadership mandiri problem solving team
+            teamwork teliti tim
+        """,
+    },
     "skills": {
         HARD_SKILL: """
-            aws azure c# c++ css docker figma git html kubernetes laravel linux mongodb node.js
-            photoshop
+            accounting cloud database desain design digital erp excel finance java javascript
+            keuangan komputer marketing microsoft mysql office pemasaran php powerpoint python react
+            sales sap sem seo software sql tableau teknik ui ux word aws azure c# c++ css docker
+            figma git html kubernetes laravel linux mongodb node.js photoshop
         """,
         SOFT_SKILL: """
-            innovative inovatif interpersonal negoisasi negotiation presentasi presentation
+            analitis communication creative detail disiplin english gigih independent inggris jujur
+            kepemimpinan kolaborasi komunikasi kreatif leadership mandiri problem solving team
+            teamwork teliti tim innovative inovatif interpersonal negoisasi negotiation presentasi
+            presentation
         """,
     },
 }
 
-# Skill labels with their type and the words that signal them.
-_OFFICE = ("Excel/Office", HARD_SKILL, "excel microsoft office")
-_SALES = ("Sales/Marketing", HARD_SKILL, "sales marketing")
-_SQL = ("SQL/Database", HARD_SKILL, "sql mysql database")
-_PYTHON = ("Python", HARD_SKILL, "python")
-_JAVA = ("Java", HARD_SKILL, "java")
-_ERP = ("SAP/ERP", HARD_SKILL, "sap erp")
-_DESIGN = ("Design/UI-UX", HARD_SKILL, "design desain figma ui ux")
-_ACCOUNTING = ("Accounting", HARD_SKILL, "accounting keuangan finance")
-_DIGITAL = ("Digital Marketing", HARD_SKILL, "seo digital ads")
-_CLOUD = ("Cloud (AWS/Azure)", HARD_SKILL, "aws azure cloud")
-_COMMUNICATION = ("Communication", SOFT_SKILL, "komunikasi communication")
-_TEAMWORK = ("Teamwork", SOFT_SKILL, "tim team teamwork")
-_LEADERSHIP = ("Leadership", SOFT_SKILL, "leadership kepemimpinan")
-_ENGLISH = ("English", SOFT_SKILL, "inggris english")
-
-# The skills of each pattern set, in the order in which reports list them.
-_PATTERN_SETS = {
-    "salary14": (
-        _OFFICE,
-        _SQL,
-        _PYTHON,
-        _JAVA,
-        _ERP,
-        _SALES,
-        ("Accounting/Finance", HARD_SKILL, "accounting keuangan finance"),
-        _DESIGN,
-        _CLOUD,
-        _DIGITAL,
-        _LEADERSHIP,
-        _COMMUNICATION,
-        ("English Proficiency", SOFT_SKILL, "inggris english"),
-        _TEAMWORK,
-    ),
-    "geo12": (
-        _OFFICE,
-        _SALES,
-        _SQL,
-        _PYTHON,
-        _ERP,
-        _COMMUNICATION,
-        _TEAMWORK,
-        _DESIGN,
-        _ACCOUNTING,
-        _DIGITAL,
-        _LEADERSHIP,
-        _ENGLISH,
-    ),
-    "charts10": (
-        _OFFICE,
-        _SALES,
-        _COMMUNICATION,
-        _TEAMWORK,
-        _SQL,
-        _PYTHON,
-        _ERP,
-        ("Design/UI-UX", HARD_SKILL, "design desain figma"),
-        ("Accounting", HARD_SKILL, "accounting keuangan"),
-        _LEADERSHIP,
-    ),
-    "dash16": (
-        _OFFICE,
-        _SALES,
-        _SQL,
-        _PYTHON,
-        _ERP,
-        _DESIGN,
-        _ACCOUNTING,
-        _DIGITAL,
-        _CLOUD,
-        _JAVA,
-        _COMMUNICATION,
-        _TEAMWORK,
-        _LEADERSHIP,
-        _ENGLISH,
-        ("Detail Oriented", SOFT_SKILL, "teliti detail"),
-        ("Problem Solving", SOFT_SKILL, "problem solving"),
-    ),
+# For each pattern set, its skills in the order of the reports and the words that signal them.
+SKILL_WORDS = {
+    "salary14": {
+        "Excel/Office": ("excel", "microsoft", "office"),
+        "SQL/Database": ("sql", "mysql", "database"),
+        "Python": ("python",),
+        "Java": ("java",),
+        "SAP/ERP": ("sap", "erp"),
+        "Sales/Marketing": ("sales", "marketing"),
+        "Accounting/Finance": ("accounting", "keuangan", "finance"),
+        "Design/UI-UX": ("design", "desain", "figma", "ui", "ux"),
+        "Cloud (AWS/Azure)": ("aws", "azure", "cloud"),
+        "Digital Marketing": ("seo", "digital", "ads"),
+        "Leadership": ("leadership", "kepemimpinan"),
+        "Communication": ("komunikasi", "communication"),
+        "English Proficiency": ("inggris", "english"),
+        "Teamwork": ("tim", "team", "teamwork"),
+    },
+    "geo12": {
+        "Excel/Office": ("excel", "microsoft", "office"),
+        "Sales/Marketing": ("sales", "marketing"),
+        "SQL/Database": ("sql", "mysql", "database"),
+        "Python": ("python",),
+        "SAP/ERP": ("sap", "erp"),
+        "Communication": ("komunikasi", "communication"),
+        "Teamwork": ("tim", "team", "teamwork"),
+        "Design/UI-UX": ("design", "desain", "figma", "ui", "ux"),
+        "Accounting": ("accounting", "keuangan", "finance"),
+        "Digital Marketing": ("seo", "digital", "ads"),
+        "Leadership": ("leadership", "kepemimpinan"),
+        "English": ("inggris", "english"),
+    },
+    "charts10": {
+        "Excel/Office": ("excel", "microsoft", "office"),
+        "Sales/Marketing": ("sales", "marketing"),
+        "Communication": ("komunikasi", "communication"),
+        "Teamwork": ("tim", "team", "teamwork"),
+        "SQL/Database": ("sql", "mysql", "database"),
+        "Python": ("python",),
+        "SAP/ERP": ("sap", "erp"),
+        "Design/UI-UX": ("design", "desain", "figma"),
+        "Accounting": ("accounting", "keuangan"),
+        "Leadership": ("leadership", "kepemimpinan"),
+    },
+    "dash16": {
+        "Excel/Office": ("excel", "microsoft", "office"),
+        "Sales/Marketing": ("sales", "marketing"),
+        "SQL/Database": ("sql", "mysql", "database"),
+        "Python": ("python",),
+        "SAP/ERP": ("sap", "erp"),
+        "Design/UI-UX": ("design", "desain", "figma", "ui", "ux"),
+        "Accounting": ("accounting", "keuangan", "finance"),
+        "Digital Marketing": ("seo", "digital", "ads"),
+        "Cloud (AWS/Azure)": ("aws", "azure", "cloud"),
+        "Java": ("java",),
+        "Communication": ("komunikasi", "communication"),
+        "Teamwork": ("tim", "team", "teamwork"),
+        "Leadership": ("leadership", "kepemimpinan"),
+        "English": ("inggris", "english"),
+        "Detail Oriented": ("teliti", "detail"),
+        "Problem Solving": ("problem", "solving"),
+    },
 }
 
+# The skills above that are soft; all others are hard.
+SOFT_LABELS = (
+    "Communication",
+    "Teamwork",
+    "Leadership",
+    "English",
+    "English Proficiency",
+    "Detail Oriented",
+    "Problem Solving",
+)
+
 _ENTRIES = {
     "keyword_rules": [
         (rule_set, keyword, category)
-        for rule_set, categories in _CATEGORY_KEYWORDS.items()
+        for rule_set, categories in CATEGORY_KEYWORDS.items()
         for category, keywords in categories.items()
         for keyword in keywords
     ],
     "skill_vocab": [
         (vocabulary, term, skill_type)
-        for vocabulary, own_terms in _OWN_TERMS.items()
-        for skill_type, terms in own_terms.items()
-        for term in sorted(f"{_COMMON_TERMS[skill_type]} {terms}".split())
+        for vocabulary, terms_by_type in VOCABULARY_TERMS.items()
+        for skill_type, terms in terms_by_type.items()
+        for term in terms.split()
     ],
     "skill_patterns": [
-        (pattern_set, label, skill_type, word)
-        for pattern_set, skills in _PATTERN_SETS.items()
-        for label, skill_type, words in skills
-        for word in words.split()
+        (pattern_set, label, SOFT_SKILL if label in SOFT_LABELS else HARD_SKILL, word)
+        for pattern_set, skills in SKILL_WORDS.items()
+        for label, words in skills.items()
+        for word in words
     ],
 }
 

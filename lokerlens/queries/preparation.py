@@ -62,7 +62,7 @@ def clean_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def clean_fallback_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table after a second run that missed a source and cleaned its own output."""
     inputs = Inputs(spark, folder)
-    output = inputs.stored_cleaned()
+    output = inputs.clean_into_work_folder()
     sources = [inputs.path("raw_postings"), work_folder(spark, "never-delivered")]
     return clean.clean_postings(spark, sources, inputs.rules, output).table
 

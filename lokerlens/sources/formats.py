@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Quotes are doubled and the backslash is an ordinary character, as in RFC 4180.
@@ -28,6 +29,9 @@ def write_files(
     frame: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Write ``frame`` into a new folder. JSON is written with one object per line."""
+    if file_format == "csv":
+        numbers = [name for name, kind in frame.dtypes if kind == "double"]
+        frame = frame.withColumns({name: _without_exponent(F.col(name)) for name in numbers})
     writer = frame.write.format(file_format).options(**_OPTIONS[file_format])
     writer.partitionBy(*partition_by).save(folder)
 
@@ -38,3 +42,10 @@ def read_files(
     """Read what :func:`write_files` wrote. CSV cannot tell '' from null and gives null for both."""
     reader = spark.read.format(file_format).options(**_OPTIONS[file_format])
     return reader.schema(schema).load(list(folders)).select(*schema.names)
+
+
+def _without_exponent(number: Column) -> Column:
+    """A double as text that reads back the same, but with pay as 12500000.0 and not as 1.25E7."""
+    fixed = number.try_cast("decimal(38, 10)").cast("string")
+    plain = F.regexp_replace(fixed, r"(\.[0-9]+?)0*\z", "$1")
+    return F.coalesce(F.when(F.abs(number) >= 1e7, plain), number.cast("string"))

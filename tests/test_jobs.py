@@ -9,6 +9,7 @@ import pytest
 from lokerlens import cli
 from lokerlens.functions.postings import SEARCHED_FIELDS
 from lokerlens.plans import analyse, refresh
+from lokerlens.queries.catalogue import all_queries
 from lokerlens.schemas import CLEANED_FIELDS, POSTING_FIELDS
 from lokerlens.sources.stored import StoredTable
 from tests import support
@@ -263,6 +264,17 @@ def test_listing_commands_print_or_publish(run, written, cleaned, tmp_path):
     assert "salaried" in run("query", "--name", "salary_coverage", tables=SAMPLE)
 
 
+def test_queries_read_a_published_cleaned_table_and_leave_it_alone(spark, run, tmp_path):
+    run("clean", sources=sample("raw_postings"), output=tmp_path / "cleaned")
+    support.write_rows(tmp_path / "raw_postings.parquet", "raw_postings", [support.posting(1)])
+
+    for name in ("top_city_skills", "salary_analysis"):
+        result = all_queries()[name](spark, str(tmp_path))
+        support.assert_same_rows(result, support.by_sql(SAMPLE, name))
+    assert all_queries()["clean_fallback_rerun"](spark, str(tmp_path)).count() == 1
+    assert StoredTable(spark, f"{tmp_path}/cleaned/table").version().number == 1
+
+
 def test_a_stopped_refresh_resumes_with_its_unfinished_jobs(spark, rules, tmp_path, monkeypatch):
     def stop(*_arguments, **_options):
         raise InterruptedError

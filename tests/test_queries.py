@@ -1,7 +1,9 @@
 """Every query with a fixed result, against its SQL definition or its brute-force version."""
 
 import json
+import re
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
@@ -36,5 +38,10 @@ def test_query_equals_its_brute_force_version(spark, folder, name):
     support.assert_same_rows(by_value, BRUTE_FORCE[name](folder))
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"(?m)^\| `(\w+)`", guide) == list(QUERIES)
+
+
 def _column_types(table):
     return [(field.name, field.type.id) for field in table.schema]

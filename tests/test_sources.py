@@ -50,6 +50,15 @@ def test_a_failed_write_leaves_the_previous_table(spark, table):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_csv_shows_large_amounts_in_full_and_reads_them_back(spark, table):
+    amounts = [12_500_000.0, -10_000_000.5, 1e8 / 3, 5.5, 1e-9, 1e40, None]
+    rows = spark.createDataFrame(list(enumerate(amounts)), "id int, pay double").coalesce(1)
+
+    assert [row.pay for row in table.replace(rows, "csv").collect()] == amounts
+    (file,) = Path(*table.folders()).glob("*.csv")
+    assert file.read_text().splitlines()[1:3] == ["0,12500000.0", "1,-10000000.5"]
+
+
 def test_a_batch_is_appended_only_once(spark, table):
     batches = [0, 0, 1, 0, "late", "late"]
     taken = [table.append(spark.range(at, at + 1), batch) for at, batch in enumerate(batches)]
