@@ -1,7 +1,5 @@
 """What makes two postings the same, who posted them, and how complete they are."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,8 +48,10 @@ def posted_month() -> Column:
 
 def company_key(name: Column | str = "company_name") -> Column:
     """One spelling for 'PT X', 'PT. X Tbk.' and 'X, PT'; null if only a legal form is named."""
-    own_words = reduce(F.array_remove, LEGAL_FORMS, text.words(name))
-    return text.empty_as_null(F.array_join(own_words, " "))
+    gap = r"[^\p{L}\p{N}]"
+    between_words = f"(?:{gap}++(?:{text.any_phrase(LEGAL_FORMS)}(?={gap}))?)++"
+    padded = F.concat(F.lit(" "), F.lower(name), F.lit(" "))
+    return text.empty_as_null(F.trim(F.regexp_replace(padded, between_words, " ")))
 
 
 def filled_fields() -> Column:

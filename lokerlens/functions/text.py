@@ -98,9 +98,9 @@ def words(value: Column | str) -> Column:
 def words_among(value: Column, wanted: Iterable[str]) -> Column:
     """The occurrences of the lower-case ``wanted`` words in a text, as whole words."""
     possible = sorted(word for word in wanted if re.fullmatch(r"\w+", word))
-    # Most characters are plain letters, so that cheap test comes before the one for Unicode.
-    separator = r"[[^a-z]&&[^\p{L}\p{N}_]]"
-    pattern = f"{separator}({any_phrase(possible)})(?!{WORD_CHARACTER})"
+    # The character before a word gets a cheap test first, and the one for Unicode only on a hit.
+    word = f"({any_phrase(possible)})(?!{WORD_CHARACTER})"
+    pattern = f"[^{_PLAIN}](?={word})(?<!{WORD_CHARACTER})"
     return _matches(F.concat(F.lit(" "), value), pattern)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lokerlens.functions import arrays
 
-_CELLS_AT_ONCE = 4_000_000
+_CELLS_AT_ONCE = 1_000_000
 
 
 def ones(places: Column | str) -> Column:
@@ -59,7 +59,7 @@ def unit_rows(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that a matrix of ``width`` columns stays within a few tens of megabytes."""
+    """Batches cut so that a matrix of ``width`` columns stays within a few megabytes."""
     step = max(1, _CELLS_AT_ONCE // max(width, 1))
     for batch in batches:
         for start in range(0, batch.num_rows, step):

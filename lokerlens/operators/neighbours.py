@@ -1,8 +1,11 @@
 """Nearest neighbours by cosine for every row of a table, through an inverted-file index.
 
-Rows are clustered into about the square root of their number of cells, and each row searches only
-the cells nearest to it. How many that must be is measured, not guessed: the exact neighbours of a
-few hundred rows show how far the search has to reach for the wanted recall. Similarities are exact.
+Rows are clustered into cells, whose number grows with the square root of theirs, and each row
+searches only the cells nearest to it. How many that must be is measured, not guessed: the exact
+neighbours of a few hundred rows show how far the search has to reach for the wanted recall.
+
+A row searches its own cell first. The other cells then report only what beats the neighbours found
+there, which is little. Similarities are exact.
 """
 
 import math
@@ -26,7 +29,6 @@ TRIAL_ROWS = 500
 TILE_ROWS = 20_000
 
 _TRAINING_ROWS_PER_CELL = 40
-_SPARSE_ROW = ("key", "places", "amounts")
 
 
 def nearest_neighbours(
@@ -52,15 +54,14 @@ def nearest_neighbours(
         )
     )
     count = vectors.count()
-    cells = min(MAX_CELLS, math.isqrt(count))
+    cells = min(MAX_CELLS, math.isqrt(count) // 2)
     centres = _centres(vectors, count, cells, width)
     reach = _cells_to_search(vectors, count, centres, limit, recall) if len(centres) > 1 else 1
 
-    candidates = _search(materialize(_with_cells(vectors, centres, reach)), width, limit, tile_rows)
-    best_first = [F.desc("similarity"), "neighbour"]
+    placed = materialize(_with_cells(vectors, centres, reach))
     entry = F.struct("rank", "neighbour", "similarity")
     answers = (
-        top_per_group(candidates, ["key"], best_first, limit + 1)
+        _closest(placed, width, limit + 1, tile_rows)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(entry)).alias("best"))
         .join(vectors, "key")
@@ -79,13 +80,14 @@ def _sample(vectors: DataFrame, count: int, wanted: int) -> DataFrame:
     return vectors.sample(min(1.0, wanted / count), seed=wanted)
 
 
-def _highest(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of the ``limit`` highest positive scores in each row."""
+def _highest(scores: np.ndarray, limit: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the ``limit`` highest scores in each row, if they exceed the row's floor."""
     limit = min(limit, scores.shape[1])
-    columns = np.argpartition(scores, -limit, axis=1)[:, -limit:].ravel()
-    rows = np.repeat(np.arange(len(scores)), limit)
-    positive = scores[rows, columns] > 0
-    return rows[positive], columns[positive]
+    hopeful = np.flatnonzero(scores.max(axis=1) > floors)
+    columns = np.argpartition(scores[hopeful], -limit, axis=1)[:, -limit:].ravel()
+    rows = np.repeat(hopeful, limit)
+    is_above = scores[rows, columns] > floors[rows]
+    return rows[is_above], columns[is_above]
 
 
 def _centres(vectors: DataFrame, count: int, cells: int, width: int) -> np.ndarray:
@@ -112,7 +114,7 @@ def _cells_to_search(
         for batch in matrices.in_slices(batches, max(width, len(asking), len(centres))):
             offered = matrices.unit_rows(batch, width)
             scores = asking @ offered.T
-            row, column = _highest(scores, limit + 1)
+            row, column = _highest(scores, limit + 1, floors=np.zeros(len(asking)))
             home = np.argmax(offered @ centres.T, axis=1)[column]
             yield pa.record_batch(
                 {"row": row, "similarity": scores[row, column], "reach": search_order[row, home]}
@@ -140,15 +142,36 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, reach: int) -> DataFram
     return vectors.mapInArrow(place, schema)
 
 
-def _search(placed: DataFrame, width: int, limit: int, tile_rows: int) -> DataFrame:
-    """The best candidates that each distinct row finds in each cell it searches.
+def _closest(placed: DataFrame, width: int, limit: int, tile_rows: int) -> DataFrame:
+    """The ``limit`` rows most similar to each distinct row, itself included, with their rank."""
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, ["key"], [F.desc("similarity"), "neighbour"], limit)
+
+    offering = placed.withColumn("cell", F.col("home")).withColumn("floor", F.lit(0.0))
+    asking = offering.where(F.col("rank") == 1)
+    at_home = materialize(best(_search(asking, offering, width, limit, tile_rows)))
+
+    last_at_home = at_home.where(F.col("rank") == limit).select("key", "similarity")
+    asking_further = (
+        asking.join(last_at_home, "key", "left")
+        .withColumn("floor", F.coalesce("similarity", "floor"))
+        .withColumn("cell", F.explode(F.array_remove("searches", F.col("home"))))
+    )
+    further = _search(asking_further, offering, width, limit, tile_rows)
+    return best(at_home.drop("rank").unionByName(further))
+
+
+def _search(
+    asking: DataFrame, offering: DataFrame, width: int, limit: int, tile_rows: int
+) -> DataFrame:
+    """The best rows that each ``asking`` one finds in its ``cell``, above its ``floor``.
 
     A crowded cell is cut into tiles of bounded size on both sides, and all its tiles are searched.
     """
-    asks = F.col("asks")
-    entries = placed.select(*_SPARSE_ROW, F.col("home").alias("cell"), F.lit(False).alias("asks"))
-    entries = entries.union(
-        placed.where(F.col("rank") == 1).select(*_SPARSE_ROW, F.explode("searches"), F.lit(True))
+    asks, columns = F.col("asks"), ("cell", "key", "places", "amounts", "floor")
+    entries = offering.select(*columns, F.lit(False).alias("asks")).union(
+        asking.select(*columns, F.lit(True))
     )
     shards = entries.groupBy("cell").agg(
         F.ceil(F.count_if(asks) / tile_rows).alias("asking_shards"),
@@ -164,10 +187,10 @@ def _search(placed: DataFrame, width: int, limit: int, tile_rows: int) -> DataFr
         offered = tile.filter(~is_asking)
         offered_rows = matrices.unit_rows(offered, width).T
         found = []
-        asking = tile.filter(is_asking).combine_chunks().to_batches()
-        for batch in matrices.in_slices(asking, max(width, offered.num_rows)):
+        questions = tile.filter(is_asking).combine_chunks().to_batches()
+        for batch in matrices.in_slices(questions, max(width, offered.num_rows)):
             scores = matrices.unit_rows(batch, width) @ offered_rows
-            row, column = _highest(scores, limit + 1)
+            row, column = _highest(scores, limit, batch["floor"].to_numpy())
             pairs = {"key": batch["key"].take(row), "neighbour": offered["key"].take(column)}
             found.append(pa.table({**pairs, "similarity": np.minimum(scores[row, column], 1.0)}))
         return pa.concat_tables(found)
