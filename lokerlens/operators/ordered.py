@@ -20,7 +20,8 @@ def running_total(
 
     The ``group`` columns must not be null, and ``order`` must tell a group's rows apart.
     """
-    blocks = _cut_into_blocks(rows.withColumn("_weight", weight.cast("bigint")), group, order)
+    weighted = rows.withColumn("_weight", weight.cast("bigint"))
+    blocks = materialize(_cut_into_blocks(weighted, group, order))
 
     whole_group = Window.partitionBy(*group)
     own = F.col("_weight")
@@ -69,12 +70,13 @@ def value_runs(
         ["group"],
         ["starts", "row_id"],
     )
+    runs = materialize(_runs_in_blocks(blocks))
     # Two groups per block and two runs for each of them bound both tables that are broadcast.
-    outer_groups = blocks.groupBy("_block").agg(
+    outer_groups = runs.groupBy("_block").agg(
         F.explode(F.array(F.min("group"), F.max("group"))).alias("group")
     )
-    at_seams = blocks.join(F.broadcast(outer_groups.select("group")), "group", "left_semi")
-    seam_runs = materialize(_number_across_blocks(_runs_in_blocks(at_seams).where("is_outer")))
+    at_seams = runs.join(F.broadcast(outer_groups.select("group")), "group", "left_semi")
+    seam_runs = materialize(_number_across_blocks(at_seams.where("is_outer")))
 
     mended = seam_runs.groupBy("group", "lowest_row_id", "run_no", "value").agg(
         F.min("starts").alias("starts"),
@@ -85,8 +87,7 @@ def value_runs(
         "group", "_block", "lowest_row_id", (F.col("run_no") - 1).alias("shift")
     )
     whole = (
-        _runs_in_blocks(blocks)
-        .join(F.broadcast(shifts), ["group", "_block"], "left")
+        runs.join(F.broadcast(shifts), ["group", "_block"], "left")
         .where(F.col("shift").isNull() | ~F.col("is_outer"))
         .withColumns(
             {
@@ -100,9 +101,11 @@ def value_runs(
 
 
 def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the range partitions along (group, order). They come from a sample, so are stored."""
-    ranged = rows.repartitionByRange(*group, *order)
-    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    """Number the range partitions along (group, order).
+
+    Spark picks the cuts anew for each job, so what is used more than once must be materialized.
+    """
+    return rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
 
 
 def _runs_in_blocks(blocks: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def _runs_in_blocks(blocks: DataFrame) -> DataFrame:
             "length": F.coalesce(next_position, "past_end") - F.col("position"),
             "is_outer": (F.col("position") == 1) | next_position.isNull(),
         }
-    )
+    ).drop("row_id", "opens", "position", "past_end")
 
 
 def _number_across_blocks(outer_runs: DataFrame) -> DataFrame:

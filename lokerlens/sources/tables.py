@@ -49,7 +49,7 @@ def spread_if_small(table: DataFrame, path: str) -> DataFrame:
     """Deal out the rows read from ``path`` if its files are too few to keep all cores parsing.
 
     Parquet cannot be split inside a row group. A large table is left as it is: it is parsed where
-    it is read, and its bodies are never shuffled.
+    it is read, and its texts are never shuffled.
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism

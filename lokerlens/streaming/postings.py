@@ -13,6 +13,7 @@ from lokerlens.schemas import CLEANED_FIELDS, RAW_POSTING
 from lokerlens.session import materialize
 from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
 from lokerlens.sources.stored import StoredTable
+from lokerlens.sources.tables import spread_if_small
 from lokerlens.streaming import runtime
 from lokerlens.streaming.runtime import Pace, RunningStream
 
@@ -51,9 +52,9 @@ def track_skill_demand(
     so a sighting is counted once, not once per window, and a late one corrects all its windows.
     """
     patterns = rules.patterns(DASHBOARD_PATTERNS)
-    arrivals = runtime.arriving(spark, raw, RAW_POSTING, pace)
     per_day = (
-        arrivals.withColumn("day", dates.utc_day("collected_at"))
+        spread_if_small(runtime.arriving(spark, raw, RAW_POSTING, pace), raw)
+        .withColumn("day", dates.utc_day("collected_at"))
         .withColumn("skill_no", F.explode(patterns.numbers_in("job_requirements")))
         .groupBy("day", patterns.label("skill_no").alias("skill"))
         .count()
