@@ -16,26 +16,26 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     matches = system.globStatus(location)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of all paths that match a glob pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [match.getPath().getName() for match in system.globStatus(location) or ()]
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
     """The sizes of the files at or below a path, listed only as far as the caller reads."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     for match in system.globStatus(location) or ():
         files = system.listFiles(match.getPath(), True)
         while files.hasNext():
@@ -44,7 +44,7 @@ def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -54,7 +54,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -65,6 +65,13 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise ConcurrentWrite(f"another job wrote {path} first")
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same in every process."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a path, and the path as its object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
