@@ -6,8 +6,20 @@ The results are reports: where an operator gives texts, ids or spans, they hold
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerlens.llm import credentials, decontamination, licenses, packing, token_files
+from lokerlens.llm import (
+    credentials,
+    decontamination,
+    jaccard,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    toxicity,
+)
+from lokerlens.llm.documents import document_id
 from lokerlens.llm.tokenization import tokenizer_file
+from lokerlens.llm.training import is_held_out
 from lokerlens.session import work_folder
 from lokerlens.sources.tables import table_path
 
@@ -22,6 +34,30 @@ def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFram
     return spark.read.parquet(table_path(folder, table))
 
 
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """(doc_id, label) from one column of the table ``labels``, without the held-out documents."""
+    labels = read(spark, folder, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, once its disguised words are restored."""
+    docs = read(spark, folder)
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, folder, "toxic"))
+    return _predictions(docs, model.score(), toxicity.TOXIC_FROM)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when 50-byte passages of earlier documents are removed."""
+    return repeats.remove_repeats(read(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count(F.col("spans")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_report(read(spark, folder))
@@ -36,6 +72,18 @@ def packing_report(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces, SEQUENCE_LENGTH, packing.pool_count(docs))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read(spark, folder)
+    model = quality.train_quality_model(docs, training_labels(spark, folder, "quality"))
+    return _predictions(docs, model.score(), quality.KEEP_FROM)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity between four-word shingles."""
+    return jaccard.near_duplicate_groups(read(spark, folder), shingle_words=4, threshold=0.85)
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names outright ("base") or resembles a notice of."""
     starts, named = F.col("phrases.word"), F.col("phrases.label")
@@ -94,5 +142,10 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _predictions(docs: DataFrame, score: Column, positive_from: float) -> DataFrame:
+    scored = docs.select(document_id(), is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= positive_from).cast("int"))
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("bigint")
