@@ -89,7 +89,7 @@ class _WordEncoder:
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Where the bytes may be cut. A text that spells an added token stays whole."""
-        is_cut = _word_starts(data) & self._may_cut
+        is_cut = _word_starts(data, text_bounds) & self._may_cut
         for token in self._added_tokens:
             for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 is_cut[text_bounds[row] : text_bounds[row + 1]] = False
@@ -123,16 +123,17 @@ def _splits_like_byte_bpe(settings: dict) -> bool:
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Before which bytes a text can be cut without changing its byte-level BPE tokens.
 
     The last blank before a word goes with the word, the last line feed stands alone, and ASCII
     punctuation never joins the letter or digit before it.
     """
     is_cut = np.zeros(len(data) + 1, bool)
-    word_follows = ~marked(data[1:], _MAY_OPEN_WHITE_SPACE)
+    is_cut[text_bounds] = True
+    word_follows = ~marked(data[1:], _MAY_OPEN_WHITE_SPACE) & ~is_cut[1:-1]
     last_line_feed = (data[:-1] == ord("\n")) & word_follows
-    is_cut[:-2] = (data[:-1] == ord(" ")) & word_follows | last_line_feed
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & word_follows | last_line_feed
     is_cut[1:-1] |= last_line_feed
     is_cut[1:-1] |= marked(data[:-1], _LETTER_OR_DIGIT) & marked(data[1:], _PUNCTUATION)
     return is_cut
