@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+# The bitmap has a row for every 64 bits, so it never has more than about two million.
+_BITMAP_BITS = 1 << 27
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with one row per key.
@@ -12,12 +17,29 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "i
     Adaptive execution broadcasts ``table`` if it measures small, and otherwise splits the hot
     partitions of ``rows`` over many tasks. It can split only a join that reads both sides straight
     from a shuffle, which is not so when ``table`` was just aggregated by the same key. Joining on
-    the key's hash as well gives both sides a shuffle of their own.
+    the key's hash as well gives both sides a shuffle of their own. Unless the session says
+    otherwise, hot partitions are split even where that costs a later shuffle.
     """
+    if rows.sparkSession.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        rows.sparkSession.conf.set(_SPLIT_HOT_KEYS, "true")
     routed = (side.withColumn("_route", F.hash(*key)) for side in (rows, table))
     return DataFrame.join(*routed, [*key, "_route"], how).drop("_route")
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
+    """Drop, without shuffling them, most ``rows`` whose integer ``number`` no ``wanted`` row has.
+
+    The wanted numbers are broadcast as a bitmap of bounded size. A wanted row always stays; others
+    slip through once the numbers outgrow the bitmap, so an exact step must follow.
+    """
+    place = F.pmod(number, F.lit(_BITMAP_BITS))
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def next_event(
     rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, within_seconds: int
 ) -> DataFrame:
