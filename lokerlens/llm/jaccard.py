@@ -12,7 +12,8 @@ Three steps keep the work close to linear, and none of them can lose a link:
 * pivots are tried first, and pairs whose ends are already connected are never formed, so a large
   group of near copies costs about one comparison per member.
 
-Shingles are compared by 64-bit hashes, and whole sets by SHA-256.
+Shingles are counted by 64-bit hashes and matched within a pair by 56 bits of these and their
+frequency. Whole sets are compared by SHA-256.
 """
 
 import hashlib
@@ -30,7 +31,7 @@ from lokerlens.llm.documents import KEY_TYPE, document_key, whole_text
 from lokerlens.llm.words import NOT_WHITE_SPACE, mix, split_words
 from lokerlens.llm.workspace import Workspace
 from lokerlens.operators.components import connected_components
-from lokerlens.operators.joins import look_up
+from lokerlens.operators.joins import look_up, thin_out
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -38,6 +39,7 @@ ORDERS = 3
 
 # How much longer than a prefix the start of the hash order is in which unique tokens are counted.
 _LOOK_AHEAD = Fraction(3, 2)
+_TOKEN_BITS = 56
 
 
 def near_duplicate_groups(
@@ -99,7 +101,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float, orders:
     texts = docs.select(document_key(), whole_text())
 
     rows, viable = _viable_sets(texts, shingle_words, similarity, workspace)
-    sets = _ordered_sets(look_up(texts, viable, ["key"]), shingle_words, similarity, orders, workspace)
+    viable_texts = (
+        thin_out(texts, viable, F.xxhash64("key")).dropDuplicates(["key"]).join(viable, "key")
+    )
+    sets = _ordered_sets(viable_texts, shingle_words, similarity, orders, workspace)
     groups = _connect(sets, similarity, workspace)
     workspace.discard(viable, sets)
 
@@ -172,15 +177,17 @@ def _ordered_sets(
             sizes = [len(tokens) for tokens in sets]
             yield pa.record_batch({"node": rows["node"], "size": sizes, "all": _token_lists(sets)})
 
-    whole = workspace.store(
-        texts.select("node", "text")
-        .dropDuplicates(["node"])
-        .mapInArrow(shingle, "node bigint, size bigint, all array<bigint>")
-    )
+    schema = "node bigint, size bigint, all array<bigint>"
+    whole = workspace.store(texts.select("node", "text").mapInArrow(shingle, schema))
     held = whole.select("node", F.explode("all").alias("token"))
-    frequencies = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
-    shared = look_up(held, frequencies, ["token"]).groupBy("node").agg(rarest_first.alias("shared"))
+    frequencies = workspace.store(
+        held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    )
+    # With its frequency on a logarithmic scale in the top byte, a token is its own sort key.
+    grade = F.shiftleft(F.floor(3 * F.log2("holders")), _TOKEN_BITS)
+    graded = grade + F.col("token").bitwiseAND((1 << _TOKEN_BITS) - 1)
+    rarest_first = F.sort_array(F.collect_list(graded))
+    shared = held.join(frequencies, "token").groupBy("node").agg(rarest_first.alias("shared"))
 
     length = _prefix_length(F.col("size"), similarity) - (F.col("size") - F.size("shared"))
 
@@ -194,7 +201,7 @@ def _ordered_sets(
         .where(length > 0)
         .withColumns({"prefix": F.slice("shared", 1, length), "hashed_prefixes": others})
     )
-    workspace.discard(whole)
+    workspace.discard(whole, frequencies)
     return sets
 
 
