@@ -52,6 +52,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_byte(spark: SparkSession, path: str, skipping: bytes) -> bytes:
+    """A file's first byte that is not among ``skipping``; empty if there is none."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        while block := bytes(stream.readNBytes(1024)):
+            if rest := block.lstrip(skipping):
+                return rest[:1]
+        return b""
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, location = resolve(spark, path)

@@ -1,53 +1,67 @@
-"""Posting sources for the cleaner: stored tables, or Parquet, CSV and JSON files from elsewhere."""
+"""Posting sources for the cleaner: stored tables, or Parquet, CSV and JSON files from elsewhere.
 
+No record is ever skipped or bent to fit. A ragged CSV record, broken JSON or a value of the wrong
+type fails the job, which leaves its last output as it was. Files that may hold such records go
+through :mod:`lokerlens.sources.deliveries`, which sets them aside.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lokerlens import schemas
 from lokerlens.errors import JobError, MissingInput
 from lokerlens.sources import filesystem, formats
 from lokerlens.sources.stored import StoredTable
 
+_BEFORE_JSON = "﻿ \t\r\n".encode()
+
 
 def read_posting_source(spark: SparkSession, path: str) -> DataFrame:
-    """One source, with the columns that it has.
+    """One source, with the columns that it has, in their declared types.
 
     A stored table knows its format. Other paths go by their ending: '.csv' for files that share
-    one header, '.json' for files that each hold an array, '.jsonl' for one object per line, and
-    Parquet otherwise.
+    one header, '.json' or '.jsonl' for JSON, and Parquet otherwise. Each JSON file may hold one
+    array or one object per line.
     """
     stored = StoredTable(spark, path)
     if stored.exists():
         return stored.read()
     if not filesystem.exists(spark, path):
         raise MissingInput(f"there are no postings at {path}")
-    if path.endswith(".csv"):
-        return spark.read.options(**formats.CSV_DIALECT, enforceSchema=False).csv(path)
     if path.endswith((".json", ".jsonl")):
-        return spark.read.json(
-            path, schemas.POSTING, multiLine=path.endswith(".json"), mode="FAILFAST"
-        )
-    return spark.read.parquet(path)
+        return _read_json(spark, path)
+    reader = spark.read.format("parquet")
+    if path.endswith(".csv"):
+        strict = {"enforceSchema": False, "columnPruning": False, "mode": "FAILFAST"}
+        reader = spark.read.format("csv").options(**formats.CSV_DIALECT, **strict)
+    declared = {field.name: field for field in schemas.RAW_POSTING}
+    found = reader.load(path).schema
+    return reader.schema(StructType([declared.get(f.name, f) for f in found])).load(path)
 
 
 def unite_postings(sources: Sequence[DataFrame]) -> DataFrame:
     """Unite sources by column name under the declared schema of raw postings.
 
-    Absent columns are null and unknown ones are dropped. Unless every source brings a ``row_id``,
-    rows are numbered in the order in which they are read.
+    Absent columns are null and unknown ones are dropped. If each of n sources brings a ``row_id``,
+    the one at position i gets ``row_id * n + i``: unique, in the old order, and the same on a rerun.
+    Otherwise rows are numbered in the order in which they are read.
     """
 
-    def declared(source: DataFrame) -> DataFrame:
+    def declared(position: int, source: DataFrame) -> DataFrame:
         present = set(source.columns)
         absent = {name: F.lit(None) for name in schemas.RAW_POSTING.names if name not in present}
-        return source.withColumns(absent).select(
+        typed = source.withColumns(absent).select(
             *(F.col(field.name).cast(field.dataType) for field in schemas.RAW_POSTING)
         )
+        return typed.withColumn("row_id", F.col("row_id") * len(sources) + position)
 
-    united = reduce(DataFrame.unionByName, map(declared, sources))
+    united = reduce(DataFrame.unionByName, (declared(*source) for source in enumerate(sources)))
     if all("row_id" in source.columns for source in sources):
         return united
     return united.withColumn("row_id", F.monotonically_increasing_id())
@@ -60,3 +74,15 @@ def read_postings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if "job_title" not in source.columns:
             raise JobError(f"{path} holds no postings: it has no column job_title")
     return unite_postings(sources)
+
+
+def _read_json(spark: SparkSession, path: str) -> DataFrame:
+    """Files that open with '[' are read whole and the others by line, which lets Spark split them."""
+    by_form = defaultdict(list)
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
+        by_form[filesystem.first_byte(spark, file, skipping=_BEFORE_JSON) == b"["].append(file)
+    forms = (
+        spark.read.json(files, schemas.POSTING, multiLine=is_array, mode="FAILFAST")
+        for is_array, files in (by_form or {False: [path]}).items()
+    )
+    return reduce(DataFrame.unionByName, forms)
