@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lokerlens import cleaning
-from lokerlens.plans.clean import cleaned_table_path, read_cleaned, store_cleaned
+from lokerlens.plans.clean import store_cleaned
 from lokerlens.rules import CITY_RULES, SKILL_VOCABULARY, Ladder, RuleBook, Vocabulary
 from lokerlens.schemas import RULE_TABLES
 from lokerlens.session import work_folder
@@ -13,8 +13,8 @@ from lokerlens.sources import filesystem, tables
 class Inputs:
     """Paths, rules and postings of a folder of input tables.
 
-    If the cleaning job has published into its sub-folder ``cleaned``, that table is used instead of
-    cleaning the raw postings again. A folder without any rule table gets the default rules.
+    Postings are always cleaned from the raw table under the present rules. A folder without any
+    rule table gets the default rules.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,16 +40,10 @@ class Inputs:
         return tables.read_raw_postings(self._spark, self.path("raw_postings"))
 
     def cleaned(self) -> DataFrame:
-        """The cleaned postings. When cleaning on the fly, only the columns used get computed."""
-        if published := self._published_cleaned():
-            return read_cleaned(self._spark, published)
+        """The cleaned postings. Only the columns that are used get computed."""
         return cleaning.clean(self.raw(), self.rules)
 
     def stored_cleaned(self) -> str:
-        """The folder of a stored cleaned table, for the jobs that read one."""
-        return self._published_cleaned() or self.clean_into_work_folder()
-
-    def clean_into_work_folder(self) -> str:
         """Clean and store the raw postings in a folder of this run, and return that folder."""
         output = work_folder(self._spark, "cleaned")
         store_cleaned(self.raw(), self.rules, output)
@@ -62,7 +56,3 @@ class Inputs:
     def skills(self) -> Vocabulary:
         """The skill vocabulary of the analyses."""
         return self.rules.vocabulary(SKILL_VOCABULARY)
-
-    def _published_cleaned(self) -> str | None:
-        output = f"{self._folder}/cleaned"
-        return output if filesystem.exists(self._spark, cleaned_table_path(output)) else None
