@@ -29,6 +29,14 @@ RULE_SET_FIELDS = {
 # The years of experience from which each group is meant to begin.
 MIN_YEARS = {"Fresh Graduate": 0, "Junior": 1, "Mid": 3, "Senior": 6}
 
+# The units in which experience is stated, in Indonesian and English, and how many make a year.
+UNITS_PER_YEAR = {
+    **dict.fromkeys(("tahun", "thn", "year", "yr"), 1),
+    **dict.fromkeys(("bulan", "bln", "month"), 12),
+    **dict.fromkeys(("minggu", "week"), 52),
+    **dict.fromkeys(("hari", "day"), 365),
+}
+
 STALE_AFTER_DAYS = 30
 
 
@@ -64,16 +72,21 @@ def rule_gaps(
 def experience_text_audit(cleaned: DataFrame) -> DataFrame:
     """Per wording of the experience asked for, its group by the rules and by the years it states.
 
-    The rules look for single digits, so they take '10 tahun' for a fresh graduate.
+    The rules look for single digits, so they take '10 tahun' for a fresh graduate. ``min_years``
+    is the first number in whole years; its unit is the first one after it, or else years.
     """
     wording, years = F.col("experience_level"), F.col("min_years")
     first_number = F.regexp_substr(wording, F.lit("[0-9]+")).try_cast("int")
+    unit_pattern = rf"(?s)\A[^0-9]*+[0-9].*?(?<![a-z])({'|'.join(UNITS_PER_YEAR)})s?(?![a-z])"
+    unit = F.regexp_extract(F.lower(wording), unit_pattern, 1)
+    per_year = F.coalesce(arrays.translated(unit, UNITS_PER_YEAR, "int"), F.lit(1))
+    whole_years = F.floor(first_number / per_year).cast("int")
     by_years = (F.when(years >= least, group) for group, least in reversed(MIN_YEARS.items()))
     return (
         where_computed(cleaned, wording.isNotNull())
         .groupBy(wording, "experience_group")
         .agg(F.count("*").alias("postings"))
-        .withColumn("min_years", F.when(wording.startswith("<"), 0).otherwise(first_number))
+        .withColumn("min_years", F.when(wording.startswith("<"), 0).otherwise(whole_years))
         .withColumn("group_by_years", F.coalesce(*by_years))
         .withColumn("is_misgrouped", F.col("group_by_years") != F.col("experience_group"))
     )

@@ -87,24 +87,39 @@ def skill_forecast(trend: DataFrame, origin: Column, weeks: int = FORECAST_WEEKS
 def monthly_pay_index(cleaned: DataFrame, cities: Ladder) -> DataFrame:
     """Per month of posting, the geometric mean of plausible pay, and an index free of the job mix.
 
-    The index compares each salary with what its city, seniority and education pay over all months,
-    which is 100. More senior postings in a month raise the mean but not the index.
+    Each month is compared with the one before it within every city, seniority and education that
+    has salaries in both, weighted by how sure that comparison is. The steps are chained, and the
+    average posting is 100. More senior postings in a month raise the mean but not the index. A month
+    that has nothing to compare keeps the level of the one before.
     """
-    n, log_pay = F.col("n"), F.col("log_pay")
-    same_stratum = Window.partitionBy(*STRATUM)
+    n, salaried, mean = F.col("n"), F.col("salaried"), F.col("mean_log_pay")
+    calendar = Window.orderBy("month_start")
+    all_months = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(value: Column) -> Column:
+        return F.lag(value).over(Window.partitionBy(*STRATUM).orderBy("month_start"))
+
+    month_no, level = F.col("month_no"), F.col("level")
+    weight = F.when(before(month_no) == month_no - 1, 1 / (1 / n + 1 / before(n)))
+    base = F.sum(level * salaried).over(all_months) / F.sum(salaried).over(all_months)
     return (
         dated(cleaned)
         .withColumns({"city": cities.city(), "month_start": F.trunc("day", "month")})
         .withColumn("log_pay", F.ln(offers.plausible_pay(F.col(SALARY))))
         .groupBy(*STRATUM, "month_start")
-        .agg(F.count(log_pay).alias("n"), F.sum(log_pay).alias("log_pay"))
+        .agg(F.count("log_pay").alias("n"), F.avg("log_pay").alias("mean_log_pay"))
         .where(n > 0)
-        .withColumn("usual", F.sum(log_pay).over(same_stratum) / F.sum(n).over(same_stratum))
+        .withColumn("month_no", F.dense_rank().over(calendar))
+        .withColumns({"weight": weight, "change": mean - before(mean)})
         .groupBy("month_start")
         .agg(
             F.sum(n).alias("salaried"),
-            F.exp(F.sum(log_pay) / F.sum(n)).alias("typical_salary"),
-            (100 * F.exp(F.sum(log_pay - n * F.col("usual")) / F.sum(n))).alias("pay_index"),
+            F.exp(F.sum(n * mean) / F.sum(n)).alias("typical_salary"),
+            F.expr("coalesce(sum(weight * change) / sum(weight), 0)").alias("step"),
+        )
+        .withColumn("level", F.sum("step").over(calendar))
+        .select(
+            "month_start", salaried, "typical_salary", (100 * F.exp(level - base)).alias("pay_index")
         )
     )
 

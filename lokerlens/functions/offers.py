@@ -17,6 +17,10 @@ _AMOUNT = "(?i)(?:rp|idr) ?[0-9.,]+(?: ?[km])?"
 _UNITS = {"juta": MILLION, "jt": MILLION, "m": MILLION, "ribu": 1_000, "rb": 1_000, "k": 1_000}
 _FIGURE = rf"([0-9]+(?:[.,][0-9]{{3}})*+)(?:[.,]([0-9]+))?(?: ?({'|'.join(_UNITS)})(?![a-z]))?"
 
+# A figure, and a second one only if a word or sign for 'to' stands between them.
+_RANGE_SIGN = r"(?:,-)?\s*(?:[-–—~]|s[./]?d\.?|sampai(?: dengan)?|hingga|to)\s*(?:rp\.?|idr)?\s*"
+_FIGURE_OR_RANGE = f"{_FIGURE}(?:{_RANGE_SIGN}{_FIGURE})?"
+
 
 def rupiah(amount: Column) -> Column:
     """A whole amount as 'Rp 1.234.567'."""
@@ -47,7 +51,7 @@ def average_pay(salary_range: Column | str) -> Column:
 
 
 def intended_pay(salary_range: Column | str) -> Column:
-    """Like :func:`average_pay`, but reading units and decimals, and stopping at a '+ bonus'.
+    """Like :func:`average_pay`, but reading units and decimals, and only one figure or range.
 
     In '4-6 jt' the unit of the second figure also holds for the first.
     """
@@ -64,7 +68,7 @@ def intended_pay(salary_range: Column | str) -> Column:
         low_unit = F.coalesce(low["unit"], F.when(low["number"] < 1_000, high["unit"]), F.lit(1))
         return (low["number"] * low_unit + high["number"] * F.coalesce(high["unit"], F.lit(1))) / 2
 
-    base_pay = F.lower(F.substring_index(salary_range, "+", 1))
+    base_pay = F.regexp_extract(F.lower(salary_range), _FIGURE_OR_RANGE, 0)
     return arrays.let(F.transform(F.regexp_extract_all(base_pay, F.lit(_FIGURE), 0), amount), mean)
 
 

@@ -3,9 +3,12 @@ WITH written AS (
         row_id,
         salary_range,
         salary_avg_numeric,
-        regexp_extract_all(
-            lower(split_part(salary_range, '+', 1)), '\d+([.,]\d+)*( ?(juta|jt|m|ribu|rb|k)\b)?'
-        ) AS figures
+        '\d+([.,]\d+)*( ?(juta|jt|m|ribu|rb|k)\b)?' AS figure_pattern,
+        regexp_full_match(
+            regexp_split_to_array(lower(salary_range), figure_pattern)[2],
+            '(,-)?\s*([-–—~]|s[./]?d\.?|sampai( dengan)?|hingga|to)\s*(rp\.?|idr)?\s*'
+        ) AS is_range,
+        regexp_extract_all(lower(salary_range), figure_pattern)[:if(is_range, 2, 1)] AS figures
     FROM ${clean_postings}
 ), parsed AS (
     SELECT
