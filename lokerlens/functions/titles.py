@@ -64,8 +64,6 @@ TITLE_GLOSSARY = {
     "toko": "store",
 }
 
-_KINDS_OF_JOB = 251
-
 # Brackets, and whatever follows a comma, a spaced dash or the word for 'placement'.
 _NOTES = r"(?Usi)\([^)]*\)?|\[[^\]]*\]?|(?:,|\s[-–|]\s|\spenempatan\s).*"
 
@@ -90,8 +88,3 @@ def job_key(name: Column) -> Column:
         text.words(name), lambda word: F.coalesce(arrays.translated(word, TITLE_GLOSSARY), word)
     )
     return text.first_filled(F.array_join(F.sort_array(english), " "), name)
-
-
-def kind_of_job(name: Column) -> Column:
-    """One of a few hundred buckets for a :func:`job_name`, as context for its posting's words."""
-    return F.pmod(F.hash(F.lower(name)), F.lit(_KINDS_OF_JOB))

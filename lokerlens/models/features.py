@@ -1,6 +1,6 @@
 """What the two predictive models see of a posting, and how postings are split for testing."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +9,7 @@ from lokerlens.functions import text
 TRAIN, TEST, SCORE = "train", "test", "score"
 ONE_TEST_ROW_IN = 5
 
-MAX_FEATURES = 600
-MIN_FEATURE_ROWS = 5
+FEATURE_SLOTS = 1 << 16
 
 
 def split(is_labelled: Column) -> Column:
@@ -34,12 +33,6 @@ def traits(**categories: Column) -> Column:
     return F.concat(F.array(F.lit("any="), *named), title_words, requirement_words).alias("traits")
 
 
-def encoder(training_rows: int) -> CountVectorizer:
-    """Turns ``traits`` into indicators of the most common ones; unseen traits are ignored."""
-    return CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        binary=True,
-        vocabSize=MAX_FEATURES,
-        minDF=min(MIN_FEATURE_ROWS, training_rows),
-    )
+def encoder(slots: int = FEATURE_SLOTS) -> HashingTF:
+    """Turns all ``traits`` into indicators. They are hashed, so no vocabulary has to be chosen."""
+    return HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=slots)

@@ -5,45 +5,44 @@ either language. The ``occupation`` unites canonical titles whose postings ask f
 such as 'Staf Penjualan' and 'Telesales Agent', and takes the name of the most frequent one.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions import arrays, text, titles
-from lokerlens.models.topics import VOCABULARY_SIZE, telling_words
-from lokerlens.operators import matrices
+from lokerlens.functions import text, titles
+from lokerlens.models.wording import telling_words
+from lokerlens.operators.components import connected_components
 from lokerlens.operators.joins import look_up
-from lokerlens.operators.selection import where_computed
+from lokerlens.operators.selection import keep_first, top_per_group, where_computed
 from lokerlens.rules import Ladder
 from lokerlens.session import materialize
 
-# A title can found an occupation if it has this share of all postings, so at most 1,000 can.
-MIN_FOUNDER_SHARE = 0.001
 MIN_SIMILARITY = 0.75
 
+# A title is compared with the most frequent titles that share one of its leading words.
+_LEADING_WORDS = 5
+_TITLES_PER_WORD = 5
+
 
 def canonical_titles(cleaned: DataFrame, cities: Ladder) -> DataFrame:
     """One row per distinct job title, with its level, both canonical names and their postings.
 
-    A title that resembles no frequent one is an occupation of its own.
+    Every title, however rare, joins the more frequent one that it resembles most. A title that
+    resembles none founds an occupation.
     """
     named = cleaned.withColumn("wording", titles.job_name(_without_places(cities)))
     postings = materialize(
         where_computed(named, F.col("job_title").isNotNull()).select(
+            "row_id",
             "job_title",
+            "job_requirements",
             "wording",
             titles.job_key(F.col("wording")).alias("job_key"),
-            titles.kind_of_job(F.col("wording")).alias("kind"),
-            F.array_distinct(text.words(text.or_empty("job_requirements"))).alias("words"),
         )
     )
     spellings = materialize(
         postings.groupBy("job_title", "job_key", "wording").agg(F.count("*").alias("postings"))
     )
-    jobs = (
+    jobs = materialize(
         spellings.groupBy("job_key", "wording")
         .agg(F.sum("postings").alias("postings"))
         .groupBy("job_key")
@@ -52,7 +51,7 @@ def canonical_titles(cleaned: DataFrame, cities: Ladder) -> DataFrame:
             F.sum("postings").alias("title_postings"),
         )
     )
-    jobs = materialize(_with_occupation(materialize(_with_profile(jobs, postings))))
+    jobs = materialize(_with_occupation(jobs, _links(_profiles(jobs, postings))))
     sizes = jobs.groupBy("occupation").agg(F.sum("title_postings").alias("occupation_postings"))
     return look_up(spellings, look_up(jobs, sizes, ["occupation"]), ["job_key"]).select(
         "job_title",
@@ -72,45 +71,51 @@ def _without_places(cities: Ladder) -> Column:
     return F.regexp_replace("job_title", place, "")
 
 
-def _with_profile(jobs: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add to each job, as a sparse row, how many of its postings use each telling word."""
-    vocabulary = arrays.texts(telling_words(postings))
-    entry = F.struct(
-        (F.array_position(vocabulary, F.col("word")) - 1).cast("int").alias("place"),
-        F.col("count").cast("double").alias("amount"),
+def _profiles(jobs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each job's unit vector of postings per telling word, as one ``weight`` per row."""
+    counts = (
+        telling_words(postings, F.col("job_requirements"))
+        .join(postings, "row_id")
+        .groupBy("job_key", "word")
+        .agg(F.count("*").cast("double").alias("n"))
     )
-    profiles = (
-        postings.select("job_key", F.explode_outer(F.array_intersect("words", vocabulary)))
-        .groupBy("job_key", F.col("col").alias("word"))
-        .count()
-        .groupBy("job_key")
-        .agg(F.collect_list(F.when(F.col("word").isNotNull(), entry)).alias("entries"))
-        .selectExpr("job_key", "entries.place AS places", "entries.amount AS amounts")
+    lengths = counts.groupBy("job_key").agg(F.sqrt(F.sum(F.col("n") ** 2)).alias("length"))
+    weight = (F.col("n") / F.col("length")).alias("weight")
+    weighted = look_up(counts, lengths.join(jobs, "job_key"), ["job_key"])
+    return materialize(weighted.select("job_key", _precedence(), "word", weight))
+
+
+def _precedence() -> Column:
+    """Orders jobs by falling frequency."""
+    return F.struct((-F.col("title_postings")).alias("rarity"), "job_key").alias("precedence")
+
+
+def _links(profiles: DataFrame) -> DataFrame:
+    """Each job's most similar more frequent job, as ``other``, if it is similar enough.
+
+    With one link per job, a rare title with a mixed profile cannot tie two occupations together.
+    """
+    leading = top_per_group(profiles, ["job_key"], [F.desc("weight"), "word"], _LEADING_WORDS)
+    foremost = top_per_group(leading, ["word"], ["precedence"], _TITLES_PER_WORD)
+    candidates = (
+        look_up(leading, foremost.selectExpr("word", "precedence AS ahead"), ["word"])
+        .where("ahead < precedence")
+        .selectExpr("job_key", "ahead.job_key AS other")
+        .distinct()
     )
-    return jobs.join(profiles, "job_key")
-
-
-def _with_occupation(jobs: DataFrame) -> DataFrame:
-    """Let frequent jobs found occupations in order of size, then give every job its nearest one."""
-    size = F.col("title_postings")
-    frequent = jobs.where(size >= jobs.agg(F.sum(size)).scalar() * MIN_FOUNDER_SHARE)
-    largest_first = [("title_postings", "descending"), ("job_key", "ascending")]
-    candidates = frequent.toArrow().sort_by(largest_first)
-    profiles = matrices.unit_rows(candidates, VOCABULARY_SIZE)
-    founders: list[int] = []
-    for at, profile in enumerate(profiles):
-        if (profiles[founders] @ profile < MIN_SIMILARITY).all():
-            founders.append(at)
-    names, centres = candidates["canonical_title"].to_numpy()[founders], profiles[founders]
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in matrices.in_slices(batches, VOCABULARY_SIZE):
-            occupation = batch["canonical_title"].to_numpy(zero_copy_only=False)
-            if founders:
-                scores = matrices.unit_rows(batch, VOCABULARY_SIZE) @ centres.T
-                is_alike = scores.max(axis=1) >= MIN_SIMILARITY
-                occupation = np.where(is_alike, names[scores.argmax(axis=1)], occupation)
-            yield batch.append_column("occupation", pa.array(occupation, pa.string()))
-
-    assigned = jobs.mapInArrow(assign, f"{jobs.schema.toDDL()}, occupation string")
-    return assigned.drop("places", "amounts")
+    others = profiles.selectExpr("job_key AS other", "word", "weight AS other_weight")
+    similar = (
+        look_up(look_up(profiles, candidates, ["job_key"]), others, ["other", "word"])
+        .groupBy("job_key", "other")
+        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 9).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
+    return keep_first(similar, ["job_key"], [F.desc("similarity"), "other"])
+
+
+def _with_occupation(jobs: DataFrame, links: DataFrame) -> DataFrame:
+    """Name each group of linked jobs after its most frequent one."""
+    groups = connected_components(links, "job_key", "other").toDF("job_key", "group")
+    grouped = jobs.join(groups, "job_key", "left").withColumn("group", F.coalesce("group", "job_key"))
+    name = F.min_by("canonical_title", _precedence()).alias("occupation")
+    return look_up(grouped, grouped.groupBy("group").agg(name), ["group"]).drop("group")

@@ -26,6 +26,7 @@ INTERCEPT = "intercept"
 # The weight of the sum of squared coefficients against the sum of squared errors.
 RIDGE_PENALTY = 1.0
 _ESTIMATOR_PENALTY = 5.0
+_MAX_PASSES = 40
 
 
 def examples(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
@@ -46,11 +47,14 @@ def examples(cleaned: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def fit(training: DataFrame, rows: int) -> PipelineModel:
-    """A ridge regression of the logarithm of pay, solved in one pass over the ``rows`` examples."""
+    """A ridge regression of the logarithm of pay, on all traits of the ``rows`` examples."""
     regression = LinearRegression(
-        solver="normal", regParam=_ESTIMATOR_PENALTY / rows, standardization=False
+        solver="l-bfgs",
+        maxIter=_MAX_PASSES,
+        regParam=_ESTIMATOR_PENALTY / rows,
+        standardization=False,
     )
-    pipeline = Pipeline(stages=[features.encoder(rows), regression])
+    pipeline = Pipeline(stages=[features.encoder(), regression])
     return pipeline.fit(training.withColumn("label", F.ln("salary")))
 
 

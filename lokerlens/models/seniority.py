@@ -37,7 +37,7 @@ def fit(training: DataFrame, rows: int) -> PipelineModel:
     regression = LogisticRegression(
         family="multinomial", regParam=_PENALTY / rows, standardization=False, maxIter=_MAX_PASSES
     )
-    return Pipeline(stages=[labels, features.encoder(rows), regression]).fit(training)
+    return Pipeline(stages=[labels, features.encoder(), regression]).fit(training)
 
 
 def predict(postings: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,31 +1,32 @@
 """Terms that seem to name the same skill, as proposals for the hand-written word lists.
 
-Terms are taken from requirement texts that are plain lists of skills, and then looked for in all
-texts. Indonesian either borrows the name of a skill or forms its own, so two kinds of evidence pair
-terms that the same jobs ask for:
+A term is a few words that some requirement texts list as an entry of their own; it is then looked
+for inside all entries. Indonesian either borrows the name of a skill or forms its own, so two kinds
+of evidence pair terms that the same jobs ask for:
 
 * 'spelling': one is a loan or variant of the other (kreatif, creative).
 * 'usage': of two words one is a native noun, and each is the other's closest such match in
   which jobs and levels prefer it (kepemimpinan, leadership). Skills that merely go together can
   look alike in this too, so these are proposed only for listed skills and need a person's eye.
-"""
 
-import re
-from collections.abc import Sequence
+Terms are never all paired. Spellings meet on keys that few share, and usage is compared only from
+the listed words and their closest matches, whose number the rules bound.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lokerlens.functions import arrays, text, titles
-from lokerlens.operators import matrices
-from lokerlens.operators.selection import where_computed
+from lokerlens.operators.joins import look_up
+from lokerlens.operators.selection import keep_first
 from lokerlens.rules import SkillPatterns
 from lokerlens.session import materialize
 
 MAX_TERM_WORDS = 3
 MIN_TERM_ENTRIES = 3
-# The share of all list entries that a term must have; at most 2,000 terms can reach it.
-MIN_TERM_SHARE = 0.0005
+
+# Words that open this many different entries, such as 'knowledge of', are a phrase around a term.
+_ENDINGS_OF_A_FRAME = 5
 
 MIN_SPELLING_SIMILARITY = 0.75
 MIN_JOB_OVERLAP = 0.6
@@ -45,135 +46,180 @@ LOAN_SPELLINGS = (
     ("ch?|q", "k"),
     ("x", "ks"),
     ("y", "i"),
-    (r"(.)\1", r"\1"),
+    (r"(.)\1", "$1"),
     (r"e\b", ""),
 )
 
 # Indonesian makes the noun for a field or an activity by wrapping a root in ke-an or pe-an.
 _NATIVE_NOUN = r"\b(?:ke|pe)\w{3,}an\b"
 
+# What ends an entry, together with a heading such as 'Bonus points:' that opens the next one.
+_ENTRY_END = r"(?:\A|[,;|•\n])(?:[^,;|•\n:]*+:)?"
+
 
 def propose_synonyms(cleaned: DataFrame, listed: SkillPatterns) -> DataFrame:
     """Pairs of terms with their evidence, and the listed ``skill`` that they would extend."""
-    kind = titles.kind_of_job(titles.job_name())
-    contexts = F.array(kind.cast("string"), text.or_empty(titles.level())).alias("contexts")
-    postings = materialize(cleaned.select("job_requirements", contexts))
-    terms = list_terms(postings)
-    pairs = _compared(materialize(_job_profiles(_mentions(postings, terms))), terms)
-
-    term, synonym, usage = F.col("term"), F.col("synonym"), F.col("usage_similarity")
-    spelling, same_jobs = F.col("spelling_similarity"), F.col("job_overlap") >= MIN_JOB_OVERLAP
-    is_loan = (spelling == 1) | (same_jobs & (spelling >= MIN_SPELLING_SIMILARITY))
-    are_words = ~F.concat(term, synonym).contains(" ")
-    one_is_native = term.rlike(_NATIVE_NOUN) != synonym.rlike(_NATIVE_NOUN)
-    across = F.when(same_jobs & are_words & one_is_native, usage)
-    closest = (F.max(across).over(Window.partitionBy(side)) for side in (term, synonym))
-    is_translation = (across == F.greatest(*closest)) & (usage >= MIN_USAGE_SIMILARITY)
+    job = F.concat_ws("=", F.lit("job"), titles.job_key(F.col("job")))
+    entries = F.transform(F.split("job_requirements", _ENTRY_END), lambda entry: text.words(entry))
+    postings = materialize(
+        cleaned.withColumn("job", titles.job_name()).select(
+            "row_id",
+            entries.alias("entries"),
+            F.array(job, text.or_empty(titles.level())).alias("contexts"),
+        )
+    )
+    terms = materialize(list_terms(postings))
+    profiles = materialize(_job_profiles(_mentions(postings, terms)))
     skill_of = {word: skill.label for skill in reversed(listed.skills) for word in skill.words}
-    skills = [arrays.translated(side, skill_of) for side in (term, synonym)]
-    skill = F.coalesce(*skills)
-    evidence = F.when(is_loan, "spelling").when(is_translation & skill.isNotNull(), "usage")
-    proposals = pairs.select(
-        term,
-        synonym,
-        evidence.alias("evidence"),
-        skill.alias("skill"),
+
+    found = _loans(terms, profiles).unionByName(_translations(profiles, list(skill_of)))
+    skills = [arrays.translated(side, skill_of) for side in ("term", "synonym")]
+    return keep_first(found, ["term", "synonym"], ["evidence"]).select(
+        "term",
+        "synonym",
+        "evidence",
+        F.coalesce(*skills).alias("skill"),
         F.coalesce(skills[0] == skills[1], F.lit(False)).alias("already_listed"),
-        "spelling_similarity",
-        usage,
+        _spelling_similarity().alias("spelling_similarity"),
+        "usage_similarity",
         "job_overlap",
     )
-    return where_computed(proposals, (term < synonym) & F.col("evidence").isNotNull())
 
 
-def list_terms(postings: DataFrame) -> list[str]:
-    """The frequent entries of those requirement texts that are lists of short names."""
-    entries = F.transform(F.split("job_requirements", ","), lambda entry: text.words(entry))
-    is_list = F.forall("entries", lambda words: F.size(words) <= MAX_TERM_WORDS)
-    counts = materialize(
-        postings.select(entries.alias("entries"))
-        .select(F.explode(F.when(is_list, F.col("entries"))).alias("words"))
-        .where(F.size("words") > 0)
+def list_terms(postings: DataFrame) -> DataFrame:
+    """Every ``term`` that is an entry often enough, in whatever kind of text."""
+    frequent = materialize(
+        postings.select(F.explode("entries").alias("words"))
+        .where(F.size("words").between(1, MAX_TERM_WORDS))
         .groupBy(F.array_join("words", " ").alias("term"))
         .count()
+        .where(F.col("count") >= MIN_TERM_ENTRIES)
+        .select("term", F.regexp_substr("term", F.lit(".* ")).alias("opening"))
     )
-    all_entries = counts.agg(F.sum("count")).scalar()
-    needed = F.greatest(F.lit(MIN_TERM_ENTRIES), all_entries * MIN_TERM_SHARE)
-    return sorted(row.term for row in counts.where(F.col("count") >= needed).collect())
+    frames = frequent.groupBy("opening").count().where(F.col("count") >= _ENDINGS_OF_A_FRAME)
+    return look_up(frequent, frames, ["opening"], "left_anti").select("term")
 
 
-def respelled(term: str) -> str:
+def respelled(term: Column | str) -> Column:
     """A term as Indonesian would spell it when borrowing it."""
     for pattern, replacement in LOAN_SPELLINGS:
-        term = re.sub(pattern, replacement, term)
+        term = F.regexp_replace(term, pattern, replacement)
     return term
 
 
-def _mentions(postings: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Each posting's two ``contexts``, its kind of job and its level, and its terms' ``places``."""
-    longest_first = sorted(terms, key=len, reverse=True)
-    spaced = F.concat_ws(" ", F.lit(""), text.words("job_requirements"), F.lit(""))
-    found = F.regexp_extract_all(spaced, F.lit(f" ({text.any_phrase(longest_first)})(?= )"), 1)
-    places = F.transform(
-        F.array_distinct(arrays.non_empty(found)),
-        lambda term: (F.array_position(arrays.texts(terms), term) - 1).cast("int"),
+def _spelling_similarity() -> Column:
+    spellings = [respelled("term"), respelled("synonym")]
+    return 1 - F.levenshtein(*spellings) / F.greatest(*map(F.length, spellings), F.lit(1))
+
+
+def _loans(terms: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Similar spellings, among those that are equal but for one letter each, or but for vowels."""
+
+    def keys(spelling: Column) -> Column:
+        shortened = F.transform(
+            F.sequence(F.lit(1), F.length(spelling) + 1),
+            lambda at: F.overlay(spelling, F.lit(""), at, F.lit(1)),
+        )
+        return F.array_distinct(F.array_append(shortened, F.regexp_replace(spelling, "[aeiou]+", "*")))
+
+    keyed = terms.withColumn("key", F.explode(arrays.let(respelled("term"), keys)))
+    pairs = (
+        keyed.join(keyed.withColumnRenamed("term", "synonym"), "key")
+        .where("term < synonym")
+        .select("term", "synonym")
+        .distinct()
+    )
+    met = look_up(look_up(profiles, pairs, ["term"]), _as_synonyms(profiles), ["synonym", "context"])
+    spelling, same_jobs = _spelling_similarity(), F.col("job_overlap") >= MIN_JOB_OVERLAP
+    return (
+        _similarities(met)
+        .where(spelling >= F.when(same_jobs, MIN_SPELLING_SIMILARITY).otherwise(1))
+        .withColumn("evidence", F.lit("spelling"))
     )
-    return postings.select(places.alias("places"), "contexts")
 
 
-def _compared(profiles: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The three similarities of terms that share a context, in both directions."""
+def _translations(profiles: DataFrame, listed_words: list[str]) -> DataFrame:
+    """A listed word and its closest match in usage, if that has the word as its own closest too."""
+    words = profiles.where(~F.col("term").contains(" "))
+    one_is_native = F.col("term").rlike(_NATIVE_NOUN) != F.col("synonym").rlike(_NATIVE_NOUN)
 
-    def products(weight: str) -> DataFrame:
-        entries = F.collect_list(F.struct("place", F.col(weight).alias("amount")))
-        rows = profiles.groupBy("context").agg(entries.alias("entries"))
-        sparse = rows.selectExpr("entries.place AS places", "entries.amount AS amounts")
-        return matrices.gram_matrix(sparse, len(terms)).withColumnRenamed("product", weight)
+    def closest(asking: DataFrame) -> DataFrame:
+        compared = _similarities(look_up(_as_synonyms(words), asking, ["context"]).where(one_is_native))
+        alike = compared.where(
+            (F.col("job_overlap") >= MIN_JOB_OVERLAP)
+            & (F.col("usage_similarity") >= MIN_USAGE_SIMILARITY)
+        )
+        return keep_first(alike, ["term"], [F.desc("usage_similarity"), "synonym"])
+
+    matches = materialize(closest(words.where(F.col("term").isin(listed_words))))
+    answers = closest(words.join(matches.selectExpr("synonym AS term"), "term", "left_semi"))
+    turned = answers.selectExpr("synonym AS term", "term AS synonym")
+    return matches.join(turned, ["term", "synonym"], "left_semi").withColumns(
+        {
+            "term": F.least("term", "synonym"),
+            "synonym": F.greatest("term", "synonym"),
+            "evidence": F.lit("usage"),
+        }
+    )
 
-    def of_pair(values: Sequence[str]) -> list[Column]:
-        return [F.get(arrays.texts(values), side) for side in ("i", "j")]
 
-    (term, synonym), spellings = of_pair(terms), of_pair([respelled(term) for term in terms])
-    longer = F.greatest(*map(F.length, spellings), F.lit(1))
+def _as_synonyms(profiles: DataFrame) -> DataFrame:
+    return profiles.selectExpr("term AS synonym", "context", "share AS its_share", "lean AS its_lean")
+
+
+def _similarities(met: DataFrame) -> DataFrame:
+    return met.groupBy("term", "synonym").agg(
+        F.expr("sum(lean * its_lean)").alias("usage_similarity"),
+        F.expr("sum(share * its_share)").alias("job_overlap"),
+    )
+
+
+def _mentions(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each posting's ``contexts`` once per term that it mentions outside a longer term."""
+    start, length, words = F.col("start"), F.col("length"), F.col("words")
+    phrases = (
+        postings.select("row_id", F.posexplode("entries").alias("entry", "words"))
+        .select("*", F.posexplode(words).alias("start", "word"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_TERM_WORDS))))
+        .where(start + length <= F.size(words))
+        .withColumn("term", F.array_join(F.slice(words, start + 1, length), " "))
+    )
+    longest_first = Window.partitionBy("row_id", "entry").orderBy(start, length.desc())
+    covered_to = F.max(start + length).over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        products("job_overlap")
-        .where(F.col("i") != F.col("j"))
-        .join(products("usage_similarity"), ["i", "j"], "left")
-        .select(
-            term.alias("term"),
-            synonym.alias("synonym"),
-            (1 - F.levenshtein(*spellings) / longer).alias("spelling_similarity"),
-            F.coalesce("usage_similarity", F.lit(0.0)).alias("usage_similarity"),
-            "job_overlap",
-        )
+        look_up(phrases, terms, ["term"], "left_semi")
+        .repartition("row_id")
+        .withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
+        .where(start + length > F.col("covered_to"))
+        .select("row_id", "term")
+        .distinct()
+        .join(postings.select("row_id", "contexts"), "row_id")
     )
 
 
 def _job_profiles(mentions: DataFrame) -> DataFrame:
-    """Per term and context, the parts of two unit vectors whose products compare terms.
+    """Per term and context (a job or a level), the parts of two unit vectors that compare terms.
 
-    ``job_overlap`` is the root of the term's share in the context. ``usage_similarity`` is by how
-    much the term exceeds its expected count there, which is noise for a term that all jobs use.
+    ``share`` is the root of the term's share in the context. ``lean`` is by how much the term
+    exceeds its expected count there, which is noise for a term that all jobs use.
     """
+
+    def with_total(rows: DataFrame, key: str, total: Column) -> DataFrame:
+        return look_up(rows, rows.groupBy(key).agg(total), [key])
+
     n, excess = F.col("count"), F.col("excess")
-    per_term, per_context = Window.partitionBy("place"), Window.partitionBy("context")
-    counts = (
-        mentions.select("contexts", F.explode("places").alias("place"))
-        .select("place", F.explode("contexts").alias("context"))
-        .groupBy("place", "context")
-        .count()
-    )
-    everything = counts.agg(F.sum(n)).scalar()
-    expected = F.col("of_term") * (F.col("of_context") / everything)
-    length = F.sqrt(F.sum(excess * excess).over(per_term))
-    return (
-        counts.withColumn("of_context", F.sum(n).over(per_context))
-        .withColumn("of_term", F.sum(n).over(per_term))
+    contexts = mentions.select("term", F.explode("contexts").alias("context"))
+    counts = materialize(contexts.groupBy("term", "context").count())
+    (everything,) = counts.agg(F.sum(n)).first()
+    expected = F.col("of_term") * (F.col("of_context") / (everything or 1))
+    weighed = materialize(
+        counts.transform(with_total, "context", F.sum(n).alias("of_context"))
+        .transform(with_total, "term", F.sum(n).alias("of_term"))
         .withColumn("excess", F.greatest((n - expected) / F.sqrt(expected + 1), F.lit(0.0)))
-        .select(
-            "context",
-            "place",
-            F.sqrt(n / F.col("of_term")).alias("job_overlap"),
-            F.coalesce(F.try_divide(excess, length), F.lit(0.0)).alias("usage_similarity"),
-        )
+    )
+    return with_total(weighed, "term", F.sqrt(F.sum(excess * excess)).alias("length")).select(
+        "term",
+        "context",
+        F.sqrt(n / F.col("of_term")).alias("share"),
+        F.coalesce(F.try_divide(excess, "length"), F.lit(0.0)).alias("lean"),
     )

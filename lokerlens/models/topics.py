@@ -1,112 +1,112 @@
 """Recurring themes of requirement and responsibility texts, by latent Dirichlet allocation.
 
 Most words of a posting are stock phrases, and a topic model fed with them learns little more than
-the two languages. Instead of a stop list, the data decides: a word is kept if it gathers in certain
-kinds of job. Titles serve only this choice; the themes come from the texts alone.
+the two languages, so it sees only the telling words. These are hashed into a fixed number of slots:
+every one counts, however rare its trade, and the vocabulary stays a distributed table.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions import arrays, titles
+from lokerlens.functions import arrays
+from lokerlens.models.wording import telling_words
 from lokerlens.session import materialize
 
 TOPICS = 12
 WORDS_PER_TOPIC = 8
-VOCABULARY_SIZE = 5_000
-MIN_WORD_POSTINGS = 5
-MIN_WORD_SHARE = 0.001
+WORD_SLOTS = 1 << 14
 
-# How many times likelier than by chance two postings with the word must be of one kind of job.
-MIN_CONCENTRATION = 1.5
-
-# Training passes twice over all postings, in this many updates of at least this many postings.
-_UPDATES = 20
-_MIN_UPDATE_POSTINGS = 500
+# Each pass is one update, from as many postings as the table has.
+_PASSES = 12
 
 # Starting from even mixes keeps a theme that is ahead early from swallowing unrelated trades.
 _STARTING_CONCENTRATION = 0.5
 
+# Most slots are empty. A small prior keeps them from taking the weight of the words.
+_WORD_PRIOR = 0.001
+
 
 @dataclass(frozen=True)
 class Themes:
-    """Each posting's mix of themes, each theme's leading words, and the model if there is one."""
+    """Each posting's mix of themes, each theme's leading words, the model and the words it saw."""
 
     mixes: DataFrame
     topics: DataFrame
+    vocabulary: DataFrame
     model: PipelineModel | None
 
 
-def find_themes(cleaned: DataFrame, topics: int = TOPICS) -> Themes:
+def find_themes(cleaned: DataFrame, topics: int = TOPICS, slots: int = WORD_SLOTS) -> Themes:
     """Learn the themes. A posting without any telling word has null in the place of a mix."""
-    description = F.lower(F.concat_ws(" ", "job_requirements", "job_responsibilities"))
-    words = F.array_distinct(F.regexp_extract_all(description, F.lit(r"\p{L}{2,}"), 0))
-    kind = titles.kind_of_job(titles.job_name())
-    texts = materialize(cleaned.select("row_id", kind.alias("kind"), words.alias("words")))
-    vocabulary = telling_words(texts)
-    if not vocabulary:
+    description = F.concat_ws("\n", "job_requirements", "job_responsibilities").alias("text")
+    texts = materialize(cleaned.select("row_id", description))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots)
+    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Training depends on the order of the rows, so that order is fixed.
+    bags = materialize(
+        telling_words(texts, F.col("text"))
+        .repartition(tasks, "row_id")
+        .groupBy("row_id")
+        .agg(F.collect_list("word").alias("words"))
+        .transform(hashing.transform)
+        .sortWithinPartitions("row_id")
+    )
+    vocabulary = _vocabulary(bags, hashing)
+    if bags.isEmpty():
         nothing = texts.select("row_id", F.lit(None).cast("array<double>").alias("topic_mix"))
         no_topics = texts.limit(0).select(
             F.lit(0).alias("topic_id"),
             arrays.texts([]).alias("topic_words"),
             F.array(F.lit(0.0)).alias("word_weights"),
         )
-        return Themes(_with_main_topic(nothing, no_topics), no_topics, None)
+        return Themes(_with_main_topic(nothing, no_topics), no_topics, vocabulary, None)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    bags = materialize(counter.transform(texts).select("row_id", "features"))
     allocation = LDA(
         k=topics,
-        maxIter=_UPDATES,
-        subsamplingRate=min(1.0, max(2 / _UPDATES, _MIN_UPDATE_POSTINGS / bags.count())),
+        maxIter=_PASSES,
+        subsamplingRate=1.0,
         docConcentration=[_STARTING_CONCENTRATION],
-        learningOffset=1.0,
+        topicConcentration=_WORD_PRIOR,
+        learningOffset=0.01,
         seed=1,
     ).fit(bags)
-    known_words = arrays.texts(vocabulary)
-    described = materialize(
-        allocation.describeTopics(WORDS_PER_TOPIC).select(
-            F.col("topic").alias("topic_id"),
-            F.transform("termIndices", lambda at: known_words[at]).alias("topic_words"),
-            F.col("termWeights").alias("word_weights"),
-        )
+    described = materialize(_described(allocation, vocabulary))
+    mix = vector_to_array(F.col("topicDistribution")).alias("topic_mix")
+    mixes = texts.join(allocation.transform(bags).select("row_id", mix), "row_id", "left")
+    model = PipelineModel([hashing, allocation])
+    return Themes(_with_main_topic(mixes, described), described, vocabulary, model)
+
+
+def _vocabulary(bags: DataFrame, hashing: HashingTF) -> DataFrame:
+    """Every word with its number of ``postings`` and its ``slot``."""
+    counts = bags.select(F.explode("words").alias("word")).groupBy("word").count()
+    return hashing.transform(counts.withColumn("words", F.array("word"))).select(
+        "word",
+        F.col("count").alias("postings"),
+        F.unwrap_udt("features")["indices"][0].alias("slot"),
     )
-    mix = F.col("mix")
-    mixes = (
-        allocation.transform(bags)
-        .select("row_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .select("row_id", F.when(F.array_max(mix) > 0, mix).alias("topic_mix"))
-    )
-    model = PipelineModel([counter, allocation])
-    return Themes(_with_main_topic(mixes, described), described, model)
-
-
-def telling_words(texts: DataFrame) -> list[str]:
-    """The frequent words that gather in certain kinds of job, most frequent first."""
-    # Kinds of job are a fixed number of hash buckets, which bounds this broadcast table.
-    kinds = materialize(texts.groupBy("kind").agg(F.count("*").alias("of_kind")))
-    postings, n = texts.count(), F.col("n").cast("double")
-    # Counting pairs of different postings keeps rare words from looking concentrated by accident.
-    concentration = F.try_divide(
-        F.sum(n * (n - 1) / F.col("of_kind")) * postings, F.sum(n) * (F.sum(n) - 1)
+
+
+def _described(allocation: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    """Each theme's leading slots, named by the most frequent word in each."""
+    leading = allocation.describeTopics(WORDS_PER_TOPIC).select(
+        F.col("topic").alias("topic_id"),
+        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight"),
     )
-    frequent = (
-        texts.select("kind", F.explode("words").alias("word"))
-        .groupBy("word", "kind")
-        .agg(F.count("*").alias("n"))
-        .join(F.broadcast(kinds), "kind")
-        .groupBy("word")
-        .agg(F.sum("n").alias("postings"), concentration.alias("concentration"))
-        .where(F.col("postings") >= max(MIN_WORD_POSTINGS, MIN_WORD_SHARE * postings))
-        .where(F.col("concentration") >= MIN_CONCENTRATION)
+    names = vocabulary.groupBy("slot").agg(F.max(F.struct("postings", "word"))["word"].alias("word"))
+    heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
+    return (
+        leading.join(names, "slot")
+        .groupBy("topic_id")
+        .agg(heaviest_first.alias("entries"))
+        .selectExpr("topic_id", "entries.word AS topic_words", "entries.weight AS word_weights")
     )
-    return [row.word for row in frequent.orderBy(F.desc("postings"), "word").take(VOCABULARY_SIZE)]
 
 
 def _with_main_topic(mixes: DataFrame, topics: DataFrame) -> DataFrame:

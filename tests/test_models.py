@@ -8,6 +8,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from lokerlens.models import topics
 from lokerlens.plans import learn
 from lokerlens.queries import market, modelling
 from lokerlens.queries.inputs import Inputs
@@ -36,6 +37,20 @@ def trades(tmp_path_factory):
     return support.write_tables(tmp_path_factory.mktemp("trades"), raw_postings=rows)
 
 
+@pytest.fixture(scope="module")
+def rare_trade(tmp_path_factory):
+    """Fourteen postings of one trade, in texts with bars, among 20,000 of two others."""
+    random, rows = Random(2), []
+    for row_id, (titles, wanted) in enumerate(list(TRADES.items())[:2] * 10_000):
+        fields = {"job_title": titles[0], "job_requirements": ", ".join([*random.sample(wanted, 3), "jujur"])}
+        rows.append(support.posting(row_id, company_name=f"PT {row_id}", **fields))
+    for at in range(14):
+        skill, title = ["ilustrasi", "illustration"][at % 2], ["Komikus", "Pelukis"][at > 7]
+        entries = f"{skill} | sketsa | komik | Mau bekerja di studio kami"
+        rows.append(support.posting(-1 - at, company_name=str(at), job_title=title, job_requirements=entries))
+    return support.write_tables(tmp_path_factory.mktemp("rare"), raw_postings=rows)
+
+
 def by_split(rows, split):
     return [row for row in rows if row.split == split]
 
@@ -140,6 +155,39 @@ def test_themes_keep_trades_apart_and_ignore_stock_words(spark, trades):
     assert not any("jujur" in row.topic_words for row in rows)
 
 
+def test_themes_need_no_titles(spark, trades):
+    cleaned = Inputs(spark, trades).cleaned()
+    without_titles = topics.find_themes(cleaned.drop("job_title"), topics=3, slots=256)
+    with_titles = topics.find_themes(cleaned, topics=3, slots=256)
+
+    columns = ["row_id", "topic_id"]
+    assert without_titles.mixes.where("topic_id IS NULL").isEmpty()
+    support.assert_same_rows(without_titles.mixes[columns], with_titles.mixes[columns])
+
+
+def test_a_rare_trade_keeps_its_synonyms_and_its_occupation(spark, rare_trade):
+    pairs = modelling.skill_synonym_discovery(spark, rare_trade).collect()
+    assert [pair[:3] for pair in pairs] == [("illustration", "ilustrasi", "spelling")]
+
+    titles = modelling.job_title_canonical_names(spark, rare_trade)
+    assert dict(titles.select("job_title", "occupation").collect()) == {
+        "Analis Data": "Analis Data",
+        "Barista": "Barista",
+        "Komikus": "Komikus",
+        "Pelukis": "Komikus",
+    }
+
+
+def test_a_trait_counts_however_many_are_more_common(spark, tmp_path):
+    common = " ".join(f"word{at}" for at in range(700))
+    rows = [
+        support.posting(at, company_name=str(at), job_requirements=f"{common} {extra}", salary_range=pay)
+        for at, (extra, pay) in enumerate([("cobol", "20.000.000"), ("", "4.000.000")] * 100)
+    ]
+    estimates = modelling.salary_estimate_model(spark, support.write_tables(tmp_path, raw_postings=rows))
+    assert all(row.estimate == pytest.approx(row.salary, rel=0.15) for row in estimates.collect())
+
+
 def test_titles_in_two_languages_share_a_name_and_trades_an_occupation(spark, trades):
     titles = modelling.job_title_canonical_names(spark, trades)
     rows = {row.job_title: row for row in titles.collect()}
