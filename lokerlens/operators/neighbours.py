@@ -1,19 +1,20 @@
-"""Nearest neighbours by cosine for every row of a table, through an inverted-file index.
+"""Nearest neighbours by cosine for every row of a table, by neighbour descent.
 
-Rows are clustered into cells, whose number grows with the square root of theirs, and each row
-searches only the cells nearest to it. How many that must be is measured, not guessed: the exact
-neighbours of a few hundred rows show how far the search has to reach for the wanted recall.
+Rows are first sorted by a few seeded random-hyperplane codes and compared within short tiles of each
+order. Then every row introduces its neighbours to each other, again and again, until hardly any
+finds a better one. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for
+Generic Similarity Measures" (2011).
 
-A row searches its own cell first. The other cells then report only what beats the neighbours found
-there, which is little. Similarities are exact.
+A pass costs a fixed number of comparisons per row, at any size and however crowded a region is.
+Nothing is sampled, collected or broadcast. Similarities are exact.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens.operators import matrices
@@ -21,186 +22,145 @@ from lokerlens.operators.joins import look_up
 from lokerlens.operators.selection import top_per_group
 from lokerlens.session import materialize
 
-RECALL = 0.98
+ORDERS = 4
+TILE_ROWS = 1_000
 
-# These bound what is sent to every task (centres, trial rows) and what one task holds (a tile).
-MAX_CELLS = 8_192
-TRIAL_ROWS = 500
-TILE_ROWS = 20_000
+# The descent ends with the pass in which less than this share of the wanted neighbours changes.
+SETTLED_SHARE = 0.05
 
-_TRAINING_ROWS_PER_CELL = 40
+_KEPT_PER_WANTED = 5
+_INTRODUCTIONS = 3
+_CODE_BITS = 32
+_LINK = "id bigint, neighbour bigint, similarity double"
 
 
 def nearest_neighbours(
-    rows: DataFrame,
-    key: str,
-    width: int,
-    limit: int,
-    recall: float = RECALL,
-    tile_rows: int = TILE_ROWS,
+    rows: DataFrame, key: str, width: int, limit: int, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """(key, rank, neighbour, similarity) for up to ``limit`` neighbours of each sparse row.
 
     ``key`` is a unique string and the amounts are positive. Rows that share no place are never
     neighbours.
     """
-    # Of identical rows, limit + 1 answer every search as well as all of them would.
+    # Identical rows are one vector, for which limit + 1 keys answer as well as all would.
+    content = ["places", "amounts"]
     vectors = materialize(
-        top_per_group(
-            rows.select(F.col(key).alias("key"), "places", "amounts"),
-            ["places", "amounts"],
-            ["key"],
-            limit + 1,
-        )
+        top_per_group(rows.select(key, *content), content, [key], limit + 1)
+        .groupBy(*content)
+        .agg(F.collect_list(key).alias("keys"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    count = vectors.count()
-    cells = min(MAX_CELLS, math.isqrt(count) // 2)
-    centres = _centres(vectors, count, cells, width)
-    reach = _cells_to_search(vectors, count, centres, limit, recall) if len(centres) > 1 else 1
-
-    placed = materialize(_with_cells(vectors, centres, reach))
-    entry = F.struct("rank", "neighbour", "similarity")
+    kept = limit * _KEPT_PER_WANTED
+    links = _best(_links_in_tiles(vectors, width, kept, tile_rows), kept)
+    changed_share = 1.0
+    while changed_share >= SETTLED_SHARE:
+        introduced = _introductions(vectors, links, width, kept)
+        links = _best(introduced.unionByName(links.drop("rank", "is_new"), True), kept)
+        is_new = F.coalesce("is_new", F.lit(False)).cast("int")
+        changed_share = links.where(F.col("rank") <= limit).agg(F.avg(is_new)).first()[0] or 0.0
+
+    itself = vectors.select("id", F.col("id").alias("neighbour"), F.lit(1.0).alias("similarity"))
+    closest = links.where(F.col("rank") <= limit).select(*itself.columns).union(itself)
+    entry = F.struct((-F.col("similarity")).alias("distance"), "name", "similarity")
     answers = (
-        _closest(placed, width, limit + 1, tile_rows)
-        .groupBy("key")
+        look_up(closest, vectors.selectExpr("id AS neighbour", "keys"), ["neighbour"])
+        .withColumn("name", F.explode("keys"))
+        .groupBy("id")
         .agg(F.sort_array(F.collect_list(entry)).alias("best"))
-        .join(vectors, "key")
-        .select("places", "amounts", "best")
+        .join(vectors, "id")
+        .select(*content, "best")
     )
-    others = F.filter("best", lambda found: found["neighbour"] != F.col(key))
+    others = F.filter("best", lambda found: found["name"] != F.col(key))
     return (
-        look_up(rows, answers, ["places", "amounts"])
+        look_up(rows, answers, content)
         .select(F.col(key).alias("key"), F.posexplode(F.slice(others, 1, limit)))
-        .select("key", (F.col("pos") + 1).alias("rank"), "col.neighbour", "col.similarity")
+        .selectExpr("key", "pos + 1 AS rank", "col.name AS neighbour", "col.similarity")
     )
 
 
-def _sample(vectors: DataFrame, count: int, wanted: int) -> DataFrame:
-    """About ``wanted`` rows, for tuning the index. The search itself covers every row."""
-    return vectors.sample(min(1.0, wanted / count), seed=wanted)
-
-
-def _highest(scores: np.ndarray, limit: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of the ``limit`` highest scores in each row, if they exceed the row's floor."""
-    limit = min(limit, scores.shape[1])
-    hopeful = np.flatnonzero(scores.max(axis=1) > floors)
-    columns = np.argpartition(scores[hopeful], -limit, axis=1)[:, -limit:].ravel()
-    rows = np.repeat(hopeful, limit)
-    is_above = scores[rows, columns] > floors[rows]
-    return rows[is_above], columns[is_above]
-
-
-def _centres(vectors: DataFrame, count: int, cells: int, width: int) -> np.ndarray:
-    if cells < 2:
-        return np.ones((1, width))
-    training = _sample(vectors, count, cells * _TRAINING_ROWS_PER_CELL)
-    clustering = matrices.k_means(
-        k=cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=1
+def _best(links: DataFrame, kept: int) -> DataFrame:
+    """Each vector's ``kept`` best distinct links, with their ``rank``."""
+    distinct = (
+        links.repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(*(F.max(name).alias(name) for name in links.columns[2:]))
     )
-    model = clustering.fit(training.select(matrices.ml_vector(width).alias("features")))
-    return np.array(model.clusterCenters())
+    return materialize(top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], kept))
+
 
+def _links_in_tiles(vectors: DataFrame, width: int, kept: int, tile_rows: int) -> DataFrame:
+    """Each vector's best links within its tile of each order. Equal codes may span many tiles."""
+    planes = np.random.default_rng(1).normal(size=(width, ORDERS * _CODE_BITS))
+    planes -= planes.mean(axis=0)
 
-def _cells_to_search(
-    vectors: DataFrame, count: int, centres: np.ndarray, limit: int, recall: float
-) -> int:
-    """How many of its nearest cells hold the ``recall`` share of a row's true neighbours."""
-    width = centres.shape[1]
-    trial = _sample(vectors, count, TRIAL_ROWS).limit(2 * TRIAL_ROWS).toArrow()
-    asking = matrices.unit_rows(trial, width)
-    search_order = np.argsort(np.argsort(-(asking @ centres.T), axis=1), axis=1).astype(np.int16)
+    def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in matrices.in_slices(batches, max(planes.shape)):
+            sides = (matrices.dense(batch, width) @ planes > 0).reshape(-1, _CODE_BITS)
+            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * ORDERS
+            codes = pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(_CODE_BITS)))
+            yield batch.append_column("codes", codes)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in matrices.in_slices(batches, max(width, len(asking), len(centres))):
-            offered = matrices.unit_rows(batch, width)
-            scores = asking @ offered.T
-            row, column = _highest(scores, limit + 1, floors=np.zeros(len(asking)))
-            home = np.argmax(offered @ centres.T, axis=1)[column]
-            yield pa.record_batch(
-                {"row": row, "similarity": scores[row, column], "reach": search_order[row, home]}
-            )
-
-    compared = vectors.mapInArrow(compare, "row bigint, similarity double, reach smallint")
-    exact = top_per_group(compared, ["row"], [F.desc("similarity"), "reach"], limit + 1)
-    (reach,) = exact.where(F.col("rank") > 1).agg(F.percentile_approx("reach", recall)).first()
-    return (reach or 0) + 1
-
-
-def _with_cells(vectors: DataFrame, centres: np.ndarray, reach: int) -> DataFrame:
-    """Add each row's ``home`` cell and the ``reach`` cells in which it ``searches``."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in matrices.in_slices(batches, max(centres.shape)):
-            scores = matrices.unit_rows(batch, centres.shape[1]) @ centres.T
-            nearest = np.argpartition(scores, -reach, axis=1)[:, -reach:]
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * reach
-            yield batch.append_column("home", pa.array(np.argmax(scores, axis=1))).append_column(
-                "searches", pa.ListArray.from_arrays(offsets, nearest.ravel())
-            )
-
-    schema = f"{vectors.schema.toDDL()}, home bigint, searches array<bigint>"
-    return vectors.mapInArrow(place, schema)
-
-
-def _closest(placed: DataFrame, width: int, limit: int, tile_rows: int) -> DataFrame:
-    """The ``limit`` rows most similar to each distinct row, itself included, with their rank."""
-
-    def best(candidates: DataFrame) -> DataFrame:
-        return top_per_group(candidates, ["key"], [F.desc("similarity"), "neighbour"], limit)
-
-    offering = placed.withColumn("cell", F.col("home")).withColumn("floor", F.lit(0.0))
-    asking = offering.where(F.col("rank") == 1)
-    at_home = materialize(best(_search(asking, offering, width, limit, tile_rows)))
-
-    last_at_home = at_home.where(F.col("rank") == limit).select("key", "similarity")
-    asking_further = (
-        asking.join(last_at_home, "key", "left")
-        .withColumn("floor", F.coalesce("similarity", "floor"))
-        .withColumn("cell", F.explode(F.array_remove("searches", F.col("home"))))
+        for batch in batches:
+            for start in range(0, batch.num_rows, tile_rows):
+                tile = batch.slice(start, tile_rows)
+                ids, units = tile["id"].to_numpy(), matrices.unit_rows(tile, width)
+                yield _as_batch([_highest(ids, (units @ units.T) * (ids[:, None] != ids), kept)])
+
+    plain = vectors.select("id", "places", "amounts")
+    order = ("order", "code", "id")
+    return (
+        plain.mapInArrow(with_codes, f"{plain.schema.toDDL()}, codes array<bigint>")
+        .select(*plain.columns, F.posexplode("codes").alias("order", "code"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(compare, _LINK)
     )
-    further = _search(asking_further, offering, width, limit, tile_rows)
-    return best(at_home.drop("rank").unionByName(further))
 
 
-def _search(
-    asking: DataFrame, offering: DataFrame, width: int, limit: int, tile_rows: int
-) -> DataFrame:
-    """The best rows that each ``asking`` one finds in its ``cell``, above its ``floor``.
-
-    A crowded cell is cut into tiles of bounded size on both sides, and all its tiles are searched.
-    """
-    asks, columns = F.col("asks"), ("cell", "key", "places", "amounts", "floor")
-    entries = offering.select(*columns, F.lit(False).alias("asks")).union(
-        asking.select(*columns, F.lit(True))
+def _introductions(vectors: DataFrame, links: DataFrame, width: int, kept: int) -> DataFrame:
+    """New, better links within each vector's circle: its neighbours and its closest admirers."""
+    admirers = top_per_group(links, ["neighbour"], [F.desc("similarity"), "id"], kept)
+    members = links.selectExpr("id AS host", "neighbour AS id").union(
+        admirers.select("neighbour", "id")
     )
-    shards = entries.groupBy("cell").agg(
-        F.ceil(F.count_if(asks) / tile_rows).alias("asking_shards"),
-        F.ceil(F.count_if(~asks) / tile_rows).alias("offering_shards"),
+    standing = links.groupBy("id").agg(
+        F.collect_list("neighbour").alias("known"),
+        F.when(F.count("*") == kept, F.min("similarity")).otherwise(0.0).alias("floor"),
     )
-
-    def shard(count: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("key"), F.col(count)))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        is_asking = tile["asks"].to_numpy()
-        offered = tile.filter(~is_asking)
-        offered_rows = matrices.unit_rows(offered, width).T
-        found = []
-        questions = tile.filter(is_asking).combine_chunks().to_batches()
-        for batch in matrices.in_slices(questions, max(width, offered.num_rows)):
-            scores = matrices.unit_rows(batch, width) @ offered_rows
-            row, column = _highest(scores, limit, batch["floor"].to_numpy())
-            pairs = {"key": batch["key"].take(row), "neighbour": offered["key"].take(column)}
-            found.append(pa.table({**pairs, "similarity": np.minimum(scores[row, column], 1.0)}))
-        return pa.concat_tables(found)
-
-    has_both_sides = F.least("asking_shards", "offering_shards") > 0
-    # One row per cell, so MAX_CELLS bounds the broadcast.
-    return (
-        entries.join(F.broadcast(shards.where(has_both_sides)), "cell")
-        .withColumn("asking_shard", shard("asking_shards", asks))
-        .withColumn("offering_shard", shard("offering_shards", ~asks))
-        .groupBy("cell", "asking_shard", "offering_shard")
-        .applyInArrow(search_tile, "key string, neighbour string, similarity double")
+    filled_up = F.slice(F.concat("known", F.array_repeat("id", kept + 1)), 1, kept + 1)
+    described = vectors.drop("keys").join(standing, "id").withColumn("known", filled_up)
+    circles = (
+        look_up(members.distinct(), described, ["id"])
+        .repartition("host")
+        .sortWithinPartitions("host", "id")
     )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in matrices.in_slices(batches, width):
+            ids, floors, hosts = (batch[name].to_numpy() for name in ("id", "floor", "host"))
+            known = batch["known"].flatten().to_numpy().reshape(-1, kept + 1)
+            units, found = matrices.unit_rows(batch, width), []
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(hosts)) + 1), len(hosts)]):
+                circle = slice(start, stop)
+                scores = units[circle] @ units[circle].T
+                is_new = (known[circle, :, None] != ids[circle]).all(axis=1)
+                scores *= is_new & (scores > floors[circle, None] + 1e-12)
+                found.append(_highest(ids[circle], scores, _INTRODUCTIONS))
+            yield _as_batch(found)
+
+    return circles.mapInArrow(compare, _LINK).withColumn("is_new", F.lit(True))
+
+
+def _highest(ids: np.ndarray, scores: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """(id, neighbour, similarity) for the ``limit`` highest positive scores in each row."""
+    limit = min(limit, len(ids))
+    columns = np.argpartition(-scores, limit - 1, axis=1)[:, :limit].ravel()
+    rows = np.repeat(np.arange(len(ids)), limit)
+    found = scores[rows, columns]
+    return ids[rows[found > 0]], ids[columns[found > 0]], np.minimum(found[found > 0], 1.0)
+
+
+def _as_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    return pa.record_batch(columns, ["id", "neighbour", "similarity"])
