@@ -160,7 +160,8 @@ def collect(
 
 def _latest_details(details: DataFrame) -> DataFrame:
     """Per ``job_url``, everything read from its latest good fetch, as the struct ``detail``."""
-    pages = detail_pages(details.where(F.col("url") != ""))
+    details = details.where(F.col("url") != "")
+    pages = detail_pages(fetches.worth_parsing(details, fetches.latest_fetch_ids(details, "url")))
     read = (
         pages.transform(with_stated_fields)
         .transform(with_description)

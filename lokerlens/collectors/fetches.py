@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens.functions import markup, postings
+from lokerlens.operators.joins import thin_out
 from lokerlens.operators.selection import keep_first
 
 FIRST_ERROR_STATUS = 400
@@ -22,6 +23,16 @@ def good_fetches(log: DataFrame) -> DataFrame:
     return log.where(is_good_fetch())
 
 
+def latest_fetch_ids(log: DataFrame, *page: Column | str) -> DataFrame:
+    """The ``fetch_id`` of each ``page``'s latest good fetch, found without reading a body."""
+    return good_fetches(log).groupBy(*page).agg(F.max("fetch_id").alias("fetch_id"))
+
+
+def worth_parsing(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The good fetches with a ``wanted`` fetch_id, and in a very long log some others as well."""
+    return thin_out(good_fetches(log), wanted, F.col("fetch_id"))
+
+
 def page_state(page: Column) -> Column:
     """The text of the script in which a page embeds its application state, or null."""
     return F.get(markup.scripts(page, "id", "__NEXT_DATA__"), 0)

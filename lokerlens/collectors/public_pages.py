@@ -14,9 +14,6 @@ from lokerlens.schemas import POSTING_FIELDS
 JOB_PATH = "/opportunities/"
 HOST = "apiboard.example"
 
-# With a target count, a crawl looks at no more than this many addresses per wanted posting.
-URLS_PER_TARGET = 8
-
 
 def job_urls(sitemaps: DataFrame, host: str = HOST) -> DataFrame:
     """Each crawl's distinct job addresses, with the place where each ``first_appears``."""
@@ -77,14 +74,10 @@ def collect(
     ``keyword`` keeps only the postings that mention it, and ``target`` only a crawl's first ones.
     """
     page_key, order = ["crawl_id", "url"], ["first_appears", "object_no"]
-    if target is not None:
-        urls = _first_of_each_crawl(urls, ["first_appears"], target * URLS_PER_TARGET)
-    good = fetches.good_fetches(pages)
-    # Which fetch counts is decided from the narrow columns alone, apart from parsing the bodies.
-    latest = good.groupBy(*page_key).agg(F.max("fetch_id").alias("fetch_id"))
+    latest = fetches.latest_fetch_ids(pages, *page_key)
     counting = latest.join(urls, page_key).select("fetch_id", "first_appears")
     items = (
-        _with_jobs(good)
+        _with_jobs(fetches.worth_parsing(pages, counting))
         .select("crawl_id", "fetch_id", F.posexplode("jobs.json").alias("object_no", "item_json"))
         .withColumn("object_no", F.col("object_no") + 1)
         .withColumn("item", api_items.parse(F.col("item_json")))

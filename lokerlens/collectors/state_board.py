@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.collectors.fetches import distinct_postings, good_fetches, page_state
+from lokerlens.collectors.fetches import (
+    distinct_postings,
+    good_fetches,
+    latest_fetch_ids,
+    page_state,
+    worth_parsing,
+)
 from lokerlens.functions import arrays, dates, offers, payloads, text
 from lokerlens.operators.selection import keep_first, where_computed
 from lokerlens.schemas import POSTING_FIELDS
@@ -80,8 +86,6 @@ def listed_jobs(listings: DataFrame) -> DataFrame:
 
 def responsibilities(details: DataFrame) -> DataFrame:
     """For every good detail fetch, the job that its address names and that job's duties."""
-    path = F.regexp_extract("url", r"\A(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)", 1)
-    job_id = F.substring_index(F.rtrim(path, F.lit("/")), "/", -1)
     cache = payloads.json_value(
         page_state(F.col("body")),
         "$.props.apolloCache",
@@ -93,20 +97,27 @@ def responsibilities(details: DataFrame) -> DataFrame:
     )
     return (
         good_fetches(details)
-        .withColumn("job_id", text.or_empty(job_id))
+        .withColumn("job_id", _addressed_job())
         .select("fetch_id", "job_id", _duties(blocks["text"]).alias("job_responsibilities"))
     )
 
 
 def collect(listings: DataFrame, details: DataFrame) -> DataFrame:
     """The board's distinct postings, each with its ``job_id`` and its latest fetched duties."""
-    latest = keep_first(responsibilities(details), ["job_id"], [F.desc("fetch_id")])
+    current = worth_parsing(details, latest_fetch_ids(details, _addressed_job()))
+    latest = keep_first(responsibilities(current), ["job_id"], [F.desc("fetch_id")])
     jobs = listed_jobs(listings).join(latest.drop("fetch_id"), "job_id", "left")
     complete = jobs.fillna("", ["job_responsibilities"])
     distinct = distinct_postings(complete, PLATFORM, order=["fetch_id", "item_no"])
     return distinct.select("job_id", *POSTING_FIELDS)
 
 
+def _addressed_job() -> Column:
+    """The job id in which the path of a detail page's address ends."""
+    path = F.regexp_extract("url", r"\A(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)", 1)
+    return text.or_empty(F.substring_index(F.rtrim(path, F.lit("/")), "/", -1))
+
+
 def _listed(names: Column) -> Column:
     return text.or_empty(F.array_join(F.array_distinct(arrays.non_empty(names)), ", "))
 

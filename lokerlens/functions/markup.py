@@ -1,13 +1,13 @@
 """HTML in a column: picking elements, attributes and scripts, and turning markup into text.
 
-All of it runs in the JVM, except decoding entities and resolving links, which call the Python
-standard library on Arrow batches. Those two cannot be used inside an array lambda, and elements
-must be picked in an earlier step (``with_computed``) before they are passed to them.
+All of it runs in the JVM, except for values with rare entities and for unusual links: only those are
+sent to the Python standard library. Entities and links therefore cannot be handled inside an array
+lambda, and elements must be picked in an earlier step (``with_computed``) before they are passed on.
 """
 
 import html
 import re
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,17 +33,31 @@ _COMMENT = r"!--.*?(?:-->|\z)"
 _CODE = r"(script|style)\b[^>]*+>?+[^<]*+(?!</\1).*?(?:</\1\s*>|\z)"
 _LOOKALIKES = f"(?is)<(?:{_COMMENT}|{_CODE})"
 
+# The entities that the JVM decodes. '&amp;' comes last, so that nothing is decoded twice.
+_COMMON_ENTITIES = ("lt", "gt", "quot", "#39", "nbsp", "middot", "copy", "amp")
+_RARE_ENTITY = rf"&(?!(?:{'|'.join(_COMMON_ENTITIES)});|[ \n]|\z)"
 
-@batched(StringType())
-def decode_entities(value: str) -> str:
+# An absolute or root-relative link that has nothing to be normalised.
+_PLAIN_LINK = (
+    r"\A(?:https?://[\w.-]++)?(?:/[\w%~-][\w.%~-]*+)++/?(?:\?(?:[\w=%.+~-]++|&amp;)++)?\z"
+)
+
+
+def decode_entities(value: Column) -> Column:
     """Text with its named and numeric HTML5 entities decoded once."""
-    return html.unescape(value)
+    rare = F.regexp_substr(value, F.lit(rf"(?s)\A(?=.*?{_RARE_ENTITY}).*"))
+    return F.coalesce(batched(StringType())(_unescape)(rare), _decode_common(value))
 
 
-@batched(ArrayType(StringType()))
-def decode_entities_of_each(values: list[str]) -> list[str]:
+def decode_entities_of_each(values: Column) -> Column:
     """:func:`decode_entities` for every string of an array."""
-    return [html.unescape(value) for value in values]
+
+    @batched(ArrayType(StringType()))
+    def unescape_each(texts: list[str]) -> list[str]:
+        return [_unescape(value) for value in texts]
+
+    rare = F.when(F.array_join(values, " ").rlike(_RARE_ENTITY), values)
+    return F.coalesce(unescape_each(rare), F.transform(values, _decode_common))
 
 
 def resolve_link(href: Column, base: str) -> Column:
@@ -51,13 +65,29 @@ def resolve_link(href: Column, base: str) -> Column:
 
     @batched(StringType())
     def resolve(written: str) -> str:
-        link = " ".join(html.unescape(written).split())
+        link = " ".join(_unescape(written).split())
         try:
             return link and urljoin(base, link)
         except ValueError:
             return link
 
-    return resolve(href)
+    def plain(link: Column) -> Column:
+        origin = F.lit(urlsplit(base)._replace(path="", query="", fragment="").geturl())
+        return F.when(link.startswith("/"), F.concat(origin, link)).otherwise(link)
+
+    unusual = F.when(~href.rlike(_PLAIN_LINK), href)
+    return F.coalesce(resolve(unusual), arrays.let(_decode_common(href), plain))
+
+
+def _decode_common(value: Column) -> Column:
+    for name in _COMMON_ENTITIES:
+        value = F.replace(value, F.lit(f"&{name};"), F.lit(html.unescape(f"&{name};")))
+    return value
+
+
+def _unescape(value: str) -> str:
+    """Eight digits are beyond Unicode already, and thousands of them are no number to Python."""
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", value))
 
 
 def tags_as_blanks(markup: Column) -> Column:

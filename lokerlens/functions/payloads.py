@@ -1,6 +1,7 @@
 """JSON payloads: strict parsing, values of uncertain type, and trees of unknown shape."""
 
 import json
+import re
 from collections.abc import Collection, Iterator
 from typing import Any
 
@@ -17,14 +18,13 @@ ANY_OBJECT = "struct<>"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# The JSON type of a value, by the first word of its variant schema; any other is a number.
 _TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
@@ -108,7 +108,8 @@ def objects_with_members(documents: Column, names: Collection[str], wrapper: str
     """Every object, at any depth of the JSON ``documents``, that has one of the member ``names``.
 
     An object whose ``wrapper`` member is an object stands for that member. The result is an array
-    of (payload_no, depth, json) in document order, parents before their children.
+    of (payload_no, depth, json) in document order, parents before their children. A variant would
+    lose that order, so the documents that can spell one of the names are walked in Python.
     """
     wanted = frozenset(names)
     entry = StructType().add("payload_no", "integer").add("depth", "integer").add("json", "string")
@@ -117,32 +118,73 @@ def objects_with_members(documents: Column, names: Collection[str], wrapper: str
     def find_objects(texts: list[str]) -> list[tuple[int, int, str]]:
         found = []
         for payload_no, document in enumerate(texts, start=1):
-            for _, depth, value in _descend(json.loads(document)):
+            for depth, value in _descend(json.loads(document)):
                 if isinstance(value, dict):
                     meant = value[wrapper] if isinstance(value.get(wrapper), dict) else value
                     if not wanted.isdisjoint(meant):
-                        found.append((payload_no, depth, json.dumps(meant, separators=(",", ":"))))
+                        found.append((payload_no, depth, _compact(meant)))
         return found
 
-    return find_objects(documents)
+    may_match = rf'"{text.any_phrase(sorted(wanted))}"|\\u00[2-7]'
+    return find_objects(F.transform(documents, lambda d: F.when(d.rlike(may_match), d).otherwise("0")))
 
 
-@batched(ArrayType(StructType().add("path", "string").add("json_type", "string")))
-def value_paths(document: str) -> list[tuple[bytes, str]]:
-    """The distinct (path, json_type) of the values in a JSON object, such as 'skills[].name'."""
-    values = _descend(json.loads(document))
-    shapes = {(path[1:], _TYPE_NAMES[type(value)]) for path, depth, value in values if depth}
-    # An escape in a member name can stand for half a character, which UTF-8 cannot hold.
-    return [(path.encode(errors="replace"), kind) for path, kind in shapes]
+def value_paths(document: Column) -> Column:
+    """The distinct (path, json_type) of the values in a JSON object, such as 'skills[].name'.
+
+    The tree is opened level by level. No text has more levels than brackets, so none is missed.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        path, value = parent["path"], parent["value"]
+        members = F.transform(
+            F.map_entries(as_type(value, "map<string, variant>")),
+            lambda member: node(F.concat_ws(".", path, member["key"]), member["value"]),
+        )
+        elements = F.transform(
+            as_type(value, "array<variant>"), lambda item: node(F.concat(path, F.lit("[]")), item)
+        )
+        return F.coalesce(members, elements, F.array())
+
+    def shape(child: Column) -> Column:
+        schema = F.coalesce(F.schema_of_variant(child["value"]), F.lit("VOID"))
+        kind = arrays.translated(F.substring_index(schema, "<", 1), _TYPE_NAMES)
+        return F.struct(child["path"].alias("path"), F.coalesce(kind, F.lit("number")).alias("json_type"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        def reached(level: Column) -> Column:
+            shapes = F.concat(walk["shapes"], F.transform(level, shape))
+            return F.struct(level.alias("level"), shapes.alias("shapes"))
+
+        deeper = arrays.let(F.flatten(F.transform(walk["level"], children)), reached)
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    root = F.array(node(F.lit(None), F.try_parse_json(document)))
+    start = F.struct(root, F.array()).cast(
+        "struct<level: array<struct<path: string, value: variant>>,"
+        " shapes: array<struct<path: string, json_type: string>>>"
+    )
+    brackets = F.regexp_extract_all(document, F.lit(r"[\[{]"), 0)
+    return F.array_distinct(F.aggregate(brackets, start, descend)["shapes"])
+
+
+def _compact(value: Any) -> str:
+    """JSON without white space. A number too large for a double stays a number."""
+    written = json.dumps(value, separators=(",", ":"))
+    if "Infinity" not in written:
+        return written
+    return re.sub(f"({_STRING})|Infinity", lambda found: found[1] or "1e999", written)
 
 
-def _descend(root: Any) -> Iterator[tuple[str, int, Any]]:
-    """(path, depth, value) of a JSON value and of everything in it, in document order."""
-    pending = [("", 0, root)]
+def _descend(root: Any) -> Iterator[tuple[int, Any]]:
+    """(depth, value) of a JSON value and of everything in it, in document order."""
+    pending = [(0, root)]
     while pending:
-        path, depth, value = visited = pending.pop()
+        depth, value = visited = pending.pop()
         yield visited
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", depth + 1, value[name]) for name in reversed(value)]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", depth + 1, element) for element in reversed(value)]
+        if isinstance(value, dict | list):
+            inner = value.values() if isinstance(value, dict) else value
+            pending += [(depth + 1, child) for child in reversed(inner)]

@@ -40,13 +40,12 @@ def collect_api_board(
     spark: SparkSession, responses: str, output: str, file_format: str = "csv"
 ) -> Outcome:
     """Collect the API board from its search responses; rejected ones go to ``quarantine``."""
-    log = read_fetch_log(spark, responses)
-    postings, rejected = concurrently(
+    postings, unsound = api_board.collect_with_rejections(read_fetch_log(spark, responses))
+    written, rejected = concurrently(
         spark,
-        lambda: materialize(api_board.collect(log)),
-        lambda: _count_verdicts(_quarantine(log, output)),
+        lambda: _write_postings(postings, output, file_format),
+        lambda: _count_verdicts(publish(unsound, f"{output}/quarantine")),
     )
-    written = _write_postings(postings, output, file_format)
     return Outcome(postings, {"postings": written, "rejected": rejected})
 
 

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lokerlens import schemas
 from lokerlens.collectors import api_board, card_board, public_pages, state_board
+from lokerlens.functions import markup, payloads
 from lokerlens.queries.catalogue import all_queries
 from lokerlens.sources.tables import read_table
 from tests import support
@@ -53,6 +55,40 @@ def test_collectors_filter_in_the_scan_and_never_shuffle_a_body(spark, board):
     assert not any(re.search("Cartesian|NestedLoop|BatchEvalPython", name) for name, _, _ in plan)
 
 
+@pytest.mark.parametrize("board", ["state", "public", "card"])
+def test_superseded_pages_are_dropped_before_they_are_parsed(spark, board):
+    def log(name):
+        return read_table(spark, f"{SAMPLE}/{name}.parquet", schemas.FETCH_LOG)
+
+    plan = operators(COLLECTORS[board](log))
+
+    (thinned,) = (columns for _, columns, description in plan if "LeftSemi" in description)
+    assert "body" in thinned and thinned <= set(schemas.FETCH_LOG.names)
+
+
+def test_member_paths_are_listed_without_python(spark):
+    document = F.lit('{"a": [1.5, {"b": null}, []], "": {"c": "x"}, "d": true}')
+    paths = spark.range(1).select(F.inline(payloads.value_paths(document)))
+
+    assert not any(re.search("Python|Arrow", name) for name, _, _ in operators(paths))
+    assert sorted(map(" ".join, paths.collect())) == [
+        " object",
+        ".c string",
+        "a array",
+        "a[] array",
+        "a[] number",
+        "a[] object",
+        "a[].b null",
+        "d boolean",
+    ]
+
+
+def test_only_rare_entities_are_sent_to_python(spark, monkeypatch):
+    monkeypatch.setattr(markup, "_unescape", str.upper)
+    found = support.values_of(spark, markup.decode_entities, "a &amp; b", "caf&eacute;", None)
+    assert found == ["a & b", "CAF&EACUTE;", None]
+
+
 def test_cleaning_shuffles_only_the_columns_that_an_analysis_uses(spark):
     plan = operators(all_queries()["salary_coverage"](spark, SAMPLE))
 
