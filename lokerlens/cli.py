@@ -1,6 +1,7 @@
 """The command line: one command per job, whose options are the job's parameters.
 
-A job's report is printed as JSON. The exit status is 1 if the job failed or found nothing to write.
+A job's report is printed as JSON, with the ``folders`` in which other tools find the current files of
+each table it keeps. The exit status is 1 if the job failed or found nothing to write.
 """
 
 import argparse
@@ -28,7 +29,7 @@ from lokerlens.plans.outcome import Outcome
 from lokerlens.queries.catalogue import all_queries
 from lokerlens.rules import RuleBook
 from lokerlens.session import build_session
-from lokerlens.sources.stored import publish
+from lokerlens.sources.stored import current_folders, publish
 from lokerlens.streaming import crawls, postings
 from lokerlens.streaming.runtime import Pace, RunningStream
 
@@ -116,9 +117,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     given = _parser().parse_args(arguments)
-    job = COMMANDS[given.command]
+    job, spark = COMMANDS[given.command], spark or build_session()
     try:
-        result = job(**_job_arguments(spark or build_session(), job, given))
+        result = job(**_job_arguments(spark, job, given))
         if isinstance(result, RunningStream):
             result.query.awaitTermination()
             return 0
@@ -126,8 +127,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             _deliver(result.table, given)
     except JobError as error:
         return _fail(str(error))
-    if result.report:
-        print(json.dumps(result.report, indent=2, ensure_ascii=False))
+    places = {"folders": current_folders(spark, given.output)} if given.output else {}
+    if figures := result.report | places:
+        print(json.dumps(figures, indent=2, ensure_ascii=False))
     return _fail(result.failure) if result.failure else 0
 
 
@@ -152,6 +154,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     if "pace" in parameters:
         parser.add_argument("--interval", help="keep running, with a batch every '10 minutes'")
         parser.add_argument("--files-per-batch", type=int, help="most files to take at once")
+        parser.add_argument("--tasks", type=int, help="spread each batch over this many tasks")
     if "output" not in parameters:
         parser.add_argument("--show", type=int, default=1_000, help="most rows to print")
         parser.add_argument("--output", help="publish the whole result here instead of printing")
@@ -164,7 +167,7 @@ def _job_arguments(spark: SparkSession, job: Job, given: argparse.Namespace) ->
         SparkSession: lambda: spark,
         RuleBook: lambda: RuleBook(spark, given.rules),
         DataFrame: lambda: clean.read_cleaned(spark, given.cleaned),
-        Pace: lambda: Pace(given.interval, given.files_per_batch),
+        Pace: lambda: Pace(given.interval, given.files_per_batch, given.tasks),
     }
     values = {}
     for name, parameter in inspect.signature(job).parameters.items():

@@ -77,20 +77,20 @@ class SkillSummary:
         stored = self._cleaned.version()
         if stored.has_batch(batch):
             return False
-        unseen = cleaning.drop_exact_repeats(raw)
+        unseen, month = cleaning.drop_exact_repeats(raw), postings.posted_month()
         if stored.parts:
-            # A repeat has the day of its original, so other months need not be shuffled.
-            month = postings.posted_month()
-            months = list(period_sizes(raw.select(month.alias(PERIOD))))
-            earlier = self._cleaned.read().where(month.isin(months))
+            # A repeat has the day of its original, so other months need not be read.
+            months = period_sizes(raw.select(month.alias(PERIOD)))
+            parts = [part for part in stored.parts if part.period in months]
+            earlier = self._cleaned.read_parts(stored, parts)
             unseen = unseen.join(earlier, "fingerprint", "left_anti")
-        return self._cleaned.append(cleaning.standardise(unseen, self._rules), batch)
+        return self._cleaned.append(cleaning.standardise(unseen, self._rules), batch, month)
 
     def catch_up(self) -> None:
         """Add the stored batches that the summary lacks to it."""
         stored, summed = self._cleaned.version(), self._summary.version()
         pending = [part for part in stored.parts if not summed.has_batch(part.name)]
-        if not pending:
+        if summed.number and not pending:
             return
         patterns = self._rules.patterns(DASHBOARD_PATTERNS)
         added = self._cleaned.read_parts(stored, pending)
@@ -103,7 +103,7 @@ class SkillSummary:
         )
         if summed.parts:
             totals = add_up(totals.unionByName(self._summary.read()), self._GROUP)
-        self._summary.replace(totals, batches=[part.name for part in pending])
+        self._summary.replace(totals, batches=sorted({part.name for part in pending}))
 
     def read(self) -> DataFrame:
         """Postings, salaried postings and mean pay per skill and experience group."""

@@ -12,7 +12,7 @@ from lokerlens.rules import SKILL_VOCABULARY, RuleBook
 from lokerlens.schemas import HARD_SKILL
 from lokerlens.session import concurrently, materialize
 from lokerlens.sources.saved_models import load_model, save_model
-from lokerlens.sources.stored import publish
+from lokerlens.sources.stored import MODEL_FOLDER, publish
 
 
 class Predictor(Protocol):
@@ -42,7 +42,7 @@ def train(cleaned: DataFrame, rules: RuleBook, field: str, output: str) -> Outco
     predictions, _ = concurrently(
         spark,
         lambda: publish(predictor.predict(examples, model), f"{output}/predictions"),
-        lambda: save_model(spark, model, f"{output}/model"),
+        lambda: save_model(spark, model, f"{output}/{MODEL_FOLDER}"),
     )
     (quality,) = report_rows(predictor.quality(predictions))
     return Outcome(predictions, {"train_rows": rows, **quality})
@@ -50,7 +50,8 @@ def train(cleaned: DataFrame, rules: RuleBook, field: str, output: str) -> Outco
 
 def score(cleaned: DataFrame, rules: RuleBook, field: str, trained: str, output: str) -> Outcome:
     """Write ``predictions`` for later postings with the model that :func:`train` left."""
-    predictor, model = PREDICTORS[field], load_model(cleaned.sparkSession, f"{trained}/model")
+    predictor = PREDICTORS[field]
+    model = load_model(cleaned.sparkSession, f"{trained}/{MODEL_FOLDER}")
     predictions = predictor.predict(predictor.examples(cleaned, rules), model).drop("split")
     return Outcome(publish(predictions, f"{output}/predictions"))
 
@@ -72,5 +73,6 @@ def find_topics(cleaned: DataFrame, output: str, count: int = topics.TOPICS) ->
     found = topics.find_themes(cleaned, count)
     publish(found.topics, f"{output}/topics")
     if found.model is not None:
-        save_model(cleaned.sparkSession, found.model, f"{output}/model")
+        publish(found.vocabulary, f"{output}/vocabulary")
+        save_model(cleaned.sparkSession, found.model, f"{output}/{MODEL_FOLDER}")
     return Outcome(publish(found.mixes, f"{output}/mixes"))

@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lokerlens.errors import MissingInput
@@ -28,6 +28,9 @@ from lokerlens.sources import filesystem, formats
 # A delivery's name, or the ascending number that a stream gives its micro-batch.
 BatchId = str | int
 
+# The sub-folder in which a job saves a fitted model. It has a journal too, but holds no table.
+MODEL_FOLDER = "model"
+
 
 class Journal:
     """Numbered JSON entries in a folder, of which the newest one counts."""
@@ -48,18 +51,22 @@ class Journal:
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table, with the ``name`` of its batch or period and the ``rows`` put in."""
+    """One folder of a table, with the ``name`` of its batch or period and the ``rows`` put in.
+
+    A batch that was appended by period has one part for each ``period``.
+    """
 
     folder: str
     name: str = ""
     rows: int | None = None
+    period: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a stored table: its parts, oldest first, and the batches it has taken in.
 
-    Parts with the same name can hold the same key; readers apply the ``merge_rule`` to them.
+    With a ``merge_rule``, parts of the same name can hold the same key, and readers apply the rule.
     """
 
     number: int = 0
@@ -135,8 +142,8 @@ class StoredTable:
         version = self.version()
         if not version.number:
             raise MissingInput(f"no table has been stored at {self.root}")
-        uses = Counter(part.name for part in version.parts)
-        settled = [part for part in version.parts if uses[part.name] == 1]
+        uses = Counter(part.name for part in version.parts if version.merge_rule)
+        settled = [part for part in version.parts if uses[part.name] <= 1]
         overlapping = [part for part in version.parts if uses[part.name] > 1]
         rows = self.read_parts(version, settled, schema)
         if overlapping:
@@ -167,14 +174,26 @@ class StoredTable:
         self.commit(version)
         return self.read_parts(version, [part])
 
-    def append(self, rows: DataFrame, batch: BatchId) -> bool:
-        """Add ``rows`` as the part named after ``batch``. A known batch is skipped: false."""
+    def append(self, rows: DataFrame, batch: BatchId, period: Column | None = None) -> bool:
+        """Add ``rows`` under the name of their ``batch``. A known batch is skipped: false.
+
+        With a calendar ``period``, each gets a folder of its own, which readers can pick or skip.
+        """
         current = self.version()
         if current.has_batch(batch):
             return False
-        part = Part(current.next_folder(), str(batch))
-        formats.write_files(rows, f"{self.root}/{part.folder}", "parquet")
-        self.commit(current.followed_by([*current.parts, part], rows.schema, [batch]))
+        folder = current.next_folder()
+        if period is None:
+            formats.write_files(rows, f"{self.root}/{folder}", "parquet")
+            added = [Part(folder, str(batch))]
+        else:
+            by_period = rows.withColumn("part", period)
+            formats.write_files(by_period, f"{self.root}/{folder}", "parquet", ["part"])
+            added = [
+                Part(f"{folder}/{name}", str(batch), period=name.removeprefix("part="))
+                for name in filesystem.matching_names(self._spark, f"{self.root}/{folder}/part=*")
+            ]
+        self.commit(current.followed_by([*current.parts, *added], rows.schema, [batch]))
         return True
 
     def commit(self, version: Version) -> None:
@@ -182,6 +201,22 @@ class StoredTable:
         self._journal.write(version.number, asdict(version))
 
 
+def current_folders(spark: SparkSession, output: str) -> dict[str, list[str]]:
+    """Where the current files lie, for each stored table at most two levels below ``output``."""
+    found, places = {}, [output.rstrip("/")]
+    for _ in range(3):
+        tables = {place: StoredTable(spark, place) for place in places}
+        found |= {place: table.folders() for place, table in tables.items() if table.exists()}
+        places = [
+            f"{place}/{name}"
+            for place in places
+            if place not in found
+            for name in filesystem.matching_names(spark, f"{place}/[a-z]*")
+            if "." not in name and name != MODEL_FOLDER
+        ]
+    return found
+
+
 def publish(
     rows: DataFrame, root: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:

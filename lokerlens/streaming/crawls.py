@@ -1,16 +1,18 @@
 """Streams over fetch logs: collecting the API, pairing cards with details, and crawl health."""
 
+from bisect import bisect_left
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lokerlens.analytics.common import union_all
 from lokerlens.collectors import api_board, api_items, card_board, fetches
 from lokerlens.functions import dates, postings
-from lokerlens.operators.joins import next_event
 from lokerlens.operators.merging import MergeRule
 from lokerlens.schemas import FETCH_LOG, FETCH_LOG_NAMES, POSTING_FIELDS
 from lokerlens.session import concurrently, materialize
-from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
+from lokerlens.sources.keyed import PERIOD, KeyedTable
 from lokerlens.sources.stored import StoredTable
 from lokerlens.sources.tables import table_path
 from lokerlens.streaming import runtime
@@ -30,10 +32,16 @@ _FIRST_DELIVERY = MergeRule(
     totals={"sightings": "sum", "last_seen": "max"},
 )
 
-_LINK = (PERIOD, "crawl_id", "job_url")
+_ONCE_PER_RESPONSE = MergeRule(key=["fetch_id"], order=["fetched_at"])
+
+_WAIT_MICROS = DETAIL_WAIT_SECONDS * 1_000_000
+_LINK = ("crawl_id", "job_url", "hour")
 _CARD_VALUES = ("fetch_id", "card_no", "job_title")
 _DETAIL_VALUES = ("detail_fetch_id", "job_type", "experience_level")
-_ONE_PER_DETAIL = MergeRule(key=[PERIOD, "detail_fetch_id"], order=["fetched_at"])
+_PAIRING = (
+    f"{PERIOD}: string, fetch_id: bigint, card_no: int, job_title: string, "
+    "detail_fetch_id: bigint, job_type: string, experience_level: string"
+)
 _NEWEST_PAIRING = MergeRule(key=["fetch_id", "card_no"], order=["paired_in_batch"])
 
 
@@ -43,13 +51,14 @@ def collect_api_continuously(
     """Merge the postings of arriving API responses into a table, and quarantine rejected ones.
 
     A posting keeps the fields of its first delivery by ``fetch_id``, even if that arrives last.
+    Responses are parsed where they are read, so only the bodies of rejected ones are shuffled.
     """
     table = KeyedTable(spark, f"{output}/postings", _FIRST_DELIVERY)
-    quarantine = StoredTable(spark, f"{output}/quarantine")
+    quarantine = KeyedTable(spark, f"{output}/quarantine", _ONCE_PER_RESPONSE)
 
-    def merge_postings(unseen: DataFrame, batch: int) -> None:
-        items = api_board.job_items(unseen).withColumn("source_platform", F.lit(api_items.PLATFORM))
-        sightings = items.select(
+    def take_in(rows: DataFrame, batch: int) -> None:
+        items, rejected = api_board.split_outcomes(materialize(rows))
+        sightings = items.withColumn("source_platform", F.lit(api_items.PLATFORM)).select(
             postings.posted_month().alias(PERIOD),
             postings.posting_key().alias("posting_key"),
             "fetch_id",
@@ -58,19 +67,16 @@ def collect_api_continuously(
             F.lit(1).cast("bigint").alias("sightings"),
             F.col("fetched_at").alias("last_seen"),
         )
-        table.upsert(materialize(sightings), batch)
-
-    def take_in(rows: DataFrame, batch: int) -> None:
-        unseen = materialize(rows)
+        by_month = rejected.withColumn(PERIOD, dates.utc_month("fetched_at"))
         concurrently(
             rows.sparkSession,
-            lambda: quarantine.append(api_board.rejected(unseen), batch),
-            lambda: merge_postings(unseen, batch),
+            lambda: quarantine.upsert(by_month, batch),
+            lambda: table.upsert(sightings, batch),
         )
 
-    arrivals = runtime.arriving(spark, responses, FETCH_LOG, pace)
-    unseen_responses = runtime.first_arrivals(arrivals, ["fetch_id"])
-    query = runtime.start_batches(unseen_responses, take_in, output, pace)
+    outcomes = api_board.outcomes(runtime.arriving(spark, responses, FETCH_LOG, pace))
+    unseen = runtime.first_arrivals(outcomes, ["fetch_id", "item_no"])
+    query = runtime.start_batches(unseen, take_in, output, pace)
     return RunningStream(query, lambda: table.read().drop(PERIOD, "posting_key"))
 
 
@@ -85,40 +91,21 @@ def pair_cards_with_details(
     """Keep every result card with the first detail page that its crawl fetched within the hour.
 
     A stream-to-stream outer join needs a watermark, which would drop late rows and hold back the
-    last unpaired cards. Both sides are stored instead, and a micro-batch pairs again only the links
-    that it brings. So a card is visible at once, and corrected when its detail arrives.
+    last unpaired cards. Both sides are kept in the state of their link and hour instead. So a card
+    is visible at once and corrected when its detail arrives, and a micro-batch reads no other link.
     """
-    cards = _cards(runtime.arriving_pages(spark, listings, pace), base_url)
-    pages = _detail_pages(runtime.arriving_pages(spark, details, pace))
-    stored_pages = KeyedTable(spark, f"{output}/details", _ONE_PER_DETAIL)
+    cards = _cards(runtime.arriving(spark, listings, FETCH_LOG, pace), base_url)
+    pages = _detail_pages(runtime.arriving(spark, details, FETCH_LOG, pace))
+    both = cards.unionByName(pages, allowMissingColumns=True)
+    distinct = runtime.combine_locally(both, ["hour", "fetch_id", "card_no", "detail_fetch_id"])
+    pairings = runtime.keyed_updates(distinct, _LINK, _pair_again, _PAIRING)
     pairs = KeyedTable(spark, f"{output}/cards", _NEWEST_PAIRING)
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        periods, is_card = period_sizes(rows), F.col("card_no").isNotNull()
-        new_cards = rows.where(is_card).select(*cards.columns)
-        new_pages = rows.where(~is_card).select(*pages.columns)
-
-        def with_stored(new: DataFrame, table: KeyedTable, links: DataFrame) -> DataFrame:
-            if not table.exists():
-                return new
-            return new.unionByName(table.matching(links.select(*_LINK), periods)[new.columns])
-
-        paired = next_event(
-            with_stored(new_cards, pairs, links=new_pages),
-            with_stored(new_pages, stored_pages, links=rows),
-            _LINK,
-            "fetched_at",
-            DETAIL_WAIT_SECONDS,
-        ).withColumn("paired_in_batch", F.lit(batch).cast("bigint"))
-        concurrently(
-            rows.sparkSession,
-            lambda: pairs.upsert(materialize(paired), batch),
-            lambda: stored_pages.upsert(new_pages, batch),
-        )
+        stamped = rows.withColumn("paired_in_batch", F.lit(batch).cast("bigint"))
+        pairs.upsert(materialize(stamped), batch)
 
-    both = cards.unionByName(pages, allowMissingColumns=True)
-    query = runtime.start_batches(both, take_in, output, pace)
+    query = runtime.start_batches(pairings, take_in, output, pace)
     return RunningStream(query, lambda: pairs.read().select(*_CARD_VALUES, *_DETAIL_VALUES))
 
 
@@ -157,21 +144,44 @@ def watch_crawl_health(
     return RunningStream(runtime.start(spark, writer, output, pace), table.read)
 
 
+def _pair_again(known: dict | None, arrived: list[dict]) -> tuple[dict, list[dict]]:
+    """One link's cards and details with those that ``arrived``, and the cards whose pair changed."""
+    known = known or {"cards": {}, "details": {}}
+    for row in arrived:
+        if "card_no" in row:
+            known["cards"].setdefault(f"{row['fetch_id']}/{row['card_no']}", row)
+        else:
+            known["details"][str(row["detail_fetch_id"])] = row
+    details = sorted(known["details"].values(), key=itemgetter("at", "detail_fetch_id"))
+    changed = []
+    for card in known["cards"].values():
+        first = bisect_left(details, card["at"], key=itemgetter("at"))
+        is_in_time = first < len(details) and details[first]["at"] <= card["at"] + _WAIT_MICROS
+        detail = details[first] if is_in_time else {"detail_fetch_id": None}
+        if card.get("paired_with", "nothing yet") != detail["detail_fetch_id"]:
+            card["paired_with"] = detail["detail_fetch_id"]
+            changed.append(card | detail)
+    return known, changed
+
+
 def _cards(listings: DataFrame, base_url: str) -> DataFrame:
-    titled = card_board.titled_cards(listings, base_url)
-    by_month = titled.withColumn(PERIOD, dates.utc_month("fetched_at"))
-    return by_month.select(*_LINK, "fetched_at", *_CARD_VALUES)
+    return (
+        card_board.titled_cards(listings, base_url)
+        .withColumns({PERIOD: dates.utc_month("fetched_at"), "at": F.unix_micros("fetched_at")})
+        .withColumn("hour", F.floor(F.col("at") / _WAIT_MICROS))
+        .select(*_LINK, "at", PERIOD, *_CARD_VALUES)
+    )
 
 
 def _detail_pages(details: DataFrame) -> DataFrame:
-    """A detail fetched in a month's first hour is filed under the month before as well."""
-    earliest_card = F.timestamp_micros(F.unix_micros("fetched_at") - DETAIL_WAIT_SECONDS * 10**6)
-    months = F.array(dates.utc_month(earliest_card), dates.utc_month("fetched_at"))
+    """A detail is filed under its own hour and under the one before, whose cards may wait for it."""
+    hour = F.floor(F.col("at") / _WAIT_MICROS)
     return (
         details.where(F.col("url") != "")
         .transform(card_board.detail_pages)
         .transform(card_board.with_stated_fields)
         .withColumnsRenamed({"url": "job_url", "fetch_id": "detail_fetch_id"})
-        .withColumn(PERIOD, F.explode(F.array_distinct(months)))
-        .select(*_LINK, "fetched_at", *_DETAIL_VALUES)
+        .withColumn("at", F.unix_micros("fetched_at"))
+        .withColumn("hour", F.explode(F.array(hour - 1, hour)))
+        .select(*_LINK, "at", *_DETAIL_VALUES)
     )

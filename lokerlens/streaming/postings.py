@@ -6,20 +6,17 @@ from pyspark.sql import functions as F
 from lokerlens import cleaning
 from lokerlens.analytics import common
 from lokerlens.functions import dates, offers, postings
-from lokerlens.operators.merging import MergeRule
 from lokerlens.plans.clean import cleaned_table_path, read_cleaned
 from lokerlens.rules import DASHBOARD_CITY_RULES, DASHBOARD_PATTERNS, RuleBook
 from lokerlens.schemas import CLEANED_FIELDS, RAW_POSTING
 from lokerlens.session import materialize
-from lokerlens.sources.keyed import PERIOD, KeyedTable, period_sizes
 from lokerlens.sources.stored import StoredTable
-from lokerlens.sources.tables import spread_if_small
 from lokerlens.streaming import runtime
 from lokerlens.streaming.runtime import Pace, RunningStream
 
 WINDOW_DAYS = 7
 
-_LATEST_SIGHTING = MergeRule(key=["posting_key"], order=["collected_at", "row_id"])
+_SIGHTING_ORDER = ("seen", "row_id")
 
 
 def clean_continuously(
@@ -53,7 +50,7 @@ def track_skill_demand(
     """
     patterns = rules.patterns(DASHBOARD_PATTERNS)
     per_day = (
-        spread_if_small(runtime.arriving(spark, raw, RAW_POSTING, pace), raw)
+        runtime.arriving(spark, raw, RAW_POSTING, pace)
         .withColumn("day", dates.utc_day("collected_at"))
         .withColumn("skill_no", F.explode(patterns.numbers_in("job_requirements")))
         .groupBy("day", patterns.label("skill_no").alias("skill"))
@@ -78,8 +75,8 @@ def track_city_pay(
 ) -> RunningStream:
     """Keep postings and mean pay per city, counting only the latest sighting of each posting.
 
-    A micro-batch looks up what its postings have counted for so far, takes that out of the totals
-    and puts in what they count for now. Other postings are neither counted nor written again.
+    The state holds what each posting counts for. A newer sighting takes that out of the totals and
+    puts its own figures in. Other postings are neither read nor written again.
     """
     sightings = (
         runtime.arriving(spark, raw, RAW_POSTING, pace)
@@ -87,39 +84,44 @@ def track_city_pay(
         .transform(cleaning.markers_as_nulls, ["location"])
         .transform(cleaning.trim_cells, ["location"])
         .select(
-            postings.posted_month().alias(PERIOD),
             "posting_key",
-            "collected_at",
+            F.unix_micros("collected_at").alias("seen"),
             "row_id",
             rules.ladder(DASHBOARD_CITY_RULES).city(),
             offers.average_pay("salary_range").alias(common.SALARY),
         )
     )
-    latest = KeyedTable(spark, f"{output}/latest", _LATEST_SIGHTING)
+    newest = runtime.combine_locally(sightings, ["posting_key"], _SIGHTING_ORDER)
+    schema = f"sign: int, city: string, {common.SALARY}: double"
+    changes = runtime.keyed_updates(newest, ["posting_key"], _replace_sighting, schema)
     totals = StoredTable(spark, f"{output}/cities")
 
     def take_in(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(_LATEST_SIGHTING.apply(rows))
-        sizes = period_sizes(arrived)
-        # The totals go first: they need the sightings as they were before this micro-batch.
-        if not totals.exists():
-            totals.replace(_city_totals(arrived), batches=[batch])
-        elif not totals.version().has_batch(batch):
-            before = materialize(latest.matching(arrived.select("posting_key"), sizes))
-            now = _LATEST_SIGHTING.apply(before.unionByName(arrived))
-            changes = [totals.read(), _city_totals(before, sign=-1), _city_totals(now)]
-            updated = common.add_up(common.union_all(changes), ["city", "magnitude"])
+        # A replayed micro-batch is computed too, because that is what brings the state up to date.
+        added = materialize(_city_totals(rows))
+        if not totals.version().has_batch(batch):
+            parts = [added, totals.read()] if totals.exists() else [added]
+            updated = common.add_up(common.union_all(parts), ["city", "magnitude"])
             totals.replace(updated.where(F.col("postings") > 0), batches=[batch])
-        latest.upsert(arrived, batch, sizes)
 
     def figures() -> DataFrame:
         return common.with_mean_pay(common.add_up(totals.read(), ["city"]))
 
-    return RunningStream(runtime.start_batches(sightings, take_in, output, pace), figures)
+    return RunningStream(runtime.start_batches(changes, take_in, output, pace), figures)
+
+
+def _replace_sighting(counted: dict | None, arrived: list[dict]) -> tuple[dict, list[dict]]:
+    """A posting's latest sighting, and the signed rows that move the totals over to it."""
+    before = [counted] if counted else []
+    latest = max(before + arrived, key=lambda row: [row.get(name, 0) for name in _SIGHTING_ORDER])
+    if latest is counted:
+        return counted, []
+    return latest, [{**latest, "sign": 1}, *({**row, "sign": -1} for row in before)]
 
 
-def _city_totals(sightings: DataFrame, sign: int = 1) -> DataFrame:
+def _city_totals(changes: DataFrame) -> DataFrame:
     """Pay totals per city and power of ten, so that an absurd salary leaves no rounding behind."""
     magnitude = F.floor(F.log10(common.SALARY)).alias("magnitude")
-    totals = common.pay_totals(sightings, ["city", magnitude])
-    return totals.withColumns({name: F.col(name) * sign for name in common.PAY_TOTALS})
+    totals = common.pay_totals(changes, ["city", magnitude, "sign"])
+    signed = {name: F.col(name) * F.col("sign") for name in common.PAY_TOTALS}
+    return totals.withColumns(signed).drop("sign")

@@ -1,19 +1,22 @@
-"""Reading arriving files, removing repeats across micro-batches, and starting a stream."""
+"""Reading arriving files, keeping state across micro-batches, and starting a stream."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from lokerlens.functions import payloads
-from lokerlens.schemas import FETCH_LOG
 from lokerlens.sources import filesystem
-from lokerlens.sources.tables import spread_if_small
 
 # By default Spark passes over a file whose time stamp is a week older than the newest one.
 _ANY_AGE = "36500d"
@@ -29,10 +32,14 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an ``interval`` it drains what is there and ends."""
+    """How a stream takes its input. Without an ``interval`` it drains what is there and ends.
+
+    ``tasks`` deals each micro-batch out anew, for files too few to keep all cores parsing.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    tasks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -58,29 +65,59 @@ def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace) ->
         # The file source takes a folder or a pattern, so a single file is written as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return rows.repartition(pace.tasks) if pace.tasks else rows
 
 
-def arriving_pages(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """A fetch log as a stream whose bodies are to be parsed before any shuffle."""
-    return spread_if_small(arriving(spark, path, FETCH_LOG, pace), path)
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, however far apart its copies arrive."""
+    return combine_locally(stream, key).dropDuplicates(list(key))
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``key``, however far apart its copies arrive.
+def combine_locally(stream: DataFrame, key: Sequence[str], highest: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch: the first, or the ``highest`` in some columns.
 
-    Streaming deduplication does not combine rows before its shuffle, so all copies of a hot key
-    would go to one task. Each Arrow batch therefore drops its own copies first.
+    Stateful operators do not combine rows before their shuffle, so without this all rows of a hot
+    key would go to one task.
     """
-    names = list(key)
+    names, order = list(key), [(name, "descending") for name in highest]
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.table(batch.select(names)).append_column("_at", [np.arange(len(batch))])
+            rows = batch.sort_by(order) if order else batch
+            keys = pa.table(rows.select(names)).append_column("_at", [np.arange(len(rows))])
             firsts = keys.group_by(names, use_threads=False).aggregate([("_at", "min")])
-            yield batch.take(firsts["_at_min"].to_numpy())
+            yield rows.take(firsts["_at_min"].to_numpy())
+
+    return stream.mapInArrow(combine, stream.schema)
+
+
+def keyed_updates(
+    stream: DataFrame,
+    key: Sequence[str],
+    update: Callable[[Any, list[dict]], tuple[Any, list[dict]]],
+    schema: str,
+) -> DataFrame:
+    """Fold each key's arriving rows into its state; a micro-batch touches only the keys it brings.
+
+    ``update(state, rows)`` gives the new state and the rows of ``schema`` to emit. A new key has the
+    state None. Rows and states travel as JSON, which keeps nulls and 64-bit integers as they are.
+    """
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(names)
+    def fold(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = [json.loads(row) for chunk in chunks for row in chunk["json"]]
+        kept, emitted = update(json.loads(state.get[0]) if state.exists else None, rows)
+        state.update((json.dumps(kept),))
+        if emitted:
+            yield pd.DataFrame({"json": [json.dumps(emitted)]})
+
+    values = F.to_json(F.struct(*(name for name in stream.columns if name not in key)))
+    return (
+        stream.select(*key, values.alias("json"))
+        .groupBy(*key)
+        .applyInPandasWithState(fold, "json string", "json string", "append", "NoTimeout")
+        .select(F.inline(F.from_json("json", f"array<struct<{schema}>>")))
+    )
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:

@@ -45,6 +45,7 @@ def hot_folder(tmp_path_factory):
         "salary_cube",
         "salary_peer_rank",
         "stream_clean_postings",
+        "stream_city_salary",
     ],
 )
 def test_a_hot_key_spread_over_many_tasks_gives_the_same_result(spark, hot_folder, name):

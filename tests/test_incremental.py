@@ -3,7 +3,7 @@
 import pytest
 
 from lokerlens.plans.incremental import CurrentPostings, SkillSummary, monthly_batches
-from lokerlens.sources.stored import Journal
+from lokerlens.sources.stored import Journal, StoredTable
 from lokerlens.sources.tables import read_raw_postings
 from tests import support
 
@@ -56,3 +56,18 @@ def test_the_summary_catches_up_with_the_cleaned_table(
 
     expected = support.by_sql(awkward_folder, "report_incremental_refresh")
     support.assert_same_rows(restarted.read(), expected)
+
+
+def test_a_batch_reads_only_the_stored_months_that_it_has_postings_of(
+    spark, rules, tmp_path, monkeypatch
+):
+    def batch(*days):
+        return support.frame(spark, [support.posting(1, posted_date=day) for day in days])
+
+    summary, read = SkillSummary(spark, str(tmp_path), rules), []
+    summary.refresh(batch("2026-01-05", "2026-02-05", "2026-03-05"), "first")
+    monkeypatch.setattr(StoredTable, "append", lambda _, rows, *__: read.extend(rows.inputFiles()))
+
+    summary.store(batch("2026-02-20"), "second")
+
+    assert read and all("/part=2026-02/" in file for file in read)

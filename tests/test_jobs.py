@@ -78,7 +78,8 @@ def test_a_collector_rerun_replaces_its_files_in_either_format(run, written, tmp
     for file_format in ("csv", "json"):
         report = run("collect-state-board", **logs, output=tmp_path, format=file_format)
 
-        assert json.loads(report) == {"postings": len(expected)}
+        current = {f"{tmp_path}/postings": [str(max(tmp_path.glob("postings/0*")))]}
+        assert json.loads(report) == {"postings": len(expected), "folders": current}
         support.assert_same_rows(written(tmp_path / "postings"), expected)
 
     assert run("show", table=tmp_path / "postings").count("StateBoard") == len(expected)
@@ -135,7 +136,8 @@ def test_cards_alone_are_too_incomplete_unless_the_threshold_is_lowered(run, wri
 
     report = run("collect-card-board", "--ignore-details", **logs, output=tmp_path, min_filled=0)
     rows = written(tmp_path / "postings")
-    assert json.loads(report) == {"postings": len(rows), "min_filled": 0}
+    current = {f"{tmp_path}/postings": [str(max(tmp_path.glob("postings/0*")))]}
+    assert json.loads(report) == {"postings": len(rows), "min_filled": 0, "folders": current}
     assert {row["job_type"] for row in rows} == {"Tidak Disebutkan"}
     assert {row["job_requirements"] for row in rows} == {""}
     titles = {card["job_title"].lower() for card in card_board.listing_cards(SAMPLE)}
@@ -264,13 +266,14 @@ def test_listing_commands_print_or_publish(run, written, cleaned, tmp_path):
     assert "salaried" in run("query", "--name", "salary_coverage", tables=SAMPLE)
 
 
-def test_queries_read_a_published_cleaned_table_and_leave_it_alone(spark, run, tmp_path):
+def test_queries_answer_from_the_raw_table_and_leave_an_old_cleaned_one_alone(spark, run, tmp_path):
     run("clean", sources=sample("raw_postings"), output=tmp_path / "cleaned")
-    support.write_rows(tmp_path / "raw_postings.parquet", "raw_postings", [support.posting(1)])
+    changed = support.posting(1, salary_range="Rp 4.000.000", job_requirements="SQL")
+    support.write_tables(tmp_path, raw_postings=[changed])
 
-    for name in ("top_city_skills", "salary_analysis"):
+    for name in ("top_city_skills", "salary_analysis", "clean_audit"):
         result = all_queries()[name](spark, str(tmp_path))
-        support.assert_same_rows(result, support.by_sql(SAMPLE, name))
+        support.assert_same_rows(result, support.by_sql(tmp_path, name))
     assert all_queries()["clean_fallback_rerun"](spark, str(tmp_path)).count() == 1
     assert StoredTable(spark, f"{tmp_path}/cleaned/table").version().number == 1
 

@@ -1,7 +1,6 @@
 """The general operators against brute force, on tables with a hot key spread over many tasks."""
 
 from collections import Counter
-from datetime import timedelta
 from itertools import combinations, groupby
 from random import Random
 
@@ -9,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lokerlens.operators import matrices, quantiles
+from lokerlens.operators import matrices, neighbours, quantiles
 from lokerlens.operators.components import connected_components
 from lokerlens.operators.itemsets import frequent_itemsets, with_maximal_flag
-from lokerlens.operators.joins import look_up, next_event
+from lokerlens.operators.joins import look_up, thin_out
 from lokerlens.operators.neighbours import nearest_neighbours
 from lokerlens.operators.ordered import running_total, value_runs
 from lokerlens.operators.selection import keep_first
@@ -111,28 +110,10 @@ def test_frequent_itemsets_match_counting_every_subset(spark):
     )
 
 
-def test_next_event_is_the_earliest_within_the_wait(spark):
-    random = Random(6)
-
-    def moments(count):
-        times = (support.instant(minutes=random.randrange(0, 2_000, 10)) for _ in range(count))
-        return [(skewed_key(random), time, at) for at, time in enumerate(times)]
-
-    asks, events = moments(500), moments(80)
-    found = next_event(
-        spark.createDataFrame(asks, "key string, time timestamp, ask int"),
-        spark.createDataFrame(events, "key string, time timestamp, event_no int"),
-        ["key"],
-        "time",
-        within_seconds=3_600,
-    )
-
-    def earliest(key, start):
-        in_time = [e for e in events if e[0] == key and start <= e[1] <= start + timedelta(hours=1)]
-        return min(in_time)[2] if in_time else None
-
-    expected = [(ask, earliest(key, time)) for key, time, ask in asks]
-    assert sorted(found.select("ask", "event_no").collect()) == expected
+def test_thinning_out_keeps_every_wanted_row(spark):
+    rows, wanted = spark.range(-500, 500), spark.range(-497, 500, 7)
+    assert sorted(thin_out(rows, wanted, F.col("id")).collect()) == wanted.collect()
+    assert sorted(thin_out(rows, wanted, F.xxhash64("id")).collect()) == wanted.collect()
 
 
 def sparse_rows(spark, matrix):
@@ -164,6 +145,26 @@ def test_neighbours_are_found_among_many_identical_rows_and_across_tiles(spark):
     assert np.mean([cosines[pair] >= fifth_best[pair[0]] - 1e-9 for pair in pairs]) >= 0.95
 
 
+def test_the_work_per_row_hardly_grows_with_mixes_that_have_no_structure(spark, monkeypatch):
+    passes, introductions = Counter(), neighbours._introductions
+
+    def counting(vectors, *others):
+        passes[vectors.count()] += 1
+        return introductions(vectors, *others)
+
+    monkeypatch.setattr(neighbours, "_introductions", counting)
+    for count in (1_500, 6_000):
+        matrix = np.random.default_rng(count).poisson(0.4, (count, 60)).astype(float)
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        fifth_best = [np.partition(units @ unit, -6)[-6] for unit in units]
+
+        found = nearest_neighbours(sparse_rows(spark, matrix), "name", 60, 5, tile_rows=100)
+
+        hits = sum(row.similarity >= fifth_best[int(row.key)] - 1e-9 for row in found.collect())
+        assert hits >= 0.9 * 5 * count
+    assert passes[6_000] <= passes[1_500] + 2
+
+
 def test_look_up_lets_spark_split_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("load"))

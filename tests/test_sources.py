@@ -13,7 +13,7 @@ from lokerlens.errors import ConcurrentWrite, JobError, MissingInput
 from lokerlens.operators.merging import MergeRule
 from lokerlens.sources.keyed import PERIOD, KeyedTable
 from lokerlens.sources.posting_files import read_postings
-from lokerlens.sources.stored import Journal, StoredTable
+from lokerlens.sources.stored import Journal, StoredTable, publish
 from tests import support
 
 
@@ -103,8 +103,6 @@ def test_late_rows_wait_beside_their_period_until_enough_have_gathered(spark, ke
     any_reader = StoredTable(spark, keyed.root)
     assert ids(any_reader.read()) == list(range(250))
     assert ids(any_reader.read().where("seen = 4")) == [5, 6]
-    found = keyed.matching(spark.range(6, 8), periods=["0"])
-    assert sorted(found.select("id", "seen").collect()) == [(6, 4), (7, 1)]
 
     keyed.upsert(counted(spark, 0, 20), 3)
 
@@ -137,6 +135,33 @@ def test_sources_of_any_format_are_united_by_column_name(spark, tmp_path):
     ]
 
 
+def test_json_lines_and_arrays_are_told_apart_by_content(spark, tmp_path):
+    exported = spark.range(300, numPartitions=2).selectExpr("concat('Kasir ', id) AS job_title")
+    publish(exported, f"{tmp_path}/an export", "json")
+    (folder,) = StoredTable(spark, f"{tmp_path}/an export").folders()
+    Path(folder, "array.json").write_text('\ufeff\n [{"job_title": "Koki"},\n {"job_title": "Kurir"}]')
+
+    titles = [row.job_title for row in read_postings(spark, [f"{folder}/*.json"]).collect()]
+
+    assert len(titles) == len(set(titles)) == 302
+
+
+@pytest.mark.parametrize("record", ["B,PT Y, Tbk,Bekasi", "B,PT Y"])
+def test_a_ragged_csv_record_is_refused(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"job_title,company_name,location\nA,PT X,Bogor\n{record}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_postings(spark, [f"{tmp_path}/a.csv"]).select("job_title").collect()
+
+
+def test_sources_with_the_same_row_ids_get_unique_ones(spark, tmp_path):
+    paths = [
+        support.write_rows(tmp_path / name, "raw_postings", [support.posting(1, job_title=name)])
+        for name in ("Kasir", "Kurir")
+    ]
+    united = read_postings(spark, paths).select("row_id", "job_title")
+    assert sorted(united.collect()) == [(2, "Kasir"), (3, "Kurir")]
+
+
 def test_a_byte_order_mark_does_not_hide_the_first_column(spark, tmp_path):
     (tmp_path / "a.csv").write_text("job_title,location\nKasir,Bogor\n", encoding="utf-8-sig")
     assert read_postings(spark, [f"{tmp_path}/a.csv"]).first().job_title == "Kasir"

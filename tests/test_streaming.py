@@ -7,9 +7,9 @@ from random import Random
 
 import pytest
 
-from lokerlens.schemas import FETCH_LOG_NAMES
+from lokerlens.schemas import FETCH_LOG, FETCH_LOG_NAMES
 from lokerlens.sources.stored import StoredTable
-from lokerlens.streaming import crawls, postings
+from lokerlens.streaming import crawls, postings, runtime
 from lokerlens.streaming.runtime import Pace
 from tests import support
 from tests.brute_force import api_board, card_board
@@ -119,3 +119,23 @@ def test_a_file_that_lands_with_an_old_time_stamp_still_counts(spark, rules, tmp
         cleaned = stream.result()
 
     assert cleaned.count() == 2
+
+
+def test_a_batch_of_one_sighting_touches_the_state_of_one_posting(spark, rules, tmp_path):
+    month = [support.posting(at, job_title=str(at), posted_date="2026-02-01") for at in range(200)]
+    for part, rows in enumerate([month, [{**month[0], "row_id": 200, "salary_range": "Rp 5"}]]):
+        support.write_rows(tmp_path / "raw" / f"{part}.parquet", "raw_postings", rows)
+        stream = postings.track_city_pay(spark, f"{tmp_path}/raw", rules, f"{tmp_path}/output")
+        figures = stream.result()
+
+    (state,) = stream.query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 200)
+    assert figures.collect() == [("Unknown", 200, 1, 5.0)]
+
+
+def test_a_stream_is_dealt_out_anew_only_on_request(spark, tmp_path):
+    def plan(pace):
+        stream = runtime.arriving(spark, str(tmp_path), FETCH_LOG, pace)
+        return stream._jdf.queryExecution().analyzed().toString()
+
+    assert "Repartition" not in plan(Pace()) and "Repartition 7" in plan(Pace(tasks=7))
