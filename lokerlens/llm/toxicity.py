@@ -1,9 +1,10 @@
 """A toxicity classifier that restores disguised words before it judges them.
 
 A few words make a document toxic, however long the rest is. So each distinct word of the restored
-text gets odds from a linear model over its hashed character n-grams, and the document's odds are
-their sum. Training needs only labels for whole documents: it finds out by itself which words explain
-them. No list of words is built in.
+text gets a probability from a linear model over its hashed stems and character n-grams. Their sum
+is the document's *evidence*, the expected number of toxic words, and the score rises with it.
+Training needs only labels for whole documents: it finds out by itself which words explain them. No
+list of words is built in.
 """
 
 from dataclasses import dataclass
@@ -24,19 +25,27 @@ from lokerlens.llm.batches import (
 )
 from lokerlens.llm.deobfuscation import CharacterModel, learn_character_model
 from lokerlens.llm.documents import whole_text
-from lokerlens.llm.training import descend, labelled_sample, prior_logit
+from lokerlens.llm.training import descend, labelled_sample, sigmoid
 from lokerlens.llm.words import ALPHANUMERIC, leading_bytes, mix, span_hashes, split_words
 
 MAX_EXAMPLES = 10_000
 TOXIC_FROM = 0.7
 
 _FEATURE_BITS = 20
-_GRAM_BYTES = 4
+_STEM_BYTES = range(4, 9)
+_GRAM_BYTES = 6
+_WORDS_AT_ONCE = 1 << 16
 _STEPS = 80
 _LEARNING_RATE = 0.3
-_RIDGE = 0.3
-_LARGEST_LOGIT = 30.0
-_ODDS_WITHOUT_WORDS = 1e-3
+_RIDGE = 0.1
+
+# The odds of a document are (evidence / _EVEN_EVIDENCE) ** _STEEPNESS.
+_EVEN_EVIDENCE = 0.7
+_STEEPNESS = 3
+_LEAST_EVIDENCE = 0.05
+
+# Training allows for this share of documents being labelled toxic without any word to blame.
+_LABEL_NOISE = 0.03
 
 
 @dataclass(frozen=True)
@@ -49,12 +58,12 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; close to 0 for one without words."""
-        odds = np.zeros(len(texts))
+        evidence = np.zeros(len(texts))
         for first, last in text_ranges(texts):
             vocabulary, word, document = _distinct_words(self.characters, texts[first:last])
-            word_odds = _word_odds(self.weights, self.bias, *_features(vocabulary))
-            odds[first:last] = np.bincount(document, word_odds[word], last - first)
-        return 1 - 1 / (1 + odds + _ODDS_WITHOUT_WORDS)
+            per_word = _word_probabilities(self.weights, self.bias, *_features(vocabulary))
+            evidence[first:last] = np.bincount(document, per_word[word], last - first)
+        return _document_probabilities(evidence + _LEAST_EVIDENCE)
 
     def score(self) -> Column:
         """The probability that a row's ``text`` is toxic. Null scores as the empty text does."""
@@ -89,22 +98,24 @@ def train_toxicity_model(
 
 def _fit(word_lists: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias with the least cross-entropy of the documents' labels, with a ridge."""
+    weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     document = word_lists.value_parent_indices().to_numpy()
     if not targets[document].any():
-        return np.zeros(1 << _FEATURE_BITS, np.float32), -_LARGEST_LOGIT
+        return weights, -np.inf
     numbered = word_lists.flatten().dictionary_encode()
     word = numbered.indices.to_numpy().astype(np.int64)
-    features, bounds = _features(numbered.dictionary)
-    weights = np.zeros(1 << _FEATURE_BITS, np.float32)
-    bias = np.array([prior_logit(targets) - np.log(len(word) / len(targets))])
+    features, holders = _features(numbered.dictionary)
+    bias = np.array([np.log(0.6 * len(targets) / len(word))])
 
     def gradients() -> list[np.ndarray]:
-        word_odds = _word_odds(weights, bias[0], features, bounds)
-        odds = np.bincount(document, word_odds[word], len(targets)) + _ODDS_WITHOUT_WORDS
-        blame = (odds / (1 + odds) - targets) / odds
-        per_word = word_odds * np.bincount(word, blame[document])
-        per_feature = np.bincount(features, np.repeat(per_word, np.diff(bounds)), len(weights))
-        return [per_feature.astype(np.float32) + _RIDGE * weights, per_word.sum(keepdims=True)]
+        per_word = _word_probabilities(weights, bias[0], features, holders)
+        evidence = np.bincount(document, per_word[word], len(targets)) + _LEAST_EVIDENCE
+        predicted = _document_probabilities(evidence)
+        explained = targets * predicted / (_LABEL_NOISE + (1 - _LABEL_NOISE) * predicted)
+        blame = (predicted - explained) * _STEEPNESS / evidence
+        by_word = per_word * (1 - per_word) * np.bincount(word, blame[document])
+        by_feature = np.bincount(features, by_word[holders], len(weights))
+        return [by_feature.astype(np.float32) + _RIDGE * weights, by_word.sum(keepdims=True)]
 
     descend([weights, bias], gradients, _STEPS, _LEARNING_RATE)
     return weights, float(bias[0])
@@ -122,18 +133,27 @@ def _distinct_words(
 
 
 def _features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's features (itself, then its n-grams between blanks), and the bounds of these."""
-    data, edges = flat_bytes(vocabulary, b" ")
-    data = np.concatenate([np.frombuffer(b" ", np.uint8), data])
-    n_features = 1 + np.maximum(np.diff(edges) + 2 - _GRAM_BYTES, 0)
-    bounds = bounds_of(n_features)
-    hashes = mix(leading_bytes(data, ranges(edges[:-1] - 1, n_features), _GRAM_BYTES))
-    hashes[bounds[:-1]] = span_hashes(data, edges[:-1] + 1, edges[1:])
-    return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64), bounds
-
-
-def _word_odds(
-    weights: np.ndarray, bias: float, features: np.ndarray, bounds: np.ndarray
+    """The hashed features (a word itself, its stems, its n-grams), and the word that holds each."""
+    features, holders = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for first in range(0, len(vocabulary), _WORDS_AT_ONCE):
+        data, edges = flat_bytes(vocabulary[first : first + _WORDS_AT_ONCE])
+        starts, lengths = edges[:-1], np.diff(edges)
+        n_stems = np.clip(lengths - _STEM_BYTES.start + 1, 0, len(_STEM_BYTES))
+        n_grams = np.maximum(lengths - _GRAM_BYTES + 1, 0)
+        stems = leading_bytes(data, np.repeat(starts, n_stems), ranges(_STEM_BYTES.start, n_stems))
+        grams = leading_bytes(data, ranges(starts, n_grams), _GRAM_BYTES)
+        hashes = np.concatenate([span_hashes(data, starts, edges[1:]), mix(~stems), mix(grams)])
+        words = np.concatenate([np.arange(len(starts)), owners(n_stems), owners(n_grams)])
+        features.append((hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
+        holders.append((first + words).astype(np.int32))
+    return np.concatenate(features), np.concatenate(holders)
+
+
+def _word_probabilities(
+    weights: np.ndarray, bias: float, features: np.ndarray, holders: np.ndarray
 ) -> np.ndarray:
-    logits = np.add.reduceat(weights[features], bounds[:-1]).astype(np.float64) + bias
-    return np.exp(np.minimum(logits, _LARGEST_LOGIT))
+    return sigmoid(np.bincount(holders, weights[features]) + bias)
+
+
+def _document_probabilities(evidence: np.ndarray) -> np.ndarray:
+    return sigmoid(_STEEPNESS * np.log(evidence / _EVEN_EVIDENCE))
