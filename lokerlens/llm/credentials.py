@@ -127,7 +127,9 @@ def redact_secrets(
     # ``substring`` walks a text from its start, which would be quadratic in the number of spans.
     def between_spans(characters: Column) -> Column:
         def piece(gap: Column) -> Column:
-            inside = F.transform(F.sequence(gap["start"], gap["end"] - 1), lambda at: characters[at])
+            inside = F.transform(
+                F.sequence(gap["start"], gap["end"] - 1), lambda at: characters[at]
+            )
             return F.when(gap["start"] < gap["end"], F.array_join(inside, "")).otherwise("")
 
         return F.transform("gaps", piece)
@@ -156,7 +158,7 @@ def _scan(docs: DataFrame, patterns: Sequence[PartPattern]) -> DataFrame:
 
 
 def _matches(text: Column, part: PartPattern) -> Column:
-    """The pattern's matches, each with the ``advance`` from the end of the one before to its own."""
+    """The pattern's matches, each with the ``advance`` from the last one's end to its own."""
 
     def described(found: Column, gaps: Column) -> Column:
         return F.transform(

@@ -91,7 +91,8 @@ def find_passages(
     other words among them, and the tightest such stretches count. Words are numbered from 0 and
     ``end_word`` is exclusive. Stretches may overlap. Item ids are returned as strings.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each met by one scan of the index.
+    The benchmark is broadcast in blocks of about ``block_bytes``, each met by one scan of the
+    index.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
@@ -141,7 +142,9 @@ def _search(index: DataFrame, items: pa.Table, window_words: int, slop: int) ->
     shared = index.sparkSession.sparkContext.broadcast(items.to_pydict())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, texts = (pa.array(shared.value[name], pa.string()) for name in ("item_id", "text"))
+        item_ids, texts = (
+            pa.array(shared.value[name], pa.string()) for name in ("item_id", "text")
+        )
         vocabulary, phrases, item_of = _phrases(texts, window_words)
         for batch in batches:
             for row in batch.to_struct_array():
@@ -231,7 +234,9 @@ class _Segment:
             phrase, start = phrase[kept], start[kept]
         return phrase, start
 
-    def _tighten(self, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int) -> tuple:
+    def _tighten(
+        self, terms: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int
+    ) -> tuple:
         """The shortest stretches near these starts that hold the terms in order within the slop."""
         phrase = np.repeat(phrase, slop + 1)
         last = (start[:, None] - np.arange(slop + 1)).ravel() - 1

@@ -1,9 +1,9 @@
 """Restoring disguised words ("1d10t", "i d i o t", "idiiiot") by noisy-channel decoding.
 
 The channel says what each written character may stand for, and at what price: itself, a letter that
-it looks like, or nothing if it spaces out or stretches a word. These options form a lattice. Viterbi
-decoding finds the path with the least sum of channel prices and surprise under a character 4-gram
-model, which is counted over the whole corpus.
+it looks like, or nothing if it spaces out or stretches a word. These options form a lattice.
+Viterbi decoding finds the path with the least sum of channel prices and surprise under a character
+4-gram model, which is counted over the whole corpus.
 
 After three characters without options all paths agree, so the lattice falls into short stretches.
 They are decoded side by side as NumPy arrays, one character of every stretch per step. Prices and
@@ -54,7 +54,7 @@ LOOK_ALIKES = {
     "с": "c",
     "і": "i",
 }
-SPACERS = " .-_*~­​"
+SPACERS = " .-_*~\xad\u200b"
 
 _LOOK_ALIKE_PRICE = 50
 _SPACED_OUT_PRICE = 50
@@ -79,7 +79,7 @@ _COST_BITS = 24
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The ``symbols`` of all code points, and the ``surprise`` of each symbol after three others."""
+    """The ``symbols`` of all code points, and each symbol's ``surprise`` after three others."""
 
     symbols: np.ndarray
     surprise: np.ndarray
@@ -110,7 +110,9 @@ class CharacterModel:
             prices[:, _KEEP + 1 : _DROP] = np.where(others > 0, _LOOK_ALIKE_PRICE, _UNAVAILABLE)
             prices[:, _DROP] = drop_price[at]
             context = _grams([symbols[starts[low:high] - back] for back in range(_CONTEXT, 0, -1)])
-            choice = viterbi(self.surprise, context, lengths[low:high], self.symbols[options], prices)
+            choice = viterbi(
+                self.surprise, context, lengths[low:high], self.symbols[options], prices
+            )
             plain[at] = options[np.arange(len(at)), choice]
             dropped.append(at[choice == _DROP])
         return plain, np.concatenate(dropped)
@@ -146,7 +148,8 @@ def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     def restored(texts: pa.Array) -> pa.Array:
         return model.restore(texts)
 
-    return docs.select(document_id(), F.arrow_udf(restored, "string")(whole_text()).alias("restored"))
+    restore = F.arrow_udf(restored, "string")
+    return docs.select(document_id(), restore(whole_text()).alias("restored"))
 
 
 def viterbi(

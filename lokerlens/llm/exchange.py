@@ -1,9 +1,9 @@
 """A round trip through Spark's shuffle for very many small integer records.
 
 A table of *blocks* has one row per block, with NumPy arrays as binary columns. Each block sends its
-records to buckets, every bucket answers all that it received, and each block gets its answers in the
-order in which it asked. The records of one block for one bucket share a row, and fields take only
-the bytes they need; a row per record would be several times as large.
+records to buckets, every bucket answers all that it received, and each block gets its answers in
+the order in which it asked. The records of one block for one bucket share a row, and fields take
+only the bytes they need; a row per record would be several times as large.
 """
 
 import math
@@ -72,14 +72,17 @@ def ask_buckets(
     """(block, bucket, values): what the buckets answer to the blocks' records.
 
     ``ask`` gives a block's ascending bucket numbers and the records' unsigned 64-bit fields, of
-    which ``widths`` bytes are sent. ``answer`` takes a bucket's fields and gives a value per record.
+    which ``widths`` bytes are sent. ``answer`` takes a bucket's fields and gives a value per
+    record.
     """
     edges = np.cumsum([0, *widths]).tolist()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
             buckets, fields = ask(block)
-            narrow = (f.view(np.uint8).reshape(-1, 8)[:, :width] for f, width in zip(fields, widths))
+            narrow = (
+                f.view(np.uint8).reshape(-1, 8)[:, :width] for f, width in zip(fields, widths)
+            )
             starts = np.flatnonzero(opens_run(buckets))
             yield pa.record_batch(
                 {

@@ -17,7 +17,7 @@ from lokerlens.functions.arrays import let
 from lokerlens.llm.documents import document_id, whole_text
 
 # Thai, Lao, Chinese and Japanese are written without blanks; each of their characters is a unit.
-_UNSPACED = r"฀-໿⺀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u2e80-\u9fff"
 WORDS = rf"[^\x00-\x20{_UNSPACED}]{{1,24}}+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 

@@ -57,7 +57,9 @@ def near_duplicate_groups(
     too, has no shingles and is linked with nothing.
     """
     return _with_leaders(docs, shingle_words, threshold, orders).select(
-        "key.doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id")
+        "key.doc_id",
+        F.col("size").alias("n_shingles"),
+        F.col("leader.doc_id").alias("component_id"),
     )
 
 
@@ -120,7 +122,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float, orders:
 def _viable_sets(
     texts: DataFrame, shingle_words: int, similarity: Fraction, workspace: Workspace
 ) -> tuple[DataFrame, DataFrame]:
-    """(key, size, node) of all rows, and (key, node) of one row for each set that may have a link."""
+    """(key, size, node) of all rows, and (key, node) of one row per set that may have a link."""
     hash_limit = np.uint64(min(int((1 - similarity) * _LOOK_AHEAD * 2**64), 2**64 - 1))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +157,8 @@ def _viable_sets(
         .where(may_link)
         .select("key", "node")
     )
-    rows = workspace.store(
-        look_up(profiles, distinct.select("digest", "node"), ["digest"]).select("key", "size", "node")
-    )
+    numbered = look_up(profiles, distinct.select("digest", "node"), ["digest"])
+    rows = workspace.store(numbered.select("key", "size", "node"))
     workspace.discard(profiles, distinct)
     return rows, viable
 
@@ -274,7 +275,7 @@ def _pairs_with_best_pivot(postings: DataFrame) -> DataFrame:
 
 
 def _meeting_other_groups(postings: DataFrame) -> DataFrame:
-    """Each posting with the best pivot of every other group whose sizes allow a link at its token."""
+    """Each posting with its token's best pivot in every other group whose sizes allow a link."""
     summaries = (
         _pivots(postings)
         .groupBy("token", F.col("other.group").alias("other_group"))
@@ -312,7 +313,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
 
     ends = ("node", "group", "other_node", "other_group")
     candidates = pairs.select("node", "group", "other.node", "other.group").toDF(*ends).distinct()
-    overlaps = F.zip_with("hashed_prefixes", "other_hashed_prefixes", lambda a, b: F.arrays_overlap(a, b))
+    overlaps = F.zip_with("hashed_prefixes", "other_hashed_prefixes", F.arrays_overlap)
     agreed = with_both(candidates, "hashed_prefixes").where(~F.array_contains(overlaps, False))
 
     common = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")

@@ -165,7 +165,7 @@ def _prepared(
 
 
 def _blocks(docs: DataFrame, vocabulary: Sequence[str], prepared: Sequence[dict]) -> DataFrame:
-    """The blocks that hold a word of some prefix, each with its vocabulary words in global order."""
+    """The blocks that hold a prefix word, each with its vocabulary words in global order."""
     prefix_words: dict[int, set[str]] = {}
     for template in prepared:
         prefix_words.setdefault(template["stride"], set()).update(template["prefix"])

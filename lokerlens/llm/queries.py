@@ -64,7 +64,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_report(docs: DataFrame) -> DataFrame:
-    """The places of the pieces of ``docs``; their ids are digested before they would be shuffled."""
+    """The places of the pieces of ``docs``; their ids are digested before the shuffle."""
     vocabulary = tokenizer_file(TOKENIZER)
     pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, PACKING_END_ID).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"

@@ -42,8 +42,8 @@ class Fragments(NamedTuple):
     def records(self, n_buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The bucket, and the anchor, content and least owner, of each fragment asked about."""
         rows = self.distinct.first[self.asked]
-        fields = [self.anchor[rows], self.content[rows], self.distinct.least(self.owner)[self.asked]]
-        return bucket_of(fields[0], n_buckets), fields
+        anchor, owner = self.anchor[rows], self.distinct.least(self.owner)[self.asked]
+        return bucket_of(anchor, n_buckets), [anchor, self.content[rows], owner]
 
     def windows(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts of the windows that are copies, and of those that are contested."""

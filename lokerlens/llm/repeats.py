@@ -51,7 +51,9 @@ _STATE = (
     "block bigint, owners binary, bounds binary, open binary, repeated binary, ranks binary, "
     "n_ranks bigint, top_rank bigint"
 )
-_RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = (
+    "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+)
 
 
 def remove_repeats(
@@ -249,7 +251,10 @@ def _sieved_windows(
 
     widths = [repeat_sieve.ANCHOR_FIELD_BYTES, repeat_sieve.CONTENT_FIELD_BYTES, owner_bytes]
     asked = ask_buckets(
-        blocks, lambda block: fragments(block).records(n_buckets), widths, repeat_sieve.judge_fragments
+        blocks,
+        lambda block: fragments(block).records(n_buckets),
+        widths,
+        repeat_sieve.judge_fragments,
     )
     answers = workspace.store(asked)
     state = workspace.store(apply_answers(blocks, answers, take_verdicts, _STATE))

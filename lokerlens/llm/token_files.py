@@ -65,7 +65,9 @@ class PlaneLayout:
                 frames.append(compressor.compress(packed))
         return frames
 
-    def read(self, file: pa.NativeFile, frame_ends: np.ndarray, start: int, stop: int) -> np.ndarray:
+    def read(
+        self, file: pa.NativeFile, frame_ends: np.ndarray, start: int, stop: int
+    ) -> np.ndarray:
         """The file's ids from ``start`` to before ``stop``, reading only the blocks they lie in."""
         first, last = start // self.block_ids, -(-stop // self.block_ids)
         n_planes = len(self.shifts)

@@ -16,7 +16,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """Word i is ``data[starts[i]:ends[i]]``; text j has words ``bounds[j]`` to ``bounds[j + 1]``."""
+    """Word i is ``data[starts[i]:ends[i]]``; the words of text j start at ``bounds[j]``."""
 
     data: np.ndarray
     starts: np.ndarray

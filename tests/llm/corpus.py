@@ -43,7 +43,7 @@ def odd_rows():
         (9004, prose("repeated", 40)),
         (9004, prose("repeated", 40)),
         (9004, prose("same id", 25)),
-        (9005, "Ünï çödé 漢字かな 🙂🙂 \x00   İK " * 4),
+        (9005, "Ünï çödé 漢字かな 🙂🙂 \x00\xa0\u2028 İK " * 4),
         (-7, "one"),
         (2**62, prose("long", 60_000)),
     ]

@@ -33,11 +33,17 @@ def insult_model(spark):
     return toxicity.train_toxicity_model(corpus.documents(spark, rows), labels)
 
 
-@pytest.mark.parametrize("column, threshold, accuracy", [("quality", 0.5, 0.98), ("toxic", 0.7, 0.95)])
-def test_held_out_labels_are_predicted_and_never_learned(spark, tmp_path, column, threshold, accuracy):
+@pytest.mark.parametrize(
+    "column, threshold, accuracy", [("quality", 0.5, 0.98), ("toxic", 0.7, 0.95)]
+)
+def test_held_out_labels_are_predicted_and_never_learned(
+    spark, tmp_path, column, threshold, accuracy
+):
     rows, labels = corpus.sample_rows() + corpus.odd_rows(), corpus.sample_rows("labels", LABELS)
     truth = {row[0]: row[LABELS.index(column)] for row in labels if is_held_out(row[0])}
-    misleading = [(at, 1 - good, 1 - bad) if at in truth else (at, good, bad) for at, good, bad in labels]
+    misleading = [
+        (at, 1 - good, 1 - bad) if at in truth else (at, good, bad) for at, good, bad in labels
+    ]
     misleading += [(None, 1, 1), (9002, None, None), (9001, 0, 0), (77_777, 0, 1), *misleading[:5]]
 
     found = QUERIES[column](spark, corpus.write_corpus(tmp_path, rows, misleading)).collect()
@@ -46,14 +52,16 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, tmp_path, column
     assert all(row.held_out is is_held_out(row.doc_id) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in found)
     assert len({row.score for row in found if row.doc_id in (9001, 9002, 9003)}) == 1
-    assert fmean(row.predicted == truth[row.doc_id] for row in found if row.doc_id in truth) >= accuracy
+    tested = [row for row in found if row.doc_id in truth]
+    assert fmean(row.predicted == truth[row.doc_id] for row in tested) >= accuracy
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "some words")]])
 def test_without_labels_all_is_good_and_nothing_toxic(spark, tmp_path, rows):
     folder = corpus.write_corpus(tmp_path, rows)
-    assert [row.score for row in queries.quality_scores(spark, folder).collect()] == [0.5] * len(rows)
-    assert [row.predicted for row in queries.toxicity_scores(spark, folder).collect()] == [0] * len(rows)
+    good, toxic = (query(spark, folder).collect() for query in QUERIES.values())
+    assert [row.score for row in good] == [0.5] * len(rows)
+    assert [row.predicted for row in toxic] == [0] * len(rows)
 
 
 def test_a_word_vector_sums_the_index_vectors_of_its_neighbours(spark):
@@ -79,7 +87,9 @@ def test_pooling_covers_a_long_text_to_its_end():
     vectors = np.random.default_rng(1).normal(size=(512, 4)).astype(np.float32)
     own = vectors[word_vectors.token_slots(texts, 512)[0]].astype(float)
     expected = np.append(own.sum(axis=0), (own[1:] * own[:-1]).sum(axis=0)) / len(own)
-    assert word_vectors.pool(texts, vectors) == pytest.approx(np.array([expected, 0 * expected]), abs=1e-5)
+    assert word_vectors.pool(texts, vectors) == pytest.approx(
+        np.array([expected, 0 * expected]), abs=1e-5
+    )
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -101,7 +111,9 @@ def test_viterbi_finds_the_cheapest_path_of_every_stretch():
     surprise, lengths = random.integers(900, size=n_symbols**4), random.integers(1, 7, size=40)
     context = random.integers(n_symbols**3, size=len(lengths))
     symbols = random.integers(3, size=(lengths.sum(), 4))
-    prices = np.where(random.random(symbols.shape) < 0.3, -1, random.integers(700, size=symbols.shape))
+    prices = np.where(
+        random.random(symbols.shape) < 0.3, -1, random.integers(700, size=symbols.shape)
+    )
     prices[:, 0] = 0
 
     def cost(state, cells, options):

@@ -26,7 +26,9 @@ def holds_in_order(words, phrase):
 
 def is_tightest(words, phrase):
     shorter = (words[1:], words[:-1])
-    return holds_in_order(words, phrase) and not any(holds_in_order(part, phrase) for part in shorter)
+    return holds_in_order(words, phrase) and not any(
+        holds_in_order(part, phrase) for part in shorter
+    )
 
 
 def brute_force(rows, benchmark, width, slop=0):
@@ -47,9 +49,13 @@ def brute_force(rows, benchmark, width, slop=0):
 def test_the_report_equals_brute_force(spark, tmp_path):
     tail = " ".join(corpus.prose("long", 60_000).split()[-14:])
     benchmark = corpus.sample_rows("benchmark", ("item_id", "text"))
-    benchmark += [(100, tail), (100, tail), (9, tail.upper()), (101, None), (102, "..."), (None, "One")]
+    benchmark += [
+        (100, tail), (100, tail), (9, tail.upper()), (101, None), (102, "..."), (None, "One")
+    ]
     benchmark += [(103, corpus.prose("repeated", 4)), (104, "ends here and starts there")]
-    rows = corpus.sample_rows() + corpus.odd_rows() + [(8001, "ends here and"), (8002, "starts there")]
+    rows = corpus.sample_rows() + corpus.odd_rows() + [
+        (8001, "ends here and"), (8002, "starts there")
+    ]
 
     expected = [
         (*row, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), row[2] > 0)
@@ -78,7 +84,11 @@ def test_phrase_and_proximity_matches_span_segments_and_query_blocks(spark, tmp_
     corpus.assert_same(found, brute_force(rows, benchmark, 5, slop))
 
 
-@pytest.mark.parametrize("rows, benchmark", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])])
+@pytest.mark.parametrize(
+    "rows, benchmark", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])]
+)
 def test_nothing_is_hit_if_either_side_has_no_words(spark, tmp_path, rows, benchmark):
-    found = queries.benchmark_overlap(spark, corpus.write_corpus(tmp_path, rows, benchmark=benchmark))
+    found = queries.benchmark_overlap(
+        spark, corpus.write_corpus(tmp_path, rows, benchmark=benchmark)
+    )
     assert [row.contaminated for row in found.collect()] == [False] * len(rows)

@@ -46,7 +46,9 @@ def plain_fingerprint(text, k, tuple_size, permutations, bins):
 
 def likeness(spark, *pairs, **settings):
     def compare(left, right):
-        return fingerprints.likeness(*(fingerprints.fingerprint(t, **settings) for t in (left, right)))
+        return fingerprints.likeness(
+            *(fingerprints.fingerprint(t, **settings) for t in (left, right))
+        )
 
     return support.values_of(spark, compare, *pairs, schema="left string, right string")
 
@@ -88,6 +90,8 @@ def test_texts_without_words_or_blanks(spark):
     chinese = "".join(Random(3).choices([chr(code) for code in range(0x4E00, 0x5000)], k=900))
     found = likeness(spark, (None, ""), ("", "word"), ("word", "word"), (chinese, "漢" + chinese))
     assert found[:3] == [1, 0, 1] and found[3] > 0.9
-    by_characters = likeness(spark, ("a" + "acgt" * 9, "acgt" * 9), units=fingerprints.CHARACTERS, k=3)
+    by_characters = likeness(
+        spark, ("a" + "acgt" * 9, "acgt" * 9), units=fingerprints.CHARACTERS, k=3
+    )
     assert 0.8 < by_characters[0] < 1
     assert fingerprints.fingerprint_documents(corpus.documents(spark, [])).collect() == []

@@ -37,7 +37,9 @@ def drifting_copies(n_documents):
         words = list(random.choice(texts))
         for _ in range(random.randint(1, 2)):
             at = random.randrange(len(words))
-            words[at : at + random.randrange(2)] = random.choices(["x", "Y", "z"], k=random.randrange(2))
+            words[at : at + random.randrange(2)] = random.choices(
+                ["x", "Y", "z"], k=random.randrange(2)
+            )
         texts.append(words)
     return list(zip(random.sample(range(n_documents), n_documents), map(" ".join, texts)))
 
@@ -45,7 +47,9 @@ def drifting_copies(n_documents):
 def test_the_report_equals_brute_force(spark, tmp_path):
     words = [f"w{at}" for at in range(23)]
     at_the_threshold = [(8001, " ".join(words)), (8002, "\t".join(words[:20]).upper())]
-    short = [(8003, "one"), (8004, "one two"), (8005, "ONE  two"), (None, corpus.prose("same id", 25))]
+    short = [
+        (8003, "one"), (8004, "one two"), (8005, "ONE  two"), (None, corpus.prose("same id", 25))
+    ]
     rows = corpus.sample_rows()[:500] + corpus.odd_rows() + at_the_threshold + short
 
     expected = list(brute_force(rows, 4, 0.85))

@@ -19,7 +19,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
         8003: f"{fresh[1]} {benchmark[0][1]}",
         8004: f"{fresh[2]} password=madeup123 end",
     }
-    rows = [*sample.items(), *planted.items(), (8000, fresh[0]), (None, fresh[3]), *corpus.odd_rows()]
+    rows = [
+        *sample.items(), *planted.items(), (8000, fresh[0]), (None, fresh[3]), *corpus.odd_rows()
+    ]
     received = {}
 
     def watched(name, stage):
@@ -31,7 +33,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
         return name, run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, corpus.write_corpus(tmp_path, rows, labels, benchmark)).collect()
+    pieces = corpus_pipeline.run(
+        spark, corpus.write_corpus(tmp_path, rows, labels, benchmark)
+    ).collect()
 
     def planted_in(stage):
         return sorted(row.doc_id for row in received[stage] if row.doc_id in planted)
@@ -46,7 +50,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     assert final[8000].text == fresh[0] and None in final
     assert final[8004].text.endswith(" [REDACTED] end")
     assert final[8004].n_chars == len(final[8004].text)
-    assert Counter((piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0) == Counter(
+    assert Counter(
+        (piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0
+    ) == Counter(
         (row.doc_id, len(corpus.library_ids(row.text, 1))) for row in received["packing"]
     )
 

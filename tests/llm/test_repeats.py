@@ -40,16 +40,22 @@ def patchwork(n_documents):
             ]
         )
 
-    return [(random.randrange(-50, 300), "".join(part() for _ in range(5))) for _ in range(n_documents)]
+    return [
+        (random.randrange(-50, 300), "".join(part() for _ in range(5))) for _ in range(n_documents)
+    ]
 
 
 def test_the_report_equals_brute_force(spark, tmp_path):
-    rows = corpus.sample_rows()[:500] + corpus.odd_rows() + [(2**62 + 1, corpus.prose("long", 9_000))]
+    rows = corpus.sample_rows()[:500] + corpus.odd_rows() + [
+        (2**62 + 1, corpus.prose("long", 9_000))
+    ]
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in brute_force(rows, 50)
     ]
-    corpus.assert_same(queries.repeated_passages(spark, corpus.write_corpus(tmp_path, rows)), expected)
+    corpus.assert_same(
+        queries.repeated_passages(spark, corpus.write_corpus(tmp_path, rows)), expected
+    )
 
 
 @pytest.mark.parametrize("window, sieve", [(50, True), (50, False), (13, True), (3, True)])

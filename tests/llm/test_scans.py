@@ -29,7 +29,11 @@ def matched_templates(text, templates, threshold):
 
 
 def license_row(doc_id, text):
-    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    phrases = {
+        "under the mit license": "mit",
+        "apache license version 2": "apache-2",
+        "cc by nc": "cc-by-nc",
+    }
     words = corpus.alphanumeric_words(text)
     places = [
         (at, label)
@@ -42,7 +46,8 @@ def license_row(doc_id, text):
     labels = named | {TEMPLATES[template] for _, template, _ in matches}
     score = 1.0 if places else max((share for *_, share in matches), default=0.0)
     ends = min(starts, default=None), max(starts, default=None)
-    return doc_id, len(words), len(places), *ends, ",".join(sorted(named)), ",".join(sorted(labels)), score
+    joined = (",".join(sorted(names)) for names in (named, labels))
+    return doc_id, len(words), len(places), *ends, *joined, score
 
 
 def test_license_labels_equal_brute_force(spark, tmp_path):
@@ -50,8 +55,11 @@ def test_license_labels_equal_brute_force(spark, tmp_path):
     rows += [
         (8001, "UNDER\nthe_MIT license; cc by cc-by-NC, Apache License (Version 2.0)"),
         (8002, "thunder the mit license, apache license version 20, under the mİt license"),
-        (8003, "Permission is granted, free of charge,\nto any person obtaining a copy of this "
-               "software and the associated documentation files."),
+        (
+            8003,
+            "Permission is granted, free of charge,\nto any person obtaining a copy of this "
+            "software and the associated documentation files.",
+        ),
         (8004, corpus.prose("long", 20_000) + " All Rights Reserved under the MIT license"),
     ]
     expected = [license_row(*row) for row in rows]
@@ -75,13 +83,20 @@ def test_the_filters_lose_no_block(spark, threshold):
 
     found = licenses.matching_blocks(corpus.documents(spark, rows), templates, threshold)
 
-    expected = [(at, *match) for at, text in rows for match in matched_templates(text, templates, threshold)]
-    corpus.assert_same(found.select("key.doc_id", "first_word", "template", "containment"), expected)
+    expected = [
+        (at, *match) for at, text in rows for match in matched_templates(text, templates, threshold)
+    ]
+    corpus.assert_same(
+        found.select("key.doc_id", "first_word", "template", "containment"), expected
+    )
 
 
 def secret_row(doc_id, text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = {
+        "assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
+    }
     spans = sorted(
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(kinds.items())
@@ -93,7 +108,9 @@ def secret_row(doc_id, text):
 
 
 def test_telling_secrets_equal_brute_force(spark, tmp_path):
-    parts = ["TOKEN", "secret", "Api_Key", "passwd", ":", "=", " = ", '"', "'", " ", "\n\n", "🙂", "é"]
+    parts = [
+        "TOKEN", "secret", "Api_Key", "passwd", ":", "=", " = ", '"', "'", " ", "\n\n", "🙂", "é"
+    ]
     parts += ["abcde", "f", "0123456789ab", "0123456789abcdef01234567", "AKIA", ACCESS_ID, "user=x"]
     random = Random(5)
     rows = [(-at, "".join(random.choices(parts, k=25))) for at in range(10, 600)]
@@ -114,7 +131,9 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
         f"{ACCESS_ID}{' ' * 200}{SECRET_KEY}": [(0, "access", 20), (220, "key", 258)],
         f"{ACCESS_ID}{' ' * 201}{SECRET_KEY}": [(0, "access", 20)],
         "user=ann host=db.example": [],
-        "user=ann\npwd=k9 host=db.example": [(0, "user", 8), (9, "passcode", 15), (16, "endpoint", 31)],
+        "user=ann\npwd=k9 host=db.example": [
+            (0, "user", 8), (9, "passcode", 15), (16, "endpoint", 31)
+        ],
         f"https://api.example/{SECRET_KEY}": [],
         "login: bob password=madeup1": [(0, "user", 10), (11, "assign", 27)],
     }
@@ -135,7 +154,9 @@ def test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
     redacted = credentials.redact_secrets(docs, placeholder="#")
 
     assert redacted.columns == docs.columns
-    corpus.assert_same(redacted.select("text", "gaps"), [(text, "other") for text in texts.values()] * 2)
+    corpus.assert_same(
+        redacted.select("text", "gaps"), [(text, "other") for text in texts.values()] * 2
+    )
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

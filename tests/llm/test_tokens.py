@@ -22,7 +22,7 @@ def crc(ids):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(spark, name):
-    parts = [*" \n\t\r\x0b\x1c\x85  　﻿", "  ", "\n\n", "a", "Word", "7", "é", "漢"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\ufeff", "  ", "\n\n", "a", "Word", "7", "é", "漢"]
     parts += ["🙂", "'", "'s", "'ll", ".", "!?", "<|endoftext|>", "<|", "\x00", "“"]
     random = Random(1)
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(5_000)]
