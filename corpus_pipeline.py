@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables ``labels`` and
-``benchmark``. All but the last return the columns they were given, whatever these are. A null text
-counts as empty, a null id is an id like any other, and an empty table stays empty.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder with the tables ``labels``
+and ``benchmark``. All but the last return the columns they were given, whatever these are. A null
+text counts as empty, a null id is an id like any other, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
