@@ -89,8 +89,8 @@ def monthly_pay_index(cleaned: DataFrame, cities: Ladder) -> DataFrame:
 
     Each month is compared with the one before it within every city, seniority and education that
     has salaries in both, weighted by how sure that comparison is. The steps are chained, and the
-    average posting is 100. More senior postings in a month raise the mean but not the index. A month
-    that has nothing to compare keeps the level of the one before.
+    average posting is 100. More senior postings in a month raise the mean but not the index. A
+    month that has nothing to compare keeps the level of the one before.
     """
     n, salaried, mean = F.col("n"), F.col("salaried"), F.col("mean_log_pay")
     calendar = Window.orderBy("month_start")
@@ -119,7 +119,10 @@ def monthly_pay_index(cleaned: DataFrame, cities: Ladder) -> DataFrame:
         )
         .withColumn("level", F.sum("step").over(calendar))
         .select(
-            "month_start", salaried, "typical_salary", (100 * F.exp(level - base)).alias("pay_index")
+            "month_start",
+            salaried,
+            "typical_salary",
+            (100 * F.exp(level - base)).alias("pay_index"),
         )
     )
 

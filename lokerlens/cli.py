@@ -1,7 +1,7 @@
 """The command line: one command per job, whose options are the job's parameters.
 
-A job's report is printed as JSON, with the ``folders`` in which other tools find the current files of
-each table it keeps. The exit status is 1 if the job failed or found nothing to write.
+A job's report is printed as JSON, with the ``folders`` in which other tools find the current files
+of each table it keeps. The exit status is 1 if the job failed or found nothing to write.
 """
 
 import argparse

@@ -1,8 +1,9 @@
 """HTML in a column: picking elements, attributes and scripts, and turning markup into text.
 
-All of it runs in the JVM, except for values with rare entities and for unusual links: only those are
-sent to the Python standard library. Entities and links therefore cannot be handled inside an array
-lambda, and elements must be picked in an earlier step (``with_computed``) before they are passed on.
+All of it runs in the JVM, except for values with rare entities and for unusual links: only those
+are sent to the Python standard library. Entities and links therefore cannot be handled inside an
+array lambda, and elements must be picked in an earlier step (``with_computed``) before they are
+passed on.
 """
 
 import html

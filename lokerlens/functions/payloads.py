@@ -126,7 +126,8 @@ def objects_with_members(documents: Column, names: Collection[str], wrapper: str
         return found
 
     may_match = rf'"{text.any_phrase(sorted(wanted))}"|\\u00[2-7]'
-    return find_objects(F.transform(documents, lambda d: F.when(d.rlike(may_match), d).otherwise("0")))
+    hopeful = F.transform(documents, lambda one: F.when(one.rlike(may_match), one).otherwise("0"))
+    return find_objects(hopeful)
 
 
 def value_paths(document: Column) -> Column:
@@ -152,7 +153,9 @@ def value_paths(document: Column) -> Column:
     def shape(child: Column) -> Column:
         schema = F.coalesce(F.schema_of_variant(child["value"]), F.lit("VOID"))
         kind = arrays.translated(F.substring_index(schema, "<", 1), _TYPE_NAMES)
-        return F.struct(child["path"].alias("path"), F.coalesce(kind, F.lit("number")).alias("json_type"))
+        return F.struct(
+            child["path"].alias("path"), F.coalesce(kind, F.lit("number")).alias("json_type")
+        )
 
     def descend(walk: Column, _: Column) -> Column:
         def reached(level: Column) -> Column:

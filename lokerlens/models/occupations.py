@@ -116,6 +116,8 @@ def _links(profiles: DataFrame) -> DataFrame:
 def _with_occupation(jobs: DataFrame, links: DataFrame) -> DataFrame:
     """Name each group of linked jobs after its most frequent one."""
     groups = connected_components(links, "job_key", "other").toDF("job_key", "group")
-    grouped = jobs.join(groups, "job_key", "left").withColumn("group", F.coalesce("group", "job_key"))
+    grouped = jobs.join(groups, "job_key", "left").withColumn(
+        "group", F.coalesce("group", "job_key")
+    )
     name = F.min_by("canonical_title", _precedence()).alias("occupation")
     return look_up(grouped, grouped.groupBy("group").agg(name), ["group"]).drop("group")

@@ -120,7 +120,8 @@ def _loans(terms: DataFrame, profiles: DataFrame) -> DataFrame:
             F.sequence(F.lit(1), F.length(spelling) + 1),
             lambda at: F.overlay(spelling, F.lit(""), at, F.lit(1)),
         )
-        return F.array_distinct(F.array_append(shortened, F.regexp_replace(spelling, "[aeiou]+", "*")))
+        consonants = F.regexp_replace(spelling, "[aeiou]+", "*")
+        return F.array_distinct(F.array_append(shortened, consonants))
 
     keyed = terms.withColumn("key", F.explode(arrays.let(respelled("term"), keys)))
     pairs = (
@@ -129,7 +130,9 @@ def _loans(terms: DataFrame, profiles: DataFrame) -> DataFrame:
         .select("term", "synonym")
         .distinct()
     )
-    met = look_up(look_up(profiles, pairs, ["term"]), _as_synonyms(profiles), ["synonym", "context"])
+    met = look_up(
+        look_up(profiles, pairs, ["term"]), _as_synonyms(profiles), ["synonym", "context"]
+    )
     spelling, same_jobs = _spelling_similarity(), F.col("job_overlap") >= MIN_JOB_OVERLAP
     return (
         _similarities(met)
@@ -144,8 +147,8 @@ def _translations(profiles: DataFrame, listed_words: list[str]) -> DataFrame:
     one_is_native = F.col("term").rlike(_NATIVE_NOUN) != F.col("synonym").rlike(_NATIVE_NOUN)
 
     def closest(asking: DataFrame) -> DataFrame:
-        compared = _similarities(look_up(_as_synonyms(words), asking, ["context"]).where(one_is_native))
-        alike = compared.where(
+        met = look_up(_as_synonyms(words), asking, ["context"]).where(one_is_native)
+        alike = _similarities(met).where(
             (F.col("job_overlap") >= MIN_JOB_OVERLAP)
             & (F.col("usage_similarity") >= MIN_USAGE_SIMILARITY)
         )
@@ -164,7 +167,9 @@ def _translations(profiles: DataFrame, listed_words: list[str]) -> DataFrame:
 
 
 def _as_synonyms(profiles: DataFrame) -> DataFrame:
-    return profiles.selectExpr("term AS synonym", "context", "share AS its_share", "lean AS its_lean")
+    return profiles.selectExpr(
+        "term AS synonym", "context", "share AS its_share", "lean AS its_lean"
+    )
 
 
 def _similarities(met: DataFrame) -> DataFrame:
@@ -185,7 +190,9 @@ def _mentions(postings: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("term", F.array_join(F.slice(words, start + 1, length), " "))
     )
     longest_first = Window.partitionBy("row_id", "entry").orderBy(start, length.desc())
-    covered_to = F.max(start + length).over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    covered_to = F.max(start + length).over(
+        longest_first.rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
         look_up(phrases, terms, ["term"], "left_semi")
         .repartition("row_id")

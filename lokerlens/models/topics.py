@@ -99,7 +99,9 @@ def _described(allocation: LDAModel, vocabulary: DataFrame) -> DataFrame:
         F.col("topic").alias("topic_id"),
         F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight"),
     )
-    names = vocabulary.groupBy("slot").agg(F.max(F.struct("postings", "word"))["word"].alias("word"))
+    names = vocabulary.groupBy("slot").agg(
+        F.max(F.struct("postings", "word"))["word"].alias("word")
+    )
     heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
     return (
         leading.join(names, "slot")

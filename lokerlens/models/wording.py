@@ -38,7 +38,8 @@ def telling_words(postings: DataFrame, text: Column) -> DataFrame:
     score = F.log1p("concentration")
 
     def mean_score(where: Column) -> Column:
-        return F.sum(F.when(where, score * F.col("postings"))) / F.sum(F.when(where, F.col("postings")))
+        weight = F.when(where, F.col("postings"))
+        return F.sum(score * weight) / F.sum(weight)
 
     # Stock words and telling words are two crowds; the cut moves to the middle between them.
     cut = scored.agg(mean_score(score.isNotNull())).first()[0] or 0.0
@@ -48,7 +49,7 @@ def telling_words(postings: DataFrame, text: Column) -> DataFrame:
 
 
 def _concentrations(used: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per word, how many times likelier than by chance two of its uses have one keyword beside them.
+    """Per word, how many times likelier than by chance two of its uses stand beside one keyword.
 
     Entries are numbered by hash, so the next one is a random other entry of the posting.
     """

@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine for every row of a table, by neighbour descent.
 
-Rows are first sorted by a few seeded random-hyperplane codes and compared within short tiles of each
-order. Then every row introduces its neighbours to each other, again and again, until hardly any
-finds a better one. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for
-Generic Similarity Measures" (2011).
+Rows are first sorted by a few seeded random-hyperplane codes and compared within short tiles of
+each order. Then every row introduces its neighbours to each other, again and again, until hardly
+any finds a better one. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction
+for Generic Similarity Measures" (2011).
 
 A pass costs a fixed number of comparisons per row, at any size and however crowded a region is.
 Nothing is sampled, collected or broadcast. Similarities are exact.

@@ -9,7 +9,8 @@ SELECT
     CASE WHEN experience_level LIKE '<%' THEN 0
         ELSE try_cast(regexp_extract(experience_level, '[0-9]+') AS INT) // CASE regexp_extract(
             lower(experience_level),
-            '(?s)[0-9](?:.*?[^a-z])??(tahun|thn|year|yr|bulan|bln|month|minggu|week|hari|day)s?\b', 1
+            '(?s)[0-9](?:.*?[^a-z])??(tahun|thn|year|yr|bulan|bln|month|minggu|week|hari|day)s?\b',
+            1
         )
             WHEN 'bulan' THEN 12 WHEN 'bln' THEN 12 WHEN 'month' THEN 12
             WHEN 'minggu' THEN 52 WHEN 'week' THEN 52

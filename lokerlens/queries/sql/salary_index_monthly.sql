@@ -11,16 +11,19 @@ WITH paid AS (
 ), steps AS (
     SELECT
         later.month_no,
-        weighted_avg(ln(later.pay / earlier.pay), later.n * earlier.n / (later.n + earlier.n)) AS step
+        weighted_avg(ln(later.pay / earlier.pay), later.n * earlier.n / (later.n + earlier.n))
+            AS step
     FROM cells AS later
-    JOIN cells AS earlier ON later.stratum = earlier.stratum AND later.month_no = earlier.month_no + 1
+    JOIN cells AS earlier
+        ON later.stratum = earlier.stratum AND later.month_no = earlier.month_no + 1
     GROUP BY ALL
 ), levels AS (
     SELECT
         month_start,
         count(*) AS salaried,
         geomean(salary) AS typical_salary,
-        (SELECT coalesce(sum(step), 0) FROM steps WHERE steps.month_no <= paid.month_no) AS log_level
+        (SELECT coalesce(sum(step), 0) FROM steps WHERE steps.month_no <= paid.month_no)
+            AS log_level
     FROM paid
     GROUP BY month_start, month_no
 )

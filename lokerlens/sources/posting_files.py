@@ -19,7 +19,7 @@ from lokerlens.errors import JobError, MissingInput
 from lokerlens.sources import filesystem, formats
 from lokerlens.sources.stored import StoredTable
 
-_BEFORE_JSON = "﻿ \t\r\n".encode()
+_BEFORE_JSON = "\ufeff \t\r\n".encode()
 
 
 def read_posting_source(spark: SparkSession, path: str) -> DataFrame:
@@ -49,8 +49,8 @@ def unite_postings(sources: Sequence[DataFrame]) -> DataFrame:
     """Unite sources by column name under the declared schema of raw postings.
 
     Absent columns are null and unknown ones are dropped. If each of n sources brings a ``row_id``,
-    the one at position i gets ``row_id * n + i``: unique, in the old order, and the same on a rerun.
-    Otherwise rows are numbered in the order in which they are read.
+    the one at position i gets ``row_id * n + i``: unique, in the old order, and the same on a
+    rerun. Otherwise rows are numbered in the order in which they are read.
     """
 
     def declared(position: int, source: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def read_postings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _read_json(spark: SparkSession, path: str) -> DataFrame:
-    """Files that open with '[' are read whole and the others by line, which lets Spark split them."""
+    """Files that open with '[' are read whole; the others by line, so Spark can split them."""
     by_form = defaultdict(list)
     for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
         by_form[filesystem.first_byte(spark, file, skipping=_BEFORE_JSON) == b"["].append(file)

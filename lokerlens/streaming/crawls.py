@@ -145,7 +145,7 @@ def watch_crawl_health(
 
 
 def _pair_again(known: dict | None, arrived: list[dict]) -> tuple[dict, list[dict]]:
-    """One link's cards and details with those that ``arrived``, and the cards whose pair changed."""
+    """A link's state with the rows that ``arrived``, and the cards whose detail changed."""
     known = known or {"cards": {}, "details": {}}
     for row in arrived:
         if "card_no" in row:
@@ -174,7 +174,7 @@ def _cards(listings: DataFrame, base_url: str) -> DataFrame:
 
 
 def _detail_pages(details: DataFrame) -> DataFrame:
-    """A detail is filed under its own hour and under the one before, whose cards may wait for it."""
+    """A detail is filed under its own hour and the one before, whose cards may wait for it."""
     hour = F.floor(F.col("at") / _WAIT_MICROS)
     return (
         details.where(F.col("url") != "")

@@ -74,7 +74,9 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return combine_locally(stream, key).dropDuplicates(list(key))
 
 
-def combine_locally(stream: DataFrame, key: Sequence[str], highest: Sequence[str] = ()) -> DataFrame:
+def combine_locally(
+    stream: DataFrame, key: Sequence[str], highest: Sequence[str] = ()
+) -> DataFrame:
     """Keep one row per ``key`` in each Arrow batch: the first, or the ``highest`` in some columns.
 
     Stateful operators do not combine rows before their shuffle, so without this all rows of a hot
@@ -100,8 +102,9 @@ def keyed_updates(
 ) -> DataFrame:
     """Fold each key's arriving rows into its state; a micro-batch touches only the keys it brings.
 
-    ``update(state, rows)`` gives the new state and the rows of ``schema`` to emit. A new key has the
-    state None. Rows and states travel as JSON, which keeps nulls and 64-bit integers as they are.
+    ``update(state, rows)`` gives the new state and the rows of ``schema`` to emit. A new key has
+    the state None. Rows and states travel as JSON, which keeps nulls and 64-bit integers as they
+    are.
     """
 
     def fold(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -42,12 +42,19 @@ def rare_trade(tmp_path_factory):
     """Fourteen postings of one trade, in texts with bars, among 20,000 of two others."""
     random, rows = Random(2), []
     for row_id, (titles, wanted) in enumerate(list(TRADES.items())[:2] * 10_000):
-        fields = {"job_title": titles[0], "job_requirements": ", ".join([*random.sample(wanted, 3), "jujur"])}
+        fields = {
+            "job_title": titles[0],
+            "job_requirements": ", ".join([*random.sample(wanted, 3), "jujur"]),
+        }
         rows.append(support.posting(row_id, company_name=f"PT {row_id}", **fields))
     for at in range(14):
         skill, title = ["ilustrasi", "illustration"][at % 2], ["Komikus", "Pelukis"][at > 7]
         entries = f"{skill} | sketsa | komik | Mau bekerja di studio kami"
-        rows.append(support.posting(-1 - at, company_name=str(at), job_title=title, job_requirements=entries))
+        rows.append(
+            support.posting(
+                -1 - at, company_name=str(at), job_title=title, job_requirements=entries
+            )
+        )
     return support.write_tables(tmp_path_factory.mktemp("rare"), raw_postings=rows)
 
 
@@ -181,10 +188,14 @@ def test_a_rare_trade_keeps_its_synonyms_and_its_occupation(spark, rare_trade):
 def test_a_trait_counts_however_many_are_more_common(spark, tmp_path):
     common = " ".join(f"word{at}" for at in range(700))
     rows = [
-        support.posting(at, company_name=str(at), job_requirements=f"{common} {extra}", salary_range=pay)
+        support.posting(
+            at, company_name=str(at), job_requirements=f"{common} {extra}", salary_range=pay
+        )
         for at, (extra, pay) in enumerate([("cobol", "20.000.000"), ("", "4.000.000")] * 100)
     ]
-    estimates = modelling.salary_estimate_model(spark, support.write_tables(tmp_path, raw_postings=rows))
+    estimates = modelling.salary_estimate_model(
+        spark, support.write_tables(tmp_path, raw_postings=rows)
+    )
     assert all(row.estimate == pytest.approx(row.salary, rel=0.15) for row in estimates.collect())
 
 

@@ -139,7 +139,9 @@ def test_json_lines_and_arrays_are_told_apart_by_content(spark, tmp_path):
     exported = spark.range(300, numPartitions=2).selectExpr("concat('Kasir ', id) AS job_title")
     publish(exported, f"{tmp_path}/an export", "json")
     (folder,) = StoredTable(spark, f"{tmp_path}/an export").folders()
-    Path(folder, "array.json").write_text('\ufeff\n [{"job_title": "Koki"},\n {"job_title": "Kurir"}]')
+    Path(folder, "array.json").write_text(
+        '\ufeff\n [{"job_title": "Koki"},\n {"job_title": "Kurir"}]'
+    )
 
     titles = [row.job_title for row in read_postings(spark, [f"{folder}/*.json"]).collect()]
 

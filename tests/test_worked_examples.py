@@ -27,14 +27,19 @@ MARKET = [
 
 @pytest.fixture(scope="module")
 def market(spark, tmp_path_factory):
-    rows = [support.posting(at, job_title="Kasir", **dict(zip(FIELDS, row))) for at, row in enumerate(MARKET)]
+    rows = [
+        support.posting(at, job_title="Kasir", **dict(zip(FIELDS, row)))
+        for at, row in enumerate(MARKET)
+    ]
     folder = support.write_tables(tmp_path_factory.mktemp("market"), raw_postings=rows)
     return lambda name: all_queries()[name](spark, folder)
 
 
 @pytest.fixture
 def query(spark, tmp_path):
-    return lambda name, **tables: all_queries()[name](spark, support.write_tables(tmp_path, **tables))
+    return lambda name, **tables: all_queries()[name](
+        spark, support.write_tables(tmp_path, **tables)
+    )
 
 
 def page_state(text):
@@ -100,7 +105,9 @@ def test_the_pay_index_follows_a_uniform_rise_under_a_shifting_mix(query):
     ]
     offers = [cell for *cell, count in cells for _ in range(count)]
     rows = [
-        support.posting(at, job_title=str(at), posted_date=day, experience_level=years, salary_range=str(pay))
+        support.posting(
+            at, job_title=str(at), posted_date=day, experience_level=years, salary_range=str(pay)
+        )
         for at, (day, years, pay) in enumerate(offers)
     ]
     found = query("salary_index_monthly", raw_postings=rows).select("month_start", "pay_index")
@@ -114,10 +121,12 @@ def test_entities_are_decoded_once_and_junk_does_not_stop_the_job(query):
     expected = {
         "a &amp;lt; b &amp; c & d&nbsp;&#39;": "a &lt; b & c & d\xa0'",
         "caf&eacute; &amp;lt; &#00000000065;": "café &lt; A",
-        f"<p>x&#{'9' * 5_000};y</p>": "x�y",
+        f"<p>x&#{'9' * 5_000};y</p>": "x\ufffdy",
     }
     pages = [{"page_id": at, "html": html} for at, html in enumerate(expected)]
-    assert sorted(query("html_to_text", pages=pages).collect()) == list(enumerate(expected.values()))
+    assert sorted(
+        query("html_to_text", pages=pages).collect()
+    ) == list(enumerate(expected.values()))
 
 
 def test_jobs_are_found_beside_huge_numbers_and_under_escaped_names(query):
@@ -136,7 +145,9 @@ def test_a_target_is_filled_from_any_address_of_the_sitemap(spark, tmp_path):
         support.write_tables(
             tmp_path,
             sitemap_files=[support.fetch(1, "".join(f"<loc>{url}</loc>" for url in urls))],
-            public_pages=[support.fetch(at, page_state(json.dumps(jobs[at])), urls[at]) for at in range(12)],
+            public_pages=[
+                support.fetch(at, page_state(json.dumps(jobs[at])), urls[at]) for at in range(12)
+            ],
         ),
     )
     addresses = public_pages.job_urls(inputs.log("sitemap_files"))
@@ -170,7 +181,8 @@ def test_a_card_and_its_latest_detail_become_a_posting(query):
         <h3 class="base-search-card__title">Barista</h3>
         <h4 class="base-search-card__subtitle">Kopi &amp; Co</h4>
         <span class="job-search-card__location">Depok</span><time>2 days ago</time></div>"""
-    detail = """<div class="show-more-less-html__markup"><p>Responsibilities</p><li>Brew coffee.</li>
+    detail = """<div class="show-more-less-html__markup">
+        <p>Responsibilities</p><li>Brew coffee.</li>
         <p>Requirements</p><li>Lulusan SMK.</li></div>
         <li class="description__job-criteria-item"><h3>Employment type</h3>
         <span class="description__job-criteria-text">Part-time</span></li>"""
