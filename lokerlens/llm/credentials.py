@@ -5,7 +5,8 @@ or a random-looking string, are everywhere in clean text. Such a weak candidate
 when a part with a complementary role stands near it in the same scope, which an interval join
 finds out. A scope is a paragraph: blank lines end it.
 
-Positions count code points from 0, and ends are exclusive. Results never hold a secret's value.
+A span covers a value without the name that it is assigned to. Positions count code points from 0,
+and ends are exclusive. Results never hold the values themselves.
 """
 
 from collections.abc import Sequence
@@ -25,53 +26,66 @@ PLACEHOLDER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class PartPattern:
-    """A kind of part: the leftmost non-overlapping matches of ``pattern`` that pass ``check``."""
+    """A kind of part: a ``value`` behind a ``lead``, both patterns without capturing groups.
+
+    Matches are leftmost and do not overlap; those whose value lacks ``check`` are then dropped.
+    """
 
     kind: str
     role: str
-    pattern: str
+    value: str
+    lead: str = ""
     check: str = ""
     is_weak: bool = False
 
+    @property
+    def pattern(self) -> str:
+        """The whole pattern, with the value as group 1."""
+        return f"(?i:{self.lead})({self.value})"
+
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = r"[A-Za-z0-9+/_.=-]"
-_ADDRESS = r"""[^\s"'<>,;]"""
+_TOKEN = r"[A-Za-z0-9+/_.=-]"
+_UNQUOTED = r"""[^\s"'<>,;]"""
+_SERVICE = r"https?://api\.|(?:postgres(?:ql)?|mysql|mongodb|redis|amqps?|s?ftp|ssh|s3)://"
 
 PATTERNS = (
     PartPattern(
         "assign",
         "secret",
-        rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
-        check=rf"^[A-Za-z_]+{_ASSIGNED}{_VALUE}{{6}}",
+        f"{_TOKEN}+",
+        lead=f"(?:password|passwd|secret|token|api_?key){_ASSIGNED}",
+        check=".{6}",
     ),
-    PartPattern("access", "identifier", r"AKIA[A-Z0-9]{16,}"),
-    PartPattern("hex", "secret", r"[0-9a-f]{24,}"),
+    PartPattern("access", "identifier", "AKIA[A-Z0-9]{16,}"),
+    PartPattern("hex", "secret", "[0-9a-f]{24,}"),
     PartPattern(
         "key",
         "secret",
-        r"[A-Za-z0-9+/_-]{20,}={0,2}",
-        check=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
+        "[A-Za-z0-9+/_-]{20,}={0,2}",
+        check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         is_weak=True,
     ),
     PartPattern(
         "passcode",
         "secret",
-        rf"(?i)p(?<![a-z]p)(?:assword|asswd|assphrase|ass|wd|in){_ASSIGNED}{_ADDRESS}+",
-        check=rf"(?i)^(?!(?:password|passwd){_ASSIGNED}{_VALUE}{{6,}}$)",
+        f"{_UNQUOTED}+",
+        lead=f"(?=p)(?<![a-z])(?:(?:passphrase|pass|pwd|pin){_ASSIGNED}"
+        f"|(?:password|passwd){_ASSIGNED}(?!{_TOKEN}{{6,}}+(?!{_UNQUOTED})))",
         is_weak=True,
     ),
     PartPattern(
         "user",
         "identifier",
-        rf"(?i)(?:user(?:_?name|_?id)?|login|client_?id|account_?id){_ASSIGNED}{_ADDRESS}+",
+        f"{_UNQUOTED}+",
+        lead=f"(?:user(?:_?name|_?id)?|login|client_?id|account_?id){_ASSIGNED}",
         is_weak=True,
     ),
     PartPattern(
         "endpoint",
         "endpoint",
-        rf"(?i)(?<![a-z])(?:(?:host|endpoint|server){_ASSIGNED}|https?://api\."
-        rf"|(?:postgres(?:ql)?|mysql|mongodb|redis|amqps?|s?ftp|ssh|s3)://){_ADDRESS}+",
+        f"{_UNQUOTED}+",
+        lead=f"(?<![a-z])(?:(?:host|endpoint|server){_ASSIGNED}|(?={_SERVICE}))",
         is_weak=True,
     ),
 )
@@ -160,6 +174,9 @@ def _scan(docs: DataFrame, patterns: Sequence[PartPattern]) -> DataFrame:
 def _matches(text: Column, part: PartPattern) -> Column:
     """The pattern's matches, each with the ``advance`` from the last one's end to its own."""
 
+    def value(match: Column) -> Column:
+        return F.regexp_extract(match, part.pattern, 1)
+
     def described(found: Column, gaps: Column) -> Column:
         return F.transform(
             found,
@@ -169,8 +186,8 @@ def _matches(text: Column, part: PartPattern) -> Column:
                 F.lit(part.is_weak).alias("is_weak"),
                 at.alias("ordinal"),
                 (F.length(gaps[at]) + F.length(match)).alias("advance"),
-                F.length(match).alias("length"),
-                match.rlike(part.check).alias("passes"),
+                F.length(value(match)).alias("length"),
+                value(match).rlike(part.check).alias("passes"),
             ),
         )
 

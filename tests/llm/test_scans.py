@@ -98,7 +98,7 @@ def secret_row(doc_id, text):
         "assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
     }
     spans = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, (pattern, group, least)) in enumerate(kinds.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -132,10 +132,11 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
         f"{ACCESS_ID}{' ' * 201}{SECRET_KEY}": [(0, "access", 20)],
         "user=ann host=db.example": [],
         "user=ann\npwd=k9 host=db.example": [
-            (0, "user", 8), (9, "passcode", 15), (16, "endpoint", 31)
+            (5, "user", 8), (13, "passcode", 15), (21, "endpoint", 31)
         ],
         f"https://api.example/{SECRET_KEY}": [],
-        "login: bob password=madeup1": [(0, "user", 10), (11, "assign", 27)],
+        "login: bob password=madeup1": [(7, "user", 10), (20, "assign", 27)],
+        "redis://db.example passwd: a!b": [(0, "endpoint", 18), (27, "passcode", 30)],
     }
     found = credentials.find_secrets(corpus.documents(spark, list(enumerate(expected))))
     corpus.assert_same(found, enumerate(expected.values()))
@@ -143,7 +144,7 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
 
 def test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
     texts = {
-        f'é token = "{"0a" * 20}" 🙂 {ACCESS_ID}': 'é #" 🙂 #',
+        f'é token = "{"0a" * 20}" 🙂 {ACCESS_ID}': 'é token = "#" 🙂 #',
         f"{ACCESS_ID} and {SECRET_KEY}.": "# and #.",
         "user=ann wrote this": "user=ann wrote this",
         "": "",
