@@ -36,6 +36,14 @@ class Distinct:
         run[order] = np.cumsum(opens) - 1
         return cls(order[opens], run)
 
+    @classmethod
+    def by_hash(cls, hashes: np.ndarray, *columns: np.ndarray) -> "Distinct":
+        """The runs in ascending order of the rows' ``hashes``, the same on every machine."""
+        runs = cls.along(np.argsort(hashes), *columns)
+        if opens_run(hashes[runs.first]).all():
+            return runs
+        return cls.along(np.lexsort((*columns, hashes)), *columns)
+
     def least(self, values: np.ndarray) -> np.ndarray:
         """The least value of each run."""
         least = values[self.first]

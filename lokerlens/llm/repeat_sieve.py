@@ -86,7 +86,7 @@ def cut_fragments(
     owner = np.repeat(owners, np.diff(np.searchsorted(start, bounds)))
 
     together = anchor >> np.uint64(24) << np.uint64(24) | content >> np.uint64(40)
-    distinct = Distinct.along(np.argsort(together), anchor, content)
+    distinct = Distinct.by_hash(together, anchor, content)
     anchors = anchor[distinct.first]
     asked = np.ones(len(anchors), bool)
     asked[_ASKED_PER_ANCHOR:] = anchors[_ASKED_PER_ANCHOR:] != anchors[:-_ASKED_PER_ANCHOR]
@@ -95,8 +95,8 @@ def cut_fragments(
 
 def judge_fragments(anchor: np.ndarray, content: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """A bucket's verdict on each of its records."""
-    order = np.argsort(anchor << np.uint64(32) | content >> np.uint64(32))
-    fragments = Distinct.along(order, anchor, content)
+    together = anchor << np.uint64(32) | content >> np.uint64(32)
+    fragments = Distinct.by_hash(together, anchor, content)
     anchors = Distinct.along(np.arange(len(fragments.first)), anchor[fragments.first])
     verdicts = np.where(anchors.is_repeated(), _CONTESTED, _ALONE).astype(np.uint8)[fragments.run]
     verdicts[owner > fragments.least(owner)[fragments.run]] = _COPY

@@ -135,7 +135,7 @@ class _Pairs:
             ranks[_spread(is_ranked, (0, step.offset))] = np.frombuffer(block["ranks"], np.uint64)
             left, right = ranks[self.at], ranks[self.at + step.offset]
         hashes = mix(mix(left) + right)
-        self.distinct = Distinct.along(np.argsort(hashes), left, right)
+        self.distinct = Distinct.by_hash(hashes, left, right)
         self.buckets = bucket_of(hashes[self.distinct.first], n_buckets)
         self.fields = [left[self.distinct.first], right[self.distinct.first]]
 
