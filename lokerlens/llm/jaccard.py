@@ -5,12 +5,14 @@ follow. Candidates come from the prefixes under the rarest-first order, must als
 token under each further order, and only then have their overlap counted. See Rong et al.,
 "Efficient and Scalable Processing of String Similarity Join" (2013).
 
-Three steps keep the work close to linear, and none of them can lose a link:
+Four steps keep the work close to linear, and none of them can lose a link:
 
 * documents with equal sets become one node;
 * a set is dropped once the start of a hash order shows too many tokens that no other set has;
 * pivots are tried first, and pairs whose ends are already connected are never formed, so a large
-  group of near copies costs about one comparison per member.
+  group of near copies costs about one comparison per member;
+* what is left must pass a bitmap filter inside the join, so a crowd of texts that are alike but not
+  alike enough yields no pairs either.
 
 Shingles are counted by 64-bit hashes and matched within a pair by 56 bits of these and their
 frequency. Whole sets are compared by SHA-256.
@@ -40,6 +42,10 @@ ORDERS = 3
 # How much longer than a prefix the start of the hash order is in which unique tokens are counted.
 _LOOK_AHEAD = Fraction(3, 2)
 _TOKEN_BITS = 56
+_SIGNATURE_WORDS = 8
+
+# The postings of one token meet the other groups in this many tasks.
+_LANES = 8
 
 
 def near_duplicate_groups(
@@ -213,21 +219,24 @@ def _connect(sets: DataFrame, similarity: Fraction, workspace: Workspace) -> Dat
     postings = sets.select("node", "size", "prefix", F.posexplode("prefix").alias("pos", "token"))
     postings = postings.select("node", "size", "token", _reach(size, place, similarity))
 
-    groups = workspace.store(sets.select("node", F.col("node").alias("group")))
-    for propose in (_pairs_with_best_pivot, _pairs_with_group_pivots, _all_open_pairs):
-        open_postings = workspace.store(_in_mixed_buckets(postings.join(groups, "node")))
-        if open_postings.isEmpty():
+    def united(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = workspace.store(_verified(pairs, sets, similarity))
+        if links.isEmpty():
+            return groups
+        merged = connected_components(links, "group", "other_group").toDF("group", "merged")
+        relabelled = look_up(groups, merged, ["group"], "left")
+        return workspace.store(relabelled.selectExpr("node", "coalesce(merged, group) AS group"))
+
+    groups = sets.selectExpr("node", "node AS group")
+    groups = united(groups, _pairs_with_best_pivot(postings.withColumn("group", F.col("node"))))
+    for propose in (_pairs_with_group_pivots, _all_open_pairs):
+        still_open = workspace.store(_in_mixed_buckets(postings.join(groups, "node")))
+        if still_open.isEmpty():
             break
-        links = workspace.store(_verified(propose(open_postings), sets, similarity))
-        if not links.isEmpty():
-            merged = connected_components(links, "group", "other_group").toDF("group", "merged")
-            groups = workspace.store(
-                look_up(groups, merged, ["group"], "left").select(
-                    "node", F.coalesce("merged", "group").alias("group")
-                )
-            )
-        workspace.discard(open_postings, links)
-    return groups
+        signed = workspace.store(_with_signatures(still_open, sets))
+        groups = united(groups, propose(signed, similarity))
+        postings = still_open.drop("group")
+    return workspace.store(groups)
 
 
 def _prefix_length(size: Column, similarity: Fraction) -> Column:
@@ -257,9 +266,8 @@ def _in_mixed_buckets(postings: DataFrame) -> DataFrame:
 def _pivots(postings: DataFrame) -> DataFrame:
     """The postings that can be the smaller set of a pair; those with more leeway compare higher."""
     leeway = (F.col("reach") / F.col("size")).alias("leeway")
-    return postings.where("reach >= size").select(
-        "token", F.struct(leeway, "node", "group", "size", "reach").alias("other")
-    )
+    other = F.struct(leeway, *postings.drop("token").columns)
+    return postings.where("reach >= size").select("token", other.alias("other"))
 
 
 def _may_link() -> Column:
@@ -274,33 +282,68 @@ def _pairs_with_best_pivot(postings: DataFrame) -> DataFrame:
     return met.groupBy("node", "group").agg(F.max("other").alias("other"))
 
 
+def _with_signatures(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add each set's ``sketch``: its count of unique tokens, and a parity bitmap of the rest."""
+    token = F.col("token")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (token % 64).cast("int"))
+    words = (
+        F.bit_xor(F.when(F.shiftright(token, 6) % _SIGNATURE_WORDS == word, bit).otherwise(0))
+        for word in range(_SIGNATURE_WORDS)
+    )
+    sketch = F.struct((F.max("size") - F.count("*")).alias("unique"), F.array(*words).alias("bits"))
+    sketches = (
+        thin_out(sets, postings, F.xxhash64("node"))
+        .select("node", "size", F.explode("shared").alias("token"))
+        .groupBy("node")
+        .agg(sketch.alias("sketch"))
+    )
+    return postings.join(sketches, "node")
+
+
+def _sketches_agree(similarity: Fraction) -> Column:
+    """The filters of ``_may_link``, and whether few enough tokens are proven to differ."""
+    bits, other_bits = F.col("sketch.bits"), F.col("other.sketch.bits")
+    differing = F.expr("sketch.unique + other.sketch.unique") + sum(
+        F.bit_count(bits[word].bitwiseXOR(other_bits[word])) for word in range(_SIGNATURE_WORDS)
+    )
+    allowed = (1 - similarity) / (1 + similarity)
+    few_differ = differing * allowed.denominator <= F.expr("size + other.size") * allowed.numerator
+    return _may_link() & few_differ
+
+
 def _meeting_other_groups(postings: DataFrame) -> DataFrame:
-    """Each posting with its token's best pivot in every other group whose sizes allow a link."""
+    """Each posting with its token's best pivot in every group, and a summary of the others."""
     summaries = (
         _pivots(postings)
         .groupBy("token", F.col("other.group").alias("other_group"))
         .agg(
             F.max("other").alias("other"),
+            F.count("*").alias("n_pivots"),
             F.min("other.size").alias("least_size"),
             F.max("other.reach").alias("most_reach"),
         )
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
     )
-    return look_up(postings, summaries, ["token"]).where(
-        "group != other_group AND size BETWEEN least_size AND most_reach AND least_size <= reach"
-    )
+    in_lanes = postings.withColumn("lane", F.pmod(F.hash("node"), F.lit(_LANES)))
+    return in_lanes.join(summaries, ["token", "lane"])
 
 
-def _pairs_with_group_pivots(postings: DataFrame) -> DataFrame:
+def _pairs_with_group_pivots(postings: DataFrame, similarity: Fraction) -> DataFrame:
     """One pair per set and other group, which unites the parts of a large group."""
-    met = _meeting_other_groups(postings).where(_may_link())
+    met = _meeting_other_groups(postings).where(_sketches_agree(similarity))
     return met.groupBy("node", "group", "other_group").agg(F.max("other").alias("other"))
 
 
-def _all_open_pairs(postings: DataFrame) -> DataFrame:
+def _all_open_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
     """Every pair from two different groups that passes the filters at some token."""
+    has_hopeful_member = F.expr(
+        "group != other_group AND size BETWEEN least_size AND most_reach AND least_size <= reach"
+    ) & ((F.col("n_pivots") > 1) | _sketches_agree(similarity))
+    asking = _meeting_other_groups(postings).where(has_hopeful_member).drop("other")
     members = _pivots(postings).withColumn("other_group", F.col("other.group"))
-    met = look_up(_meeting_other_groups(postings).drop("other"), members, ["token", "other_group"])
-    return met.where(_may_link() & F.expr("(other.size, other.node) < (size, node)"))
+    return look_up(asking, members, ["token", "other_group"]).where(
+        F.expr("(other.size, other.node) < (size, node)") & _sketches_agree(similarity)
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:

@@ -65,14 +65,20 @@ def test_no_link_of_a_chain_is_lost(spark, width, threshold, orders):
     corpus.assert_same(found, brute_force(rows, width, threshold))
 
 
-def test_a_large_group_needs_about_one_comparison_per_member(spark, monkeypatch):
-    compared, verified = [], jaccard._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of candidate pairs that are handed over for verification."""
+    counts, verified = [], jaccard._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_needs_about_one_comparison_per_member(spark, compared):
     rows = [(at, f"{corpus.prose('base', 100)} own{at}") for at in range(600)]
     rows += [(0, rows[0][1]), (None, rows[5][1]), (700, None), (701, "")]
     docs = corpus.documents(spark, rows)
@@ -86,3 +92,16 @@ def test_a_large_group_needs_about_one_comparison_per_member(spark, monkeypatch)
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard.near_duplicate_groups(corpus.documents(spark, [])).collect() == []
+
+
+def test_a_crowd_that_is_not_alike_enough_yields_hardly_any_pairs(spark, compared):
+    random, base, rows = Random(7), [f"w{at}" for at in range(300)], []
+    for doc_id in range(300):
+        changed = random.sample(range(4, 296, 4), 5)
+        words = (f"own{doc_id}" if at in changed else word for at, word in enumerate(base))
+        rows.append((doc_id, " ".join(words)))
+
+    found = jaccard.near_duplicate_groups(corpus.documents(spark, rows), 4, 0.85)
+
+    corpus.assert_same(found, brute_force(rows, 4, 0.85))
+    assert sum(compared) < 3 * len(rows)
