@@ -8,8 +8,9 @@ text counts as empty, a null id is an id like any other, and an empty table stay
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lokerlens.llm import credentials, decontamination, jaccard, quality
-from lokerlens.llm.queries import packing_report, read, training_labels
+from lokerlens.llm import credentials, decontamination, jaccard, packing, quality
+from lokerlens.llm.queries import PACKING_END_ID, SEQUENCE_LENGTH, TOKENIZER, read, training_labels
+from lokerlens.llm.tokenization import tokenizer_file
 from lokerlens.llm.workspace import Workspace
 
 
@@ -38,8 +39,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens; one row per piece."""
-    return packing_report(docs)
+    """Tokenize and pack into sequences of 2,048 tokens: one row per piece, with its ids and place.
+
+    ``packing.assemble_sequences`` turns these rows into one padded row per sequence.
+    """
+    vocabulary = tokenizer_file(TOKENIZER)
+    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, PACKING_END_ID)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(checked, SEQUENCE_LENGTH, packing.pool_count(docs))
 
 
 STAGES = [
