@@ -59,12 +59,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_report(read(spark, folder))
-
-
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The places of the pieces of ``docs``; their ids are digested before the shuffle."""
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    docs = read(spark, folder)
     vocabulary = tokenizer_file(TOKENIZER)
     pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, PACKING_END_ID).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm import corpus
 
@@ -48,8 +50,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
 
     final = {row.doc_id: row for row in received["packing"]}
     assert final[8000].text == fresh[0] and None in final
-    assert final[8004].text.endswith(" [REDACTED] end")
+    assert final[8004].text.endswith(" password=[REDACTED] end")
     assert final[8004].n_chars == len(final[8004].text)
+    ids = b"".join(piece.ids for piece in sorted(p for p in pieces if p.doc_id == 8004))
+    assert np.frombuffer(ids, "<u4").tolist() == corpus.library_ids(final[8004].text, 1)
     assert Counter(
         (piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0
     ) == Counter(
