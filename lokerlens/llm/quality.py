@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ class QualityModel:
         """The probability that a row's ``text`` is good. Null scores as the empty text does."""
 
         def quality_score(texts: pa.Array) -> pa.Array:
-            logits = self.network.logits(pool(texts, self.vectors))
+            logits = self.network.logits(_features(texts, self.vectors))
             return pa.array(sigmoid(logits / self.temperature).round(9))
 
         return F.arrow_udf(quality_score, "double")(whole_text())
@@ -77,10 +78,10 @@ def train_quality_model(
     gets the smoothed share of good examples, which is 0.5 without any.
     """
     vectors = learn_word_vectors(docs)
-    width = 2 * vectors.shape[1]
+    width = 2 * vectors.shape[1] + 1
 
     def pooled_vectors(texts: pa.Array) -> pa.Array:
-        return lists(pool(texts, vectors).ravel(), np.arange(len(texts) + 1) * width)
+        return lists(_features(texts, vectors).ravel(), np.arange(len(texts) + 1) * width)
 
     pooled = F.arrow_udf(pooled_vectors, "array<float>")
     rows, targets = labelled_sample(docs, labels, pooled, max_examples)
@@ -141,6 +142,12 @@ def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(min(np.geomspace(1 / 8, 16, 141), key=loss))
 
 
+def _features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """The pooled vectors, and how far chance alone moves such means in a text of that length."""
+    uncertainty = (pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy() + 16) ** -0.5
+    return np.column_stack([pool(texts, vectors), uncertainty.astype(np.float32)])
+
+
 def _temperature(features: np.ndarray, targets: np.ndarray) -> float:
     """Calibrate on each example's logit from a network that was fitted without it."""
     if not _has_both_classes(targets):
