@@ -10,10 +10,12 @@ one-permutation hashing; with one bin this is the published scheme. The work per
 sorts of its k-mers, and nothing is shuffled.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.functions.arrays import let
+from lokerlens.functions.arrays import constant, let
 from lokerlens.llm.documents import document_id, whole_text
 
 # Thai, Lao, Chinese and Japanese are written without blanks; each of their characters is a unit.
@@ -28,8 +30,6 @@ _HASH = ((1 << 32) - 1) << _POSITION_BITS
 
 # An entry of a fingerprint is the hexadecimal number of its slot and then the hash of its tuple.
 _SLOT_DIGITS = 3
-_TUPLE_BITS = 32
-_ENTRY_DIGITS = _SLOT_DIGITS + _TUPLE_BITS // 4
 
 
 def fingerprint_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -53,14 +53,19 @@ def fingerprint(
     if min(k, tuple_size, permutations, bins) < 1 or permutations * bins > 16**_SLOT_DIGITS:
         raise ValueError(f"sizes must be positive, with at most {16**_SLOT_DIGITS} bins in all")
 
-    def entries(numbered: Column) -> Column:
-        return F.concat(
-            *(_entries(numbered, seed, bins, tuple_size) for seed in range(permutations))
+    def entries(kmers: Column, steps: Column) -> Column:
+        return let(
+            _numbered(kmers, steps),
+            lambda numbered: F.concat(
+                *(_entries(numbered, steps, seed, bins, tuple_size) for seed in range(permutations))
+            ),
         )
 
+    def signature(kmers: Column) -> Column:
+        return F.array_join(let(_search_steps(kmers), lambda steps: entries(kmers, steps)), " ")
+
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(units), 0)
-    kmers = let(found, lambda bound: _kmers(bound, k))
-    return F.array_join(let(let(F.sort_array(kmers), _numbered), entries), " ")
+    return let(F.sort_array(let(found, lambda bound: _kmers(bound, k))), signature)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -83,42 +88,48 @@ def _kmers(units: Column, k: int) -> Column:
     return F.transform(F.slice(units, 1, F.greatest(F.size(units) - k + 1, F.lit(1))), kmer)
 
 
-def _numbered(kmers: Column) -> Column:
-    """Hash sorted k-mers anew with the number of equal ones earlier in the text."""
+def _numbered(kmers: Column, steps: Column) -> Column:
+    """Hash sorted k-mers anew with the number of their occurrence in the text, from 1."""
 
-    def rehashed(kmer: Column, occurrence: Column) -> Column:
-        return _placed(F.xxhash64(kmer.bitwiseAND(_HASH), occurrence), kmer.bitwiseAND(_POSITION))
+    def numbered(kmer: Column, at: Column) -> Column:
+        content = kmer.bitwiseAND(_HASH)
+        is_repeat = F.get(kmers, at - 1) >= content
+        counted = let(content, lambda bound: at - _last_below(kmers, steps, bound))
+        occurrence = F.call_function("if", is_repeat, counted, F.lit(1))
+        return _placed(F.xxhash64(content, occurrence), kmer.bitwiseAND(_POSITION))
 
-    occurrences = _per_run(
-        kmers,
-        lambda kmer: kmer.bitwiseAND(_HASH),
-        lambda _, length: F.sequence(F.lit(1), length, F.lit(1)),
-    )
-    return F.zip_with(kmers, F.flatten(occurrences), rehashed)
+    return F.transform(kmers, numbered)
 
 
-def _entries(numbered: Column, seed: int, bins: int, tuple_size: int) -> Column:
-    """Under one permutation, each bin's lowest k-mers, hashed in the order of the text."""
+def _entries(numbered: Column, steps: Column, seed: int, bins: int, tuple_size: int) -> Column:
+    """Under one permutation, each bin's lowest k-mers hashed in text order; null if it has none."""
+    edges = [-(-(number << 32) // bins) << _POSITION_BITS for number in range(bins + 1)]
+    slots = [
+        {"name": f"{seed * bins + number:0{_SLOT_DIGITS}X}", "low": low, "high": end - 1}
+        for number, (low, end) in enumerate(pairwise(edges))
+    ]
 
     def permuted(kmer: Column) -> Column:
         return _placed(F.xxhash64(kmer.bitwiseAND(_HASH) + seed), kmer.bitwiseAND(_POSITION))
 
-    def bin_of(kmer: Column) -> Column:
-        return F.shiftright(F.shiftright(kmer, _POSITION_BITS) * bins, 32)
-
     def position_first(kmer: Column) -> Column:
         return F.shiftleft(kmer.bitwiseAND(_POSITION), 32) + F.shiftright(kmer, _POSITION_BITS)
 
     def of_ranking(ranked: Column) -> Column:
-        def entry(start: Column, length: Column) -> Column:
-            places = F.sequence(start, start + F.least(length, F.lit(tuple_size)) - 1)
-            in_text_order = F.sort_array(F.transform(places, lambda at: position_first(ranked[at])))
+        def entry(slot: Column, before: Column) -> Column:
+            following = F.array(*(F.get(ranked, before + 1 + at) for at in range(tuple_size)))
+            lowest = F.filter(following, lambda kmer: kmer <= slot["high"])
+            in_text_order = F.sort_array(F.transform(lowest, position_first))
             content = F.xxhash64(F.transform(in_text_order, lambda kmer: F.shiftleft(kmer, 32)))
-            slot = bin_of(ranked[start]) + seed * bins
-            value = F.shiftleft(slot, _TUPLE_BITS) + F.shiftrightunsigned(content, 64 - _TUPLE_BITS)
-            return F.lpad(F.hex(value), _ENTRY_DIGITS, "0")
-
-        return _per_run(ranked, bin_of, entry)
+            written = F.concat(
+                slot["name"], F.lpad(F.hex(F.shiftrightunsigned(content, 32)), 8, "0")
+            )
+            return F.when(F.get(ranked, before + 1) <= slot["high"], written)
+
+        return F.transform(
+            constant(slots, "array<struct<name: string, low: bigint, high: bigint>>"),
+            lambda slot: let(_last_below(ranked, steps, slot["low"]), lambda at: entry(slot, at)),
+        )
 
     return let(F.sort_array(F.transform(numbered, permuted) if seed else numbered), of_ranking)
 
@@ -127,16 +138,16 @@ def _placed(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(_HASH).bitwiseOR(position.cast("bigint"))
 
 
-def _per_run(values: Column, key, result) -> Column:
-    """``result(start, length)`` for each run of ``values`` with an equal ``key``."""
+def _search_steps(values: Column) -> Column:
+    """The falling powers of two with which a binary search covers ``values``."""
+    powers = constant([1 << bit for bit in reversed(range(_POSITION_BITS))], "array<int>")
+    return F.filter(powers, lambda power: power <= F.size(values))
 
-    def start_or_null(value: Column, at: Column) -> Column:
-        return F.when(at == 0, at).when(key(value) != key(values[at - 1]), at)
 
-    def results(starts: Column) -> Column:
-        def of_run(start: Column, run: Column) -> Column:
-            return result(start, F.coalesce(F.get(starts, run + 1), F.size(values)) - start)
+def _last_below(ascending: Column, steps: Column, bound: Column) -> Column:
+    """The index of the last element below ``bound``, or -1."""
 
-        return F.transform(starts, of_run)
+    def advance(at: Column, step: Column) -> Column:
+        return F.call_function("if", F.get(ascending, at + step) < bound, at + step, at)
 
-    return let(F.array_compact(F.transform(values, start_or_null)), results)
+    return F.aggregate(steps, F.lit(-1), advance)
