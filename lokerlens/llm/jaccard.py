@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from lokerlens.llm.batches import bounds_of, lists, opens_run, slices
 from lokerlens.llm.documents import KEY_TYPE, document_key, whole_text
+from lokerlens.llm.jaccard_links import connect, prefix_length
 from lokerlens.llm.words import NOT_WHITE_SPACE, mix, split_words
 from lokerlens.llm.workspace import Workspace
-from lokerlens.operators.components import connected_components
 from lokerlens.operators.joins import look_up, thin_out
 
 SHINGLE_WORDS = 5
@@ -42,10 +42,6 @@ ORDERS = 3
 # How much longer than a prefix the start of the hash order is in which unique tokens are counted.
 _LOOK_AHEAD = Fraction(3, 2)
 _TOKEN_BITS = 56
-_SIGNATURE_WORDS = 8
-
-# The postings of one token meet the other groups in this many tasks.
-_LANES = 8
 
 
 def near_duplicate_groups(
@@ -113,7 +109,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float, orders:
         thin_out(texts, viable, F.xxhash64("key")).dropDuplicates(["key"]).join(viable, "key")
     )
     sets = _ordered_sets(viable_texts, shingle_words, similarity, orders, workspace)
-    groups = _connect(sets, similarity, workspace)
+    groups = connect(sets, similarity, workspace)
     workspace.discard(viable, sets)
 
     members = look_up(rows.where("size > 0"), groups, ["node"], "left").select(
@@ -156,7 +152,7 @@ def _viable_sets(
         .groupBy("node")
         .agg(F.count("*").alias("n_unique"))
     )
-    may_link = F.coalesce("n_unique", F.lit(0)) < _prefix_length(F.col("size"), similarity)
+    may_link = F.coalesce("n_unique", F.lit(0)) < prefix_length(F.col("size"), similarity)
     viable = workspace.store(
         distinct.where("size > 0")
         .join(unique_counts, "node", "left")
@@ -196,7 +192,7 @@ def _ordered_sets(
     rarest_first = F.sort_array(F.collect_list(graded))
     shared = held.join(frequencies, "token").groupBy("node").agg(rarest_first.alias("shared"))
 
-    length = _prefix_length(F.col("size"), similarity) - (F.col("size") - F.size("shared"))
+    length = prefix_length(F.col("size"), similarity) - (F.col("size") - F.size("shared"))
 
     def prefix_by_hash(seed: int) -> Column:
         ranks = F.transform("shared", lambda token: F.xxhash64(token, F.lit(seed)))
@@ -212,160 +208,5 @@ def _ordered_sets(
     return sets
 
 
-def _connect(sets: DataFrame, similarity: Fraction, workspace: Workspace) -> DataFrame:
-    """(node, group) for all ``sets``. The last way to propose pairs leaves none out."""
-    size = F.col("size")
-    place = _prefix_length(size, similarity) - F.size("prefix") + F.col("pos")
-    postings = sets.select("node", "size", "prefix", F.posexplode("prefix").alias("pos", "token"))
-    postings = postings.select("node", "size", "token", _reach(size, place, similarity))
-
-    def united(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = workspace.store(_verified(pairs, sets, similarity))
-        if links.isEmpty():
-            return groups
-        merged = connected_components(links, "group", "other_group").toDF("group", "merged")
-        relabelled = look_up(groups, merged, ["group"], "left")
-        return workspace.store(relabelled.selectExpr("node", "coalesce(merged, group) AS group"))
-
-    groups = sets.selectExpr("node", "node AS group")
-    groups = united(groups, _pairs_with_best_pivot(postings.withColumn("group", F.col("node"))))
-    for propose in (_pairs_with_group_pivots, _all_open_pairs):
-        still_open = workspace.store(_in_mixed_buckets(postings.join(groups, "node")))
-        if still_open.isEmpty():
-            break
-        signed = workspace.store(_with_signatures(still_open, sets))
-        groups = united(groups, propose(signed, similarity))
-        postings = still_open.drop("group")
-    return workspace.store(groups)
-
-
-def _prefix_length(size: Column, similarity: Fraction) -> Column:
-    """One more than the number of tokens that a set may lack in a partner."""
-    spare = 1 - similarity
-    return _floor_quotient(size * spare.numerator, spare.denominator) + 1
-
-
-def _reach(size: Column, place: Column, similarity: Fraction) -> Column:
-    """The size of the largest partner, if the first common token is the one at ``place``."""
-    per_token = 1 + 1 / similarity
-    together = _floor_quotient((size - place) * per_token.numerator, per_token.denominator)
-    return (together - size).alias("reach")
-
-
-def _floor_quotient(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def _in_mixed_buckets(postings: DataFrame) -> DataFrame:
-    """The postings of tokens that several groups hold, and at least one set as a possible pivot."""
-    is_open = (F.min("group") < F.max("group")) & (F.max(F.col("reach") - F.col("size")) >= 0)
-    tokens = postings.groupBy("token").agg(is_open.alias("is_open")).where("is_open")
-    return look_up(postings, tokens.select("token"), ["token"], "left_semi")
-
-
-def _pivots(postings: DataFrame) -> DataFrame:
-    """The postings that can be the smaller set of a pair; those with more leeway compare higher."""
-    leeway = (F.col("reach") / F.col("size")).alias("leeway")
-    other = F.struct(leeway, *postings.drop("token").columns)
-    return postings.where("reach >= size").select("token", other.alias("other"))
-
-
-def _may_link() -> Column:
-    """The length and positional filters, for a posting and an ``other`` one of another group."""
-    return F.expr("group != other.group AND size <= other.reach AND other.size <= reach")
-
-
-def _pairs_with_best_pivot(postings: DataFrame) -> DataFrame:
-    """One pair per set: with the best of the pivots of its tokens."""
-    pivots = _pivots(postings).groupBy("token").agg(F.max("other").alias("other"))
-    met = look_up(postings, pivots, ["token"]).where(_may_link())
-    return met.groupBy("node", "group").agg(F.max("other").alias("other"))
-
-
-def _with_signatures(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each set's ``sketch``: its count of unique tokens, and a parity bitmap of the rest."""
-    token = F.col("token")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (token % 64).cast("int"))
-    words = (
-        F.bit_xor(F.when(F.shiftright(token, 6) % _SIGNATURE_WORDS == word, bit).otherwise(0))
-        for word in range(_SIGNATURE_WORDS)
-    )
-    sketch = F.struct((F.max("size") - F.count("*")).alias("unique"), F.array(*words).alias("bits"))
-    sketches = (
-        thin_out(sets, postings, F.xxhash64("node"))
-        .select("node", "size", F.explode("shared").alias("token"))
-        .groupBy("node")
-        .agg(sketch.alias("sketch"))
-    )
-    return postings.join(sketches, "node")
-
-
-def _sketches_agree(similarity: Fraction) -> Column:
-    """The filters of ``_may_link``, and whether few enough tokens are proven to differ."""
-    bits, other_bits = F.col("sketch.bits"), F.col("other.sketch.bits")
-    differing = F.expr("sketch.unique + other.sketch.unique") + sum(
-        F.bit_count(bits[word].bitwiseXOR(other_bits[word])) for word in range(_SIGNATURE_WORDS)
-    )
-    allowed = (1 - similarity) / (1 + similarity)
-    few_differ = differing * allowed.denominator <= F.expr("size + other.size") * allowed.numerator
-    return _may_link() & few_differ
-
-
-def _meeting_other_groups(postings: DataFrame) -> DataFrame:
-    """Each posting with its token's best pivot in every group, and a summary of the others."""
-    summaries = (
-        _pivots(postings)
-        .groupBy("token", F.col("other.group").alias("other_group"))
-        .agg(
-            F.max("other").alias("other"),
-            F.count("*").alias("n_pivots"),
-            F.min("other.size").alias("least_size"),
-            F.max("other.reach").alias("most_reach"),
-        )
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-    )
-    in_lanes = postings.withColumn("lane", F.pmod(F.hash("node"), F.lit(_LANES)))
-    return in_lanes.join(summaries, ["token", "lane"])
-
-
-def _pairs_with_group_pivots(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """One pair per set and other group, which unites the parts of a large group."""
-    met = _meeting_other_groups(postings).where(_sketches_agree(similarity))
-    return met.groupBy("node", "group", "other_group").agg(F.max("other").alias("other"))
-
-
-def _all_open_pairs(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """Every pair from two different groups that passes the filters at some token."""
-    has_hopeful_member = F.expr(
-        "group != other_group AND size BETWEEN least_size AND most_reach AND least_size <= reach"
-    ) & ((F.col("n_pivots") > 1) | _sketches_agree(similarity))
-    asking = _meeting_other_groups(postings).where(has_hopeful_member).drop("other")
-    members = _pivots(postings).withColumn("other_group", F.col("other.group"))
-    return look_up(asking, members, ["token", "other_group"]).where(
-        F.expr("(other.size, other.node) < (size, node)") & _sketches_agree(similarity)
-    )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """(group, other_group) of the pairs that pass all other orders' filters and are similar."""
-
-    def with_both(frame: DataFrame, *columns: str) -> DataFrame:
-        own = sets.select("node", *columns)
-        other = own.toDF(*(f"other_{name}" for name in own.columns))
-        return look_up(look_up(frame, own, ["node"]), other, ["other_node"])
-
-    ends = ("node", "group", "other_node", "other_group")
-    candidates = pairs.select("node", "group", "other.node", "other.group").toDF(*ends).distinct()
-    overlaps = F.zip_with("hashed_prefixes", "other_hashed_prefixes", F.arrays_overlap)
-    agreed = with_both(candidates, "hashed_prefixes").where(~F.array_contains(overlaps, False))
-
-    common = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
-    is_similar = common * (similarity.numerator + similarity.denominator) >= (
-        (F.col("size") + F.col("other_size")) * similarity.numerator
-    )
-    verified = with_both(agreed.select(*ends), "size", "shared").where(is_similar)
-    return verified.select("group", "other_group")
-
-
 def _token_lists(sets: list[np.ndarray]) -> pa.Array:
     return lists(np.concatenate(sets).view(np.int64), bounds_of([len(tokens) for tokens in sets]))

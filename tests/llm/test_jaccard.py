@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from lokerlens.llm import jaccard, queries
+from lokerlens.llm import jaccard, jaccard_links, queries
 from tests.llm import corpus
 
 
@@ -68,13 +68,13 @@ def test_no_link_of_a_chain_is_lost(spark, width, threshold, orders):
 @pytest.fixture
 def compared(monkeypatch):
     """The numbers of candidate pairs that are handed over for verification."""
-    counts, verified = [], jaccard._verified
+    counts, verified = [], jaccard_links._verified
 
     def counting(pairs, *others):
         counts.append(pairs.count())
         return verified(pairs, *others)
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(jaccard_links, "_verified", counting)
     return counts
 
 
