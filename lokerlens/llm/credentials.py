@@ -9,6 +9,7 @@ A span covers a value without the name that it is assigned to. Positions count c
 and ends are exclusive. Results never hold the values themselves.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -138,19 +139,17 @@ def redact_secrets(
         .agg(F.sort_array(F.collect_list("gap")).alias("gaps"), F.max("end").alias("tail"))
     )
 
-    # ``substring`` walks a text from its start, which would be quadratic in the number of spans.
-    def between_spans(characters: Column) -> Column:
+    # Each cut in a string walks it from its start. In UTF-32 a position is found at once.
+    def between_spans(encoded: Column) -> Column:
         def piece(gap: Column) -> Column:
-            inside = F.transform(
-                F.sequence(gap["start"], gap["end"] - 1), lambda at: characters[at]
-            )
-            return F.when(gap["start"] < gap["end"], F.array_join(inside, "")).otherwise("")
+            part = encoded.substr(4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         return F.transform("gaps", piece)
 
     text = F.col("row.text")
     valid = F.make_valid_utf8(text)
-    pieces = let(F.split(valid, ""), between_spans)
+    pieces = let(F.encode(valid, "UTF-32"), between_spans)
     redacted = F.concat_ws(placeholder, pieces, F.substr(valid, F.col("tail") + 1))
     row = F.col("row").withField("text", F.when(F.col("gaps").isNull(), text).otherwise(redacted))
     return with_results(docs, clear, "left").select(row.alias("row")).select("row.*")

@@ -32,9 +32,8 @@ from lokerlens.llm.batches import (
 )
 from lokerlens.llm.documents import KEY_TYPE, document_key, whole_text, with_results
 from lokerlens.llm.words import ALPHANUMERIC, split_words
-from lokerlens.llm.workspace import write_table
+from lokerlens.llm.workspace import Workspace, write_table
 from lokerlens.operators.joins import look_up
-from lokerlens.session import work_folder
 
 WINDOW_WORDS = 10
 SEGMENT_BYTES = 4 << 20
@@ -57,23 +56,7 @@ def build_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
     ``positions`` holds the terms' lists one after the other, each as long as the term's frequency.
     A position counts the words of the segment, and ``doc_lengths`` maps it to a document.
     """
-
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, segment_bytes):
-            words = split_words(rows["text"], ALPHANUMERIC)
-            terms, term_at = words.numbered()
-            postings = np.sort(term_at << _POSITION_BITS | np.arange(len(term_at)))
-            yield pa.record_batch(
-                {
-                    "keys": lists(rows["key"]),
-                    "doc_lengths": lists(np.diff(words.bounds)),
-                    "terms": lists(terms),
-                    "frequencies": lists(np.bincount(term_at).astype(np.int32)),
-                    "positions": [postings.astype(_POSITION_TYPE).tobytes()],
-                }
-            )
-
-    return write_table(docs.select(document_key(), whole_text()).mapInArrow(invert, _SEGMENT), path)
+    return write_table(_segments(docs, segment_bytes), path)
 
 
 def find_passages(
@@ -133,11 +116,33 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that match no phrase of the benchmark."""
-    index = build_index(docs, work_folder(docs.sparkSession, "positional-index"))
-    leaked = find_passages(index, benchmark, window_words, slop).select("key").distinct()
+    workspace = Workspace(docs.sparkSession, "decontamination")
+    index = workspace.store(_segments(docs, SEGMENT_BYTES))
+    passages = find_passages(index, benchmark, window_words, slop)
+    leaked = workspace.store(passages.select("key").distinct())
+    workspace.discard(index)
     return with_results(docs, leaked, "left_anti").select("row.*")
 
 
+def _segments(docs: DataFrame, segment_bytes: int) -> DataFrame:
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, segment_bytes):
+            words = split_words(rows["text"], ALPHANUMERIC)
+            terms, term_at = words.numbered()
+            postings = np.sort(term_at << _POSITION_BITS | np.arange(len(term_at)))
+            yield pa.record_batch(
+                {
+                    "keys": lists(rows["key"]),
+                    "doc_lengths": lists(np.diff(words.bounds)),
+                    "terms": lists(terms),
+                    "frequencies": lists(np.bincount(term_at).astype(np.int32)),
+                    "positions": [postings.astype(_POSITION_TYPE).tobytes()],
+                }
+            )
+
+    return docs.select(document_key(), whole_text()).mapInArrow(invert, _SEGMENT)
+
+
 def _search(index: DataFrame, items: pa.Table, window_words: int, slop: int) -> DataFrame:
     shared = index.sparkSession.sparkContext.broadcast(items.to_pydict())
 

@@ -146,7 +146,7 @@ class _Pairs:
 
 
 def _rerank(state: DataFrame, step: _Step, owner_bytes: int, workspace: Workspace) -> DataFrame:
-    """One round of doubling. The last one names each window's first owner instead of a rank."""
+    """One doubling step. The last one names each window's first owner instead of a rank."""
     n_ranks, top_rank = state.agg(F.sum("n_ranks"), F.max("top_rank")).first()
     if not n_ranks:
         return state

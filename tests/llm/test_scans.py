@@ -146,6 +146,7 @@ def test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
     texts = {
         f'é token = "{"0a" * 20}" 🙂 {ACCESS_ID}': 'é token = "#" 🙂 #',
         f"{ACCESS_ID} and {SECRET_KEY}.": "# and #.",
+        f"\ufeff\x00{ACCESS_ID}\ufeff{ACCESS_ID}": "\ufeff\x00#\ufeff#",
         "user=ann wrote this": "user=ann wrote this",
         "": "",
         None: None,
