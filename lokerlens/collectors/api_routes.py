@@ -19,27 +19,27 @@ def collect(
     keyword: str = "",
     target: int | None = None,
     host: str = public_pages.HOST,
-) -> DataFrame:
-    """Each crawl's postings by the first ``route`` that yields any, or one 'failed' row.
+) -> tuple[DataFrame, DataFrame]:
+    """Each crawl's postings by its first ``route`` with any, or one 'failed' row; and rejections.
 
     ``keyword`` and ``target`` narrow the public route; the API applied them when it was asked.
     """
 
     def by_route(route: str, postings: DataFrame) -> DataFrame:
-        stored = materialize(postings.select("crawl_id", *POSTING_FIELDS))
-        return stored.select("crawl_id", F.lit(route).alias("route"), *POSTING_FIELDS)
+        return postings.select("crawl_id", F.lit(route).alias("route"), *POSTING_FIELDS)
 
     def of_other_crawls(rows: DataFrame, postings: DataFrame) -> DataFrame:
         return look_up(rows, postings.select("crawl_id").distinct(), ["crawl_id"], "left_anti")
 
-    from_api = by_route(API, api_board.collect(responses, within=["crawl_id"]))
+    delivered, rejected = api_board.collect_with_rejections(responses, within=["crawl_id"])
+    from_api = by_route(API, delivered)
     urls = of_other_crawls(public_pages.job_urls(sitemaps, host), from_api)
-    from_pages = by_route(PUBLIC, public_pages.collect(urls, pages, keyword, target))
+    from_pages = by_route(PUBLIC, materialize(public_pages.collect(urls, pages, keyword, target)))
     found = from_api.unionByName(from_pages)
 
     crawls = responses.select("crawl_id").union(sitemaps.select("crawl_id")).distinct()
     failed = materialize(of_other_crawls(crawls, found)).withColumn("route", F.lit(FAILED))
-    return found.unionByName(failed, allowMissingColumns=True)
+    return found.unionByName(failed, allowMissingColumns=True), rejected
 
 
 def failed_crawls(routed: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def validate_api_responses(spark: SparkSession, responses: str, output: str) ->
     """Judge every API response and keep the rejected ones, with their bodies, in ``quarantine``."""
     log = read_fetch_log(spark, responses)
     verdicts = api_board.judge(log).select("fetch_id", "crawl_id", "verdict", "item_count")
-    return Outcome(verdicts.distinct(), {"rejected": _count_verdicts(_quarantine(log, output))})
+    rejected = _count_verdicts(_quarantine(api_board.rejected(log), output))
+    return Outcome(verdicts.distinct(), {"rejected": rejected})
 
 
 def collect_api_board(
@@ -44,7 +45,7 @@ def collect_api_board(
     written, rejected = concurrently(
         spark,
         lambda: _write_postings(postings, output, file_format),
-        lambda: _count_verdicts(publish(unsound, f"{output}/quarantine")),
+        lambda: _count_verdicts(_quarantine(unsound, output)),
     )
     return Outcome(postings, {"postings": written, "rejected": rejected})
 
@@ -83,14 +84,11 @@ def collect_api_with_fallback(
     Crawls with no posting on either route are listed in ``failed_crawls`` with their last error.
     """
     logs = [read_fetch_log(spark, path) for path in (responses, sitemaps, pages)]
-    routed, rejected = concurrently(
-        spark,
-        lambda: api_routes.collect(*logs, keyword, target, host),
-        lambda: _quarantine(logs[0], output),
-    )
-    by_route, _ = concurrently(
+    routed, rejected = api_routes.collect(*logs, keyword, target, host)
+    by_route, *_ = concurrently(
         spark,
         lambda: dict(routed.groupBy("route").count().collect()),
+        lambda: _quarantine(rejected, output),
         lambda: publish(
             api_routes.failed_crawls(routed, rejected), f"{output}/failed_crawls", "csv"
         ),
@@ -141,8 +139,8 @@ def _write_postings(postings: DataFrame, output: str, file_format: str) -> int:
     return written
 
 
-def _quarantine(responses: DataFrame, output: str) -> DataFrame:
-    return publish(api_board.rejected(responses), f"{output}/quarantine")
+def _quarantine(rejected: DataFrame, output: str) -> DataFrame:
+    return publish(rejected, f"{output}/quarantine")
 
 
 def _count_verdicts(rejected: DataFrame) -> dict[str, int]:

@@ -81,7 +81,7 @@ class SkillSummary:
         if stored.parts:
             # A repeat has the day of its original, so other months need not be read.
             months = period_sizes(raw.select(month.alias(PERIOD)))
-            parts = [part for part in stored.parts if part.period in months]
+            parts = [part for part in stored.parts if part.period in (None, *months)]
             earlier = self._cleaned.read_parts(stored, parts)
             unseen = unseen.join(earlier, "fingerprint", "left_anti")
         return self._cleaned.append(cleaning.standardise(unseen, self._rules), batch, month)
