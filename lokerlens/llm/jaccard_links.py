@@ -17,7 +17,7 @@ from lokerlens.llm.workspace import Workspace
 from lokerlens.operators.components import connected_components
 from lokerlens.operators.joins import look_up, thin_out
 
-_SIGNATURE_WORDS = 8
+_SKETCH_WORDS = 8
 
 # The postings of one token meet the other groups in this many tasks.
 _LANES = 8
@@ -48,8 +48,8 @@ def connect(sets: DataFrame, similarity: Fraction, workspace: Workspace) -> Data
         still_open = workspace.store(_in_mixed_buckets(postings.join(groups, "node")))
         if still_open.isEmpty():
             break
-        signed = workspace.store(_with_signatures(still_open, sets))
-        groups = united(groups, propose(signed, similarity))
+        sketched = workspace.store(_with_sketches(still_open, sets))
+        groups = united(groups, propose(sketched, similarity))
         postings = still_open.drop("group")
     return workspace.store(groups)
 
@@ -97,13 +97,13 @@ def _pairs_with_best_pivot(postings: DataFrame) -> DataFrame:
     return met.groupBy("node", "group").agg(F.max("other").alias("other"))
 
 
-def _with_signatures(postings: DataFrame, sets: DataFrame) -> DataFrame:
+def _with_sketches(postings: DataFrame, sets: DataFrame) -> DataFrame:
     """Add each set's ``sketch``: its count of unique tokens, and a parity bitmap of the rest."""
     token = F.col("token")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (token % 64).cast("int"))
     words = (
-        F.bit_xor(F.when(F.shiftright(token, 6) % _SIGNATURE_WORDS == word, bit).otherwise(0))
-        for word in range(_SIGNATURE_WORDS)
+        F.bit_xor(F.when(F.shiftright(token, 6) % _SKETCH_WORDS == word, bit).otherwise(0))
+        for word in range(_SKETCH_WORDS)
     )
     sketch = F.struct((F.max("size") - F.count("*")).alias("unique"), F.array(*words).alias("bits"))
     sketches = (
@@ -119,7 +119,7 @@ def _sketches_agree(similarity: Fraction) -> Column:
     """The filters of ``_may_link``, and whether few enough tokens are proven to differ."""
     bits, other_bits = F.col("sketch.bits"), F.col("other.sketch.bits")
     differing = F.expr("sketch.unique + other.sketch.unique") + sum(
-        F.bit_count(bits[word].bitwiseXOR(other_bits[word])) for word in range(_SIGNATURE_WORDS)
+        F.bit_count(bits[word].bitwiseXOR(other_bits[word])) for word in range(_SKETCH_WORDS)
     )
     allowed = (1 - similarity) / (1 + similarity)
     few_differ = differing * allowed.denominator <= F.expr("size + other.size") * allowed.numerator
