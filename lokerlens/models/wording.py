@@ -13,6 +13,7 @@ from lokerlens.session import materialize
 
 MIN_WORD_POSTINGS = 5
 
+_MIN_PAIRS = 50
 _ENTRY_END = r"[,;|•\n]|\.\s"
 
 
@@ -51,30 +52,37 @@ def telling_words(postings: DataFrame, text: Column) -> DataFrame:
 def _concentrations(used: DataFrame, counts: DataFrame) -> DataFrame:
     """Per word, how many times likelier than by chance two of its uses stand beside one keyword.
 
-    Entries are numbered by hash, so the next one is a random other entry of the posting.
+    Entries are numbered by hash, so the next one is a random other entry of the posting. Entries
+    are compared only if their commonest word, the *frame*, is the same; otherwise every word of the
+    rarer language would look concentrated. A word with few such pairs gets null.
     """
     in_turn = Window.partitionBy("row_id").orderBy("entry")
-    other = F.coalesce(F.lead("keyword").over(in_turn), F.first("keyword").over(in_turn))
+    by_frequency = F.struct("postings", "word")
+    frame = F.when(F.count("*") > 1, F.max_by("word", by_frequency)).otherwise("").alias("frame")
+    own = F.struct(F.min_by("word", by_frequency).alias("keyword"), frame)
     pairs = materialize(
         look_up(used, counts, ["word"])
         .repartition("row_id")
         .groupBy("row_id", "entry")
-        .agg(
-            F.min_by("word", F.struct("postings", "word")).alias("keyword"),
-            F.collect_list("word").alias("words"),
-        )
-        .withColumn("beside", other)
-        .where(F.col("beside") != F.col("keyword"))
-        .select("beside", F.explode("words").alias("word"))
-        .groupBy("word", "beside")
+        .agg(own.alias("own"), F.collect_list("word").alias("words"))
+        .withColumn("beside", F.coalesce(F.lead("own").over(in_turn), F.first("own").over(in_turn)))
+        .where(F.col("beside") != F.col("own"))
+        .select("beside.*", F.explode("words").alias("word"))
+        .groupBy("word", "frame", "keyword")
         .agg(F.count("*").cast("double").alias("n"))
     )
     n = F.col("n")
-    (total,) = pairs.agg(F.sum(n)).first()
+    entries = pairs.groupBy("frame", "keyword").agg(F.sum(n).alias("of_entry"))
+    frames = entries.groupBy("frame").agg(F.sum("of_entry").alias("of_frame"))
+    compared = F.sum("compared")
     # Counting pairs of different uses keeps rare words from looking concentrated by accident.
-    agreeing = F.sum(n * (n - 1) / F.col("of_keyword")) * (total or 0.0)
     return (
-        look_up(pairs, pairs.groupBy("beside").agg(F.sum(n).alias("of_keyword")), ["beside"])
+        look_up(pairs, look_up(entries, frames, ["frame"]), ["frame", "keyword"])
+        .groupBy("word", "frame")
+        .agg(
+            F.sum(n * (n - 1) * F.col("of_frame") / F.col("of_entry")).alias("agreeing"),
+            (F.sum(n) * (F.sum(n) - 1)).alias("compared"),
+        )
         .groupBy("word")
-        .agg(F.try_divide(agreeing, F.sum(n) * (F.sum(n) - 1)).alias("concentration"))
+        .agg(F.when(compared >= _MIN_PAIRS, F.sum("agreeing") / compared).alias("concentration"))
     )
