@@ -5,10 +5,12 @@ each order. Then every row introduces its neighbours to each other, again and ag
 any finds a better one. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction
 for Generic Similarity Measures" (2011).
 
-A pass costs a fixed number of comparisons per row, at any size and however crowded a region is.
-Nothing is sampled, collected or broadcast. Similarities are exact.
+Rows without any structure need longer lists of neighbours the more there are, so the lists grow
+with the fifth root of the row count. A pass then costs about n ** 1.4 comparisons, however crowded
+a region is. Nothing is sampled, collected or broadcast. Similarities are exact.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -26,9 +28,9 @@ ORDERS = 4
 TILE_ROWS = 1_000
 
 # The descent ends with the pass in which less than this share of the wanted neighbours changes.
-SETTLED_SHARE = 0.05
+SETTLED_SHARE = 0.01
 
-_KEPT_PER_WANTED = 5
+_LIST_GROWTH = 1 / 5
 _INTRODUCTIONS = 3
 _CODE_BITS = 32
 _LINK = "id bigint, neighbour bigint, similarity double"
@@ -50,7 +52,7 @@ def nearest_neighbours(
         .agg(F.collect_list(key).alias("keys"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    kept = limit * _KEPT_PER_WANTED
+    kept = math.ceil(limit * (vectors.count() + 1) ** _LIST_GROWTH)
     links = _best(_links_in_tiles(vectors, width, kept, tile_rows), kept)
     changed_share = 1.0
     while changed_share >= SETTLED_SHARE:

@@ -145,12 +145,13 @@ def test_neighbours_are_found_among_many_identical_rows_and_across_tiles(spark):
     assert np.mean([cosines[pair] >= fifth_best[pair[0]] - 1e-9 for pair in pairs]) >= 0.95
 
 
-def test_the_work_per_row_hardly_grows_with_mixes_that_have_no_structure(spark, monkeypatch):
-    passes, introductions = Counter(), neighbours._introductions
+def test_comparisons_grow_far_slower_than_the_square_even_without_structure(spark, monkeypatch):
+    compared, introductions = Counter(), neighbours._introductions
 
-    def counting(vectors, *others):
-        passes[vectors.count()] += 1
-        return introductions(vectors, *others)
+    def counting(vectors, links, width, kept):
+        circles = vectors.count()
+        compared[circles] += circles * (2 * kept) ** 2
+        return introductions(vectors, links, width, kept)
 
     monkeypatch.setattr(neighbours, "_introductions", counting)
     for count in (1_500, 6_000):
@@ -162,7 +163,7 @@ def test_the_work_per_row_hardly_grows_with_mixes_that_have_no_structure(spark,
 
         hits = sum(row.similarity >= fifth_best[int(row.key)] - 1e-9 for row in found.collect())
         assert hits >= 0.9 * 5 * count
-    assert passes[6_000] <= passes[1_500] + 2
+    assert compared[6_000] < 10 * compared[1_500]
 
 
 def test_look_up_lets_spark_split_a_hot_key(spark):
