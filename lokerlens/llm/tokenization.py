@@ -7,6 +7,7 @@ ids are those that it gives for the whole text. Any other kind of tokenizer gets
 
 import json
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -75,24 +76,24 @@ class _WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
         self._may_cut = _splits_like_byte_bpe(settings)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
-        cuts = self._cuts(texts, data, text_bounds)
+        cuts = self._cuts(data, text_bounds)
         words = binaries(data, cuts).view(pa.string()).dictionary_encode()
         distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
         return binaries(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
 
-    def _cuts(self, texts: pa.Array, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        """Where the bytes may be cut. A text that spells an added token stays whole."""
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Where the bytes may be cut. An added token stays with the byte on either side of it."""
         is_cut = _word_starts(data, text_bounds) & self._may_cut
         for token in self._added_tokens:
-            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                is_cut[text_bounds[row] : text_bounds[row + 1]] = False
+            for start in _occurrences(token, data):
+                is_cut[max(start - 1, 0) : start + len(token) + 1] = False
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -120,9 +121,18 @@ def _splits_like_byte_bpe(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings["model"].get("dropout")
+        and not any(token["rstrip"] for token in settings["added_tokens"])
     )
 
 
+def _occurrences(token: bytes, data: np.ndarray) -> Iterator[int]:
+    """Every start of ``token`` in ``data``, overlapping ones too."""
+    pattern, start = re.compile(re.escape(token)), 0
+    while found := pattern.search(data, start):
+        yield found.start()
+        start = found.start() + 1
+
+
 def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Before which bytes a text can be cut without changing its byte-level BPE tokens.
 

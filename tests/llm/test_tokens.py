@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lokerlens.llm import packing, queries, token_files
+from lokerlens.llm import packing, queries, token_files, tokenization
 from lokerlens.llm.tokenization import ID_TYPE, TextEncoder, tokenizer_file
 from tests.llm import corpus
 
@@ -34,6 +34,24 @@ def test_remembering_words_changes_no_id(spark, name):
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == expected
 
 
+def test_a_long_text_with_special_tokens_is_still_encoded_word_by_word(spark, monkeypatch):
+    lengths, ids_of = [], tokenization._WordEncoder._ids_of
+
+    def measuring(encoder, words):
+        lengths.extend(map(len, words))
+        return ids_of(encoder, words)
+
+    monkeypatch.setattr(tokenization._WordEncoder, "_ids_of", measuring)
+    long = "  <|endoftext|>\n\n".join(corpus.prose(part, 5_000) for part in range(3))
+    texts = [long, "split  <|endof", "text|>  over two texts"]
+
+    found = TextEncoder(spark, VOCABULARY, end_id=1).encode(pa.array(texts)).to_pylist()
+
+    expected = [corpus.library_ids(text, 1) for text in texts]
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == expected
+    assert max(lengths) < 40
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 64, 100])
 def test_the_segment_tree_picks_the_tightest_window(capacity):
     random, windows, used = Random(capacity), packing.OpenWindows(capacity), []
