@@ -19,9 +19,10 @@ def collect(
     keyword: str = "",
     target: int | None = None,
     host: str = public_pages.HOST,
-) -> tuple[DataFrame, DataFrame]:
-    """Each crawl's postings by its first ``route`` with any, or one 'failed' row; and rejections.
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each crawl's postings by its first ``route`` with any, or one 'failed' row.
 
+    Beside them come the rejected responses and the number of unreadable scripts in public pages.
     ``keyword`` and ``target`` narrow the public route; the API applied them when it was asked.
     """
 
@@ -34,12 +35,12 @@ def collect(
     delivered, rejected = api_board.collect_with_rejections(responses, within=["crawl_id"])
     from_api = by_route(API, delivered)
     urls = of_other_crawls(public_pages.job_urls(sitemaps, host), from_api)
-    from_pages = by_route(PUBLIC, materialize(public_pages.collect(urls, pages, keyword, target)))
-    found = from_api.unionByName(from_pages)
+    from_pages, unreadable = public_pages.collect_with_unreadable(urls, pages, keyword, target)
+    found = from_api.unionByName(by_route(PUBLIC, from_pages))
 
     crawls = responses.select("crawl_id").union(sitemaps.select("crawl_id")).distinct()
     failed = materialize(of_other_crawls(crawls, found)).withColumn("route", F.lit(FAILED))
-    return found.unionByName(failed, allowMissingColumns=True), rejected
+    return found.unionByName(failed, allowMissingColumns=True), rejected, unreadable
 
 
 def failed_crawls(routed: DataFrame, rejected: DataFrame) -> DataFrame:

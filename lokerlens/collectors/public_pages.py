@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens import cleaning
 from lokerlens.collectors import api_items, fetches
-from lokerlens.functions import arrays, payloads, text
+from lokerlens.functions import arrays, numbers, payloads, postings, text
 from lokerlens.operators.joins import look_up
 from lokerlens.operators.ordered import running_total
-from lokerlens.operators.selection import with_computed
+from lokerlens.operators.selection import where_computed, with_computed
 from lokerlens.schemas import POSTING_FIELDS
+from lokerlens.session import materialize
 
 JOB_PATH = "/opportunities/"
 HOST = "apiboard.example"
 
+_ORDER = ("first_appears", "object_no")
+
 
 def job_urls(sitemaps: DataFrame, host: str = HOST) -> DataFrame:
     """Each crawl's distinct job addresses, with the place where each ``first_appears``."""
@@ -38,9 +40,10 @@ def numbered_job_urls(sitemaps: DataFrame, host: str = HOST) -> DataFrame:
 
 def embedded_payloads(pages: DataFrame) -> DataFrame:
     """One row per JSON object embedded in a good page: its state first, then its linked data."""
+    readable = F.array_compact(_payloads(F.col("body")))
     return (
         fetches.good_fetches(pages)
-        .select("fetch_id", F.posexplode(_payloads(F.col("body"))).alias("at", "found"))
+        .select("fetch_id", F.posexplode(readable).alias("at", "found"))
         .select(
             "fetch_id",
             (F.col("at") + 1).alias("payload_no"),
@@ -73,21 +76,19 @@ def collect(
 
     ``keyword`` keeps only the postings that mention it, and ``target`` only a crawl's first ones.
     """
-    page_key, order = ["crawl_id", "url"], ["first_appears", "object_no"]
-    latest = fetches.latest_fetch_ids(pages, *page_key)
-    counting = latest.join(urls, page_key).select("fetch_id", "first_appears")
-    items = (
-        _with_jobs(fetches.worth_parsing(pages, counting))
-        .select("crawl_id", "fetch_id", F.posexplode("jobs.json").alias("object_no", "item_json"))
-        .withColumn("object_no", F.col("object_no") + 1)
-        .withColumn("item", api_items.parse(F.col("item_json")))
-    )
-    found = cleaning.search(api_items.with_posting_fields(items), keyword)
-    wanted = look_up(found, counting, ["fetch_id"])
-    distinct = fetches.distinct_postings(wanted, api_items.PLATFORM, order, within=["crawl_id"])
-    if target is not None:
-        distinct = _first_of_each_crawl(distinct, order, target)
-    return distinct.select("crawl_id", "fetch_id", "object_no", *POSTING_FIELDS)
+    return _postings_among(_outcomes(urls, pages, keyword), target)
+
+
+def collect_with_unreadable(
+    urls: DataFrame, pages: DataFrame, keyword: str = "", target: int | None = None
+) -> tuple[DataFrame, int]:
+    """:func:`collect`, and from the same pass how many JSON scripts of its pages are unreadable.
+
+    Such a script is broken, cut off or nested beyond the parser's limit, and any job in it is lost.
+    """
+    outcomes = materialize(_outcomes(urls, pages, keyword))
+    unreadable = outcomes.agg(numbers.total("unreadable", where=_is_page())).first()[0]
+    return _postings_among(outcomes, target), unreadable
 
 
 def fetch_backlog(sitemaps: DataFrame, pages: DataFrame, host: str = HOST) -> DataFrame:
@@ -131,13 +132,43 @@ def fetch_backlog(sitemaps: DataFrame, pages: DataFrame, host: str = HOST) -> Da
     )
 
 
-def _first_of_each_crawl(rows: DataFrame, order: list[str], count: int) -> DataFrame:
-    numbered = running_total(rows, ["crawl_id"], order, F.lit(1))
-    return numbered.where(F.col("preceding") < count).select(*rows.columns)
+def _outcomes(urls: DataFrame, pages: DataFrame, keyword: str) -> DataFrame:
+    """Each crawl's distinct postings, and one row for each page that has ``unreadable`` scripts."""
+    page_key = ["crawl_id", "url"]
+    latest = fetches.latest_fetch_ids(pages, *page_key)
+    counting = latest.join(urls, page_key).select("fetch_id", "first_appears")
+    page_and_jobs = F.posexplode(F.array_prepend("jobs.json", F.lit(None).cast("string")))
+    items = (
+        _with_jobs(fetches.worth_parsing(pages, counting))
+        .select("crawl_id", "fetch_id", "unreadable", page_and_jobs.alias("object_no", "item_json"))
+        .where(~_is_page() | (F.col("unreadable") > 0))
+        .withColumn("item", api_items.parse(F.col("item_json")))
+        .withColumn("page_id", F.when(_is_page(), F.col("fetch_id")))
+    )
+    is_wanted = _is_page() | postings.mentions_keyword(keyword)
+    found = where_computed(api_items.with_posting_fields(items), is_wanted)
+    wanted = look_up(found, counting, ["fetch_id"])
+    distinct = fetches.distinct_postings(
+        wanted, api_items.PLATFORM, _ORDER, within=["crawl_id", "page_id"]
+    )
+    return distinct.select("crawl_id", "fetch_id", *_ORDER, "unreadable", *POSTING_FIELDS)
+
+
+def _is_page() -> Column:
+    """Whether an outcome stands for its page; jobs are numbered from 1."""
+    return F.col("object_no") == 0
+
+
+def _postings_among(outcomes: DataFrame, target: int | None) -> DataFrame:
+    found = outcomes.where(~_is_page())
+    if target is not None:
+        numbered = running_total(found, ["crawl_id"], list(_ORDER), F.lit(1))
+        found = numbered.where(F.col("preceding") < target)
+    return found.select("crawl_id", "fetch_id", "object_no", *POSTING_FIELDS)
 
 
 def _payloads(page: Column) -> Column:
-    """The (kind, payload) of the JSON objects in a page. Broken scripts give nothing."""
+    """The (kind, payload) of the JSON objects in a page. An unreadable script gives a null."""
 
     def objects_in(script: Column, in_lists: bool) -> Column:
         def by_shape(shape: Column) -> Column:
@@ -149,6 +180,7 @@ def _payloads(page: Column) -> Column:
             return (
                 F.when(shape["object"].isNotNull(), F.array(script))
                 .when(shape["objects"].isNotNull() & F.lit(in_lists), F.array_compact(listed))
+                .when(shape.isNull() & script.isNotNull(), F.array(F.lit(None)))
                 .otherwise(arrays.texts([]))
             )
 
@@ -157,10 +189,12 @@ def _payloads(page: Column) -> Column:
         return arrays.let(payloads.read_json(script, **wanted), by_shape)
 
     def of_kind(kind: str, scripts: Column, in_lists: bool) -> Column:
+        def entry(found: Column) -> Column:
+            described = F.struct(F.lit(kind).alias("kind"), found.alias("payload"))
+            return F.when(found.isNotNull(), described)
+
         objects = F.flatten(F.transform(scripts, lambda script: objects_in(script, in_lists)))
-        return F.transform(
-            objects, lambda found: F.struct(F.lit(kind).alias("kind"), found.alias("payload"))
-        )
+        return F.transform(objects, entry)
 
     return F.concat(
         of_kind("state", F.array(fetches.page_state(page)), in_lists=False),
@@ -169,10 +203,13 @@ def _payloads(page: Column) -> Column:
 
 
 def _with_jobs(pages: DataFrame) -> DataFrame:
-    """Add ``jobs``: the (payload_no, depth, json) of every job in the page, in document order."""
+    """Add the page's ``jobs`` as (payload_no, depth, json), and its ``unreadable`` script count."""
     found = payloads.objects_with_members(
         F.col("documents"), api_items.SIGNAL_KEYS, api_items.WRAPPER_KEY
     )
-    documents = _payloads(text.or_empty("body"))["payload"]
+    scripts = with_computed(pages, scripts=_payloads(text.or_empty("body"))["payload"])
+    documents = F.array_compact("scripts")
+    unreadable = F.size("scripts") - F.size(documents)
     jobs = F.filter(found, lambda entry: api_items.has_title(entry["json"]))
-    return with_computed(with_computed(pages, documents=documents), jobs=jobs)
+    parsed = with_computed(scripts, documents=documents, unreadable=unreadable)
+    return with_computed(parsed, jobs=jobs)

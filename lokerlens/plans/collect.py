@@ -62,10 +62,10 @@ def collect_public_pages(
 ) -> Outcome:
     """Collect the API board from its sitemaps and public pages, crawl by crawl."""
     urls = public_pages.job_urls(read_fetch_log(spark, sitemaps), host)
-    postings = materialize(
-        public_pages.collect(urls, read_fetch_log(spark, pages), keyword, target)
-    )
-    return Outcome(postings, {"postings": _write_postings(postings, output, file_format)})
+    log = read_fetch_log(spark, pages)
+    postings, unreadable = public_pages.collect_with_unreadable(urls, log, keyword, target)
+    written = _write_postings(postings, output, file_format)
+    return Outcome(postings, {"postings": written, "unreadable_payloads": unreadable})
 
 
 def collect_api_with_fallback(
@@ -84,7 +84,7 @@ def collect_api_with_fallback(
     Crawls with no posting on either route are listed in ``failed_crawls`` with their last error.
     """
     logs = [read_fetch_log(spark, path) for path in (responses, sitemaps, pages)]
-    routed, rejected = api_routes.collect(*logs, keyword, target, host)
+    routed, rejected, unreadable = api_routes.collect(*logs, keyword, target, host)
     by_route, *_ = concurrently(
         spark,
         lambda: dict(routed.groupBy("route").count().collect()),
@@ -96,7 +96,12 @@ def collect_api_with_fallback(
     failed = by_route.pop(api_routes.FAILED, 0)
     found = routed.where(F.col("route") != api_routes.FAILED)
     written = _write_postings(found, output, file_format) if by_route else 0
-    report = {"postings": written, "by_route": by_route, "failed_crawls": failed}
+    report = {
+        "postings": written,
+        "by_route": by_route,
+        "failed_crawls": failed,
+        "unreadable_payloads": unreadable,
+    }
     return Outcome(routed, report, None if written else "no crawl yielded a posting")
 
 

@@ -113,6 +113,36 @@ def test_public_pages_can_be_narrowed_by_keyword_and_target(run, written, tmp_pa
     support.assert_same_rows(written(tmp_path / "postings"), expected)
 
 
+def test_scripts_that_cannot_be_read_are_counted_in_the_report(run, tmp_path):
+    def page(fetch_id, url, *scripts):
+        tags = (f'<script type="application/ld+json">{script}</script>' for script in scripts)
+        return support.fetch(fetch_id, "".join(tags), url)
+
+    first, second, unlisted = (f"https://apiboard.example/opportunities/{at}" for at in range(3))
+    job = '{"title": "Kurir", "requirements": "SIM C"}'
+    cut_off, too_deep = job[:-5], '{"a":' * 1_100 + job + "}" * 1_100
+    place = support.write_tables(
+        tmp_path,
+        sitemap_files=[support.fetch(1, f"<loc>{first}</loc><loc>{second}</loc>")],
+        public_pages=[
+            page(1, first, cut_off, cut_off),
+            page(2, first, cut_off, job, "7"),
+            *[page(3, second, too_deep, cut_off)] * 2,
+            page(4, unlisted, cut_off),
+        ],
+    )
+    logs = {"sitemaps": sample("sitemap_files", place), "pages": sample("public_pages", place)}
+    responses = sample("api_responses", place)
+
+    printed = (
+        run("collect-public-pages", **logs, output=tmp_path / "pages", keyword="kurir"),
+        run("collect-api-with-fallback", **logs, responses=responses, output=tmp_path / "both"),
+    )
+
+    for report in map(json.loads, printed):
+        assert (report["postings"], report["unreadable_payloads"]) == (1, 3)
+
+
 def test_without_any_posting_the_api_collector_fails_and_names_the_last_errors(
     run, written, tmp_path
 ):
