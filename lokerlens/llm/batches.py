@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from lokerlens.llm.memory import release_freed_memory
+
 SLICE_BYTES = 1 << 20
 
 
@@ -26,6 +28,7 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for start, stop in text_ranges(batch["text"], limit):
             yield batch.slice(start, stop - start)
+    release_freed_memory()
 
 
 def flat_bytes(values: pa.Array, terminator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:

@@ -31,6 +31,7 @@ from lokerlens.llm.batches import (
     weighed_ranges,
 )
 from lokerlens.llm.documents import KEY_TYPE, document_key, whole_text, with_results
+from lokerlens.llm.memory import limit_batch_bytes
 from lokerlens.llm.words import ALPHANUMERIC, split_words
 from lokerlens.llm.workspace import Workspace, write_table
 from lokerlens.operators.joins import look_up
@@ -140,6 +141,7 @@ def _segments(docs: DataFrame, segment_bytes: int) -> DataFrame:
                 }
             )
 
+    limit_batch_bytes(docs.sparkSession)
     return docs.select(document_key(), whole_text()).mapInArrow(invert, _SEGMENT)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from lokerlens.llm.batches import bounds_of, lists, opens_run, slices
 from lokerlens.llm.documents import KEY_TYPE, document_key, whole_text
 from lokerlens.llm.jaccard_links import connect, prefix_length
+from lokerlens.llm.memory import limit_batch_bytes
 from lokerlens.llm.words import NOT_WHITE_SPACE, mix, split_words
 from lokerlens.llm.workspace import Workspace
 from lokerlens.operators.joins import look_up, thin_out
@@ -101,6 +102,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float, orders:
     if not 0 < threshold <= 1 or shingle_words < 1 or orders < 1:
         raise ValueError("the threshold must lie in (0, 1], and sizes must be positive")
     similarity = Fraction(threshold).limit_denominator(10_000)
+    limit_batch_bytes(docs.sparkSession)
     workspace = Workspace(docs.sparkSession, "jaccard-join")
     texts = docs.select(document_key(), whole_text())
 

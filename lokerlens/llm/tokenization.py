@@ -20,13 +20,13 @@ from tokenizers import Tokenizer
 
 from lokerlens.errors import JobError
 from lokerlens.llm.batches import binaries, flat_bytes, slices
+from lokerlens.llm.memory import limit_batch_bytes, release_freed_memory
 from lokerlens.llm.words import marked
 
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 800_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 4096
 
 # The first UTF-8 bytes of all characters that any regex dialect takes for white space.
@@ -48,45 +48,39 @@ class TextEncoder:
     """A tokenizer for use inside tasks. Only the submitting machine needs its file."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
+        limit_batch_bytes(spark)
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        definition = tokenizer.to_str()
+        settings = json.loads(definition)
+        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
+        self._may_cut = _splits_like_byte_bpe(settings)
         self._end = pa.scalar(array("I", [end_id]).tobytes(), pa.binary())
-        self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and then the end id, as little-endian unsigned 32-bit integers."""
-        # A worker keeps a broadcast value between tasks, and with it the words it has learned.
-        kept = self._shared.value
-        if "words" not in kept:
-            kept["words"] = _WordEncoder(kept["definition"])
-        nothing = pa.scalar(b"", pa.binary())
-        return pc.binary_join_element_wise(kept["words"].encode(texts), self._end, nothing)
+        data, text_bounds = flat_bytes(texts)
+        cuts = self._cuts(data, text_bounds)
+        words = binaries(data, cuts).view(pa.string()).dictionary_encode()
+        distinct = self._word_encoder().ids_of(words.dictionary)
+        ids, word_bounds = flat_bytes(distinct.take(words.indices))
+        encoded = binaries(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
+        return pc.binary_join_element_wise(encoded, self._end, pa.scalar(b"", pa.binary()))
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Batches of (doc_id, text) as small batches of (doc_id, ids), in the same order."""
         for rows in slices(batches, _SLICE_BYTES):
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": self.encode(rows["text"])})
+        self._word_encoder().unload()
 
-
-class _WordEncoder:
-    """A tokenizer that remembers the ids of a bounded number of short words."""
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        settings = json.loads(definition)
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
-        self._may_cut = _splits_like_byte_bpe(settings)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        data, text_bounds = flat_bytes(texts)
-        cuts = self._cuts(data, text_bounds)
-        words = binaries(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
-        return binaries(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
+    def _word_encoder(self) -> "_WordEncoder":
+        # A worker keeps a broadcast value between tasks, and with it the words it has learned.
+        kept = self._shared.value
+        if "words" not in kept:
+            kept["words"] = _WordEncoder(kept["definition"])
+        return kept["words"]
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Where the bytes may be cut. An added token stays with the byte on either side of it."""
@@ -97,21 +91,48 @@ class _WordEncoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[at] for at in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for at, word, encoding in zip(places, new, encodings):
-                found[at] = array("I", encoding.ids).tobytes()
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = found[at]
+
+class _WordEncoder:
+    """A tokenizer that remembers words and their ids in two flat arrays of bounded size."""
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition = definition
+        self._tokenizer: Tokenizer | None = None
+        self._forget()
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+
+        # Arrow's own allocator would hold on to the outgrown copies.
+        pool = pa.system_memory_pool()
+        self._ids = pa.concat_arrays([self._ids, *self._encoded(new)], pool)
+        self._words = pa.concat_arrays([self._words, new], pool)
+        found = self._ids.take(place)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         return found
 
+    def unload(self) -> None:
+        """Free the tokenizer until it is needed again. The remembered words stay."""
+        self._tokenizer = None
+        release_freed_memory()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _encoded(self, words: pa.Array) -> Iterator[pa.Array]:
+        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            yield pa.array([array("I", found.ids).tobytes() for found in encodings], pa.binary())
+
 
 def _splits_like_byte_bpe(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}

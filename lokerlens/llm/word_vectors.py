@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lokerlens.llm.batches import flat_bytes, opens_run, owners, slices, text_ranges
 from lokerlens.llm.documents import whole_text
+from lokerlens.llm.memory import limit_batch_bytes
 from lokerlens.llm.words import ALPHANUMERIC, NOT_WHITE_SPACE, span_hashes
 
 SLOTS = 1 << 16
@@ -33,6 +34,7 @@ def learn_word_vectors(
     docs: DataFrame, slots: int = SLOTS, dimensions: int = DIMENSIONS, window: int = WINDOW
 ) -> np.ndarray:
     """A unit vector per slot, from every token of ``docs``; zeros for a slot without neighbours."""
+    limit_batch_bytes(docs.sparkSession)
     names = [f"sum_{dimension}" for dimension in range(dimensions)]
 
     def sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,27 +21,29 @@ def crc(ids):
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(spark, name):
+@pytest.mark.parametrize("remembered_bytes", [1_000, 1 << 24])
+def test_remembering_words_changes_no_id(spark, monkeypatch, name, remembered_bytes):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", remembered_bytes)
     parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\ufeff", "  ", "\n\n", "a", "Word", "7", "é", "漢"]
     parts += ["🙂", "'", "'s", "'ll", ".", "!?", "<|endoftext|>", "<|", "\x00", "“"]
     random = Random(1)
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(5_000)]
     encoder = TextEncoder(spark, tokenizer_file(name), end_id=1)
 
-    for batch in (texts, texts[::-1], [""]):
+    for batch in ([""], texts[:9], texts[5:900], texts, texts[::-1], [""]):
         found = encoder.encode(pa.array(batch)).to_pylist()
         expected = [corpus.library_ids(text, 1, name) for text in batch]
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == expected
 
 
 def test_a_long_text_with_special_tokens_is_still_encoded_word_by_word(spark, monkeypatch):
-    lengths, ids_of = [], tokenization._WordEncoder._ids_of
+    lengths, ids_of = [], tokenization._WordEncoder.ids_of
 
     def measuring(encoder, words):
-        lengths.extend(map(len, words))
+        lengths.extend(map(len, words.to_pylist()))
         return ids_of(encoder, words)
 
-    monkeypatch.setattr(tokenization._WordEncoder, "_ids_of", measuring)
+    monkeypatch.setattr(tokenization._WordEncoder, "ids_of", measuring)
     long = "  <|endoftext|>\n\n".join(corpus.prose(part, 5_000) for part in range(3))
     texts = [long, "split  <|endof", "text|>  over two texts"]
 
