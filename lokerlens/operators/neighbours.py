@@ -12,11 +12,11 @@ a region is. Nothing is sampled, collected or broadcast. Similarities are exact.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens.operators import matrices
@@ -33,6 +33,7 @@ SETTLED_SHARE = 0.01
 _LIST_GROWTH = 1 / 5
 _INTRODUCTIONS = 3
 _CODE_BITS = 32
+_BITS_PER_KNOWN = 8
 _LINK = "id bigint, neighbour bigint, similarity double"
 
 
@@ -54,9 +55,9 @@ def nearest_neighbours(
     )
     kept = math.ceil(limit * (vectors.count() + 1) ** _LIST_GROWTH)
     links = _best(_links_in_tiles(vectors, width, kept, tile_rows), kept)
-    changed_share = 1.0
+    changed_share, passes = 1.0, count()
     while changed_share >= SETTLED_SHARE:
-        introduced = _introductions(vectors, links, width, kept)
+        introduced = _introductions(vectors, links, width, kept, next(passes))
         links = _best(introduced.unionByName(links.drop("rank", "is_new"), True), kept)
         is_new = F.coalesce("is_new", F.lit(False)).cast("int")
         changed_share = links.where(F.col("rank") <= limit).agg(F.avg(is_new)).first()[0] or 0.0
@@ -120,18 +121,39 @@ def _links_in_tiles(vectors: DataFrame, width: int, kept: int, tile_rows: int) -
     )
 
 
-def _introductions(vectors: DataFrame, links: DataFrame, width: int, kept: int) -> DataFrame:
-    """New, better links within each vector's circle: its neighbours and its closest admirers."""
+def _introductions(
+    vectors: DataFrame, links: DataFrame, width: int, kept: int, seed: int
+) -> DataFrame:
+    """New, better links within each vector's circle: its neighbours and its closest admirers.
+
+    A vector brings a bitmap of those it knows to each circle. The few strangers that it hides are
+    others under the next ``seed``.
+    """
+    n_words = math.ceil(_BITS_PER_KNOWN * (kept + 1) / 64)
+
+    def slot(vector: str) -> Column:
+        return F.pmod(F.hash(vector, F.lit(seed)), F.lit(64 * n_words))
+
+    def bitmap_word(slots: Column, number: Column) -> Column:
+        def with_bit(bits: Column, at: Column) -> Column:
+            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64))
+
+        own = F.filter(slots, lambda at: F.shiftright(at, 6) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), with_bit)
+
     admirers = top_per_group(links, ["neighbour"], [F.desc("similarity"), "id"], kept)
     members = links.selectExpr("id AS host", "neighbour AS id").union(
         admirers.select("neighbour", "id")
     )
     standing = links.groupBy("id").agg(
-        F.collect_list("neighbour").alias("known"),
+        F.array_append(F.collect_list(slot("neighbour")), slot("id")).alias("known"),
         F.when(F.count("*") == kept, F.min("similarity")).otherwise(0.0).alias("floor"),
     )
-    filled_up = F.slice(F.concat("known", F.array_repeat("id", kept + 1)), 1, kept + 1)
-    described = vectors.drop("keys").join(standing, "id").withColumn("known", filled_up)
+    numbers = F.sequence(F.lit(0), F.lit(n_words - 1))
+    bitmap = F.transform(numbers, lambda number: bitmap_word(F.col("known"), number))
+    described = (
+        vectors.drop("keys").join(standing, "id").withColumns({"known": bitmap, "slot": slot("id")})
+    )
     circles = (
         look_up(members.distinct(), described, ["id"])
         .repartition("host")
@@ -141,12 +163,13 @@ def _introductions(vectors: DataFrame, links: DataFrame, width: int, kept: int)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in matrices.in_slices(batches, width):
             ids, floors, hosts = (batch[name].to_numpy() for name in ("id", "floor", "host"))
-            known = batch["known"].flatten().to_numpy().reshape(-1, kept + 1)
+            slots, words = batch["slot"].to_numpy(), batch["known"].flatten().to_numpy()
+            known = np.unpackbits(words.view(np.uint8), bitorder="little").reshape(len(ids), -1)
             units, found = matrices.unit_rows(batch, width), []
             for start, stop in pairwise([0, *(np.flatnonzero(np.diff(hosts)) + 1), len(hosts)]):
                 circle = slice(start, stop)
                 scores = units[circle] @ units[circle].T
-                is_new = (known[circle, :, None] != ids[circle]).all(axis=1)
+                is_new = known[circle, slots[circle]] == 0
                 scores *= is_new & (scores > floors[circle, None] + 1e-12)
                 found.append(_highest(ids[circle], scores, _INTRODUCTIONS))
             yield _as_batch(found)

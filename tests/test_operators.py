@@ -148,10 +148,10 @@ def test_neighbours_are_found_among_many_identical_rows_and_across_tiles(spark):
 def test_comparisons_grow_far_slower_than_the_square_even_without_structure(spark, monkeypatch):
     compared, introductions = Counter(), neighbours._introductions
 
-    def counting(vectors, links, width, kept):
+    def counting(vectors, links, width, kept, seed):
         circles = vectors.count()
         compared[circles] += circles * (2 * kept) ** 2
-        return introductions(vectors, links, width, kept)
+        return introductions(vectors, links, width, kept, seed)
 
     monkeypatch.setattr(neighbours, "_introductions", counting)
     for count in (1_500, 6_000):
