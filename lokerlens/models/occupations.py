@@ -5,22 +5,24 @@ either language. The ``occupation`` unites canonical titles whose postings ask f
 such as 'Staf Penjualan' and 'Telesales Agent', and takes the name of the most frequent one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lokerlens.functions import text, titles
 from lokerlens.models.wording import telling_words
 from lokerlens.operators.components import connected_components
 from lokerlens.operators.joins import look_up
-from lokerlens.operators.selection import keep_first, top_per_group, where_computed
+from lokerlens.operators.selection import keep_first, where_computed
 from lokerlens.rules import Ladder
 from lokerlens.session import materialize
 
 MIN_SIMILARITY = 0.75
 
-# A title is compared with the most frequent titles that share one of its leading words.
-_LEADING_WORDS = 5
-_TITLES_PER_WORD = 5
+# Similarities are rounded, so a bound on them rules a pair out only if it is clearly too low.
+_MIN_BOUND = MIN_SIMILARITY - 1e-8
+
+# The jobs of a common word are dealt into groups of about this size, each of which meets them all.
+_JOBS_PER_SALT = 256
 
 
 def canonical_titles(cleaned: DataFrame, cities: Ladder) -> DataFrame:
@@ -95,14 +97,7 @@ def _links(profiles: DataFrame) -> DataFrame:
 
     With one link per job, a rare title with a mixed profile cannot tie two occupations together.
     """
-    leading = top_per_group(profiles, ["job_key"], [F.desc("weight"), "word"], _LEADING_WORDS)
-    foremost = top_per_group(leading, ["word"], ["precedence"], _TITLES_PER_WORD)
-    candidates = (
-        look_up(leading, foremost.selectExpr("word", "precedence AS ahead"), ["word"])
-        .where("ahead < precedence")
-        .selectExpr("job_key", "ahead.job_key AS other")
-        .distinct()
-    )
+    candidates = _candidates(profiles)
     others = profiles.selectExpr("job_key AS other", "word", "weight AS other_weight")
     similar = (
         look_up(look_up(profiles, candidates, ["job_key"]), others, ["other", "word"])
@@ -113,6 +108,42 @@ def _links(profiles: DataFrame) -> DataFrame:
     return keep_first(similar, ["job_key"], [F.desc("similarity"), "other"])
 
 
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Each job with every more frequent ``other`` that can be similar enough.
+
+    All jobs order their words alike, rarest first, and ``rest`` is the length of a job's vector
+    from a word on. The cosine of two jobs is at most the product of their rests at the first word
+    they share. So similar jobs meet on a word at which both rests still reach the threshold.
+    """
+    holders = profiles.groupBy("word").agg(F.count("*").alias("holders"))
+    commonest_first = Window.partitionBy("job_key").orderBy(F.desc("holders"), "word")
+    prefixes = materialize(
+        look_up(profiles, holders, ["word"])
+        .withColumn("rest", F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)))
+        .where(F.col("rest") >= _MIN_BOUND)
+        .select("word", "precedence", "rest")
+    )
+    n_salts = prefixes.groupBy("word").agg(F.ceil(F.count("*") / _JOBS_PER_SALT).alias("n_salts"))
+    counted = look_up(prefixes, n_salts, ["word"])
+    dealt = counted.withColumn("salt", F.pmod(F.xxhash64("precedence"), "n_salts"))
+    copied = counted.selectExpr(
+        "word",
+        "precedence AS ahead",
+        "rest AS other_rest",
+        "explode(sequence(0, n_salts - 1)) AS salt",
+    )
+    # Few rows can make many pairs, so the partitions are not left to be merged for being small.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        dealt.repartition(tasks, "word", "salt")
+        .join(copied, ["word", "salt"])
+        .where("ahead < precedence")
+        .where(F.col("rest") * F.col("other_rest") >= _MIN_BOUND)
+        .selectExpr("precedence.job_key AS job_key", "ahead.job_key AS other")
+        .distinct()
+    )
+
+
 def _with_occupation(jobs: DataFrame, links: DataFrame) -> DataFrame:
     """Name each group of linked jobs after its most frequent one."""
     groups = connected_components(links, "job_key", "other").toDF("job_key", "group")
