@@ -9,8 +9,8 @@ of evidence pair terms that the same jobs ask for:
   which jobs and levels prefer it (kepemimpinan, leadership). Skills that merely go together can
   look alike in this too, so these are proposed only for listed skills and need a person's eye.
 
-Terms are never all paired. Spellings meet on keys that few share, and usage is compared only from
-the listed words and their closest matches, whose number the rules bound.
+Terms are never all paired. Spellings meet on segments, of which every similar pair shares one.
+Usage is compared only from the listed words and their closest matches, which the rules bound.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lokerlens.functions import arrays, text, titles
 from lokerlens.operators.joins import look_up
-from lokerlens.operators.selection import keep_first
+from lokerlens.operators.selection import keep_first, with_computed
 from lokerlens.rules import SkillPatterns
 from lokerlens.session import materialize
 
@@ -112,24 +112,56 @@ def _spelling_similarity() -> Column:
     return 1 - F.levenshtein(*spellings) / F.greatest(*map(F.length, spellings), F.lit(1))
 
 
-def _loans(terms: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Similar spellings, among those that are equal but for one letter each, or but for vowels."""
+def _similar_spellings(terms: DataFrame) -> DataFrame:
+    """Every ``term`` and later ``synonym`` that reach ``MIN_SPELLING_SIMILARITY``, by Pass-Join.
 
-    def keys(spelling: Column) -> Column:
-        shortened = F.transform(
-            F.sequence(F.lit(1), F.length(spelling) + 1),
-            lambda at: F.overlay(spelling, F.lit(""), at, F.lit(1)),
-        )
-        consonants = F.regexp_replace(spelling, "[aeiou]+", "*")
-        return F.array_distinct(F.array_append(shortened, consonants))
-
-    keyed = terms.withColumn("key", F.explode(arrays.let(respelled("term"), keys)))
-    pairs = (
-        keyed.join(keyed.withColumnRenamed("term", "synonym"), "key")
-        .where("term < synonym")
-        .select("term", "synonym")
+    The longer spelling's ``length`` says how many ``edits`` a pair may differ by. Cut into one
+    segment more than that, it has a segment that stands unchanged in the other spelling, with no
+    more edits on either side than there are segments. That bounds how far the segment has moved.
+    """
+    length, own, edits, segment = map(F.col, ("length", "own_length", "edits", "segment"))
+    start, end = (F.floor(at * length / (edits + 1)) for at in (segment, segment + 1))
+    allowed = 1 - MIN_SPELLING_SIMILARITY + 1e-9
+
+    def segments(spellings: DataFrame) -> DataFrame:
+        with_edits = spellings.withColumn("edits", F.floor(length * allowed))
+        return with_edits.withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
+
+    def letters(shift: Column) -> Column:
+        return F.substring("spelling", start + shift + 1, end - start).alias("letters")
+
+    spelled = with_computed(terms, spelling=respelled("term"))
+    longer = spelled.withColumn("length", F.length("spelling"))
+    indexed = segments(longer).select(
+        F.col("term").alias("other"),
+        F.col("spelling").alias("other_spelling"),
+        length,
+        segment,
+        letters(F.lit(0)),
+    )
+    shorter = spelled.withColumn("own_length", F.length("spelling")).withColumn(
+        "length", F.explode(F.sequence(own, F.floor(own / (1 - allowed)).cast("int")))
+    )
+    shifts = F.sequence(
+        F.greatest(-segment, own - length - (edits - segment)),
+        F.least(segment, own - length + (edits - segment)),
+    )
+    sought = (
+        segments(look_up(shorter, longer.select(length).distinct(), ["length"], "left_semi"))
+        .withColumn("shift", F.explode(shifts))
+        .select("term", "spelling", length, edits, segment, letters(F.col("shift")))
+    )
+    return (
+        look_up(sought, indexed, ["length", "segment", "letters"])
+        .where("term != other AND levenshtein(spelling, other_spelling) <= edits")
+        .selectExpr("least(term, other) AS term", "greatest(term, other) AS synonym")
         .distinct()
     )
+
+
+def _loans(terms: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Similar spellings that the same jobs ask for; equal ones need only share a context."""
+    pairs = _similar_spellings(terms)
     met = look_up(
         look_up(profiles, pairs, ["term"]), _as_synonyms(profiles), ["synonym", "context"]
     )
