@@ -25,9 +25,13 @@ from lokerlens.session import materialize
 MAX_TERM_WORDS = 3
 MIN_TERM_ENTRIES = 3
 
-# Words that open this many different entries, such as 'knowledge of', are a phrase around a term.
+# A frame, such as 'knowledge of', is a phrase around a term. Its entries are at least as varied as
+# this many equally frequent endings would be, and most of them end in a word that stands alone.
 _ENDINGS_OF_A_FRAME = 5
 
+# From this share of a frame's entries on, one whose ending does not stand alone is a name as it is.
+_SHARE_OF_A_NAME = 0.01
+
 MIN_SPELLING_SIMILARITY = 0.75
 MIN_JOB_OVERLAP = 0.6
 MIN_USAGE_SIMILARITY = 0.75
@@ -87,17 +91,45 @@ def propose_synonyms(cleaned: DataFrame, listed: SkillPatterns) -> DataFrame:
 
 
 def list_terms(postings: DataFrame) -> DataFrame:
-    """Every ``term`` that is an entry often enough, in whatever kind of text."""
-    frequent = materialize(
+    """Every ``term`` that is an entry often enough, in whatever kind of text.
+
+    An entry that opens with a frame counts for its ending. An ending stands alone if it is an entry
+    by itself at least as often. Frames are told by shares, so the table's size plays no part.
+    """
+    n, total = F.col("count"), F.sum("count")
+    counted = materialize(
         postings.select(F.explode("entries").alias("words"))
         .where(F.size("words").between(1, MAX_TERM_WORDS))
         .groupBy(F.array_join("words", " ").alias("term"))
         .count()
-        .where(F.col("count") >= MIN_TERM_ENTRIES)
-        .select("term", F.regexp_substr("term", F.lit(".* ")).alias("opening"))
+        .withColumn("opening", F.regexp_substr("term", F.lit("^.* ")))
+        .withColumn("ending", F.substring_index("term", " ", -1))
+    )
+    single = counted.where("opening IS NULL").select("term", "count")
+    phrases = look_up(
+        counted.where("opening IS NOT NULL"), single.toDF("ending", "alone"), ["ending"], "left"
+    )
+    stands_alone = F.coalesce("alone", F.lit(0)) >= n
+    frames = (
+        phrases.groupBy("opening")
+        .agg(
+            total.alias("of_frame"),
+            (total**2 / F.sum(n**2)).alias("variety"),
+            (F.sum(F.when(stands_alone, n)) / total).alias("share_alone"),
+        )
+        .where((F.col("variety") >= _ENDINGS_OF_A_FRAME) & (F.col("share_alone") > 0.5))
+    )
+    share = n / F.col("of_frame")
+    is_framed = share.isNotNull() & (stands_alone | (share < _SHARE_OF_A_NAME))
+    return (
+        look_up(phrases, frames, ["opening"], "left")
+        .select(F.when(is_framed, F.col("ending")).otherwise(F.col("term")).alias("term"), n)
+        .unionByName(single)
+        .groupBy("term")
+        .agg(total.alias("entries"))
+        .where(F.col("entries") >= MIN_TERM_ENTRIES)
+        .select("term")
     )
-    frames = frequent.groupBy("opening").count().where(F.col("count") >= _ENDINGS_OF_A_FRAME)
-    return look_up(frequent, frames, ["opening"], "left_anti").select("term")
 
 
 def respelled(term: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from lokerlens.models import synonyms
 from lokerlens.queries import modelling
 from tests import support
@@ -35,3 +37,26 @@ def test_similar_spellings_equal_brute_force(spark):
     expected = sorted(all_pairs.where(is_similar).collect())
     assert len(expected) > 1_000
     assert sorted(synonyms._similar_spellings(terms).collect()) == expected
+
+
+def terms_of(spark, counts, copies=1):
+    entries = [entry.split() for entry, n in counts.items() for _ in range(n)]
+    postings = spark.createDataFrame([(entries,)] * copies, "entries array<array<string>>")
+    return sorted(row.term for row in synonyms.list_terms(postings).collect())
+
+
+def test_a_fifth_ending_does_not_remove_frequent_terms(spark):
+    counts = {f"berijazah {degree}": 200 for degree in ("sd", "d3", "s1", "s2")}
+    counts |= {f"microsoft {name}": 50 for name in ("office", "word", "excel", "teams", "azure")}
+    counts |= {"berijazah s3": 5, "word": 80, "excel": 400}
+
+    assert terms_of(spark, counts) == sorted(counts)
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_framed_entries_count_for_their_endings_at_any_size(spark, copies):
+    skills = ["excel", "figma", "java", "kasir", "seo", "sql"]
+    counts = dict.fromkeys(skills, 100) | {f"paham {skill}": 60 for skill in skills}
+    counts |= {"paham cobol": 2, "cobol": 1, "paham hukum": 40}
+
+    assert terms_of(spark, counts, copies) == sorted([*skills, "cobol", "paham hukum"])
