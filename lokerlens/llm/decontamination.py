@@ -18,6 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,16 +77,24 @@ def find_passages(
     ``end_word`` is exclusive. Stretches may overlap. Item ids are returned as strings.
 
     The benchmark is broadcast in blocks of about ``block_bytes``, each met by one scan of the
-    index.
+    index. Only one block is held at a time: its matches are stored and its broadcast is destroyed
+    before the next is fetched. The last block is searched when the result is read.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_blocks = max(1, math.ceil((size or 0) / block_bytes))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    searches = (
-        _search(index, items.where(block == number).toArrow(), window_words, slop)
-        for number in range(n_blocks)
-    )
+    spark = index.sparkSession
+    workspace, searches = Workspace(spark, "passages"), []
+    for number in range(n_blocks):
+        shared = spark.sparkContext.broadcast(items.where(block == number).toArrow().to_pydict())
+        matches = _search(index, shared, window_words, slop)
+        if number < n_blocks - 1:
+            try:
+                matches = workspace.store(matches)
+            finally:
+                shared.destroy()
+        searches.append(matches)
     return reduce(DataFrame.unionByName, searches)
 
 
@@ -145,9 +154,7 @@ def _segments(docs: DataFrame, segment_bytes: int) -> DataFrame:
     return docs.select(document_key(), whole_text()).mapInArrow(invert, _SEGMENT)
 
 
-def _search(index: DataFrame, items: pa.Table, window_words: int, slop: int) -> DataFrame:
-    shared = index.sparkSession.sparkContext.broadcast(items.to_pydict())
-
+def _search(index: DataFrame, shared: Broadcast, window_words: int, slop: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, texts = (
             pa.array(shared.value[name], pa.string()) for name in ("item_id", "text")

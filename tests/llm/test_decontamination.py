@@ -5,6 +5,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from lokerlens.llm import decontamination, queries
 from tests.llm import corpus
@@ -84,6 +85,31 @@ def test_phrase_and_proximity_matches_span_segments_and_query_blocks(spark, tmp_
     corpus.assert_same(found, brute_force(rows, benchmark, 5, slop))
 
 
+def test_one_benchmark_block_is_held_at_a_time(spark, tmp_path, monkeypatch):
+    broadcast, destroy = SparkContext.broadcast, Broadcast.destroy
+    alive, held = [], []
+
+    def counted_broadcast(context, value):
+        alive.append(broadcast(context, value))
+        held.append(len(alive))
+        return alive[-1]
+
+    def counted_destroy(shared):
+        alive.remove(shared)
+        destroy(shared)
+
+    rows = [(at, f"item number {at}") for at in range(9)]
+    items = spark.createDataFrame(rows, "item_id int, text string")
+    index = decontamination.build_index(corpus.documents(spark, rows), f"{tmp_path}/index")
+    monkeypatch.setattr(SparkContext, "broadcast", counted_broadcast)
+    monkeypatch.setattr(Broadcast, "destroy", counted_destroy)
+
+    passages = decontamination.find_passages(index, items, block_bytes=50)
+
+    assert held == [1, 1, 1]
+    corpus.assert_same(decontamination.contamination(index, passages), brute_force(rows, rows, 10))
+
+
 @pytest.mark.parametrize(
     "rows, benchmark", [([], [(1, "a")]), ([(1, "a")], []), ([(1, "")], [(1, "a")])]
 )
