@@ -5,8 +5,8 @@ or a random-looking string, are everywhere in clean text. Such a weak candidate
 when a part with a complementary role stands near it in the same scope, which an interval join
 finds out. A scope is a paragraph: blank lines end it.
 
-A span covers a value without the name that it is assigned to. Positions count code points from 0,
-and ends are exclusive. Results never hold the values themselves.
+A span covers a value, and the name that it is assigned to only on request. Positions count code
+points from 0, and ends are exclusive. Results never hold the values themselves.
 """
 
 import codecs
@@ -101,17 +101,23 @@ _SCOPE_BREAK = PartPattern("break", "break", r"\n[\x20\t\r]*+\n\s*+")
 
 
 def find_secrets(
-    docs: DataFrame, patterns: Sequence[PartPattern] = PATTERNS, reach: int = REACH
+    docs: DataFrame,
+    patterns: Sequence[PartPattern] = PATTERNS,
+    reach: int = REACH,
+    with_lead: Sequence[str] = (),
 ) -> DataFrame:
     """(doc_id, spans) for each row; a span is (start, kind, end).
 
     Spans are ordered by start and then as their patterns are; those of different kinds may overlap.
     A weak candidate needs a complementary part, weak or not, that does not overlap it and lies at
-    most ``reach`` code points away. A null, empty or clean text has an empty list.
+    most ``reach`` code points away. A null, empty or clean text has an empty list. Spans of the
+    kinds in ``with_lead`` cover their whole match; distances are still those between values.
     """
     scanned = _scan(docs, patterns)
     kinds = texts(pattern.kind for pattern in patterns)
-    span = F.struct("start", F.array_position(kinds, F.col("kind")).alias("order"), "kind", "end")
+    lead = F.when(F.col("kind").isin(list(with_lead)), F.col("lead")).otherwise(0)
+    start = (F.col("start") - lead).alias("start")
+    span = F.struct(start, F.array_position(kinds, F.col("kind")).alias("order"), "kind", "end")
     in_order = F.transform(F.sort_array(F.collect_list(span)), lambda s: s.dropFields("order"))
     found = _reported(scanned, reach).groupBy("key").agg(in_order.alias("spans"))
     return look_up(scanned.select("key"), found, ["key"], "left").select(
@@ -186,6 +192,7 @@ def _matches(text: Column, part: PartPattern) -> Column:
                 at.alias("ordinal"),
                 (F.length(gaps[at]) + F.length(match)).alias("advance"),
                 F.length(value(match)).alias("length"),
+                (F.length(match) - F.length(value(match))).alias("lead"),
                 value(match).rlike(part.check).alias("passes"),
             ),
         )
@@ -198,9 +205,9 @@ def _matches(text: Column, part: PartPattern) -> Column:
 
 
 def _reported(scanned: DataFrame, reach: int) -> DataFrame:
-    """(key, kind, start, end) of the telling parts and of the confirmed weak ones."""
+    """(key, kind, start, end, lead) of the telling parts and of the confirmed weak ones."""
     parts = _parts(scanned)
-    columns = ["key", "kind", "start", "end"]
+    columns = ["key", "kind", "start", "end", "lead"]
     confirmed = _linked(parts, reach).select(*columns).distinct()
     return parts.where(~F.col("is_weak")).select(*columns).unionByName(confirmed)
 

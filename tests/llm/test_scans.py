@@ -98,7 +98,7 @@ def secret_row(doc_id, text):
         "assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
     }
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(kinds.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -123,6 +123,16 @@ def test_telling_secrets_equal_brute_force(spark, tmp_path):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", support.final_plan(found))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    rows = [(1, f'🙂 Token = "{"0a" * 12}" secret=short user=ann')]
+    base = "assign:2:35,hex:11:35"
+
+    found = queries.secret_spans(spark, corpus.write_corpus(tmp_path, rows))
+
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    assert found.collect() == [(1, 1, 0, 1, digest, f"{base},user:55:58")]
+
+
 def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
     expected = {
         f"🙂 {ACCESS_ID} {SECRET_KEY}": [(2, "access", 22), (23, "key", 61)],
