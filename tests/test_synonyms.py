@@ -1,8 +1,10 @@
 """Which entries become terms, and similar spellings against comparing all terms."""
 
+from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lokerlens.models import synonyms
 from lokerlens.queries import modelling
@@ -39,6 +41,26 @@ def test_similar_spellings_equal_brute_force(spark):
     assert sorted(synonyms._similar_spellings(terms).collect()) == expected
 
 
+def test_a_common_ending_does_not_bring_terms_together(spark):
+    # Made up for the test: tool names that all end alike.
+    names = [("".join(letters) + " js",) for letters in product("bdklm", "aiu", repeat=2)]
+    left = synonyms._shortened(F.col("term"), F.length("term") - 1)
+
+    keys = spark.createDataFrame(names, "term string").select(F.explode(left).alias("key"))
+
+    assert keys.groupBy("key").count().agg(F.max("count")).first() == (5,)
+
+
+def test_only_equal_spellings_are_paired_without_a_common_job(spark):
+    jobs = {"creative": "job=kasir", "kreatif": "job=koki", "kreatip": "job=koki"}
+    rows = [(term, context, 0.5**0.5) for term, job in jobs.items() for context in (job, "")]
+    profiles = spark.createDataFrame(rows, "term string, context string, share double")
+
+    found = synonyms._similar_spellings(synonyms._outlines(profiles), F.col("outline")).collect()
+
+    assert sorted(found) == [("creative", "kreatif"), ("kreatif", "kreatip")]
+
+
 def terms_of(spark, counts, copies=1):
     entries = [entry.split() for entry, n in counts.items() for _ in range(n)]
     postings = spark.createDataFrame([(entries,)] * copies, "entries array<array<string>>")
