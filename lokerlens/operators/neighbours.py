@@ -1,13 +1,14 @@
 """Nearest neighbours by cosine for every row of a table, by neighbour descent.
 
-Rows are first sorted by a few seeded random-hyperplane codes and compared within short tiles of
-each order. Then every row introduces its neighbours to each other, again and again, until hardly
-any finds a better one. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction
-for Generic Similarity Measures" (2011).
-
-Rows without any structure need longer lists of neighbours the more there are, so the lists grow
-with the fifth root of the row count. A pass then costs about n ** 1.4 comparisons, however crowded
-a region is. Nothing is sampled, collected or broadcast. Similarities are exact.
+Every row is first put into the k-means cells closest to it, and compared with all rows of these.
+Then every row introduces its neighbours to each other, again and again, until hardly any finds a
+better one. See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic
+Similarity Measures" (2011).
+
+A row has as many cells and as long a list of neighbours in a large table as in a small one, so
+what a pass shuffles is in proportion to the rows. Larger tables get larger cells instead, which
+costs about n ** 1.5 products inside the tasks. Only the cells' centres come from a sample, of at
+most ``SAMPLE_ROWS`` rows. Similarities are exact.
 """
 
 import math
@@ -24,15 +25,18 @@ from lokerlens.operators.joins import look_up
 from lokerlens.operators.selection import top_per_group
 from lokerlens.session import materialize
 
-ORDERS = 4
+CELLS_PER_ROW = 12
 TILE_ROWS = 1_000
+SAMPLE_ROWS = 50_000
 
 # The descent ends with the pass in which less than this share of the wanted neighbours changes.
 SETTLED_SHARE = 0.01
 
-_LIST_GROWTH = 1 / 5
+_KEPT_PER_WANTED = 4
 _INTRODUCTIONS = 3
-_CODE_BITS = 32
+_CELLS_PER_ROOT = 3
+_CENTRE_PASSES = 6
+_SCORES_AT_ONCE = 1_000_000
 _BITS_PER_KNOWN = 8
 _LINK = "id bigint, neighbour bigint, similarity double"
 
@@ -43,7 +47,7 @@ def nearest_neighbours(
     """(key, rank, neighbour, similarity) for up to ``limit`` neighbours of each sparse row.
 
     ``key`` is a unique string and the amounts are positive. Rows that share no place are never
-    neighbours.
+    neighbours. A cell holds about ``tile_rows`` rows, or more in a large table.
     """
     # Identical rows are one vector, for which limit + 1 keys answer as well as all would.
     content = ["places", "amounts"]
@@ -53,8 +57,8 @@ def nearest_neighbours(
         .agg(F.collect_list(key).alias("keys"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    kept = math.ceil(limit * (vectors.count() + 1) ** _LIST_GROWTH)
-    links = _best(_links_in_tiles(vectors, width, kept, tile_rows), kept)
+    kept = _KEPT_PER_WANTED * limit
+    links = _best(_links_in_cells(vectors, _centres(vectors, width, tile_rows), kept // 2), kept)
     changed_share, passes = 1.0, count()
     while changed_share >= SETTLED_SHARE:
         introduced = _introductions(vectors, links, width, kept, next(passes))
@@ -91,36 +95,60 @@ def _best(links: DataFrame, kept: int) -> DataFrame:
     return materialize(top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], kept))
 
 
-def _links_in_tiles(vectors: DataFrame, width: int, kept: int, tile_rows: int) -> DataFrame:
-    """Each vector's best links within its tile of each order. Equal codes may span many tiles."""
-    planes = np.random.default_rng(1).normal(size=(width, ORDERS * _CODE_BITS))
-    planes -= planes.mean(axis=0)
-
-    def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in matrices.in_slices(batches, max(planes.shape)):
-            sides = (matrices.dense(batch, width) @ planes > 0).reshape(-1, _CODE_BITS)
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * ORDERS
-            codes = pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(_CODE_BITS)))
-            yield batch.append_column("codes", codes)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, tile_rows):
-                tile = batch.slice(start, tile_rows)
-                ids, units = tile["id"].to_numpy(), matrices.unit_rows(tile, width)
-                yield _as_batch([_highest(ids, (units @ units.T) * (ids[:, None] != ids), kept)])
+def _centres(vectors: DataFrame, width: int, tile_rows: int) -> np.ndarray:
+    """The cells' directions, by spherical k-means on the vectors with the lowest hashes."""
+    n = vectors.count()
+    if n <= tile_rows:
+        return np.zeros((1, width), np.float32)
+    cells = math.ceil(min(n * CELLS_PER_ROW / tile_rows, _CELLS_PER_ROOT * math.sqrt(n)))
+    draw = F.abs(F.xxhash64("places", "amounts") / 2.0**63)
+    drawn = vectors.select("places", "amounts").where(draw <= SAMPLE_ROWS / n).orderBy(draw)
+    sample = matrices.unit_rows(drawn.limit(SAMPLE_ROWS).toArrow(), width).astype(np.float32)
+    centres = sample[:cells].copy()
+    for _ in range(_CENTRE_PASSES):
+        sums = np.zeros_like(centres)
+        for part in _parts(len(sample), len(centres)):
+            np.add.at(sums, (sample[part] @ centres.T).argmax(axis=1), sample[part])
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _links_in_cells(vectors: DataFrame, centres: np.ndarray, limit: int) -> DataFrame:
+    """Each vector's ``limit`` best links within each of its cells."""
+    width, joined = centres.shape[1], min(CELLS_PER_ROW, len(centres))
+
+    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in matrices.in_slices(batches, max(centres.shape)):
+            scores = matrices.dense(batch, width).astype(np.float32) @ centres.T
+            closest = np.argpartition(-scores, joined - 1, axis=1)[:, :joined]
+            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * joined
+            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, closest.ravel()))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell, found = cell.sort_by("id"), []
+        ids, units = cell["id"].to_numpy(), matrices.unit_rows(cell, width)
+        for part in _parts(len(ids), len(ids)):
+            scores = units[part] @ units.T
+            np.fill_diagonal(scores[:, part], 0)
+            found.append(_highest(ids, scores, limit, part.start))
+        return pa.Table.from_batches([_as_batch(found)])
 
     plain = vectors.select("id", "places", "amounts")
-    order = ("order", "code", "id")
     return (
-        plain.mapInArrow(with_codes, f"{plain.schema.toDDL()}, codes array<bigint>")
-        .select(*plain.columns, F.posexplode("codes").alias("order", "code"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(compare, _LINK)
+        plain.mapInArrow(with_cells, f"{plain.schema.toDDL()}, cells array<bigint>")
+        .select(*plain.columns, F.explode("cells").alias("cell"))
+        .groupBy("cell")
+        .applyInArrow(compare, _LINK)
     )
 
 
+def _parts(rows: int, columns: int) -> list[slice]:
+    """Ranges of rows whose scores against ``columns`` others stay within a few megabytes."""
+    step = max(1, _SCORES_AT_ONCE // columns)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def _introductions(
     vectors: DataFrame, links: DataFrame, width: int, kept: int, seed: int
 ) -> DataFrame:
@@ -177,13 +205,18 @@ def _introductions(
     return circles.mapInArrow(compare, _LINK).withColumn("is_new", F.lit(True))
 
 
-def _highest(ids: np.ndarray, scores: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-    """(id, neighbour, similarity) for the ``limit`` highest positive scores in each row."""
+def _highest(
+    ids: np.ndarray, scores: np.ndarray, limit: int, first: int = 0
+) -> tuple[np.ndarray, ...]:
+    """(id, neighbour, similarity) for the ``limit`` highest positive scores in each row.
+
+    The columns are those of all ``ids``, and the rows those of the ids from ``first`` on.
+    """
     limit = min(limit, len(ids))
     columns = np.argpartition(-scores, limit - 1, axis=1)[:, :limit].ravel()
-    rows = np.repeat(np.arange(len(ids)), limit)
+    rows = np.repeat(np.arange(len(scores)), limit)
     found = scores[rows, columns]
-    return ids[rows[found > 0]], ids[columns[found > 0]], np.minimum(found[found > 0], 1.0)
+    return ids[first + rows[found > 0]], ids[columns[found > 0]], np.minimum(found[found > 0], 1.0)
 
 
 def _as_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:

@@ -166,6 +166,20 @@ def test_comparisons_grow_far_slower_than_the_square_even_without_structure(spar
     assert compared[6_000] < 10 * compared[1_500]
 
 
+def test_a_larger_table_keeps_no_more_links_for_a_row(spark, monkeypatch):
+    links_per_row, introductions = {}, neighbours._introductions
+
+    def counting(vectors, links, *settings):
+        links_per_row[vectors.count()] = links.groupBy("id").count().agg(F.max("count")).first()[0]
+        return introductions(vectors, links, *settings)
+
+    monkeypatch.setattr(neighbours, "_introductions", counting)
+    for count in (100, 1_200):
+        matrix = np.random.default_rng(count).poisson(2, (count, 20)).astype(float)
+        nearest_neighbours(sparse_rows(spark, matrix), "name", 20, 5)
+    assert links_per_row[1_200] == links_per_row[100]
+
+
 def test_look_up_lets_spark_split_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("load"))
