@@ -92,7 +92,8 @@ def pair_cards_with_details(
 
     A stream-to-stream outer join needs a watermark, which would drop late rows and hold back the
     last unpaired cards. Both sides are kept in the state of their link and hour instead. So a card
-    is visible at once and corrected when its detail arrives, and a micro-batch reads no other link.
+    is visible at once and corrected when its detail arrives. A micro-batch reads only the slots of
+    the state that hold its links.
     """
     cards = _cards(runtime.arriving(spark, listings, FETCH_LOG, pace), base_url)
     pages = _detail_pages(runtime.arriving(spark, details, FETCH_LOG, pace))

@@ -76,7 +76,7 @@ def track_city_pay(
     """Keep postings and mean pay per city, counting only the latest sighting of each posting.
 
     The state holds what each posting counts for. A newer sighting takes that out of the totals and
-    puts its own figures in. Other postings are neither read nor written again.
+    puts its own figures in. Only the slots of the state that hold arriving postings are read.
     """
     sightings = (
         runtime.arriving(spark, raw, RAW_POSTING, pace)

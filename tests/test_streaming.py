@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from lokerlens.schemas import FETCH_LOG, FETCH_LOG_NAMES
+from lokerlens.schemas import FETCH_LOG, FETCH_LOG_NAMES, RAW_POSTING
 from lokerlens.sources.stored import StoredTable
 from lokerlens.streaming import crawls, postings, runtime
 from lokerlens.streaming.runtime import Pace
@@ -133,6 +133,29 @@ def test_a_batch_of_one_sighting_touches_the_state_of_one_posting(spark, rules,
     assert figures.collect() == [("Unknown", 200, 1, 5.0)]
 
 
+def test_keys_that_share_a_slot_keep_their_own_states(spark, tmp_path):
+    titles, totals = [None, "", *map(str, range(60))], {}
+
+    def add(total, rows):
+        total = (total or 0) + sum(row["row_id"] for row in rows)
+        return total, [{"at": rows[0]["row_id"] % 100, "total": total}]
+
+    for part in range(2):
+        rows = [support.posting(100 * part + at, job_title=job) for at, job in enumerate(titles)]
+        support.write_rows(tmp_path / "raw" / f"{part}.parquet", "raw_postings", rows)
+        arrivals = runtime.arriving(spark, f"{tmp_path}/raw", RAW_POSTING, Pace())
+        sums = runtime.keyed_updates(
+            arrivals["job_title", "row_id"], ["job_title"], add, "at: int, total: int", slots=4
+        )
+        query = runtime.start_batches(
+            sums, lambda batch, _: totals.update(batch.collect()), f"{tmp_path}/output", Pace()
+        )
+        query.awaitTermination()
+
+    assert totals == {at: 100 + 2 * at for at in range(len(titles))}
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
 def test_a_stream_is_dealt_out_anew_only_on_request(spark, tmp_path):
     def plan(pace):
         stream = runtime.arriving(spark, str(tmp_path), FETCH_LOG, pace)
