@@ -10,6 +10,9 @@ hold them, rarest first, and three lossless filters come before the overlap is c
 
 See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 
+All texts are split into words once. Only those that hold, anywhere, enough words of a template or
+all words of a phrase are kept for a closer look.
+
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case.
 """
 
@@ -25,12 +28,14 @@ from pyspark.sql import functions as F
 from lokerlens.functions.arrays import constant, let, texts
 from lokerlens.llm.documents import document_key, whole_text
 from lokerlens.llm.license_texts import PHRASES, TEMPLATES
+from lokerlens.llm.workspace import Workspace
 from lokerlens.operators.joins import look_up
 
 THRESHOLD = 0.9
 MAX_TEMPLATE_WORDS = 200_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests a class of listed characters much faster than the same class written with ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _TEMPLATE = (
@@ -52,16 +57,13 @@ def scan_licenses(
     and of the matched templates; and a ``score``: 1 with a phrase, else the best containment of a
     matched template, else 0. A null or empty text has no words, empty lists and score 0.
     """
+    scanned = _scan(docs, phrases, templates, threshold)
     matched = (
-        matching_blocks(docs, templates, threshold)
+        _matching_blocks(scanned, templates, threshold)
         .groupBy("key")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("best"))
     )
-    rows = docs.select(document_key(), whole_text()).select(
-        "key",
-        F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"),
-        _phrase_places(F.col("text"), phrases).alias("phrases"),
-    )
+    rows = scanned.select("key", "n_words", _phrase_places(F.col("text"), phrases).alias("phrases"))
     labels = F.array_union(F.col("phrases.label"), F.coalesce("matched", F.array()))
     score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
     return look_up(rows, matched, ["key"], "left").select(
@@ -82,20 +84,57 @@ def matching_blocks(
     stride, so a notice as long as the template always lies wholly in one. Repeated rows are listed
     once. The templates are broadcast, and refused beyond ``MAX_TEMPLATE_WORDS`` words in all.
     """
-    wordings = {template: _words_of(template) for template in templates}
-    if not 0 < threshold <= 1 or not all(wordings.values()):
+    return _matching_blocks(_scan(docs, {}, templates, threshold), templates, threshold)
+
+
+def _scan(
+    docs: DataFrame, phrases: Mapping[str, str], templates: Mapping[str, str], threshold: float
+) -> DataFrame:
+    """(key, n_words, held, text) for each row, stored so that all texts are split only once.
+
+    ``held`` are its words that phrases or templates have. A text that can match none becomes ''.
+    """
+    wordings = [_words_of(template) for template in templates]
+    if not 0 < threshold <= 1 or not all(wordings):
         raise ValueError("the threshold must lie in (0, 1] and every template must have words")
-    if sum(map(len, wordings.values())) > MAX_TEMPLATE_WORDS:
+    if sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
 
-    vocabulary = _rarest_first(docs, {word for words in wordings.values() for word in words})
+    sought = [{"words": words, "needed": _needed(words, threshold)} for words in wordings]
+    sought += [{"words": words, "needed": _needed(words, 1)} for words in map(_words_of, phrases)]
+    vocabulary = texts(sorted({word for entry in sought for word in entry["words"]}))
+
+    def described(words: Column, held: Column) -> Column:
+        may_match = F.exists(
+            constant(sought, "array<struct<words: array<string>, needed: int>>"),
+            lambda entry: F.size(F.array_intersect(held, entry["words"])) >= entry["needed"],
+        )
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            held.alias("held"),
+            F.when(may_match, F.col("text")).otherwise("").alias("text"),
+        )
+
+    def summary(words: Column) -> Column:
+        return let(F.array_intersect(words, vocabulary), lambda held: described(words, held))
+
+    keyed = docs.select(document_key(), whole_text())
+    scanned = keyed.select("key", F.inline(F.array(let(_words(F.col("text")), summary))))
+    return Workspace(docs.sparkSession, "licenses").store(scanned)
+
+
+def _matching_blocks(
+    scanned: DataFrame, templates: Mapping[str, str], threshold: float
+) -> DataFrame:
+    wordings = {template: _words_of(template) for template in templates}
+    vocabulary = _rarest_first(scanned, {word for words in wordings.values() for word in words})
     rank = {word: place for place, word in enumerate(vocabulary)}
     prepared = [
         _prepared(template, templates[template], words, rank, threshold)
         for template, words in wordings.items()
     ]
     prefixes = (
-        docs.sparkSession.range(1)
+        scanned.sparkSession.range(1)
         .select(F.inline(constant(prepared, _TEMPLATE)))
         .select("*", F.posexplode("prefix").alias("place_in_template", "word"))
     )
@@ -106,7 +145,7 @@ def matching_blocks(
     )
     overlap = F.size(F.array_intersect(held, wanted))
     return (
-        _blocks(docs, vocabulary, prepared)
+        _blocks(scanned, vocabulary, prepared)
         .select("*", F.posexplode(held).alias("place_in_block", "word"))
         .join(F.broadcast(prefixes), ["stride", "word"])
         .where((F.size(held) >= needed) & (remaining >= needed) & (overlap >= needed))
@@ -142,18 +181,21 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), in_lower_case)
 
 
-def _rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
+def _rarest_first(scanned: DataFrame, vocabulary: set[str]) -> list[str]:
     """The templates' words by the number of documents, of all there are, that hold them."""
-    held = F.array_intersect(_words(whole_text()), texts(sorted(vocabulary)))
-    counts = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())
+    counts = dict(scanned.select(F.explode("held").alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
+def _needed(words: Sequence[str], threshold: float) -> int:
+    return math.ceil(Fraction(str(threshold)) * len(set(words)))
+
+
 def _prepared(
     template: str, label: str, words: Sequence[str], rank: Mapping[str, int], threshold: float
 ) -> dict:
     ordered = sorted(set(words), key=rank.get)
-    needed = math.ceil(Fraction(str(threshold)) * len(ordered))
+    needed = _needed(words, threshold)
     return {
         "template": template,
         "label": label,
@@ -164,7 +206,7 @@ def _prepared(
     }
 
 
-def _blocks(docs: DataFrame, vocabulary: Sequence[str], prepared: Sequence[dict]) -> DataFrame:
+def _blocks(scanned: DataFrame, vocabulary: Sequence[str], prepared: Sequence[dict]) -> DataFrame:
     """The blocks that hold a prefix word, each with its vocabulary words in global order."""
     prefix_words: dict[int, set[str]] = {}
     for template in prepared:
@@ -195,8 +237,7 @@ def _blocks(docs: DataFrame, vocabulary: Sequence[str], prepared: Sequence[dict]
             lambda hits: F.concat(*(blocks_of(words, hits, stride) for stride in strides)),
         )
 
-    keyed = docs.select(document_key(), whole_text())
-    return keyed.select("key", F.inline(let(_words(F.col("text")), all_blocks)))
+    return scanned.select("key", F.inline(let(_words(F.col("text")), all_blocks)))
 
 
 def _places(words: Column, condition) -> Column:

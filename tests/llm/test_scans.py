@@ -91,6 +91,18 @@ def test_the_filters_lose_no_block(spark, threshold):
     )
 
 
+def test_only_texts_that_can_match_are_split_again(spark):
+    texts = ["All rights reserved", "Reserved for all", "nc, by CC", None]
+    docs = corpus.documents(spark, list(enumerate(texts)))
+
+    scanned = licenses._scan(docs, licenses.PHRASES, TEMPLATES, licenses.THRESHOLD)
+
+    corpus.assert_same(
+        scanned.select("key.doc_id", "n_words", "text"),
+        [(0, 3, texts[0]), (1, 3, ""), (2, 3, texts[2]), (3, 0, "")],
+    )
+
+
 def secret_row(doc_id, text):
     name = "(?ai)(password|passwd|secret|token|api_?key)"
     assign = name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
