@@ -58,7 +58,9 @@ def nearest_neighbours(
         .withColumn("id", F.monotonically_increasing_id())
     )
     kept = _KEPT_PER_WANTED * limit
-    links = _best(_links_in_cells(vectors, _centres(vectors, width, tile_rows), kept // 2), kept)
+    centres = _centres(vectors, width, tile_rows)
+    per_cell = kept if len(centres) == 1 else kept // 2
+    links = _best(_links_in_cells(vectors, centres, per_cell), kept)
     changed_share, passes = 1.0, count()
     while changed_share >= SETTLED_SHARE:
         introduced = _introductions(vectors, links, width, kept, next(passes))
