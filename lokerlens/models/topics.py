@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens.functions import arrays
-from lokerlens.models.wording import telling_words
+from lokerlens.models.allocation import fit_in_batches
+from lokerlens.models.wording import telling_word_lists
 from lokerlens.session import materialize
 
 TOPICS = 12
@@ -50,14 +50,12 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS, slots: int = WORD_SLOT
     tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Training depends on the order of the rows, so that order is fixed.
     bags = materialize(
-        telling_words(texts, F.col("text"))
+        telling_word_lists(texts, F.col("text"))
         .repartition(tasks, "row_id")
-        .groupBy("row_id")
-        .agg(F.collect_list("word").alias("words"))
         .transform(hashing.transform)
         .sortWithinPartitions("row_id")
     )
-    vocabulary = _vocabulary(bags, hashing)
+    vocabulary = materialize(_vocabulary(bags, hashing))
     if bags.isEmpty():
         nothing = texts.select("row_id", F.lit(None).cast("array<double>").alias("topic_mix"))
         no_topics = texts.limit(0).select(
@@ -67,7 +65,7 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS, slots: int = WORD_SLOT
         )
         return Themes(_with_main_topic(nothing, no_topics), no_topics, vocabulary, None)
 
-    allocation = LDA(
+    settings = LDA(
         k=topics,
         maxIter=_PASSES,
         subsamplingRate=1.0,
@@ -75,10 +73,10 @@ def find_themes(cleaned: DataFrame, topics: int = TOPICS, slots: int = WORD_SLOT
         topicConcentration=_WORD_PRIOR,
         learningOffset=0.01,
         seed=1,
-    ).fit(bags)
+    )
+    allocation, inferred = fit_in_batches(settings, bags)
     described = materialize(_described(allocation, vocabulary))
-    mix = vector_to_array(F.col("topicDistribution")).alias("topic_mix")
-    mixes = texts.join(allocation.transform(bags).select("row_id", mix), "row_id", "left")
+    mixes = texts.join(inferred, "row_id", "left")
     model = PipelineModel([hashing, allocation])
     return Themes(_with_main_topic(mixes, described), described, vocabulary, model)
 

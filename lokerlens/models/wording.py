@@ -3,9 +3,18 @@
 A text is a list of entries, and an entry's *keyword* is its rarest word. Next to a word such as
 'kubernetes', the other entries keep having the same few keywords; next to 'experience' they have
 any. So no stop list is needed, in whatever language the postings are written.
+
+A row for every use of a word would be dear to shuffle, so postings travel in *blocks* of one Arrow
+batch, with their words as numbers. Only each block's distinct words are joined to the vocabulary,
+which stays a distributed table.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lokerlens.operators.joins import look_up
@@ -13,29 +22,33 @@ from lokerlens.session import materialize
 
 MIN_WORD_POSTINGS = 5
 
+_MIN_LETTERS = 2
 _MIN_PAIRS = 50
 _ENTRY_END = r"[,;|•\n]|\.\s"
 
 
 def telling_words(postings: DataFrame, text: Column) -> DataFrame:
-    """(row_id, word) for each distinct telling word in each posting's ``text``.
+    """(row_id, word) for each distinct telling word in each posting's ``text``."""
+    return telling_word_lists(postings, text).select("row_id", F.explode("words").alias("word"))
+
+
+def telling_word_lists(postings: DataFrame, text: Column) -> DataFrame:
+    """(row_id, words) with the distinct telling words, for each posting whose ``text`` has any.
 
     A word needs ``MIN_WORD_POSTINGS`` postings, however many there are in all. It is left out if
     it is among those beside which the keywords agree little.
     """
-    entries = postings.select("row_id", F.explode(F.split(F.lower(text), _ENTRY_END)).alias("text"))
-    words = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}{2,}"), 0)).alias("word")
-    used = (
-        entries.select("row_id", F.xxhash64("row_id", "text").alias("entry"), "text")
-        .select("row_id", "entry", words)
-        .groupBy("row_id", "word")
-        .agg(F.min("entry").alias("entry"))
+    blocks = materialize(_blocks(postings, text))
+    counts = (
+        blocks.select(F.inline(F.arrays_zip("words", "postings")).alias("word", "postings"))
+        .groupBy("word")
+        .agg(F.sum("postings").alias("postings"))
     )
-    used = materialize(used)
-    counts = used.groupBy("word").agg(F.count("*").alias("postings"))
     counts = materialize(counts.where(F.col("postings") >= MIN_WORD_POSTINGS))
+    coded = blocks.select("block", F.posexplode("words").alias("code", "word"))
+    coded = materialize(look_up(coded, counts, ["word"]))
 
-    scored = materialize(counts.join(_concentrations(used, counts), "word", "left"))
+    scored = materialize(counts.join(_concentrations(_with_chosen(blocks, coded)), "word", "left"))
     score = F.log1p("concentration")
 
     def mean_score(where: Column) -> Column:
@@ -46,30 +59,139 @@ def telling_words(postings: DataFrame, text: Column) -> DataFrame:
     cut = scored.agg(mean_score(score.isNotNull())).first()[0] or 0.0
     cut = scored.agg((mean_score(score < cut) + mean_score(score >= cut)) / 2).first()[0] or 0.0
     kept = scored.where(score.isNull() | (score >= cut - 1e-9))
-    return look_up(used, kept.select("word"), ["word"], "left_semi").select("row_id", "word")
+    telling = _with_chosen(blocks, look_up(coded, kept.select("word"), ["word"], "left_semi"))
+    return telling.mapInArrow(_unpack, f"row_id {_id_type(postings)}, words array<string>")
 
 
-def _concentrations(used: DataFrame, counts: DataFrame) -> DataFrame:
+def _id_type(postings: DataFrame) -> str:
+    return postings.schema["row_id"].dataType.simpleString()
+
+
+def _blocks(postings: DataFrame, text: Column) -> DataFrame:
+    """One row per ``block``, with its ``row_ids``, its distinct ``words`` and their ``postings``.
+
+    Each entry has its posting's place in ``owners`` and its number of words in ``sizes``. ``codes``
+    holds the places of these words, entry after entry.
+    """
+
+    def numbered(entry: Column) -> Column:
+        words = F.regexp_replace(entry, r"[^ \p{L}]", " ")
+        return F.struct(F.xxhash64("row_id", entry).alias("number"), words.alias("words"))
+
+    entries = F.flatten(F.transform("texts", lambda one: F.split(F.lower(one), _ENTRY_END)))
+    schema = (
+        f"row_ids array<{_id_type(postings)}>, words array<string>, postings array<long>, "
+        "owners array<int>, sizes array<int>, codes array<int>"
+    )
+    return (
+        postings.select("row_id", text.alias("text"))
+        .repartition("row_id")
+        .groupBy("row_id")
+        .agg(F.collect_list("text").alias("texts"))
+        .select("row_id", F.sort_array(F.transform(entries, numbered))["words"].alias("entries"))
+        .mapInArrow(_pack, schema)
+        .withColumn("block", F.monotonically_increasing_id())
+    )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make a block of each batch of postings, whose entries hold only letters and blanks.
+
+    A posting's word counts once, for the first entry that has it.
+    """
+    for batch in batches:
+        entries = pc.split_pattern(batch["entries"].flatten(), " ")
+        is_word = pc.greater_equal(pc.utf8_length(entries.flatten()), _MIN_LETTERS)
+        owners = pc.list_parent_indices(batch["entries"]).to_numpy()
+        entry = pc.list_parent_indices(entries).filter(is_word).to_numpy()
+        words = entries.flatten().filter(is_word).dictionary_encode()
+        codes = words.indices.to_numpy()
+        _, firsts = np.unique(owners[entry] * len(words.dictionary) + codes, return_index=True)
+        firsts.sort()
+        block = {
+            "row_ids": batch["row_id"],
+            "words": words.dictionary,
+            "postings": np.bincount(codes[firsts]),
+            "owners": owners.astype(np.int32),
+            "sizes": np.bincount(entry[firsts], minlength=len(owners)).astype(np.int32),
+            "codes": codes[firsts],
+        }
+        yield pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in block.items()}
+        )
+
+
+def _with_chosen(blocks: DataFrame, coded: DataFrame) -> DataFrame:
+    """The blocks that have words in ``coded``, with their codes as ``chosen``, the rarest first."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("postings", "word", "code")))["code"]
+    chosen = coded.groupBy("block").agg(rarest_first.alias("chosen"))
+    # Spark underrates the size of such long rows and might broadcast them.
+    return blocks.join(chosen.hint("merge"), "block")
+
+
+def _chosen_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per block, its row ids and chosen words, and the posting, entry and word of each use."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            row_ids, words = (batch[name][row].values for name in ("row_ids", "words"))
+            owners, sizes, codes, chosen = (
+                batch[name][row].values.to_numpy()
+                for name in ("owners", "sizes", "codes", "chosen")
+            )
+            places = np.full(len(words), -1)
+            places[chosen] = np.arange(len(chosen))
+            word = places[codes]
+            entry = np.repeat(np.arange(len(sizes)), sizes)[word >= 0]
+            yield row_ids, words.take(chosen), owners[entry], entry, word[word >= 0]
+
+
+def _bounds(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts, and where the last one ends."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chosen words of each posting that has any."""
+    for row_ids, words, posting, _, word in _chosen_uses(batches):
+        bounds = _bounds(posting)
+        lists = pa.ListArray.from_arrays(bounds, words.take(word))
+        yield pa.record_batch({"row_id": row_ids.take(posting[bounds[:-1]]), "words": lists})
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, how often a word stands beside a frame and a keyword: those of the next entry.
+
+    After a posting's last entry comes its first, unless that is the only one.
+    """
+    for _, words, posting, entry, word in _chosen_uses(batches):
+        bounds, size = _bounds(entry), len(words)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        keyword = np.minimum.reduceat(word, starts)
+        frame = np.where(lengths > 1, np.maximum.reduceat(word, starts), size)
+        kinds, kind = np.unique(frame * size + keyword, return_inverse=True)
+
+        own, of_posting = np.arange(len(starts)), _bounds(posting[starts])
+        beside = own + 1
+        beside[of_posting[1:] - 1] = of_posting[:-1]
+        uses = np.repeat(kind[beside], lengths) * size + word
+        pairs, n = np.unique(uses[np.repeat(beside != own, lengths)], return_counts=True)
+
+        names = pa.concat_arrays([words, pa.array([""], words.type)])
+        places = (pairs % size, *np.divmod(kinds[pairs // size], size))
+        yield pa.record_batch([*map(names.take, places), n], ["word", "frame", "keyword", "n"])
+
+
+def _concentrations(blocks: DataFrame) -> DataFrame:
     """Per word, how many times likelier than by chance two of its uses stand beside one keyword.
 
     Entries are numbered by hash, so the next one is a random other entry of the posting. Entries
     are compared only if their commonest word, the *frame*, is the same; otherwise every word of the
     rarer language would look concentrated. A word with few such pairs gets null.
     """
-    in_turn = Window.partitionBy("row_id").orderBy("entry")
-    by_frequency = F.struct("postings", "word")
-    frame = F.when(F.count("*") > 1, F.max_by("word", by_frequency)).otherwise("").alias("frame")
-    own = F.struct(F.min_by("word", by_frequency).alias("keyword"), frame)
     pairs = materialize(
-        look_up(used, counts, ["word"])
-        .repartition("row_id")
-        .groupBy("row_id", "entry")
-        .agg(own.alias("own"), F.collect_list("word").alias("words"))
-        .withColumn("beside", F.coalesce(F.lead("own").over(in_turn), F.first("own").over(in_turn)))
-        .where(F.col("beside") != F.col("own"))
-        .select("beside.*", F.explode("words").alias("word"))
+        blocks.mapInArrow(_count_pairs, "word string, frame string, keyword string, n long")
         .groupBy("word", "frame", "keyword")
-        .agg(F.count("*").cast("double").alias("n"))
+        .agg(F.sum("n").cast("double").alias("n"))
     )
     n = F.col("n")
     entries = pairs.groupBy("frame", "keyword").agg(F.sum(n).alias("of_entry"))
