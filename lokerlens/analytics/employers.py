company_hiring_profile: shuffle postings once instead of their counts

Symptom: The profiles shuffled 100 MB for 23 MB of input (300,000 postings).
Evidence: An employer's postings lie scattered over all tasks, so counting names, boards, cities and skills before the shuffle combined little: 284,375 postings became 1,115,174 shuffled rows (33 MB), and their partial profiles another 11 MB.
Fix: Shuffle one narrow row per posting by employer and count where it lands, in as many tasks as before. Employers too large for a task are found by a bounded count per hash bucket and are still counted before their shuffle. The join with the medians gets its own small shuffle, so it does not sort beside the counts.
Effect: at 1 GB of input CPU 448 -> 455 s, shuffle 1.06 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 1371 -> 1361 s, shuffle 6.81 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 446 -> 446 s, shuffle 1.00 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lokerlens.analytics.common import SALARY
+from lokerlens.analytics.common import SALARY, union_all
 from lokerlens.functions import numbers, postings
 from lokerlens.operators import quantiles
+from lokerlens.operators.joins import look_up
 from lokerlens.operators.neighbours import nearest_neighbours
 from lokerlens.operators.selection import where_computed
+from lokerlens.operators.skew import split_hot_keys
 from lokerlens.rules import Ladder, Vocabulary
 from lokerlens.session import materialize
 
@@ -30,36 +32,27 @@ def hiring_profiles(
         with_employer(cleaned).select(
             "company_key",
             SALARY,
-            F.array("company_name").alias("name"),
-            F.array("source_platform").alias("platform"),
-            F.array(cities.city()).alias("city"),
-            vocabulary.terms_in("job_requirements").alias("skill"),
+            "company_name",
+            "source_platform",
+            cities.city(),
+            vocabulary.numbers_in("job_requirements").alias("skill_numbers"),
         )
     )
-    # Counting each value first leaves a large employer with no more rows than distinct values.
-    counts = (
-        adverts.unpivot("company_key", ["name", "platform", "city", "skill"], "facet", "values")
-        .select("company_key", "facet", F.explode("values").alias("value"))
-        .groupBy("company_key", "facet", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    facet, value = F.col("facet"), F.col("value")
-    commonest_first = F.struct(-F.col("n"), value)
-    skills = F.sort_array(F.collect_list(F.when(facet == "skill", commonest_first)))
-    profiles = counts.groupBy("company_key").agg(
-        F.min(F.when(facet == "name", commonest_first))["value"].alias("company_name"),
-        numbers.total("n", where=facet == "name").alias("postings"),
-        F.count(F.when(facet == "platform", value)).alias("platforms"),
-        F.count(F.when(facet == "city", value)).alias("cities"),
-        F.slice(skills["value"], 1, top_skills).alias("top_skills"),
-    )
+    # Shuffled once by employer, the adverts are counted where they land. The largest employers do
+    # not fit one task, so only their counts are shuffled.
+    ordinary, largest = split_hot_keys(adverts, "company_key")
+    # Left to size the tasks by bytes, Spark would give each far more of these narrow rows to count.
+    tasks = max(adverts.rdd.getNumPartitions(), 1)
+    sides = (ordinary.repartition(tasks, "company_key"), largest)
+    profiles = union_all(_counted_profiles(side, vocabulary, top_skills) for side in sides)
     pay = quantiles.value_counts(adverts.dropna(subset=[SALARY]), ["company_key"], SALARY)
     medians = (
         quantiles.rank_values(pay, ["company_key"])
         .groupBy("company_key")
         .agg(quantiles.median().alias("median_salary"))
     )
-    return profiles.join(medians, "company_key", "left").select(
+    # With a shuffle of its own, the join does not sort in the tasks that hold the counts.
+    return look_up(profiles, medians, ["company_key"], "left").select(
         *profiles.columns[:-1], "median_salary", "top_skills"
     )
 
@@ -123,3 +116,35 @@ def talent_competitors(
     width = len(vocabulary.terms)
     found = nearest_neighbours(materialize(mixes), "company_key", width, competitors)
     return found.toDF("company_key", "neighbour_rank", "competitor_key", "similarity")
+
+
+def _counted_profiles(adverts: DataFrame, vocabulary: Vocabulary, top_skills: int) -> DataFrame:
+    """The columns of :func:`hiring_profiles` that come from counting, which is all but the pay."""
+    facets = {
+        "name": F.array("company_name"),
+        "platform": F.array("source_platform"),
+        "city": F.array("city"),
+        "skill": F.transform("skill_numbers", vocabulary.term),
+    }
+    # After an unpivot Spark no longer knows how rows are partitioned, and shuffles them again.
+    per_facet = (
+        F.struct(F.lit(name).alias("facet"), values.alias("values"))
+        for name, values in facets.items()
+    )
+    # Counting each value first leaves a large employer with no more rows than distinct values.
+    counts = (
+        adverts.select("company_key", F.inline(F.array(*per_facet)))
+        .select("company_key", "facet", F.explode("values").alias("value"))
+        .groupBy("company_key", "facet", "value")
+        .agg(F.count("*").alias("n"))
+    )
+    facet, value = F.col("facet"), F.col("value")
+    commonest_first = F.struct(-F.col("n"), value)
+    skills = F.sort_array(F.collect_list(F.when(facet == "skill", commonest_first)))
+    return counts.groupBy("company_key").agg(
+        F.min(F.when(facet == "name", commonest_first))["value"].alias("company_name"),
+        numbers.total("n", where=facet == "name").alias("postings"),
+        F.count(F.when(facet == "platform", value)).alias("platforms"),
+        F.count(F.when(facet == "city", value)).alias("cities"),
+        F.slice(skills["value"], 1, top_skills).alias("top_skills"),
+    )

@@ -1,5 +1,6 @@
 """Whole queries when one advert and one row's copies each hold a third of the postings."""
 
+import re
 from random import Random
 
 import pytest
@@ -34,6 +35,42 @@ def hot_folder(tmp_path_factory):
     return support.write_tables(tmp_path_factory.mktemp("hot"), raw_postings=rows)
 
 
+@pytest.fixture(scope="module")
+def even_folder(tmp_path_factory):
+    return support.write_tables(tmp_path_factory.mktemp("even"), raw_postings=small_employers())
+
+
+@pytest.fixture(scope="module")
+def mixed_folder(tmp_path_factory, hot_folder):
+    rows = support.read_rows(hot_folder, "raw_postings") + small_employers()
+    return support.write_tables(tmp_path_factory.mktemp("mixed"), raw_postings=rows + rows[::7])
+
+
+def small_employers():
+    """Six postings for each of 400 employers, with missing values and shared days."""
+    random = Random(4)
+    days = [None, "2026-02-30", *(f"2026-01-{day:02d}" for day in (1, 8, 15, 15, 15, 16, 30))]
+    return [
+        support.posting(
+            30_000 + at,
+            job_title=random.choice([None, "Kasir", "Kasir", "KASIR", "kasir"]),
+            company_name=random.choice(["PT Toko {}", "Toko {}"]).format(at % 400),
+            location=random.choice([None, "Bekasi", "Bekasi", "Bekasi"]),
+            salary_range=random.choice([None, f"Rp {random.randrange(3, 9)}.000.000"]),
+            job_requirements=random.choice([None, "", "excel, sql", "sql python java sales"]),
+            posted_date=random.choice(days),
+            source_platform=random.choice([None, "ApiBoard", "CardBoard", "StateBoard"]),
+        )
+        for at in range(2_400)
+    ]
+
+
+def shuffle_keys(plan):
+    """The column names by which each shuffle of a plan deals out its rows."""
+    found = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    return [re.findall(r"(\w+)#", keys) for keys in found]
+
+
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize(
     "name",
@@ -51,3 +88,17 @@ def hot_folder(tmp_path_factory):
 def test_a_hot_key_spread_over_many_tasks_gives_the_same_result(spark, hot_folder, name):
     result = all_queries()[name](spark, hot_folder)
     support.assert_same_rows(result, support.by_sql(hot_folder, name))
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_small_employers_are_counted_without_shuffling_the_counts(spark, even_folder):
+    plan = support.final_plan(all_queries()["company_hiring_profile"](spark, even_folder))
+
+    assert shuffle_keys(plan) and not any("facet" in keys for keys in shuffle_keys(plan))
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("name", ["company_hiring_profile"])
+def test_hot_and_small_keys_bear_missing_values_and_repeated_rows(spark, mixed_folder, name):
+    result = all_queries()[name](spark, mixed_folder)
+    support.assert_same_rows(result, support.by_sql(mixed_folder, name))

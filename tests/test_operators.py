@@ -15,6 +15,7 @@ from lokerlens.operators.joins import look_up, thin_out
 from lokerlens.operators.neighbours import nearest_neighbours
 from lokerlens.operators.ordered import running_total, value_runs
 from lokerlens.operators.selection import keep_first
+from lokerlens.operators.skew import split_hot_keys
 from tests import support
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -193,6 +194,20 @@ def test_look_up_lets_spark_split_a_hot_key(spark):
         assert "skew=true" not in support.final_plan(rows.join(table, "key"))
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_set_apart_with_few_others_and_no_row_is_lost(spark, hot_key):
+    key = F.when(F.col("id") % 5 == 0, hot_key).otherwise(F.col("id") % 2_000)
+    rows = spark.range(10_000).withColumn("key", key)
+
+    ordinary, hot = (side.collect() for side in split_hot_keys(rows, "key"))
+
+    assert sorted(row.id for row in ordinary + hot) == list(range(10_000))
+    hot_keys = {row.key for row in hot}
+    assert hot_key in hot_keys and len(hot_keys) < 50
+    assert hot_keys.isdisjoint(row.key for row in ordinary)
+    assert [side.count() for side in split_hot_keys(rows.limit(0), "key")] == [0, 0]
+
+
 def test_keep_first_drops_copies_before_the_shuffle(spark):
     rows = spark.range(1_000, numPartitions=4).withColumn("key", F.col("id") % 3)
     first = keep_first(rows, ["key"], ["id"])
