cross_board_matches: match ordinary roles in a single shuffle

Symptom: Matching shuffled 83 MB for 23 MB of input (300,000 postings).
Evidence: All adverts were grouped by role, board and day, shuffled again by role and then joined back, 47 MB in four shuffles. The grouping pays only for very large roles: it left 248,615 rows of 266,197.
Fix: Shuffle the adverts of ordinary roles once, by role, and match them there with windows that share two sorts. Roles too large for a task are still grouped by board and day first and look their match up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 303 -> 334 s, shuffle 0.84 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 126 -> 101 MB; at 6 GB of input CPU 781 -> 801 s, shuffle 5.05 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 328 -> 330 s, shuffle 0.85 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 126 -> 102 MB.

@@ -1,6 +1,6 @@
 """Adverts that stand for the same vacancy: across boards, over time, and through edits.
 
-A role is one employer's job title in one city. Postings are reduced to one row per role and day
+A role is one employer's job title in one city. A large role's postings are reduced to its days
 before they are compared, so a role with millions of postings costs no more than it has days.
 """
 
@@ -15,6 +15,7 @@ from lokerlens.operators.components import connected_components
 from lokerlens.operators.joins import look_up
 from lokerlens.operators.ordered import value_runs
 from lokerlens.operators.selection import where_computed
+from lokerlens.operators.skew import split_hot_keys
 from lokerlens.rules import Ladder
 from lokerlens.session import materialize
 
@@ -25,6 +26,8 @@ EPISODE_GAP_DAYS = 30
 
 TRACKED_FIELDS = ("salary_range", "job_requirements")
 
+_SLOT = ("role", "board", "day")
+
 
 def repost_episodes(
     cleaned: DataFrame, cities: Ladder, gap_days: int = EPISODE_GAP_DAYS
@@ -61,38 +64,20 @@ def cross_board_matches(
             F.unix_date("day").alias("day"),
         )
     )
-    slot = ["role", "board", "day"]
-    slots = adverts.groupBy(*slot).agg(
+    # Ordinary roles are shuffled once and matched advert by advert. A hot one does not fit one
+    # task, so it is matched by board and day, and its adverts look the result up.
+    ordinary, hot = split_hot_keys(adverts, "role")
+    singles = ordinary.withColumn("adverts", F.lit(1))
+    slots = hot.groupBy(*_SLOT).agg(
         F.count("*").alias("adverts"),
         F.min("row_id").alias("row_id"),
-        F.min_by(SALARY, "row_id").alias("salary"),
-    )
-
-    def nearby(*group: str) -> WindowSpec:
-        return Window.partitionBy(*group).orderBy("day").rangeBetween(-within_days, within_days)
-
-    # Of a day's two first boards at least one is not the asking one, so no others can be nearest.
-    place_in_day = F.row_number().over(Window.partitionBy("role", "day").orderBy("row_id"))
-    offered = F.when(F.col("place_in_day") <= 2, F.struct("row_id", "day", "salary", "board"))
-
-    def with_distance(other: Column) -> Column:
-        distance = F.abs(other["day"] - F.col("day"))
-        return F.when(other["board"] != F.col("board"), F.struct(distance, other.alias("other")))
-
-    matches = (
-        slots.withColumn("all_nearby", F.sum("adverts").over(nearby("role")))
-        .withColumn("own_nearby", F.sum("adverts").over(nearby("role", "board")))
-        .withColumn("place_in_day", place_in_day)
-        .withColumn("candidates", F.collect_list(offered).over(nearby("role")))
-        .select(
-            *slot,
-            (F.col("all_nearby") - F.col("own_nearby")).alias("match_count"),
-            F.array_min(F.transform("candidates", with_distance))["other"].alias("match"),
-        )
-        .where(F.col("match_count") > 0)
+        F.min_by(SALARY, "row_id").alias(SALARY),
     )
+    found = [*_SLOT, "match_count", "match"]
+    direct = _with_match(singles, within_days).select(*found, "row_id", SALARY)
+    looked_up = look_up(hot, _with_match(slots, within_days).select(*found), _SLOT)
     match = F.col("match")
-    return look_up(adverts, matches, slot).select(
+    return direct.unionByName(looked_up).select(
         "row_id",
         "match_count",
         match["row_id"].alias("match_row_id"),
@@ -188,6 +173,46 @@ def _has_dated_role() -> Column:
     return F.col("company_key").isNotNull() & F.col("title").isNotNull() & F.col("day").isNotNull()
 
 
+def _with_match(rows: DataFrame, within_days: int) -> DataFrame:
+    """The rows whose role other boards show nearby, with ``match_count`` and the nearest ``match``.
+
+    A row stands for a number of ``adverts`` of one role, board and day, and has the ``row_id`` and
+    salary of the first of them. One without an id yields to the others and offers no salary.
+    """
+
+    def nearby(*group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy("day").rangeBetween(-within_days, within_days)
+
+    on_board = Window.partitionBy("role", "board").orderBy("day", F.asc_nulls_last("row_id"))
+    leads_slot = ~F.col("day").eqNullSafe(F.lag("day").over(on_board))
+    in_day = Window.partitionBy("role", "day").orderBy("row_id")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of a day's two first boards at least one is not the asking one, so no others can be nearest.
+    is_offered = F.col("leads_slot") & (F.count_if("leads_slot").over(so_far) <= 2)
+    salary = F.when(F.col("row_id").isNotNull(), F.col(SALARY)).alias("salary")
+    offered = F.when(F.col("is_offered"), F.struct("row_id", "day", salary, "board"))
+
+    def with_distance(other: Column) -> Column:
+        distance = F.abs(other["day"] - F.col("day"))
+        return F.when(other["board"] != F.col("board"), F.struct(distance, other.alias("other")))
+
+    # The windows share one shuffle, and in this order two sorts: by board and day, then by day.
+    return (
+        rows.repartition("role")
+        .withColumn("leads_slot", leads_slot)
+        .withColumn("own_nearby", F.sum("adverts").over(nearby("role", "board")))
+        .withColumn("is_offered", is_offered)
+        .withColumns(
+            {
+                "match_count": F.sum("adverts").over(nearby("role")) - F.col("own_nearby"),
+                "candidates": F.collect_list(offered).over(nearby("role")),
+            }
+        )
+        .where(F.col("match_count") > 0)
+        .withColumn("match", F.array_min(F.transform("candidates", with_distance))["other"])
+    )
+
+
 def _with_episode_no(days: DataFrame, role: Sequence[str], gap_days: int) -> DataFrame:
     """Number, from 1, the stretches of a role's distinct days that no longer pause interrupts."""
     in_order = Window.partitionBy(*role).orderBy("day")

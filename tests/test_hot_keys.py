@@ -98,7 +98,36 @@ def test_small_employers_are_counted_without_shuffling_the_counts(spark, even_fo
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("name", ["company_hiring_profile"])
+@pytest.mark.parametrize("name", ["company_hiring_profile", "cross_board_matches"])
 def test_hot_and_small_keys_bear_missing_values_and_repeated_rows(spark, mixed_folder, name):
     result = all_queries()[name](spark, mixed_folder)
     support.assert_same_rows(result, support.by_sql(mixed_folder, name))
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_small_roles_are_matched_in_one_shuffle_and_two_sorts(spark, even_folder):
+    plan = support.final_plan(all_queries()["cross_board_matches"](spark, even_folder))
+
+    assert shuffle_keys(plan) == [["role"]]
+    assert plan.count("Sort [") == 2 and "Join" not in plan
+
+
+@pytest.mark.parametrize("others", [[], small_employers()], ids=["hot", "small"])
+def test_adverts_with_a_missing_or_repeated_id_are_matched(spark, tmp_path, others):
+    role = {"job_title": "Kurir", "company_name": "PT Maju", "posted_date": "2026-01-10"}
+    adverts = [(None, "A", "1"), (1, "A", "2"), (2, "A", "4"), (2, "A", "8"), (None, "B", "16")]
+    rows = [
+        support.posting(row_id, source_platform=board, salary_range=pay, **role)
+        for row_id, board, pay in adverts
+    ]
+    folder = support.write_tables(tmp_path, raw_postings=rows + others)
+
+    matches = all_queries()["cross_board_matches"](spark, folder)
+
+    assert sorted(map(tuple, matches.where("coalesce(row_id, 0) < 3").collect()), key=str) == [
+        (1, 1, None, 0, None),
+        (2, 1, None, 0, None),
+        (2, 1, None, 0, None),
+        (None, 1, None, 0, None),
+        (None, 4, 1, 0, -14.0),
+    ]
